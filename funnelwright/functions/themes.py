@@ -1,0 +1,35 @@
+"""Ordered keyword rules that tell which product a campaign theme is about."""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+
+from funnelwright.functions.columns import first_match
+
+
+@dataclass(frozen=True)
+class ThemeRule:
+    """Gives ``label`` and ``family`` to themes whose upper-cased text holds ``term`` literally."""
+
+    term: str
+    label: str
+    whole_word: bool = False
+    family: str | None = None
+
+    def matches(self, upper_theme: Column) -> Column:
+        found = upper_theme.contains(self.term)
+        if not self.whole_word:
+            return found
+        return found & upper_theme.rlike(f"(?<![A-Za-z0-9_]){re.escape(self.term)}(?![A-Za-z0-9_])")
+
+
+def theme_label(upper_theme: Column, rule_set: Sequence[ThemeRule]) -> Column:
+    """The label of the first rule that matches, or null."""
+    return first_match((rule.matches(upper_theme), rule.label) for rule in rule_set)
+
+
+def theme_family(upper_theme: Column, rule_set: Sequence[ThemeRule]) -> Column:
+    """The family of the first rule that matches, or null."""
+    return first_match((rule.matches(upper_theme), rule.family) for rule in rule_set).cast("string")

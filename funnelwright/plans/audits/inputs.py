@@ -1,0 +1,111 @@
+"""Finding the rows that reports would silently lose or count twice."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from funnelwright.functions.columns import is_true, named
+from funnelwright.functions.numbers import ratio, total
+from funnelwright.functions.predicates import conversion_lag, is_converted
+from funnelwright.functions.text import is_blank, normal_text
+from funnelwright.operators.filters import paid_spend, qualified_leads, with_values
+from funnelwright.operators.joins import lookup, with_market, with_spend_market
+from funnelwright.operators.reshape import fan_out, stacked
+from funnelwright.operators.totals import sums
+from funnelwright.rules import DEFAULT_RULES, Rules
+from funnelwright.sources.dataset import Data, read_table
+from funnelwright.sources.schemas import SCHEMAS
+
+
+def input_quality_audit(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each fact table and check, how many rows fail it. Run it before trusting a new delivery."""
+    leads, spend, stats, campaigns, ad_groups = (
+        read_table(spark, data, table) for table in ("leads", "spend", "ad_stats", "campaigns", "ad_groups")
+    )
+    one_each = [F.count("*").alias("rows"), F.lit(1).alias("distinct_rows")]
+
+    # Lead rows that agree in record and arrival time are copies, so the other columns need not be compared.
+    lead_checks = {
+        "no_created_date": F.col("created_date").isNull(),
+        "no_email": is_blank("email"),
+        "converted_without_lag": is_converted(rules) & conversion_lag(rules).isNull(),
+    }
+    deliveries = leads.groupBy("lead_id", "loaded_at", *named(lead_checks)).agg(*one_each)
+
+    spend_checks = {
+        "no_month": F.col("spend_month").isNull(),
+        "no_source": F.coalesce("source_name", F.lit("")) == "",
+        "negative_cost": F.col("cost_usd") < 0,
+    }
+    bookings = spend.groupBy(*SCHEMAS["spend"].names, *named(spend_checks)).agg(*one_each)
+
+    id_pairs = stats.groupBy(*SCHEMAS["ad_stats"].names).agg(*one_each)
+    id_pairs = id_pairs.groupBy("campaign_id", "ad_group_id").agg(*sums("rows", "distinct_rows"))
+    id_checks = {}
+    for entity, snapshots in (("campaign", campaigns), ("ad_group", ad_groups)):
+        known = snapshots.select(f"{entity}_id", F.lit(True).alias(f"has_{entity}")).distinct()
+        id_pairs = lookup(id_pairs, known, f"{entity}_id", "left")
+        id_checks[f"unknown_{entity}"] = F.col(f"has_{entity}").isNull()
+
+    return stacked(
+        _tally("leads", deliveries, {name: F.col(name) for name in lead_checks}),
+        _tally("spend", bookings, {name: F.col(name) for name in spend_checks}),
+        _tally("ad_stats", id_pairs, id_checks),
+    )
+
+
+def _tally(table: str, groups: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """One row per check, from groups that each stand for some ``rows`` and ``distinct_rows``."""
+    failures = {"repeated_row": total("rows") - total("distinct_rows")}
+    failures |= {name: total("rows", where=fails) for name, fails in checks.items()}
+    counts = groups.agg(F.lit(table).alias("table_name"), total("rows").alias("rows"), *named(failures))
+    lines = [{"check_name": F.lit(name), "total_rows": F.col("rows"), "failed_rows": F.col(name)} for name in failures]
+    return fan_out(counts, ["table_name"], lines)
+
+
+def duplicate_spend_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """How much of each product's monthly cost is booked more than once.
+
+    Rows that differ at most in their credited leads are copies of one booking. The months where
+    ``surplus_share`` jumps are the ones that belong in the spend exclusions.
+    """
+    spend = with_values(read_table(spark, data, "spend"), "spend_month").where(F.col("cost_usd") != 0)
+    booking = [name for name in SCHEMAS["spend"].names if name != "credited_leads"]
+    bookings = spend.groupBy(*booking, "spend_month").agg(F.count("*").alias("copies"))
+    audit = bookings.groupBy("product", "spend_month").agg(
+        F.sum("copies").alias("spend_rows"),
+        F.sum(F.col("copies") - 1).alias("surplus_rows"),
+        F.sum(F.col("cost_usd") * F.col("copies")).cast("decimal(28,2)").alias("booked_usd"),
+        F.sum("cost_usd").alias("deduplicated_usd"),
+    )
+    return audit.withColumn("surplus_share", ratio("surplus_rows", "spend_rows"))
+
+
+def unmapped_geography(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The countries and spend keys that fall out of every market report by accident, and what is lost.
+
+    ``likely_market`` is set when the place differs from a configured one only in case or outer white space.
+    """
+    markets, country_market = read_table(spark, data, "markets"), read_table(spark, data, "country_market")
+
+    def strays(rows: DataFrame, place: str) -> DataFrame:
+        on_purpose = is_true(F.col(place).isin(*rules.excluded_countries))
+        return rows.where(~on_purpose).withColumnRenamed(place, "place")
+
+    def with_suggestion(losses: DataFrame, origin: str, configured: DataFrame, place: str) -> DataFrame:
+        spellings = configured.groupBy(normal_text(place).alias("spelling")).agg(F.min("market").alias("likely_market"))
+        labelled = losses.withColumns({"origin": F.lit(origin), "spelling": normal_text("place")})
+        return lookup(labelled, spellings, "spelling", "left")
+
+    leads = with_market(qualified_leads(read_table(spark, data, "leads"), rules), country_market, "left_anti")
+    people = strays(leads, "country").groupBy("place", "clean_email").agg(F.count("*").alias("row_count"))
+    lost_leads = people.groupBy("place").agg(*sums("row_count"), F.count("clean_email").alias("leads"))
+
+    spend = with_spend_market(paid_spend(read_table(spark, data, "spend"), rules), markets, "left_anti")
+    lost_spend = strays(spend, "spend_key").groupBy("place").agg(F.count("*").alias("row_count"), *sums("cost_usd"))
+
+    return stacked(
+        with_suggestion(lost_leads, "leads", country_market, "country"),
+        with_suggestion(lost_spend, "spend", markets, "spend_key"),
+    ).select("origin", "place", "row_count", "leads", "cost_usd", "likely_market")

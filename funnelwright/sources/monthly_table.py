@@ -1,0 +1,94 @@
+"""A stored table that changes month by month and stays readable if a job stops halfway."""
+
+import json
+from collections.abc import Callable, Collection
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from funnelwright.functions.dates import month_of
+from funnelwright.sources.files import Folder
+
+UNDATED = "undated"
+
+
+class MonthlyTable:
+    """Parquet rows organised by the month of ``date_column``, for one writer at a time.
+
+    Overwriting a month in place would lose it if the job stopped in between. A change therefore writes its
+    months to a new folder and then publishes a small version file that names the current folder of every
+    month. Readers follow the newest version file, so they see a change entirely or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._date_column = date_column
+        self._versions = Folder(spark, f"{path}/versions")
+
+    @property
+    def month(self) -> Column:
+        """The name of the month that a row is stored under."""
+        return F.coalesce(month_of(self._date_column).cast("string"), F.lit(UNDATED))
+
+    def months_in(self, rows: DataFrame) -> set[str]:
+        """The names of the months that rows fall in. The calendar bounds their number."""
+        return {row[0] for row in rows.select(self.month).distinct().collect()}
+
+    def exists(self) -> bool:
+        return self._current() is not None
+
+    def progress(self) -> Any:
+        """What the last change recorded about how far its input had been applied."""
+        return (self._current() or {}).get("progress")
+
+    def folders(self) -> dict[str, str]:
+        """The current folder of each month. Any other folder under ``data`` is history."""
+        return (self._current() or {}).get("folders", {})
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all months or of the named ones."""
+        version = self._current()
+        if version is None:
+            raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
+        paths = [
+            f"{self._path}/{folder}"
+            for month, folder in version["folders"].items()
+            if months is None or month in months
+        ]
+        schema = StructType.fromJson(version["schema"])
+        if not paths:
+            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, months: Collection[str] = (), progress: Any = None) -> None:
+        """Make ``rows`` the whole content of their months, and empty any of ``months`` that they lack."""
+        earlier = self._current() or {"number": 0, "folders": {}}
+        change = f"data/{uuid4().hex}"
+        labelled = rows.withColumn("stored_month", self.month).hint("rebalance", "stored_month")
+        labelled.write.partitionBy("stored_month").parquet(f"{self._path}/{change}")
+
+        folders = {month: folder for month, folder in earlier["folders"].items() if month not in months}
+        for name in Folder(self._spark, self._path).names(change):
+            if name.startswith("stored_month="):
+                folders[name.removeprefix("stored_month=")] = f"{change}/{name}"
+        number = earlier["number"] + 1
+        version = {"number": number, "schema": rows.schema.jsonValue(), "folders": folders}
+        self._versions.publish_text(f"{number:012d}.json", json.dumps({**version, "progress": progress}))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
+        """Rewrite the months that ``changes`` touch as ``combine(stored rows, changes)``; return them."""
+        changes.persist()
+        try:
+            months = self.months_in(changes)
+            self.replace(combine(self.read(months), changes) if self.exists() else changes, months)
+        finally:
+            changes.unpersist()
+        return months
+
+    def _current(self) -> dict[str, Any] | None:
+        published = [name for name in self._versions.names() if name.endswith(".json")]
+        return json.loads(self._versions.read_text(published[-1])) if published else None
