@@ -11,9 +11,10 @@ from funnelwright.rules import Period
 
 
 def crm_date(text: ColumnOrName) -> Column:
-    """The day of a CRM time such as ``05 Mar 2025 14:02:11``; null for anything else."""
+    """The day of a CRM time such as ``05 Mar 2025 14:02:11`` or ``5 MAR 2025``; null for anything else."""
     day = F.trim(F.substring(text, 1, 11))
-    return F.when(day.rlike(r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}\z"), F.try_to_date(day, "d MMM yyyy"))
+    # The pattern alone would accept a negative year.
+    return F.when(~day.contains("-"), F.try_to_date(day, "d MMM yyyy"))
 
 
 def leading_month(text: ColumnOrName) -> Column:

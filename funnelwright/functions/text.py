@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import ColumnOrName, column
+from funnelwright.functions.columns import ColumnOrName
 
 # The code points with Unicode's White_Space property. Spark's plain trim knows only the space.
 WHITE_SPACE = (
@@ -29,13 +29,11 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The runs without white space in the lower-cased text. Punctuation and accents stay."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\S+"), 0)
 
 
 def phrases(word_list: ColumnOrName) -> Column:
     """The distinct single words and pairs of adjacent words in an array of words."""
-    singles = column(word_list)
-    following = F.slice(singles, 2, F.size(singles))
-    # The last word has no successor, so its "pair" is the word itself and goes as a repeat.
-    pairs = F.zip_with(singles, following, lambda word, successor: F.concat_ws(" ", word, successor))
-    return F.array_union(singles, pairs)
+    # Each match consumes one word and captures it together with the next, so that pairs overlap.
+    pairs = F.regexp_extract_all(F.array_join(word_list, " "), F.lit("(?<![^ ])(?=([^ ]++ [^ ]++))[^ ]++"), 1)
+    return F.array_union(word_list, pairs)

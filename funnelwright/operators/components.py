@@ -5,16 +5,16 @@ analysis", 2020). Each pass merges a constant share of the nodes into neighbours
 shape, so the number of passes is logarithmic and each has less to do than the one before.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.functions.numbers import or_zero
 from funnelwright.operators.joins import lookup
-from funnelwright.operators.reshape import fan_out
+from funnelwright.operators.reshape import fan_out, stacked, zero_filled
 from funnelwright.operators.salting import with_group_figures
+from funnelwright.operators.totals import sums
 from funnelwright.sources.workspace import materialize
 
 # Once contraction has left this few edges, one task finishes sooner than further passes would.
@@ -34,33 +34,38 @@ def linked_groups(
     members and links. A null link ties nothing. Each measure of ``member_figures``, which has at most one
     row per member, is summed over the group as ``group_<measure>``.
     """
-    # Tying members to their link's smallest member takes one edge each, rather than one per pair.
-    pairs = materialize(ties.select(member, link).distinct(), "ties")
-    is_tie = F.col(link).isNotNull()
-    anchored = with_group_figures(pairs.where(is_tie), [link], member, anchor=("min", member))
-    anchored = anchored.unionByName(pairs.where(~is_tie).withColumn("anchor", F.col(member)))
-    spokes = materialize(anchored.groupBy(member, "anchor").agg(F.count(link).alias("links")), "spokes")
-
-    is_anchor = F.col(member) == F.col("anchor")
-    edges = spokes.where(~is_anchor).select(F.col("anchor").alias("a"), F.col(member).alias("b"))
-    roots = connected_components(edges, finish_below).withColumnRenamed("node", member)
-
-    # Every link is counted at its anchor and nowhere else, so the counts of a group's members add up.
-    members = spokes.groupBy(member).agg(F.sum(F.when(is_anchor, F.col("links"))).alias("links"))
-    measures = ["links"]
+    anchors = materialize(_anchors(ties, member, link), "anchors")
+    shared = anchors.where(F.col(link).isNotNull()).select(link, F.col(member).alias("a"))
+    spokes = lookup(ties.select(link, F.col(member).alias("b")), shared, link).where(F.col("a") != F.col("b"))
+    roots = connected_components(materialize(spokes.select("a", "b").distinct(), "edges"), finish_below)
+
+    # Most members are tied to nobody and are their own group. Only the others need to be brought together.
+    roots = roots.withColumnRenamed("node", member)
+    own_links = anchors.select(member, "links")
+    alone = lookup(own_links, roots, member, "left_anti")
+    tied = stacked(roots, lookup(own_links, roots, member)).groupBy(member, "root").agg(*sums("links"))
     if member_figures is not None:
-        members = members.join(member_figures, member, "left")
-        measures += [name for name in member_figures.columns if name != member]
-    rooted = members.join(roots, member, "left").withColumn("root", F.coalesce("root", member))
-    return _with_groups(rooted, member, measures)
+        alone, tied = (members.join(member_figures, member, "left") for members in (alone, tied))
 
-
-def _with_groups(rooted: DataFrame, member: str, measures: Sequence[str]) -> DataFrame:
-    sums = {f"group_{name}": ("sum", name) for name in measures}
-    grouped = with_group_figures(
-        rooted, ["root"], member, group=("min", member), group_members=("count", member), **sums
+    measures = [name for name in alone.columns if name != member]
+    totals = {f"group_{name}": ("sum", name) for name in measures}
+    groups = with_group_figures(
+        tied, ["root"], member, group=("min", member), group_members=("count", member), **totals
     )
-    return grouped.select(member, "group", "group_members", *(or_zero(name).alias(name) for name in sums))
+    singles = alone.select(member, F.col(member).alias("group"), F.lit(1), *measures)
+    return zero_filled(groups.select(member, "group", "group_members", *totals).union(singles), totals)
+
+
+def _anchors(ties: DataFrame, member: str, link: str) -> DataFrame:
+    """Count every link at its anchor, its smallest member. Links with further members are listed one by one.
+
+    Tying those members to the anchor takes one edge each rather than one per pair, and since a link is counted
+    at one member only, the counts of a group's members add up.
+    """
+    unlinked = F.when(F.col(link).isNull(), F.col(member))
+    links = ties.groupBy(link, unlinked).agg(F.min(member).alias("first"), F.max(member).alias("last"))
+    shared = F.when(F.col("first") != F.col("last"), F.col(link))
+    return links.groupBy(F.col("first").alias(member), shared.alias(link)).agg(F.count(link).alias("links"))
 
 
 def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:

@@ -113,7 +113,9 @@ def conversion_cohort_report(
 def _maturity_notes(cohorts: DataFrame, last_month: int, horizon: int, as_of: date) -> DataFrame:
     complete_on = F.date_add(F.last_day(F.make_date("cohort_year", F.lit(last_month), F.lit(1))), horizon)
     mature_through = F.date_sub(F.lit(as_of), horizon)
-    warning = F.concat(F.lit("Leads created after "), mature_through, F.lit(f" have not had their full {horizon} days."))
+    warning = F.concat(
+        F.lit("Leads created after "), mature_through, F.lit(f" have not had their full {horizon} days.")
+    )
     notes = {
         "horizon_days": F.lit(horizon),
         "complete_on": complete_on,

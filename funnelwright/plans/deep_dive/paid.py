@@ -141,11 +141,10 @@ def blended_conversion_rate(spark: SparkSession, data: Data, *, rules: Rules = D
 
     spend = non_brand_lead_spend(read_table(spark, data, "spend"), rules)
     spend = with_spend_market(in_periods(spend, "spend_month", rules.periods), read_table(spark, data, "markets"))
-    credited = spend_totals(spend.withColumnRenamed("source_name", "engine"), keys)
+    booked = spend_totals(spend.withColumnRenamed("source_name", "engine"), keys)
+    credited = booked.select(*keys, F.col("leads").alias("credited_leads"))
 
-    both = side_by_side(
-        keys, crm.withColumnRenamed("leads", "crm_leads"), credited.select(*keys, F.col("leads").alias("credited_leads"))
-    )
+    both = side_by_side(keys, crm.withColumnRenamed("leads", "crm_leads"), credited)
     counts = zero_filled(both, ["crm_leads", "conversions", "credited_leads"])
     blended = with_conversion_rate(counts, leads="credited_leads", name="blended_pct")
     return with_conversion_rate(blended, leads="crm_leads", name="crm_pct")

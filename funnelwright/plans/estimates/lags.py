@@ -17,7 +17,7 @@ from funnelwright.sources.dataset import Data, read_table
 def approx_lag_quantiles(
     spark: SparkSession, data: Data, *, percentiles: Sequence[int] = (50, 75, 90), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Typical and slow days to conversion per market and channel group, to judge the reporting horizons.
+    """Typical and slow days to conversion per market and channel group, to check the reporting horizons.
 
     Lags are whole days, so a histogram is as small as a quantile sketch would be, and has no error.
     """

@@ -41,7 +41,9 @@ def approx_people_cube(spark: SparkSession, data: Data, *, rules: Rules = DEFAUL
     return cube.select("rolled_up", *dimensions, *people)
 
 
-def approx_ytd_people(spark: SparkSession, data: Data, *, out: Output = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def approx_ytd_people(
+    spark: SparkSession, data: Data, *, out: Output = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Estimated distinct leads per market for each month, its year to date and its trailing twelve months.
 
     Saves one sketch per market and month as ``people_sketches`` under ``out``. They hold no addresses, and all

@@ -13,7 +13,7 @@ from funnelwright.operators.joins import with_market
 from funnelwright.operators.records import current_records
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.monthly_table import MonthlyTable
+from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output, output_folder
 
 
@@ -21,11 +21,11 @@ def _moment(value: date | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def current_leads_table(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{folder}/current_leads", "created_date")
+def current_leads_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/current_leads", "created_date")
 
 
-def upsert_leads(table: MonthlyTable, deliveries: DataFrame) -> None:
+def upsert_leads(table: VersionedTable, deliveries: DataFrame) -> None:
     """Merge deliveries into the table of current records. Order and repetition do not matter."""
     if not table.exists():
         table.replace(current_records(deliveries))
@@ -57,12 +57,12 @@ def lead_upsert(
     return table.read().select("lead_id", "loaded_at", "first_loaded_at", "email", "status", "junk", "converted_date")
 
 
-def monthly_funnel_table(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{folder}/monthly_funnel", "created_month")
+def monthly_funnel_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/monthly_funnel", "created_month")
 
 
 def refresh_funnel(
-    table: MonthlyTable, leads: DataFrame, country_market: DataFrame, rules: Rules = DEFAULT_RULES
+    table: VersionedTable, leads: DataFrame, country_market: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Recount the months touched by deliveries that arrived since the table was last refreshed.
 

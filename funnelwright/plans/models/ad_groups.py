@@ -39,11 +39,16 @@ def ad_group_product_suggestions(
     score_from = score_from or january(rules.report_month)
     themes = read_table(spark, data, "ad_group_themes")
     terms = read_table(spark, data, "search_terms").where(~is_blank("search_term"))
-    terms = terms.withColumn("words", words("search_term"))
+    terms = terms.withColumn("words", F.array_distinct(words("search_term")))
     is_recent = F.col("quarter_start") >= score_from
-    examples = with_mapped_product(terms.where(~is_recent), themes, "inner")
     recent = terms.where(is_recent)
 
+    # Naive Bayes needs no more than how often each word occurs with each product.
+    uses = with_mapped_product(terms.where(~is_recent), themes, "inner").select(
+        "product", F.explode("words").alias("word")
+    )
+    examples = materialize(uses.groupBy("product", "word").count(), "word-counts").withColumn("words", F.array("word"))
+
     path = f"{output_folder(spark, out)}/product_model"
     if examples.isEmpty():
         unknown = {"suggested_product": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
@@ -51,8 +56,8 @@ def ad_group_product_suggestions(
     else:
         stages = [
             StringIndexer(inputCol="product", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-            NaiveBayes(smoothing=0.05),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
+            NaiveBayes(weightCol="count", smoothing=0.05),
         ]
         Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
         guesses = _suggest(recent, PipelineModel.load(path))
@@ -114,7 +119,8 @@ def ad_group_segments(
         assigned = points.withColumn("segment", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector("point"))
-        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
+        # The default block solver fails when there are fewer distinct points than segments.
+        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment")
         assigned = clustering.fit(vectors).transform(vectors)
 
     centres = assigned.groupBy("segment").agg(

@@ -112,7 +112,8 @@ def _budget_cells(spark: SparkSession, data: Data, plan_months: int, baseline_mo
     )
 
     leads = non_brand_search_leads(read_table(spark, data, "leads"), rules).where(is_converted(rules))
-    leads = with_market(in_time(leads, "created_month", first_month, last_month), read_table(spark, data, "country_market"))
+    leads = in_time(leads, "created_month", first_month, last_month)
+    leads = with_market(leads, read_table(spark, data, "country_market"))
     leads = leads.withColumns({"engine": F.col("first_source"), "product": F.upper(F.trim("product"))})
     won = count_people(leads, CELL, "clean_email", {"conversions": F.lit(True)})
     cells = baseline.join(won, CELL, "left").join(_fit_curves(monthly, 6, rules), CELL, "left")

@@ -46,7 +46,8 @@ def market_lead_forecast(
     first_month = (first_month or january(rules.report_month)).replace(day=1)
     start, last_month = shift(first_month, -HISTORY_MONTHS), last_month or rules.report_month
     leads = in_time(qualified_leads(read_table(spark, data, "leads"), rules), "created_month", start, last_month)
-    leads = with_market(leads, read_table(spark, data, "country_market")).withColumnRenamed("created_month", "report_month")
+    leads = with_market(leads, read_table(spark, data, "country_market"))
+    leads = leads.withColumnRenamed("created_month", "report_month")
     counts = count_people(leads, ["market", "report_month"], "clean_email", {"actual_leads": F.lit(True)})
     markets = read_table(spark, data, "markets").select("market")
     series = on_market_spine(markets, counts, report_month=month_sequence(start, last_month))
@@ -54,9 +55,11 @@ def market_lead_forecast(
     series = materialize(series.withColumn("step", step), "lead-series")
 
     is_history = F.col("step") < 0
-    growth, seasons = _growth_and_seasons(dict(series.where(is_history).groupBy("step").sum("actual_leads").collect()))
+    totals = dict(series.where(is_history).groupBy("step").sum("actual_leads").collect())
+    first_step = min((step for step, people in totals.items() if people), default=0)
+    growth, seasons = _growth_and_seasons({step: people for step, people in totals.items() if step >= first_step})
     shape = F.pow(F.lit(growth), F.col("step") / 12) * F.get(F.lit(seasons), F.pmod("step", F.lit(12)))
-    weight = F.when(is_history, F.pow(F.lit(2.0), F.col("step") / HALF_LIFE_MONTHS))
+    weight = F.when(F.col("step").between(first_step, -1), F.pow(F.lit(2.0), F.col("step") / HALF_LIFE_MONTHS))
     market = Window.partitionBy("market")
     level = ratio(F.sum(weight * F.col("actual_leads")).over(market), F.sum(weight * shape).over(market))
     forecast = series.withColumn("forecast_leads", or_zero(level) * shape).where(~is_history).drop("step")
@@ -72,10 +75,8 @@ def market_lead_forecast(
     return forecast
 
 
-def _growth_and_seasons(totals: Mapping[int, int]) -> tuple[float, list[float]]:
+def _growth_and_seasons(history: Mapping[int, int]) -> tuple[float, list[float]]:
     """The yearly growth factor and twelve seasonal levels of monthly totals, keyed by months from now."""
-    first = min((step for step, leads in totals.items() if leads), default=0)
-    history = {step: leads for step, leads in totals.items() if step >= first}
     paired = [step for step in history if step - 12 in history]
     earlier = sum(history[step - 12] for step in paired)
     growth = sum(history[step] for step in paired) / earlier if earlier else 1.0

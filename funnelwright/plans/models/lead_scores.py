@@ -28,7 +28,7 @@ def lead_conversion_scores(
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each recent qualified lead's chance of converting within the horizon, to judge young cohorts early.
+    """Each recent qualified lead's chance of converting within the horizon, to assess young cohorts early.
 
     Leads created from ``score_from`` on, by default this year's, are scored. The model learns only from months
     whose horizon had run out by then, and only from what is known when a lead is created. Saves

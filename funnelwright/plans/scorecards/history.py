@@ -21,7 +21,7 @@ from funnelwright.operators.filters import (
 from funnelwright.operators.funnel import count_people
 from funnelwright.operators.joins import with_market, with_spend_market
 from funnelwright.operators.metrics import missing_from
-from funnelwright.operators.reshape import fan_out, on_market_spine, repeated_for, side_by_side
+from funnelwright.operators.reshape import on_market_spine, repeated_for, side_by_side
 from funnelwright.operators.totals import sums
 from funnelwright.plans.scorecards.metrics import with_cell_text
 from funnelwright.rules import DEFAULT_RULES, Rules
@@ -145,6 +145,8 @@ def report_missing_markets(
     backed = repeated_for(lead_months, section=lead_sections).drop("has_search")
     backed = backed.union(spend.select(*_KEYS, F.lit("sem_spend")).distinct())
 
-    axes = {"report_month": month_sequence(first_month, last_month), "section": ["qualified", "sem_funnel", "sem_spend"]}
+    axes = {
+        "report_month": month_sequence(first_month, last_month), "section": ["qualified", "sem_funnel", "sem_spend"]
+    }
     expected = repeated_for(markets.select("market", "owner"), **axes)
     return missing_from(backed, expected, ["report_month", "section", "market"])

@@ -107,6 +107,9 @@ class Rules:
     trend_threshold_pct: float = 10.0
 
     def __post_init__(self) -> None:
+        for field in fields(self):
+            if isinstance(field.default, tuple) and isinstance(getattr(self, field.name), str):
+                raise ValueError(f"{field.name}: give a list of values")
         _check_months("report_month", self.report_month, self.report_month)
         if not self.periods or len({period.suffix for period in self.periods}) < len(self.periods):
             raise ValueError("periods: give at least one, each with a label of its own")

@@ -26,6 +26,15 @@ _CSV_OPTIONS = {
 }
 
 
+def _options(file_format: str) -> dict[str, str]:
+    return _CSV_OPTIONS if file_format == "csv" else {}
+
+
+def export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write rows to a folder that must not exist yet."""
+    rows.write.save(path, file_format, mode="errorifexists", **_options(file_format))
+
+
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a whole Parquet table and return its rows as stored. Null partition values are kept."""
     if partition_by is None:
@@ -37,7 +46,10 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
 
 
 class ReportStore:
-    """A folder of reports with one schema, and one subfolder, or slot, per value of ``slot_columns``."""
+    """A folder of reports with one schema, and one subfolder, or slot, per value of ``slot_columns``.
+
+    Reports are aggregates meant to be read by people, so each slot is a single sorted file.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, slot_columns: Sequence[str], file_format: str = "parquet"
@@ -47,7 +59,7 @@ class ReportStore:
         self._folder = Folder(spark, path)
         self._slot_columns = list(slot_columns)
         self._format = file_format
-        self._options = _CSV_OPTIONS if file_format == "csv" else {}
+        self._options = _options(file_format)
 
     def save(self, rows: DataFrame, order_by: Sequence[str] = (), **slots: Sequence[Any]) -> None:
         """Replace the slots that ``rows`` fill and leave all others alone.
@@ -58,7 +70,7 @@ class ReportStore:
         expected = self._slot_folders(slots) if slots else []
         before = {name: self._folder.names(name) for name in expected}
         self._folder.create()
-        arranged = rows.hint("rebalance", *self._slot_columns)
+        arranged = rows.repartition(self._spark.sparkContext.defaultParallelism, *self._slot_columns)
         arranged.sortWithinPartitions(*self._slot_columns, *order_by).write.save(
             self._path,
             self._format,

@@ -15,15 +15,15 @@ from funnelwright.sources.files import Folder
 UNDATED = "undated"
 
 
-class MonthlyTable:
-    """Parquet rows organised by the month of ``date_column``, for one writer at a time.
+class VersionedTable:
+    """Parquet rows organised by the month of ``date_column``, or in one piece, for one writer at a time.
 
     Overwriting a month in place would lose it if the job stopped in between. A change therefore writes its
     months to a new folder and then publishes a small version file that names the current folder of every
     month. Readers follow the newest version file, so they see a change entirely or not at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
         self._spark = spark
         self._path = path
         self._date_column = date_column
@@ -32,6 +32,8 @@ class MonthlyTable:
     @property
     def month(self) -> Column:
         """The name of the month that a row is stored under."""
+        if self._date_column is None:
+            return F.lit(UNDATED)
         return F.coalesce(month_of(self._date_column).cast("string"), F.lit(UNDATED))
 
     def months_in(self, rows: DataFrame) -> set[str]:
@@ -79,12 +81,20 @@ class MonthlyTable:
         version = {"number": number, "schema": rows.schema.jsonValue(), "folders": folders}
         self._versions.publish_text(f"{number:012d}.json", json.dumps({**version, "progress": progress}))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
-        """Rewrite the months that ``changes`` touch as ``combine(stored rows, changes)``; return them."""
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Any = None
+    ) -> set[str]:
+        """Rewrite the months that ``changes`` touch as ``combine(stored rows, changes)``, and name them.
+
+        The first changes to a new table are stored as they are.
+        """
+        if not self.exists():
+            self.replace(changes, progress=progress)
+            return set(self.folders())
         changes.persist()
         try:
             months = self.months_in(changes)
-            self.replace(combine(self.read(months), changes) if self.exists() else changes, months)
+            self.replace(combine(self.read(months), changes), months, progress)
         finally:
             changes.unpersist()
         return months

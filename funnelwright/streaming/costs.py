@@ -1,4 +1,4 @@
-"""Running sums of spend and ad statistics. Sums are small, so they live in Spark's streaming state."""
+"""Running sums of spend and ad statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,72 +11,78 @@ from funnelwright.operators.reshape import repeated_for
 from funnelwright.operators.totals import AD_MEASURES, zero_sums
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.monthly_table import MonthlyTable
+from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output
 from funnelwright.streaming.job import StreamJob
 
 
-class RunningTotals(StreamJob):
-    """A streaming aggregation whose changed rows replace the stored rows with the same ``keys``."""
+class MarketSpend(StreamJob):
+    """Non-brand cost, credited leads and cost per lead per market, month and engine.
 
-    output_mode = "update"
-    keys: tuple[str, ...]
-    date_column: str
-
-    def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(spark, out, rules)
-        self._totals = MonthlyTable(spark, f"{self.folder}/totals", self.date_column)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.merge(batch, lambda old, new: old.join(new, list(self.keys), "left_anti").unionByName(new))
-
-    def result(self) -> DataFrame:
-        return self._totals.read()
-
-
-class MarketSpend(RunningTotals):
-    """Non-brand cost, credited leads and cost per lead per market, month and engine."""
+    There are few such sums, so they live in Spark's streaming state and are stored whole after each batch.
+    """
 
     name = "market_spend"
     table = "spend"
-    keys = ("market", "spend_month", "engine")
-    date_column = "spend_month"
+    output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, markets: DataFrame, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, markets: DataFrame, out: Output = None, rules: Rules = DEFAULT_RULES
+    ) -> None:
         super().__init__(spark, out, rules)
         self._markets = markets
+        self._totals = VersionedTable(spark, f"{self.folder}/totals")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         spend = with_spend_market(with_values(non_brand_lead_spend(rows, self.rules), "spend_month"), self._markets)
         suspect = is_suspect(self.rules)
-        totals = spend.withColumnRenamed("source_name", "engine").groupBy(*self.keys)
-        totals = totals.agg(
+        totals = spend.groupBy("market", "spend_month", F.col("source_name").alias("engine")).agg(
             total("credited_leads").alias("credited_leads"),
             total("cost_usd", where=~suspect).alias("cost_usd"),
             F.count_if(suspect).alias("suspect_rows"),
         )
         return totals.withColumn("cpl_usd", F.when(F.col("suspect_rows") == 0, ratio("cost_usd", "credited_leads")))
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._totals.replace(batch)
 
-class AdRollingRates(RunningTotals):
-    """Each campaign's search totals and rates over windows of several weeks, one starting every Monday."""
+    def result(self) -> DataFrame:
+        return self._totals.read()
+
+
+class AdRollingRates(StreamJob):
+    """Each campaign's search totals and rates over windows of several weeks, one starting every Monday.
+
+    Campaigns times weeks would be too many sums to hold as state for ever, so each batch is added to the stored
+    months it touches. The batch number is published with the sums, which stops a batch from being added twice.
+    """
 
     name = "ad_rolling_rates"
     table = "ad_stats"
-    keys = ("campaign_id", "window_start")
-    date_column = "window_start"
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES, weeks: int = 4) -> None:
         super().__init__(spark, out, rules)
         self._weeks = weeks
+        self._windows = VersionedTable(spark, f"{self.folder}/windows", "window_start")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Windows are worked out on dates, not timestamps, so no time zone can shift them.
         next_monday = F.next_day("stat_date", "Monday")
         starts = F.array(*(F.date_sub(next_monday, 7 * week) for week in range(1, self._weeks + 1)))
         stats = repeated_for(on_networks(rows, self.rules.search_networks), window_start=starts)
-        rates = {"cpc_inr": ratio(rupees("cost_micros"), "ad_clicks"), "ctr_pct": percent("ad_clicks", "impressions")}
-        return stats.groupBy(*self.keys).agg(*zero_sums(*AD_MEASURES)).withColumns(rates)
+        return stats.select("campaign_id", "window_start", *AD_MEASURES)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._windows.progress() != batch_id:
+            self._windows.merge(_rates(batch), lambda old, new: _rates(old.unionByName(new)), progress=batch_id)
+
+    def result(self) -> DataFrame:
+        return self._windows.read()
+
+
+def _rates(stats: DataFrame) -> DataFrame:
+    rates = {"cpc_inr": ratio(rupees("cost_micros"), "ad_clicks"), "ctr_pct": percent("ad_clicks", "impressions")}
+    return stats.groupBy("campaign_id", "window_start").agg(*zero_sums(*AD_MEASURES)).withColumns(rates)
 
 
 def stream_market_spend(

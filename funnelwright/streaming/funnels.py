@@ -13,7 +13,7 @@ from funnelwright.operators.funnel import horizon_column
 from funnelwright.operators.joins import with_market
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.monthly_table import MonthlyTable
+from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output
 from funnelwright.streaming.job import StreamJob
 
@@ -30,8 +30,8 @@ class PeopleCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, out, rules)
-        self._people = MonthlyTable(spark, f"{self.folder}/people", "created_month")
-        self._counts = MonthlyTable(spark, f"{self.folder}/counts", "created_month")
+        self._people = VersionedTable(spark, f"{self.folder}/people", "created_month")
+        self._counts = VersionedTable(spark, f"{self.folder}/counts")
 
     @abstractmethod
     def per_person(self, rows: DataFrame) -> DataFrame:
@@ -43,7 +43,10 @@ class PeopleCounts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         months = self._people.merge(self.per_person(batch), lambda old, new: self.per_person(old.unionByName(new)))
-        self._counts.replace(self.count(self._people.read(months)), months)
+        counts = self.count(self._people.read(months))
+        if self._counts.exists():
+            counts = counts.unionByName(self._counts.read().where(~self._people.month.isin(*months)))
+        self._counts.replace(counts)
 
     def result(self) -> DataFrame:
         return self._counts.read()

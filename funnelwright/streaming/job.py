@@ -14,6 +14,9 @@ from funnelwright.sources.workspace import Output, output_folder
 
 CATCH_UP_BATCHES = 3
 
+# Small row groups let many tasks share the few files of a replayed batch.
+REPLAY_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class StreamJob(ABC):
     """Keeps a stored result current as Parquet files of one table arrive in a folder, the feed.
@@ -64,7 +67,7 @@ class StreamJob(ABC):
         """
         feed = feed or self._replay_feed(data, batches)
         backlog = conform(self.spark.read.option("recursiveFileLookup", True).parquet(feed), self.table)
-        self.start(feed, math.ceil(len(backlog.inputFiles()) / batches)).awaitTermination()
+        self.start(feed, max(len(backlog.inputFiles()) // batches, 1)).awaitTermination()
         return self.result()
 
     def _replay_feed(self, data: Data, batches: int) -> str:
@@ -79,5 +82,5 @@ class StreamJob(ABC):
             return path
         rows_per_file = max(math.ceil(rows.count() / batches), 1)
         writer = rows.select(*SCHEMAS[self.table].names).write.option("maxRecordsPerFile", rows_per_file)
-        writer.mode("overwrite").parquet(copy)
+        writer.option("parquet.block.size", REPLAY_ROW_GROUP_BYTES).mode("overwrite").parquet(copy)
         return copy

@@ -10,7 +10,7 @@ from funnelwright.operators.joins import lookup
 from funnelwright.operators.sessions import enquiry_sessions
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data
-from funnelwright.sources.monthly_table import MonthlyTable
+from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output
 from funnelwright.streaming.batch_log import BatchLog
 from funnelwright.streaming.job import StreamJob
@@ -43,7 +43,7 @@ class EnquirySessions(StreamJob):
         super().__init__(spark, out, rules)
         self._gap_days = gap_days
         self._enquiries = BatchLog(spark, f"{self.folder}/enquiries", _ENQUIRIES)
-        self._sessions = MonthlyTable(spark, f"{self.folder}/sessions", "first_date")
+        self._sessions = VersionedTable(spark, f"{self.folder}/sessions", "first_date")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         leads = with_values(qualified_leads(rows, self.rules), "created_date").where(F.col("clean_email") != "")
