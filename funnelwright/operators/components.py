@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.operators.joins import lookup
+from funnelwright.operators.joins import is_small, lookup
 from funnelwright.operators.reshape import fan_out, stacked, zero_filled
 from funnelwright.operators.salting import with_group_figures
 from funnelwright.operators.totals import sums
@@ -36,7 +36,11 @@ def linked_groups(
     """
     anchors = materialize(_anchors(ties, member, link), "anchors")
     shared = anchors.where(F.col(link).isNotNull()).select(link, F.col(member).alias("a"))
-    spokes = lookup(ties.select(link, F.col(member).alias("b")), shared, link).where(F.col("a") != F.col("b"))
+    ends = ties.select(link, F.col(member).alias("b"))
+    if not is_small(shared):
+        # Copies of one row compress so well that adaptive execution would not notice them crowd a partition.
+        ends = ends.distinct()
+    spokes = lookup(ends, shared, link).where(F.col("a") != F.col("b"))
     roots = connected_components(materialize(spokes.select("a", "b").distinct(), "edges"), finish_below)
 
     # Most members are tied to nobody and are their own group. Only the others need to be brought together.

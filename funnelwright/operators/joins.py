@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether the sizes of the files behind the rows show that they can be broadcast. Unknown is not small."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a dimension of any size.
 
-    A dimension whose files show it to be small is broadcast. Any other is shuffled, and rebalanced first:
-    adaptive execution splits a hot key's partition only when both sides come straight from a shuffle, which
-    a dimension that was just grouped by the join key would not.
+    A small dimension is broadcast. Any other is shuffled, and rebalanced first: adaptive execution splits a hot
+    key's partition only when both sides come straight from a shuffle, which a dimension that was just grouped
+    by the join key would not.
     """
-    is_small = _estimated_bytes(dimension) <= BROADCAST_LIMIT_BYTES
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(dimension.hint("broadcast" if is_small else "rebalance"), keys, how)
+    return rows.join(dimension.hint("broadcast" if is_small(dimension) else "rebalance"), keys, how)
 
 
 def with_market(leads: DataFrame, country_market: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,4 +1,8 @@
-"""Full loads. Loaded leads and spend can stand in for the raw tables, with less parsing and less reading."""
+"""Full loads. Loaded leads and spend can stand in for the raw tables, with less parsing and less reading.
+
+An export's own column names are translated by the dataset's ``columns`` map. It is then held to the table's
+declared schema, so a missing column stops the load before the stored table is touched.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -60,7 +60,7 @@ def market_lead_forecast(
     growth, seasons = _growth_and_seasons({step: people for step, people in totals.items() if step >= first_step})
     shape = F.pow(F.lit(growth), F.col("step") / 12) * F.get(F.lit(seasons), F.pmod("step", F.lit(12)))
     weight = F.when(F.col("step").between(first_step, -1), F.pow(F.lit(2.0), F.col("step") / HALF_LIFE_MONTHS))
-    market = Window.partitionBy("market")
+    market = Window.partitionBy("market").orderBy("step")
     level = ratio(F.sum(weight * F.col("actual_leads")).over(market), F.sum(weight * shape).over(market))
     forecast = series.withColumn("forecast_leads", or_zero(level) * shape).where(~is_history).drop("step")
 

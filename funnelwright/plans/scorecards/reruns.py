@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelwright.functions.predicates import is_qualified, is_valid
 from funnelwright.months import shift
-from funnelwright.operators.filters import in_time, qualified_leads, valid_leads
+from funnelwright.operators.filters import in_time
 from funnelwright.operators.funnel import funnel
 from funnelwright.operators.joins import with_market
-from funnelwright.operators.reshape import stacked
+from funnelwright.operators.reshape import fan_out
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.sinks import ReportStore
 from funnelwright.sources.workspace import Output, output_folder
 
 # Each funnel report and the leads it covers.
-REPORTS = {"qualified": qualified_leads, "valid": valid_leads}
+REPORTS = {"qualified": is_qualified, "valid": is_valid}
 
 
 class FunnelReports:
@@ -37,7 +38,8 @@ class FunnelReports:
         months = None if months is None else [month.replace(day=1) for month in months]
         leads = with_market(in_time(leads, "created_month", months=months), self._country_market)
         leads = leads.withColumnRenamed("created_month", "report_month")
-        entries = stacked(*(REPORTS[name](leads, self._rules).withColumn("report", F.lit(name)) for name in reports))
+        covers = [{"report": F.lit(name), "is_covered": REPORTS[name](self._rules)} for name in reports]
+        entries = fan_out(leads, ["report_month", "market", "clean_email", "status"], covers).where("is_covered")
         counts = funnel(entries, ["report", "report_month", "market"], "clean_email", self._rules)
         slots = {} if months is None else {"report": reports, "report_month": months}
         self._store.save(counts, ["market"], **slots)

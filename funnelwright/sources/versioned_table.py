@@ -48,9 +48,15 @@ class VersionedTable:
         return (self._current() or {}).get("progress")
 
     def folders(self) -> dict[str, str]:
-        """The current folder of each month. Any other folder under ``data`` is history."""
+        """The current folder of each month."""
         return (self._current() or {}).get("folders", {})
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions name. They stay until a retention job removes them."""
+        versions = [json.loads(self._versions.read_text(name))["folders"].values() for name in self._published()]
+        superseded = set().union(*versions).difference(*versions[-1:])
+        return sorted(f"{self._path}/{folder}" for folder in superseded)
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all months or of the named ones."""
         version = self._current()
@@ -99,6 +105,9 @@ class VersionedTable:
             changes.unpersist()
         return months
 
+    def _published(self) -> list[str]:
+        return [name for name in self._versions.names() if name.endswith(".json")]
+
     def _current(self) -> dict[str, Any] | None:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
+        published = self._published()
         return json.loads(self._versions.read_text(published[-1])) if published else None

@@ -12,7 +12,9 @@ from funnelwright.sources.files import Folder
 from funnelwright.sources.schemas import SCHEMAS, conform
 from funnelwright.sources.workspace import Output, output_folder
 
+# A backlog is worked off in several batches of limited size, so that a stop loses little work.
 CATCH_UP_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 # Small row groups let many tasks share the few files of a replayed batch.
 REPLAY_ROW_GROUP_BYTES = 4 * 1024 * 1024
@@ -61,13 +63,14 @@ class StreamJob(ABC):
         return writer.foreachBatch(self.store).start()
 
     def catch_up(self, data: Data, feed: str | None = None, batches: int = CATCH_UP_BATCHES) -> DataFrame:
-        """Work through the feed in about that many batches, stop, and return the result.
+        """Work through the feed in at least that many batches, if it has the files, and return the result.
 
         Without a feed, the dataset's own table is replayed.
         """
         feed = feed or self._replay_feed(data, batches)
         backlog = conform(self.spark.read.option("recursiveFileLookup", True).parquet(feed), self.table)
-        self.start(feed, max(len(backlog.inputFiles()) // batches, 1)).awaitTermination()
+        files_per_batch = min(max(len(backlog.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
+        self.start(feed, files_per_batch).awaitTermination()
         return self.result()
 
     def _replay_feed(self, data: Data, batches: int) -> str:

@@ -50,30 +50,33 @@ class EnquirySessions(StreamJob):
         return leads.withColumn("converted", is_converted(self.rules)).select(*_ENQUIRIES.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._enquiries.append(batch, batch_id)
+        self._enquiries.append(batch.distinct(), batch_id)
         log = self._enquiries.read()
-        people = log.where(F.col("batch_id") == batch_id).select("clean_email").distinct()
-        rebuilt = enquiry_sessions(lookup(log, people, "clean_email", "left_semi"), self._gap_days)
         if not self._sessions.exists():
-            self._sessions.replace(rebuilt)
+            self._sessions.replace(enquiry_sessions(log, self._gap_days))
             return
-
-        # Sessions that come out as they were cancel, so only months with a real change are rewritten.
-        columns = rebuilt.columns
+        people = log.where(F.col("batch_id") == batch_id).select("clean_email").distinct()
+        # Without a shuffle by record, a shared address would stay in the one partition that the join gave it.
+        history = lookup(log, people, "clean_email", "left_semi").repartition("clean_email", "lead_id")
         stored = self._sessions.read().join(people, "clean_email", "left_semi")
-        signed = stored.withColumn("change", F.lit(-1)).unionByName(rebuilt.withColumn("change", F.lit(1)))
-        changes = signed.groupBy(*columns).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-
-        def apply(sessions: DataFrame, changes: DataFrame) -> DataFrame:
-            untouched = sessions.join(changes, ["clean_email", "first_date"], "left_anti")
-            return untouched.unionByName(changes.where(F.col("change") > 0).drop("change"))
-
-        self._sessions.merge(changes, apply)
+        self._sessions.merge(_differences(stored, enquiry_sessions(history, self._gap_days)), _apply_differences)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
 
+def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The sessions on one side only, so that months without a real change are not rewritten."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(rebuilt.withColumn("is_new", F.lit(True)))
+    sides = both.groupBy(*rebuilt.columns).agg(F.count("*").alias("sides"), F.bool_or("is_new").alias("is_new"))
+    return sides.where(F.col("sides") == 1).drop("sides")
+
+
+def _apply_differences(sessions: DataFrame, differences: DataFrame) -> DataFrame:
+    untouched = sessions.join(differences, ["clean_email", "first_date"], "left_anti")
+    return untouched.unionByName(differences.where("is_new").drop("is_new"))
+
+
 def stream_enquiry_sessions(
     spark: SparkSession,
     data: Data,

@@ -134,7 +134,7 @@ def test_response_curves_recover_a_power_law(spark, tmp_path):
 def test_the_budget_keeps_its_total_and_no_other_split_does_better(spark, tmp_path):
     yields = {"ALPHA": 20, "BETA": 19, "KAPPA": 60, "OMEGA": 2, "SIGMA": 0}
     bookings = [row for product, leads in yields.items() for row in power_law_spend(product, leads, 0.5)]
-    won = [lead(f"{product}{n}", "2026-02-02", 1, product=product.lower()) for product in yields for n in range(yields[product])]
+    won = [lead(f"p{n}", "2026-02-02", 1, product=code.lower()) for code, size in yields.items() for n in range(size)]
     plan = jobs.budget_reallocation(spark, write_tables(tmp_path, spend=bookings, leads=won))
     figures = rows(
         plan, "product", "current_usd", "proposed_usd", "current_conversions", "elasticity", "conversion_gain"
