@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin
 
 from funnelwright import jobs
 from funnelwright.months import parse_day
+from funnelwright.operators.ranking import ordered
 from funnelwright.rules import Rules
 from funnelwright.session import build_session
 from funnelwright.sources.dataset import Dataset
@@ -44,6 +45,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     common.add_argument("--config", type=Path, metavar="FILE", help=f"JSON with any of: {', '.join(_CONFIG_SECTIONS)}")
     common.add_argument("--export", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     common.add_argument("--export-format", default="parquet", choices=["parquet", "orc", "csv", "json"])
+    common.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result by these columns")
     common.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to show")
 
 
@@ -95,6 +97,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SchemaError as error:
         print(f"funnelwright: {error}", file=sys.stderr)
         return 1
+    if args.order_by:
+        result = ordered(result, args.order_by)
     if args.export:
         export(result, args.export, args.export_format)
     else:

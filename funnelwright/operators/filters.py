@@ -46,6 +46,7 @@ def in_geography(
 
 
 def from_sources(rows: DataFrame, source: str, sources: Sequence[str]) -> DataFrame:
+    """Rows whose ``source`` is exactly one of the given traffic sources."""
     return rows.where(_is_among(source, sources, ignore_case=False))
 
 
@@ -61,10 +62,12 @@ def search_only(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def of_lead_type(spend: DataFrame, lead_type: str) -> DataFrame:
+    """One lead-type slice of the spend table."""
     return spend.where(F.col("lead_type") == lead_type)
 
 
 def of_products(rows: DataFrame, codes: Sequence[str], ignore_case: bool = False) -> DataFrame:
+    """Rows of the given products. Codes in the CRM need ``ignore_case``; those in spend do not."""
     return rows.where(_is_among("product", codes, ignore_case))
 
 
@@ -100,6 +103,7 @@ def without_suspect_spend(spend: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 
 def on_networks(ad_stats: DataFrame, networks: Sequence[str]) -> DataFrame:
+    """Statistics of ads shown on the given networks."""
     return ad_stats.where(_is_among("network", networks, ignore_case=False))
 
 
@@ -114,6 +118,7 @@ def paid_search_leads(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def non_brand_search_leads(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Paid-search leads who were looking for something other than the company's name."""
     return by_brand(paid_search_leads(leads, rules), "first_theme", brand=False, rules=rules)
 
 

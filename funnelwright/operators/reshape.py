@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import named
+from funnelwright.functions.columns import column_name, named
 from funnelwright.functions.numbers import or_zero, total
 
 
@@ -82,8 +82,3 @@ def metric_matrix(
     cells = fan_out(figures, [*keys, axis], variants)
     columns = {column_name(value): F.max(F.when(F.col(axis) == value, F.col("_cell"))) for value in values}
     return cells.groupBy("metric", *keys).agg(*named(columns))
-
-
-def column_name(label: str) -> str:
-    """A label such as ``Saudi Arabia`` as a column name such as ``saudi_arabia``."""
-    return "".join(char if char.isalnum() else "_" for char in label.lower())

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import first_match
 from funnelwright.operators.ad_links import IDS, NAMES, ad_links, ad_names, attribute_ads, name_bridge, with_ad_names
-from funnelwright.operators.filters import from_sources, in_geography, in_time, of_products, on_networks
+from funnelwright.operators.filters import from_sources, in_geography, in_time, of_products
 from funnelwright.operators.joins import lookup
 from funnelwright.operators.metrics import with_ad_rates, with_share
 from funnelwright.operators.totals import ad_totals, sums, zero_sums
+from funnelwright.plans.inputs import read_search_stats
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.sinks import save_table
@@ -42,7 +43,7 @@ def ad_performance_monthly(
         spend = in_geography(spend, "spend_key", countries)
     if products is not None:
         spend = of_products(spend, products)
-    stats = on_networks(read_table(spark, data, "ad_stats"), rules.search_networks)
+    stats = read_search_stats(spark, data, rules)
     stats = in_time(stats, "stat_date", start=since or rules.first_month)
     snapshots = read_table(spark, data, "campaigns"), read_table(spark, data, "ad_groups")
     return with_ad_rates(attribute_ads(stats, *snapshots, spend, TARGETS)).drop("cost_micros")
@@ -65,7 +66,7 @@ def ad_spend_bridge(spark: SparkSession, data: Data, *, out: Output = None, rule
 
 def ad_attribution_coverage(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How much of each month's search cost the name link attributes cleanly, twice, or not at all, and why."""
-    stats = on_networks(read_table(spark, data, "ad_stats"), rules.search_networks)
+    stats = read_search_stats(spark, data, rules)
     campaigns = ad_names(read_table(spark, data, "campaigns"), "campaign").withColumn("has_campaign", F.lit(True))
     ad_groups = ad_names(read_table(spark, data, "ad_groups"), "ad_group").withColumn("has_ad_group", F.lit(True))
     bridge = name_bridge(_google_spend(spark, data, rules), TARGETS)

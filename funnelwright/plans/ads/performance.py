@@ -6,26 +6,23 @@ from pyspark.sql import functions as F
 from funnelwright.functions.columns import named
 from funnelwright.functions.numbers import percent, ratio, rupees, total, whole, whole_rupees, wide_integer
 from funnelwright.operators.comparison import with_prior_year
-from funnelwright.operators.filters import on_networks, with_values
+from funnelwright.operators.filters import with_values
 from funnelwright.operators.joins import with_mapped_product
 from funnelwright.operators.reshape import stacked
 from funnelwright.operators.totals import sums
+from funnelwright.plans.inputs import read_search_stats
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 
 
-def _search_stats(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
-    return on_networks(read_table(spark, data, "ad_stats"), rules.search_networks)
-
-
 def cross_engine_product_spend(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Both engines' clicks, rupees and cost per click side by side, per product and month.
 
     Ad groups that the map lacks or contradicts itself on are reported under a null product.
     """
     keys = ["ad_group_id", "stat_month"]
-    google = _search_stats(spark, data, rules).select(*keys, F.col("ad_clicks").alias("google_clicks"), "cost_micros")
-    bing = read_table(spark, data, "keyword_stats").select(*keys, F.col("ad_clicks").alias("bing_clicks"), "cost_inr")
+    google = read_search_stats(spark, data, rules).withColumnRenamed("ad_clicks", "google_clicks")
+    bing = read_table(spark, data, "keyword_stats").withColumnRenamed("ad_clicks", "bing_clicks")
     monthly = stacked(google, bing).groupBy(*keys).agg(*sums("google_clicks", "cost_micros", "bing_clicks", "cost_inr"))
     products = with_mapped_product(monthly, read_table(spark, data, "ad_group_themes"))
 
@@ -48,7 +45,7 @@ def impression_share_trend(spark: SparkSession, data: Data, *, rules: Rules = DE
     impressions won over impressions eligible, not an average of daily shares.
     """
     won, share = F.col("impressions"), F.col("impression_share")
-    stats = _search_stats(spark, data, rules).where((won > 0) & (share > 0) & (share <= 1))
+    stats = read_search_stats(spark, data, rules).where((won > 0) & (share > 0) & (share <= 1))
     measures = sums("impressions", "eligible_impressions")
     monthly = stats.withColumn("eligible_impressions", won / share).groupBy("ad_group_id", "stat_month").agg(*measures)
     products = with_mapped_product(monthly, read_table(spark, data, "ad_group_themes"))
@@ -70,7 +67,7 @@ def ad_cost_spikes(
 
     The mean is over the campaign's active days within the lookback. Each spike names its costliest ad group.
     """
-    stats = with_values(_search_stats(spark, data, rules), "cost_micros")
+    stats = with_values(read_search_stats(spark, data, rules), "cost_micros")
     ad_groups = stats.groupBy("campaign_id", "stat_date", "ad_group_id").agg(*sums("cost_micros"))
     costliest = F.min(F.struct(-F.col("cost_micros"), "ad_group_id"))["ad_group_id"]
     days = ad_groups.groupBy("campaign_id", "stat_date").agg(*sums("cost_micros"), costliest.alias("top_ad_group_id"))

@@ -8,9 +8,10 @@ from funnelwright.functions.numbers import total
 from funnelwright.functions.predicates import is_all_leads, is_converted, is_paid, is_suspect, quality_tests
 from funnelwright.functions.text import normal_or_null
 from funnelwright.operators.classify import in_periods
-from funnelwright.operators.filters import by_brand, qualified_leads, with_values
-from funnelwright.operators.joins import lookup, with_market
+from funnelwright.operators.filters import by_brand, with_values
+from funnelwright.operators.joins import lookup
 from funnelwright.operators.reshape import fan_out
+from funnelwright.plans.inputs import read_market_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 
@@ -51,8 +52,8 @@ def identity_count_comparison(spark: SparkSession, data: Data, *, rules: Rules =
 
     Reports use different ones of these. The gap from ``email`` to ``normal_email`` is mere spelling.
     """
-    leads = in_periods(qualified_leads(read_table(spark, data, "leads"), rules), "created_month", rules.periods)
-    leads = with_market(leads, read_table(spark, data, "country_market")).withColumn("converted", is_converted(rules))
+    leads = in_periods(read_market_leads(spark, data, rules), "created_month", rules.periods)
+    leads = leads.withColumn("converted", is_converted(rules))
     identities = {
         "lead_id": F.col("lead_id").cast("string"),
         "email": F.col("email"),

@@ -9,10 +9,11 @@ from funnelwright.functions.columns import is_true, named
 from funnelwright.functions.numbers import ratio, total
 from funnelwright.functions.predicates import conversion_lag, is_converted
 from funnelwright.functions.text import is_blank, normal_text
-from funnelwright.operators.filters import paid_spend, qualified_leads, with_values
+from funnelwright.operators.filters import paid_spend, with_values
 from funnelwright.operators.joins import lookup, with_market, with_spend_market
 from funnelwright.operators.reshape import fan_out, stacked
 from funnelwright.operators.totals import sums
+from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.schemas import SCHEMAS
@@ -98,7 +99,7 @@ def unmapped_geography(spark: SparkSession, data: Data, *, rules: Rules = DEFAUL
         labelled = losses.withColumns({"origin": F.lit(origin), "spelling": normal_text("place")})
         return lookup(labelled, spellings, "spelling", "left")
 
-    leads = with_market(qualified_leads(read_table(spark, data, "leads"), rules), country_market, "left_anti")
+    leads = with_market(read_qualified_leads(spark, data, rules), country_market, "left_anti")
     people = strays(leads, "country").groupBy("place", "clean_email").agg(F.count("*").alias("row_count"))
     lost_leads = people.groupBy("place").agg(*sums("row_count"), F.count("clean_email").alias("leads"))
 

@@ -9,12 +9,13 @@ from funnelwright.functions.predicates import is_brand
 from funnelwright.functions.text import normal_text
 from funnelwright.functions.themes import ThemeRule, theme_label
 from funnelwright.operators.classify import in_periods
-from funnelwright.operators.filters import from_sources, paid_spend, qualified_leads, with_values
+from funnelwright.operators.filters import from_sources, paid_spend, with_values
 from funnelwright.operators.funnel import count_people, funnel
 from funnelwright.operators.metrics import with_share
 from funnelwright.operators.ranking import with_rank
 from funnelwright.operators.reshape import fan_out, side_by_side, zero_filled
 from funnelwright.operators.totals import sums
+from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table, read_theme_rules
 
@@ -33,7 +34,7 @@ def brand_variant_audit(
     only in case or outer white space, if there is one.
     """
     is_variant = F.lower("theme").contains(marker.lower()) & ~is_brand("theme", rules)
-    leads = from_sources(qualified_leads(read_table(spark, data, "leads"), rules), "first_source", rules.paid_sources)
+    leads = from_sources(read_qualified_leads(spark, data, rules), "first_source", rules.paid_sources)
     spend = paid_spend(read_table(spark, data, "spend"), rules)
     cost = spend.groupBy("theme").agg(F.count("*").alias("spend_rows"), *sums("cost_usd"))
     variants = side_by_side(["theme"], _leads_per_theme(leads).where(is_variant), cost.where(is_variant))
@@ -48,7 +49,7 @@ def theme_rule_audit(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_
 
     The leads of ``ambiguous`` themes are the ones whose product depends on the order of the rules.
     """
-    themes = _leads_per_theme(qualified_leads(read_table(spark, data, "leads"), rules))
+    themes = _leads_per_theme(read_qualified_leads(spark, data, rules))
     rule_sets = read_theme_rules(spark, data)
     if not rule_sets:
         themes, rule_sets = themes.limit(0), {"": []}
@@ -67,7 +68,7 @@ def _verdict(upper_theme: Column, rule_set: Sequence[ThemeRule]) -> dict[str, Co
 
 def channel_taxonomy_crosstab(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Where each first-touch source lands in the grouped taxonomy. ``is_main`` marks its usual group."""
-    leads = in_periods(qualified_leads(read_table(spark, data, "leads"), rules), "created_month", rules.periods)
+    leads = in_periods(read_qualified_leads(spark, data, rules), "created_month", rules.periods)
     source = ["period", "first_source"]
     cells = with_share(funnel(leads, [*source, "traffic_group"], "email", rules), "leads", source, "source_share")
     ranked = with_rank(cells, source, "leads", ["traffic_group"], "rank")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from funnelwright.functions.dates import month_number
 from funnelwright.functions.predicates import is_qualified
 from funnelwright.operators.classify import with_conversion_lag
-from funnelwright.operators.filters import in_time, qualified_leads, with_values
-from funnelwright.operators.joins import with_market
+from funnelwright.operators.filters import in_time, with_values
 from funnelwright.operators.metrics import with_conversion_rate
 from funnelwright.operators.records import latest_rows
+from funnelwright.plans.inputs import read_market_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 
@@ -24,8 +24,8 @@ def conversion_triangle(
     A person converts once per cohort, on their earliest conversion date. Ages not yet reached have no row.
     """
     as_of = as_of or rules.as_of
-    leads = with_values(qualified_leads(read_table(spark, data, "leads"), rules), "clean_email")
-    leads = with_market(in_time(leads, "created_month", end=as_of), read_table(spark, data, "country_market"))
+    leads = with_values(read_market_leads(spark, data, rules), "clean_email")
+    leads = in_time(leads, "created_month", end=as_of)
     cohort = ["market", "created_month"]
     people = with_conversion_lag(leads, rules).groupBy(*cohort, "clean_email").agg(
         F.min(F.date_add("created_date", "lag_days")).alias("converted_on")

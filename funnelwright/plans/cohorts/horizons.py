@@ -6,22 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import named
+from funnelwright.functions.columns import column_name, named
 from funnelwright.functions.labels import count_with_rate
 from funnelwright.functions.numbers import percent
 from funnelwright.operators.classify import with_conversion_lag
 from funnelwright.operators.filters import in_geography, in_season, in_time, qualified_leads, with_values
 from funnelwright.operators.funnel import horizon_column, horizon_funnel
 from funnelwright.operators.ranking import in_business_order
-from funnelwright.operators.reshape import (
-    column_name,
-    densify,
-    fan_out,
-    metric_matrix,
-    repeated_for,
-    side_by_side,
-    zero_filled,
-)
+from funnelwright.operators.reshape import densify, fan_out, metric_matrix, repeated_for, side_by_side, zero_filled
+from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.sinks import save_table
@@ -138,7 +131,7 @@ def cohort_maturity(
     Young leads have had less time to convert and would drag a plain rate down, so ``mature_pct`` omits them.
     """
     as_of, horizons = as_of or rules.as_of, sorted(set(horizons or rules.horizons))
-    leads = with_values(qualified_leads(read_table(spark, data, "leads"), rules), "clean_email")
+    leads = with_values(read_qualified_leads(spark, data, rules), "clean_email")
     leads = with_conversion_lag(in_time(leads, "created_date", end=as_of), rules)
     keys = ["sales_region", "created_month"]
 

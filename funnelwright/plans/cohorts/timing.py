@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from funnelwright.functions.dates import month_of
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.predicates import is_converted
-from funnelwright.operators.filters import qualified_leads, with_values
+from funnelwright.operators.filters import with_values
 from funnelwright.operators.funnel import count_people
-from funnelwright.operators.joins import with_market
 from funnelwright.operators.reshape import fan_out
+from funnelwright.plans.inputs import read_market_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
-from funnelwright.sources.dataset import Data, read_table
+from funnelwright.sources.dataset import Data
 
 
 def conversions_by_close_month(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -21,8 +21,8 @@ def conversions_by_close_month(spark: SparkSession, data: Data, *, rules: Rules
 
     The scorecard uses the first, while its readers often assume the second. ``in_both`` is the overlap.
     """
-    leads = qualified_leads(read_table(spark, data, "leads"), rules).where(is_converted(rules))
-    leads = with_market(with_values(leads, "clean_email"), read_table(spark, data, "country_market"))
+    leads = read_market_leads(spark, data, rules).where(is_converted(rules))
+    leads = with_values(leads, "clean_email")
     moments = [
         {"report_month": F.col("created_month"), "is_close": F.lit(False)},
         {"report_month": month_of("converted_date"), "is_close": F.lit(True)},
@@ -45,8 +45,7 @@ def late_data_restatement(
 
     The day on which ``known_pct`` nears 100 is the day from which a month can be called final.
     """
-    leads = with_values(qualified_leads(read_table(spark, data, "leads"), rules), "created_month")
-    leads = with_market(leads, read_table(spark, data, "country_market"))
+    leads = with_values(read_market_leads(spark, data, rules), "created_month")
     leads = leads.withColumn("days_late", F.datediff(F.to_date("loaded_at"), F.add_months("created_month", 1)))
     cut_offs = dict(enumerate(sorted(set(days_after))))
 

@@ -20,7 +20,7 @@ from funnelwright.plans.deep_dive.paid import monthly_funnel, with_paid_product
 from funnelwright.plans.deep_dive.scope import country_leads, country_spend
 from funnelwright.plans.deep_dive.spend import monthly_spend, themed_spend
 from funnelwright.rules import DEFAULT_RULES, Rules
-from funnelwright.sources.dataset import Data, read_theme_rules
+from funnelwright.sources.dataset import Data, open_tables, read_theme_rules
 from funnelwright.sources.sinks import ReportStore
 from funnelwright.sources.workspace import Output, materialize, output_folder
 
@@ -117,6 +117,7 @@ def country_trend_report(
     ``product_spend`` google's non-brand spend on ``spend_products``. Saves the report as ``trends`` under
     ``out``, next to each country's ``top_landing_pages``.
     """
+    data = open_tables(spark, data, "leads", "spend", "ad_stats", "campaigns", "ad_groups")
     ads = ad_performance_monthly(spark, data, countries=countries, products=[product], rules=rules)
     leads = _with_country(monthly_funnel(spark, data, countries=countries, rules=rules), countries)
     spend = monthly_spend(spark, data, countries=countries, products=spend_products, rules=rules)

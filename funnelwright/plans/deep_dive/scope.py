@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.operators.filters import in_geography, qualified_leads
+from funnelwright.operators.filters import in_geography
+from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import Rules
 from funnelwright.sources.dataset import Data, read_table
 
@@ -14,7 +15,7 @@ Countries = Sequence[str] | None
 
 def country_leads(spark: SparkSession, data: Data, countries: Countries, rules: Rules) -> DataFrame:
     """Qualified leads that have a country, under its lower-cased ``country_key``. Case is ignored."""
-    leads = qualified_leads(read_table(spark, data, "leads"), rules)
+    leads = read_qualified_leads(spark, data, rules)
     return in_geography(leads, "country", countries, ignore_case=True).withColumn("country_key", F.lower("country"))
 
 

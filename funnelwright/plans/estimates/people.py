@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from funnelwright.functions.dates import month_number
 from funnelwright.functions.predicates import is_converted
 from funnelwright.operators.classify import in_periods
-from funnelwright.operators.filters import qualified_leads, with_values
-from funnelwright.operators.joins import with_market
+from funnelwright.operators.filters import with_values
+from funnelwright.plans.inputs import read_market_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
-from funnelwright.sources.dataset import Data, read_table
+from funnelwright.sources.dataset import Data
 from funnelwright.sources.sinks import save_table
 from funnelwright.sources.workspace import Output, output_folder
 
@@ -19,8 +19,7 @@ PRECISION = 14
 
 def _market_people(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
     """Qualified leads with a market. ``person`` is a hash, because sketches would skip the empty address."""
-    leads = with_values(qualified_leads(read_table(spark, data, "leads"), rules), "clean_email", "created_month")
-    leads = with_market(leads, read_table(spark, data, "country_market"))
+    leads = with_values(read_market_leads(spark, data, rules), "clean_email", "created_month")
     return leads.withColumn("person", F.xxhash64("clean_email"))
 
 

@@ -6,14 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import column_name
 from funnelwright.operators.classify import in_periods, with_family
-from funnelwright.operators.filters import in_geography, in_time, qualified_leads, with_values
+from funnelwright.operators.filters import in_geography, in_time, with_values
 from funnelwright.operators.funnel import funnel
 from funnelwright.operators.joins import lookup, with_coded_family, with_market
 from funnelwright.operators.metrics import with_conversion_rate
 from funnelwright.operators.ranking import ordered
-from funnelwright.operators.reshape import column_name, pivot_measures
+from funnelwright.operators.reshape import pivot_measures
 from funnelwright.operators.totals import additive_totals, append_totals, having_at_least, zero_sums
+from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table, read_theme_rules
 
@@ -21,7 +23,7 @@ NO_FAMILY = "OTHER"
 
 
 def _themed_leads(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
-    leads = qualified_leads(read_table(spark, data, "leads"), rules)
+    leads = read_qualified_leads(spark, data, rules)
     return with_family(leads, read_theme_rules(spark, data)[rules.family_rules])
 
 

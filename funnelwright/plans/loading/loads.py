@@ -19,9 +19,9 @@ from funnelwright.operators.classify import (
     with_tier,
     with_url_path,
 )
-from funnelwright.operators.filters import on_networks
 from funnelwright.operators.joins import with_market
 from funnelwright.operators.totals import AD_MEASURES, sums
+from funnelwright.plans.inputs import read_search_stats
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, as_dataset, read_table, read_theme_rules
 from funnelwright.sources.files import Folder
@@ -64,7 +64,7 @@ def load_ad_stats(spark: SparkSession, data: Data, *, out: Output = None, rules:
 
     The table is ``ad_months.parquet`` under ``out``, by month. Ids that have no name snapshot are left out.
     """
-    stats = on_networks(read_table(spark, data, "ad_stats"), rules.search_networks)
+    stats = read_search_stats(spark, data, rules)
     campaigns = current_names(read_table(spark, data, "campaigns"), "campaign")
     ad_groups = current_names(read_table(spark, data, "ad_groups"), "ad_group")
 

@@ -15,9 +15,10 @@ from funnelwright.functions.columns import all_of
 from funnelwright.functions.numbers import ratio, rupees
 from funnelwright.functions.text import is_blank, words
 from funnelwright.months import january
-from funnelwright.operators.filters import on_networks, with_values
+from funnelwright.operators.filters import with_values
 from funnelwright.operators.joins import with_mapped_product
 from funnelwright.operators.totals import AD_MEASURES, ad_totals, sums
+from funnelwright.plans.inputs import read_search_stats
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.sinks import save_table
@@ -104,7 +105,7 @@ def ad_group_segments(
     K-means runs on the standardised logarithms of the three. Saves ``ad_group_segments`` under ``out``, with
     each segment's size and its centre, both as a point and in the original units.
     """
-    stats = on_networks(read_table(spark, data, "ad_stats"), rules.search_networks)
+    stats = read_search_stats(spark, data, rules)
     totals = ad_totals(stats, ["ad_group_id", "stat_date"]).groupBy("ad_group_id")
     totals = totals.agg(F.count("*").alias("days"), *sums(*AD_MEASURES))
     active = totals.where(all_of(F.col(measure) > 0 for measure in AD_MEASURES))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from funnelwright.functions.dates import month_number, month_sequence
 from funnelwright.functions.numbers import or_zero, percent, ratio
 from funnelwright.months import january, shift
-from funnelwright.operators.filters import in_time, qualified_leads
+from funnelwright.operators.filters import in_time
 from funnelwright.operators.funnel import count_people
-from funnelwright.operators.joins import with_market
 from funnelwright.operators.reshape import on_market_spine
 from funnelwright.operators.totals import sums
+from funnelwright.plans.inputs import read_market_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.sinks import save_table
@@ -45,8 +45,7 @@ def market_lead_forecast(
     """
     first_month = (first_month or january(rules.report_month)).replace(day=1)
     start, last_month = shift(first_month, -HISTORY_MONTHS), last_month or rules.report_month
-    leads = in_time(qualified_leads(read_table(spark, data, "leads"), rules), "created_month", start, last_month)
-    leads = with_market(leads, read_table(spark, data, "country_market"))
+    leads = in_time(read_market_leads(spark, data, rules), "created_month", start, last_month)
     leads = leads.withColumnRenamed("created_month", "report_month")
     counts = count_people(leads, ["market", "report_month"], "clean_email", {"actual_leads": F.lit(True)})
     markets = read_table(spark, data, "markets").select("market")

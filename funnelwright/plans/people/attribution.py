@@ -1,6 +1,7 @@
 """Which channels deserve the credit when a person with several lead records converts."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,15 @@ from funnelwright.sources.workspace import materialize
 # The chain over channel groups is solved as one dense matrix. A taxonomy has about ten groups.
 MAX_CHANNEL_GROUPS = 2_000
 
+_EFFECTS = pa.schema(
+    {
+        "traffic_group": pa.string(),
+        "journeys": pa.int64(),
+        "base_probability": pa.float64(),
+        "probability_without": pa.float64(),
+    }
+)
+
 
 def _journeys(spark: SparkSession, data: Data, channel: str, rules: Rules, needs_channel: bool = False) -> DataFrame:
     """The journey steps of every address, over the latest rows of its qualified, dated records."""
@@ -59,11 +69,10 @@ def markov_channel_attribution(spark: SparkSession, data: Data, *, rules: Rules
     transitions = materialize(transitions, "transitions")
     if transitions.select("channel").distinct().count() > MAX_CHANNEL_GROUPS:
         raise ValueError(f"traffic_group has more than {MAX_CHANNEL_GROUPS} values and is no channel taxonomy")
-    columns = "traffic_group string, journeys bigint, base_probability double, probability_without double"
-    return spark.createDataFrame(_removal_effects(transitions.collect()), columns)
+    return spark.createDataFrame(pa.Table.from_pylist(_removal_effects(transitions.collect()), _EFFECTS))
 
 
-def _removal_effects(transitions: list[Row]) -> list[tuple[str, int, float, float]]:
+def _removal_effects(transitions: list[Row]) -> list[dict]:
     """Solve the absorbing chain once, and read every group's removal effect off its fundamental matrix."""
     groups = sorted({row.channel for row in transitions})
     if not groups:
@@ -81,8 +90,8 @@ def _removal_effects(transitions: list[Row]) -> list[tuple[str, int, float, floa
     expected_visits = np.linalg.inv(np.eye(len(groups)) - moves / visits[:, None])
     success_from = expected_visits @ (successes / visits)
     start = starts / starts.sum()
-    base = float(np.clip(start @ success_from, 0, 1))
+    base = np.clip(start @ success_from, 0, 1)
     # Removing a group loses the journeys that ever reach it, times their chance of succeeding from there.
     reached = start @ expected_visits / expected_visits.diagonal()
     without = np.clip(base - reached * success_from, 0, base)
-    return [(group, int(journeys[at]), base, float(without[at])) for group, at in index.items()]
+    return [dict(zip(_EFFECTS.names, (group, journeys[at], base, without[at]))) for group, at in index.items()]

@@ -8,9 +8,10 @@ from funnelwright.functions.numbers import ratio
 from funnelwright.functions.text import is_blank, normal_text
 from funnelwright.operators.classify import in_periods
 from funnelwright.operators.components import linked_groups
-from funnelwright.operators.filters import qualified_leads, with_values
+from funnelwright.operators.filters import with_values
 from funnelwright.operators.joins import lookup, with_coded_family, with_market
 from funnelwright.operators.reshape import repeated_for
+from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 
@@ -20,7 +21,7 @@ def new_and_returning_people(spark: SparkSession, data: Data, *, rules: Rules =
 
     A person's history spans all countries. Those returning within the year are why months overshoot the year.
     """
-    leads = with_values(qualified_leads(read_table(spark, data, "leads"), rules), "clean_email", "created_month")
+    leads = with_values(read_qualified_leads(spark, data, rules), "clean_email", "created_month")
     leads = with_market(leads, read_table(spark, data, "country_market"), "left")
     # Even a shared address has only one row per market and month from here on.
     visits = leads.select("clean_email", "market", "created_month").distinct()
@@ -46,7 +47,7 @@ def product_overlap(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_R
     set cannot outgrow the product catalogue, so the number of pairs does not depend on the number of people.
     """
     families = read_table(spark, data, "product_families")
-    leads = with_values(qualified_leads(read_table(spark, data, "leads"), rules), "clean_email")
+    leads = with_values(read_qualified_leads(spark, data, rules), "clean_email")
     leads = with_coded_family(in_periods(leads, "created_month", rules.periods), families)
     people = leads.groupBy("period", "clean_email").agg(F.sort_array(F.collect_set("product_code")).alias("codes"))
     baskets = people.groupBy("period", "codes").agg(F.count("*").alias("people"))

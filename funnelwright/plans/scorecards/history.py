@@ -11,18 +11,13 @@ from funnelwright.functions.numbers import total, whole
 from funnelwright.functions.predicates import is_converted, is_non_brand_search
 from funnelwright.months import january, shift
 from funnelwright.operators.comparison import with_prior_year, with_yoy
-from funnelwright.operators.filters import (
-    in_time,
-    non_brand_spend,
-    qualified_leads,
-    with_values,
-    without_suspect_spend,
-)
+from funnelwright.operators.filters import in_time, non_brand_spend, with_values, without_suspect_spend
 from funnelwright.operators.funnel import count_people
-from funnelwright.operators.joins import with_market, with_spend_market
+from funnelwright.operators.joins import with_spend_market
 from funnelwright.operators.metrics import missing_from
 from funnelwright.operators.reshape import on_market_spine, repeated_for, side_by_side
 from funnelwright.operators.totals import sums
+from funnelwright.plans.inputs import read_market_leads
 from funnelwright.plans.scorecards.metrics import with_cell_text
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
@@ -37,12 +32,12 @@ def _scorecard_rows(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The markets, and their qualified leads and sound non-brand spend by ``report_month``."""
     markets = read_table(spark, data, "markets")
-    leads = qualified_leads(read_table(spark, data, "leads"), rules).withColumnRenamed("created_month", "report_month")
+    leads = read_market_leads(spark, data, rules).withColumnRenamed("created_month", "report_month")
     spend = without_suspect_spend(non_brand_spend(read_table(spark, data, "spend"), rules), rules)
     spend = spend.withColumnRenamed("spend_month", "report_month")
     return (
         markets,
-        with_market(in_time(leads, "report_month", first_month, last_month), read_table(spark, data, "country_market")),
+        in_time(leads, "report_month", first_month, last_month),
         with_spend_market(in_time(spend, "report_month", first_month, last_month), markets),
     )
 

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.columns import named
 from funnelwright.functions.labels import value_with_change
 from funnelwright.functions.numbers import total, whole
-from funnelwright.functions.predicates import (
-    is_all_leads,
-    is_converted,
-    is_non_brand_search,
-    is_qualified,
-    is_suspect,
-)
+from funnelwright.functions.predicates import is_all_leads, is_converted, is_non_brand_search, is_qualified, is_suspect
 from funnelwright.operators.comparison import align_prior, with_trend, with_yoy
 from funnelwright.operators.filters import non_brand_spend, valid_leads
 from funnelwright.operators.funnel import count_people

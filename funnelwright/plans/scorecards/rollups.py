@@ -10,19 +10,12 @@ from funnelwright.functions.predicates import is_suspect
 from funnelwright.operators.ad_links import attribute_ads
 from funnelwright.operators.classify import in_periods
 from funnelwright.operators.comparison import align_prior, with_side
-from funnelwright.operators.filters import (
-    from_sources,
-    in_time,
-    non_brand_search_leads,
-    non_brand_spend,
-    of_lead_type,
-    on_networks,
-    qualified_leads,
-)
+from funnelwright.operators.filters import from_sources, in_time, non_brand_search_leads, non_brand_spend, of_lead_type
 from funnelwright.operators.funnel import funnel
 from funnelwright.operators.joins import lookup, with_market, with_spend_market
 from funnelwright.operators.reshape import on_market_spine, side_by_side
 from funnelwright.operators.totals import sums
+from funnelwright.plans.inputs import read_market_leads, read_search_stats
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 
@@ -33,8 +26,7 @@ def owner_rollup(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULE
     Totals come both recounted, each person once, and added up from the markets, which is what someone
     summing the scorecard would get. The gap between them is the people who appear in several markets.
     """
-    leads = in_periods(qualified_leads(read_table(spark, data, "leads"), rules), "created_month", rules.periods)
-    leads = with_market(leads, read_table(spark, data, "country_market"))
+    leads = in_periods(read_market_leads(spark, data, rules), "created_month", rules.periods)
     leads = lookup(leads, read_table(spark, data, "markets").select("market", "owner"), "market")
     levels = [["period", "owner"], ["period"]]
     counts = funnel(leads, ["period", "owner", "market"], "clean_email", rules, totals=levels)
@@ -65,7 +57,7 @@ def click_to_conversion_funnel(spark: SparkSession, data: Data, *, rules: Rules
     spend = from_sources(non_brand_spend(read_table(spark, data, "spend"), rules), "source_name", [rules.google])
     spend = with_spend_market(spend, markets)
 
-    stats = reported(on_networks(read_table(spark, data, "ad_stats"), rules.search_networks), "stat_month")
+    stats = reported(read_search_stats(spark, data, rules), "stat_month")
     names = read_table(spark, data, "campaigns"), read_table(spark, data, "ad_groups")
     reach = attribute_ads(stats, *names, spend, ["market"]).withColumnRenamed("stat_month", "report_month")
 
@@ -99,9 +91,8 @@ def conversion_rate_mix_shift(spark: SparkSession, data: Data, *, rules: Rules =
     year's weights: the step to it from ``prior_rate`` is performance, and the rest of the change is mix.
     """
     latest = rules.latest_period
-    leads = qualified_leads(read_table(spark, data, "leads"), rules)
+    leads = read_market_leads(spark, data, rules)
     leads = with_side(leads, "created_month", latest.first_month, latest.last_month)
-    leads = with_market(leads, read_table(spark, data, "country_market"))
     counts = funnel(leads, ["market", "traffic_group", "side"], "lead_id", rules)
     channels = align_prior(counts, ["market", "traffic_group"], ["leads", "conversions"])
 

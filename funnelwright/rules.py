@@ -9,6 +9,7 @@ from dataclasses import dataclass, fields
 from datetime import date
 from typing import Any
 
+from funnelwright.functions.columns import column_name
 from funnelwright.months import parse_day
 
 
@@ -33,7 +34,7 @@ class Period:
     @property
     def suffix(self) -> str:
         """The label as it appears in column names such as ``leads_h12026``."""
-        return "".join(char if char.isalnum() else "_" for char in self.label.lower())
+        return column_name(self.label)
 
 
 @dataclass(frozen=True)

@@ -65,6 +65,11 @@ def as_dataset(data: Data) -> Dataset:
     return data if isinstance(data, Dataset) else Dataset(fspath(data))
 
 
+def open_tables(spark: SparkSession, data: Data, *tables: str) -> Dataset:
+    """List and check the tables once, for a job that hands them to several others."""
+    return Dataset(tables={table: as_dataset(data).open(spark, table) for table in tables})
+
+
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """Read any input table, checked against its declared schema and with its dates typed."""
     return typed(as_dataset(data).open(spark, table), table)

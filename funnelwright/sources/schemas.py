@@ -88,6 +88,9 @@ SCHEMAS = {
     ),
 }
 
+# The lead columns that tell when a lead was created, whether it is qualified, and whether and when it converted.
+FUNNEL_COLUMNS = ("created_raw", "junk", "product_line", "user_type", "email_status", "status", "converted_raw")
+
 # For each declared type, the other types that a source may hold it in.
 _CONVERTIBLE = {
     T.LongType: (T.IntegralType,),

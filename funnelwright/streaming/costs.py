@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import percent, ratio, rupees, total
 from funnelwright.functions.predicates import is_suspect
+from funnelwright.operators.ad_links import NAMES
 from funnelwright.operators.filters import non_brand_lead_spend, on_networks, with_values
 from funnelwright.operators.joins import with_spend_market
 from funnelwright.operators.reshape import repeated_for
 from funnelwright.operators.totals import AD_MEASURES, zero_sums
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
+from funnelwright.sources.schemas import SCHEMAS
 from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output
 from funnelwright.streaming.job import StreamJob
@@ -24,6 +26,7 @@ class MarketSpend(StreamJob):
 
     name = "market_spend"
     table = "spend"
+    columns = tuple(name for name in SCHEMAS["spend"].names if name not in NAMES)
     output_mode = "complete"
 
     def __init__(
@@ -59,6 +62,7 @@ class AdRollingRates(StreamJob):
 
     name = "ad_rolling_rates"
     table = "ad_stats"
+    columns = ("stat_date", "campaign_id", "network", *AD_MEASURES)
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES, weeks: int = 4) -> None:
         super().__init__(spark, out, rules)

@@ -13,6 +13,7 @@ from funnelwright.operators.funnel import horizon_column
 from funnelwright.operators.joins import with_market
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
+from funnelwright.sources.schemas import FUNNEL_COLUMNS
 from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output
 from funnelwright.streaming.job import StreamJob
@@ -56,6 +57,7 @@ class MarketFunnel(PeopleCounts):
     """The scorecard's valid and qualified leads and conversions per market and month."""
 
     name = "market_funnel"
+    columns = (*FUNNEL_COLUMNS, "clean_email", "country")
 
     _COHORT = ("market", "created_month")
     _FLAGS = ("valid_leads", "valid_conversions", "qualified_leads", "qualified_conversions")
@@ -84,6 +86,7 @@ class ConversionHorizons(PeopleCounts):
     """Conversions within each horizon, and the mean lag, per sales region and month of creation."""
 
     name = "conversion_horizons"
+    columns = (*FUNNEL_COLUMNS, "clean_email", "sales_region")
 
     _COHORT = ("sales_region", "created_month")
 

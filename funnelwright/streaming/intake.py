@@ -38,6 +38,7 @@ class LeadIntake(StreamJob):
 
     name = "lead_intake"
     table = "leads"
+    columns = SCHEMAS["leads"].names
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, out, rules)

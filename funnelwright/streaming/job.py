@@ -2,12 +2,14 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from funnelwright.rules import DEFAULT_RULES, Rules
-from funnelwright.sources.dataset import Data, as_dataset, typed
+from funnelwright.sources.dataset import Data, Dataset, as_dataset, typed
 from funnelwright.sources.files import Folder
 from funnelwright.sources.schemas import SCHEMAS, conform
 from funnelwright.sources.workspace import Output, output_folder
@@ -29,12 +31,14 @@ class StreamJob(ABC):
 
     name: str
     table: str
+    columns: Sequence[str]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.rules = rules
         self.folder = f"{output_folder(spark, out)}/{self.name}"
+        self.schema = StructType([SCHEMAS[self.table][name] for name in self.columns])
 
     @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -54,7 +58,8 @@ class StreamJob(ABC):
         With an interval such as ``"5 minutes"`` for ``every`` the query keeps running; otherwise it stops once
         it has worked through the files that are there now.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
+        # By default Spark would skip a file that was written a week before the newest one it has seen.
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.transform(typed(reader.parquet(feed), self.table)).writeStream
@@ -62,28 +67,36 @@ class StreamJob(ABC):
         writer = writer.outputMode(self.output_mode).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(self.store).start()
 
-    def catch_up(self, data: Data, feed: str | None = None, batches: int = CATCH_UP_BATCHES) -> DataFrame:
-        """Work through the feed in at least that many batches, if it has the files, and return the result.
-
-        Without a feed, the dataset's own table is replayed.
-        """
-        feed = feed or self._replay_feed(data, batches)
-        backlog = conform(self.spark.read.option("recursiveFileLookup", True).parquet(feed), self.table)
-        files_per_batch = min(max(len(backlog.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
-        self.start(feed, files_per_batch).awaitTermination()
+    def catch_up(self, data: Data, feed: str | None = None) -> DataFrame:
+        """Work through the feed, stop, and return the result. Without a feed, the dataset's table is replayed."""
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if feed is None:
+            feed = self._replay_feed(as_dataset(data))
+            backlog = reader.schema(self.schema).parquet(feed)
+        else:
+            backlog = conform(reader.parquet(feed), self.table)
+        self.start(feed, _files_per_batch(len(backlog.inputFiles()))).awaitTermination()
         return self.result()
 
-    def _replay_feed(self, data: Data, batches: int) -> str:
-        """The table's own folder if it can serve as a feed, or else a copy cut into enough files."""
+    def _replay_feed(self, dataset: Dataset) -> str:
+        """The table's own folder if it can serve as a feed, or else a copy cut into enough files.
+
+        The copy is made once. New files would look like new rows to a resumed stream.
+        """
         copy = f"{self.folder}/replay"
         if "_SUCCESS" in Folder(self.spark, copy).names():
             return copy
-        dataset = as_dataset(data)
         rows, path = dataset.open(self.spark, self.table), dataset.path(self.table)
         is_canonical = path is not None and dataset.file_format == "parquet" and self.table not in dataset.columns
-        if is_canonical and len(rows.inputFiles()) >= max(batches, 2):
+        if is_canonical and len(rows.inputFiles()) >= CATCH_UP_BATCHES:
             return path
-        rows_per_file = max(math.ceil(rows.count() / batches), 1)
-        writer = rows.select(*SCHEMAS[self.table].names).write.option("maxRecordsPerFile", rows_per_file)
+        rows_per_file = max(math.ceil(rows.count() / CATCH_UP_BATCHES), 1)
+        writer = rows.select(*self.columns).write.option("maxRecordsPerFile", rows_per_file)
         writer.option("parquet.block.size", REPLAY_ROW_GROUP_BYTES).mode("overwrite").parquet(copy)
         return copy
+
+
+def _files_per_batch(files: int) -> int:
+    """An even share of the files, but never so many that none is left for the last batch."""
+    share = min(math.ceil(files / CATCH_UP_BATCHES), (files - 1) // (CATCH_UP_BATCHES - 1))
+    return min(max(share, 1), MAX_FILES_PER_BATCH)

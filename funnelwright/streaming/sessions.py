@@ -10,6 +10,7 @@ from funnelwright.operators.joins import lookup
 from funnelwright.operators.sessions import enquiry_sessions
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data
+from funnelwright.sources.schemas import FUNNEL_COLUMNS
 from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output
 from funnelwright.streaming.batch_log import BatchLog
@@ -36,6 +37,7 @@ class EnquirySessions(StreamJob):
 
     name = "enquiry_sessions"
     table = "leads"
+    columns = (*FUNNEL_COLUMNS, "clean_email", "lead_id")
 
     def __init__(
         self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES, gap_days: int = GAP_DAYS
