@@ -22,7 +22,7 @@ TARGETS = ("spend_key", "product")
 
 
 def _google_spend(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
-    return from_sources(read_table(spark, data, "spend"), "source_name", [rules.google])
+    return from_sources(read_table(spark, data, "spend", dated=False), "source_name", [rules.google])
 
 
 def ad_performance_monthly(

@@ -99,11 +99,11 @@ def unmapped_geography(spark: SparkSession, data: Data, *, rules: Rules = DEFAUL
         labelled = losses.withColumns({"origin": F.lit(origin), "spelling": normal_text("place")})
         return lookup(labelled, spellings, "spelling", "left")
 
-    leads = with_market(read_qualified_leads(spark, data, rules), country_market, "left_anti")
+    leads = with_market(read_qualified_leads(spark, data, rules, dated=False), country_market, "left_anti")
     people = strays(leads, "country").groupBy("place", "clean_email").agg(F.count("*").alias("row_count"))
     lost_leads = people.groupBy("place").agg(*sums("row_count"), F.count("clean_email").alias("leads"))
 
-    spend = with_spend_market(paid_spend(read_table(spark, data, "spend"), rules), markets, "left_anti")
+    spend = with_spend_market(paid_spend(read_table(spark, data, "spend", dated=False), rules), markets, "left_anti")
     lost_spend = strays(spend, "spend_key").groupBy("place").agg(F.count("*").alias("row_count"), *sums("cost_usd"))
 
     return stacked(

@@ -34,8 +34,8 @@ def brand_variant_audit(
     only in case or outer white space, if there is one.
     """
     is_variant = F.lower("theme").contains(marker.lower()) & ~is_brand("theme", rules)
-    leads = from_sources(read_qualified_leads(spark, data, rules), "first_source", rules.paid_sources)
-    spend = paid_spend(read_table(spark, data, "spend"), rules)
+    leads = from_sources(read_qualified_leads(spark, data, rules, dated=False), "first_source", rules.paid_sources)
+    spend = paid_spend(read_table(spark, data, "spend", dated=False), rules)
     cost = spend.groupBy("theme").agg(F.count("*").alias("spend_rows"), *sums("cost_usd"))
     variants = side_by_side(["theme"], _leads_per_theme(leads).where(is_variant), cost.where(is_variant))
 
@@ -49,7 +49,7 @@ def theme_rule_audit(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_
 
     The leads of ``ambiguous`` themes are the ones whose product depends on the order of the rules.
     """
-    themes = _leads_per_theme(read_qualified_leads(spark, data, rules))
+    themes = _leads_per_theme(read_qualified_leads(spark, data, rules, dated=False))
     rule_sets = read_theme_rules(spark, data)
     if not rule_sets:
         themes, rule_sets = themes.limit(0), {"": []}

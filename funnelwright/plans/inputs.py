@@ -8,9 +8,9 @@ from funnelwright.rules import Rules
 from funnelwright.sources.dataset import Data, read_table
 
 
-def read_qualified_leads(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
+def read_qualified_leads(spark: SparkSession, data: Data, rules: Rules, dated: bool = True) -> DataFrame:
     """Every delivery that passes the four quality tests."""
-    return qualified_leads(read_table(spark, data, "leads"), rules)
+    return qualified_leads(read_table(spark, data, "leads", dated), rules)
 
 
 def read_market_leads(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:

@@ -78,7 +78,7 @@ def person_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
 
     Join leads to it on their normal ``email`` to count per ``person_address`` instead of per spelling.
     """
-    leads = read_table(spark, data, "leads").where(~is_blank("email"))
+    leads = read_table(spark, data, "leads", dated=False).where(~is_blank("email"))
     ties = leads.select(normal_text("email").alias("address"), "lead_id")
     return linked_groups(ties, "address", "lead_id").withColumnsRenamed(
         {"group": "person_address", "group_members": "person_addresses", "group_links": "person_records"}

@@ -19,7 +19,7 @@ MAX_THEME_RULES = 5_000
 # its month column skip whole folders.
 PARSED_COLUMNS = {
     "leads": {"created_date": "date", "created_month": "date", "converted_date": "date"},
-    "spend": {"spend_month": "date", "source_name": "string"},
+    "spend": {"source_name": "string", "spend_month": "date"},
 }
 
 
@@ -70,31 +70,37 @@ def open_tables(spark: SparkSession, data: Data, *tables: str) -> Dataset:
     return Dataset(tables={table: as_dataset(data).open(spark, table) for table in tables})
 
 
-def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """Read any input table, checked against its declared schema and with its dates typed."""
-    return typed(as_dataset(data).open(spark, table), table)
+def read_table(spark: SparkSession, data: Data, table: str, dated: bool = True) -> DataFrame:
+    """Read any input table, checked against its declared schema and with the columns that ``typed`` derives."""
+    return typed(as_dataset(data).open(spark, table), table, dated)
 
 
-def typed(rows: DataFrame, table: str) -> DataFrame:
+def typed(rows: DataFrame, table: str, dated: bool = True) -> DataFrame:
     """Cut a conformed table, batch or stream, down to its declared columns and add the derived ones.
 
-    Leads gain ``created_date``, ``created_month`` and ``converted_date``; spend gains ``spend_month`` and
-    ``source_name``; daily statistics gain ``stat_month``. Unreadable text gives null.
+    Leads gain ``created_date``, ``created_month`` and ``converted_date``; spend gains ``source_name`` and
+    ``spend_month``; daily statistics gain ``stat_month``. Unreadable text gives null. A job that has no use for
+    the dates switches ``dated`` off, which saves parsing them.
     """
     declared, parsed = SCHEMAS[table].names, PARSED_COLUMNS.get(table, {})
     if parsed and parsed.items() <= dict(rows.dtypes).items():
         return rows.select(*declared, *parsed)
     if len(rows.columns) > len(declared):
         rows = rows.select(*declared)
+    if table == "spend":
+        rows = rows.withColumn("source_name", F.coalesce("source_medium", "source_medium_alt"))
+    return _with_dates(rows, table) if dated else rows
+
+
+def _with_dates(rows: DataFrame, table: str) -> DataFrame:
     if table == "leads":
-        dated = _with_parsed(rows, "created_date", crm_date("created_raw"))
-        return dated.withColumns(
+        created = _with_parsed(rows, "created_date", crm_date("created_raw"))
+        return created.withColumns(
             {"created_month": month_of("created_date"), "converted_date": crm_date("converted_raw")}
         )
     if table == "spend":
-        dated = _with_parsed(rows, "spend_month", leading_month("date_raw"))
-        return dated.withColumn("source_name", F.coalesce("source_medium", "source_medium_alt"))
-    if "stat_date" in declared:
+        return _with_parsed(rows, "spend_month", leading_month("date_raw"))
+    if table in ("ad_stats", "keyword_stats"):
         return rows.withColumn("stat_month", month_of("stat_date"))
     return rows
 

@@ -41,7 +41,8 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
         rows.write.mode("overwrite").parquet(path)
     else:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        writer = rows.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").partitionBy(partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
