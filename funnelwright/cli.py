@@ -20,7 +20,7 @@ from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.schemas import SchemaError
 from funnelwright.sources.sinks import export
 
-_CONFIG_SECTIONS = ("rules", "tables", "columns", "options")
+_CONFIG_SECTIONS = ("rules", "tables", "columns", "computed", "options")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -92,6 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["rules"] = rules
 
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("funnelwright").setLevel(logging.INFO)
     try:
         result = job(build_session(), Dataset(args.data, args.format, **config), **arguments)
     except SchemaError as error:

@@ -61,7 +61,7 @@ from funnelwright.plans.scorecards.monthly import (
     market_spend,
     scorecard_sheet,
 )
-from funnelwright.plans.scorecards.reruns import report_rerun_replace
+from funnelwright.plans.scorecards.reruns import funnel_reports, report_rerun_replace
 from funnelwright.plans.scorecards.rollups import click_to_conversion_funnel, conversion_rate_mix_shift, owner_rollup
 from funnelwright.plans.search.keywords import top_keywords
 from funnelwright.plans.search.terms import brand_term_leakage, search_term_patterns, search_term_turnover
@@ -115,6 +115,7 @@ __all__ = [
     "family_scorecard",
     "family_spend",
     "first_last_touch_attribution",
+    "funnel_reports",
     "identity_count_comparison",
     "impression_share_trend",
     "incremental_funnel_refresh",

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import column_name, named
@@ -32,6 +32,11 @@ def repeated_for(rows: DataFrame, **axes: Column | Sequence) -> DataFrame:
     return rows
 
 
+def grid(spark: SparkSession, **axes: Column | Sequence) -> DataFrame:
+    """A row for every combination of the axes' values: the cells that a report must show even when empty."""
+    return repeated_for(spark.range(1, numPartitions=1), **axes).drop("id")
+
+
 def fan_out(rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, Column]]) -> DataFrame:
     """Turn each row into one row per variant. Every variant defines the same new columns, in one order."""
     return rows.select(*keep, F.inline(F.array(*(F.struct(*named(variant)) for variant in variants))))

@@ -13,7 +13,7 @@ from funnelwright.operators.classify import with_conversion_lag
 from funnelwright.operators.filters import in_geography, in_season, in_time, qualified_leads, with_values
 from funnelwright.operators.funnel import horizon_column, horizon_funnel
 from funnelwright.operators.ranking import in_business_order
-from funnelwright.operators.reshape import densify, fan_out, metric_matrix, repeated_for, side_by_side, zero_filled
+from funnelwright.operators.reshape import densify, fan_out, grid, metric_matrix, side_by_side, zero_filled
 from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
@@ -90,16 +90,16 @@ def conversion_cohort_report(
     counts = counts.where(F.col("is_total") | F.col("country").isin(*countries))
     counts = counts.withColumn("country", F.coalesce("country", F.lit(columns[-1]))).drop("sales_region", "is_total")
 
-    cohorts = repeated_for(spark.range(1).select(), cohort_year=years)
-    grid = side_by_side(["country", "cohort_year"], repeated_for(cohorts, country=columns), counts)
-    grid = zero_filled(grid, ["leads", *map(horizon_column, horizons)])
+    cells = side_by_side(["country", "cohort_year"], grid(spark, cohort_year=years, country=columns), counts)
+    cells = zero_filled(cells, ["leads", *map(horizon_column, horizons)])
     metrics = {"Leads": F.col("leads").cast("string")}
     metrics |= {f"{days}d Convs": count_with_rate(horizon_column(days), "leads") for days in horizons}
-    report = metric_matrix(grid, ["cohort_year"], metrics, "country", columns)
+    report = metric_matrix(cells, ["cohort_year"], metrics, "country", columns)
 
     folder = f"{output_folder(spark, out)}/conversion_cohorts/{column_name(region)}"
     stored = save_table(report, f"{folder}/report")
-    save_table(_maturity_notes(cohorts, season[1], max(horizons), rules.as_of), f"{folder}/notes")
+    notes = _maturity_notes(grid(spark, cohort_year=years), season[1], max(horizons), rules.as_of)
+    save_table(notes, f"{folder}/notes")
     return in_business_order(stored, "metric", list(metrics), then=["cohort_year"])
 
 

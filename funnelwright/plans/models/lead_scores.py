@@ -9,7 +9,7 @@ from funnelwright.functions.columns import is_true
 from funnelwright.functions.pages import page_locale
 from funnelwright.functions.predicates import conversion_lag, is_brand, is_qualified
 from funnelwright.functions.text import normal_text
-from funnelwright.months import january, shift
+from funnelwright.months import january
 from funnelwright.operators.filters import in_time, with_values
 from funnelwright.operators.records import latest_rows
 from funnelwright.plans.models.classifier import score_quality, tagged, train, with_score
@@ -31,11 +31,11 @@ def lead_conversion_scores(
     """Each recent qualified lead's chance of converting within the horizon, to assess young cohorts early.
 
     Leads created from ``score_from`` on, by default this year's, are scored. The model learns only from months
-    whose horizon had run out by then, and only from what is known when a lead is created. Saves
-    ``conversion_model`` under ``out``, and ``conversion_model_quality`` on the scored leads that are mature.
+    whose horizon had run out by then, and only from what is known when a lead is created. Saves, under ``out``,
+    ``conversion_model``, ``conversion_model_scores``, and ``conversion_model_quality`` on the mature scored leads.
     """
     score_from = score_from or january(rules.report_month)
-    train_before = shift(score_from - timedelta(days=horizon), 0)
+    train_before = (score_from - timedelta(days=horizon)).replace(day=1)
     label = f"converted_{horizon}d"
     features = {
         **{name: F.col(name) for name in ("traffic_group", "campaign_type", "user_type", "sales_region")},
@@ -50,7 +50,7 @@ def lead_conversion_scores(
     train(records.where(F.col("created_date") < train_before), list(features), tokens, label, path)
     is_mature = F.date_add("created_date", horizon) <= rules.as_of
     scored = with_score(in_time(records, "created_date", start=score_from), tokens, path)
-    scored = scored.select("lead_id", label, is_mature.alias("is_mature"), "score")
+    scored = save_table(scored.select("lead_id", label, is_mature.alias("is_mature"), "score"), f"{path}_scores")
     save_table(score_quality(scored.where("is_mature"), label), f"{path}_quality")
     return scored
 
@@ -61,7 +61,8 @@ def junk_lead_scores(
     """Each recent lead's chance of being junk, from its address, country, channel and landing page alone.
 
     Leads created from ``score_from`` on, by default this year's, are scored by a model of the earlier ones.
-    Saves ``junk_model`` under ``out``, and ``junk_model_quality`` on the scored leads that the CRM has judged.
+    Saves, under ``out``, ``junk_model``, ``junk_model_scores``, and ``junk_model_quality`` on the scored leads
+    that the CRM has already marked.
     """
     score_from = score_from or january(rules.report_month)
     address = normal_text("email")
@@ -80,10 +81,10 @@ def junk_lead_scores(
     values = {name: F.col(name) for name in features} | {"ending": F.substring_index("domain", ".", -1)}
     tokens = F.concat(tagged(values), _letter_runs(F.regexp_replace("domain", r"\.[^.]*\z", "")))
     path = f"{output_folder(spark, out)}/junk_model"
-    judged = with_values(records, "is_junk").where(F.col("created_date") < score_from)
-    train(judged, list(features), tokens, "is_junk", path)
+    marked = with_values(records, "is_junk").where(F.col("created_date") < score_from)
+    train(marked, list(features), tokens, "is_junk", path)
     scored = with_score(in_time(records, "created_date", start=score_from), tokens, path)
-    scored = scored.select("lead_id", "is_junk", "score")
+    scored = save_table(scored.select("lead_id", "is_junk", "score"), f"{path}_scores")
     save_table(score_quality(scored, "is_junk"), f"{path}_quality")
     return scored
 

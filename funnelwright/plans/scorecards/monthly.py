@@ -11,7 +11,7 @@ from funnelwright.operators.comparison import MONTH, YEAR_TO_DATE, with_comparis
 from funnelwright.operators.filters import in_geography, in_time, valid_leads
 from funnelwright.operators.funnel import count_people
 from funnelwright.operators.joins import with_market, with_spend_market
-from funnelwright.operators.reshape import repeated_for
+from funnelwright.operators.reshape import grid, repeated_for
 from funnelwright.plans.scorecards.metrics import (
     METRICS,
     assemble,
@@ -87,13 +87,13 @@ def excluded_country_scorecard(
     """
     month = (month or rules.report_month).replace(day=1)
     countries = list(dict.fromkeys(rules.excluded_countries))
-    listed = spark.range(1).select(F.posexplode(F.lit(countries).cast("array<string>")).alias("place", "market"))
-    markets = listed.withColumns(
+    listed = F.lit(countries).cast("array<string>")
+    markets = grid(spark, market=listed).withColumns(
         {
             "country": F.col("market"),
             "spend_key": F.col("market"),
             "owner": F.lit(owner),
-            "sort_order": F.col("place") + 1,
+            "sort_order": F.array_position(listed, F.col("market")).cast("int"),
         }
     )
     leads = in_geography(read_table(spark, data, "leads"), "country", countries)

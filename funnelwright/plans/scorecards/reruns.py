@@ -23,11 +23,13 @@ REPORTS = {"qualified": is_qualified, "valid": is_valid}
 
 
 class FunnelReports:
-    """Leads and conversions per market, kept in a folder by report name and month."""
+    """Leads and conversions per market, kept in ``funnel_reports`` under ``out`` by report name and month."""
 
-    def __init__(self, country_market: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, country_market: DataFrame, out: Output = None, rules: Rules = DEFAULT_RULES
+    ) -> None:
         self._country_market = country_market
-        self._store = ReportStore(country_market.sparkSession, path, ["report", "report_month"])
+        self._store = ReportStore(spark, f"{output_folder(spark, out)}/funnel_reports", ["report", "report_month"])
         self._rules = rules
 
     def save(self, leads: DataFrame, reports: Sequence[str], months: Sequence[date] | None = None) -> None:
@@ -35,6 +37,8 @@ class FunnelReports:
 
         A given month without leads ends up empty instead of keeping its earlier figures.
         """
+        if not reports or not set(reports) <= set(REPORTS):
+            raise ValueError(f"reports must be among: {', '.join(REPORTS)}")
         months = None if months is None else [month.replace(day=1) for month in months]
         leads = with_market(in_time(leads, "created_month", months=months), self._country_market)
         leads = leads.withColumnRenamed("created_month", "report_month")
@@ -49,6 +53,21 @@ class FunnelReports:
         return self._store.read(StructType.fromDDL(columns))
 
 
+def funnel_reports(
+    spark: SparkSession,
+    data: Data,
+    *,
+    reports: Sequence[str] = tuple(REPORTS),
+    months: Sequence[date] | None = None,
+    out: Output = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Save or rerun the qualified and valid funnel reports of some or all months, and return all that is stored."""
+    kept = FunnelReports(spark, read_table(spark, data, "country_market"), out, rules)
+    kept.save(read_table(spark, data, "leads"), reports, months)
+    return kept.read()
+
+
 def report_rerun_replace(
     spark: SparkSession,
     data: Data,
@@ -67,8 +86,7 @@ def report_rerun_replace(
     """
     month = (month or rules.report_month).replace(day=1)
     leads = read_table(spark, data, "leads")
-    path = f"{output_folder(spark, out)}/funnel_reports"
-    reports = FunnelReports(read_table(spark, data, "country_market"), path, rules)
+    reports = FunnelReports(spark, read_table(spark, data, "country_market"), out, rules)
     reports.save(leads.where(F.to_date("loaded_at") < shift(month, 1)), list(REPORTS))
     if rerun:
         reports.save(leads, rerun, [month])

@@ -28,7 +28,8 @@ class Dataset:
     """The location of a company's marketing tables.
 
     A table is read from ``<folder>/<table>.<file_format>`` unless ``tables`` gives it a catalog name or a
-    DataFrame. ``columns`` holds, per table, a map from the source's column names to the declared ones.
+    DataFrame. Per table, ``columns`` maps the source's column names to the declared ones, and ``computed``
+    gives a SQL expression for each declared column that the source lacks or holds in another form.
     """
 
     folder: str | None = None
@@ -36,6 +37,7 @@ class Dataset:
     options: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str | DataFrame] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    computed: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def path(self, table: str) -> str | None:
         """The table's file or folder, or None if it comes from elsewhere."""
@@ -43,18 +45,28 @@ class Dataset:
             return None
         return f"{self.folder}/{table}.{self.file_format}"
 
+    def is_plain_parquet(self, table: str) -> bool:
+        """Whether the table's files can be read as they are, with the declared schema."""
+        is_adapted = table in self.columns or table in self.computed
+        return self.path(table) is not None and self.file_format == "parquet" and not is_adapted
+
     def open(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as stored, under its declared column names and types."""
-        renames = self.columns.get(table)
+        rows = self._source(spark, table)
+        if table in self.columns:
+            rows = rows.withColumnsRenamed(dict(self.columns[table]))
+        if table in self.computed:
+            rows = rows.withColumns({name: F.expr(sql) for name, sql in self.computed[table].items()})
+        return conform(rows, table, from_text=self.file_format == "csv" and table not in self.tables)
+
+    def _source(self, spark: SparkSession, table: str) -> DataFrame:
         if table in self.tables:
             given = self.tables[table]
-            return conform(spark.table(given) if isinstance(given, str) else given, table, renames)
+            return spark.table(given) if isinstance(given, str) else given
         if self.folder is None:
             raise ValueError(f"the dataset has neither a folder nor an entry for table {table}")
-        is_csv = self.file_format == "csv"
-        options = {"header": "true", **self.options} if is_csv else self.options
-        source = spark.read.format(self.file_format).options(**options).load(self.path(table))
-        return conform(source, table, renames, from_text=is_csv)
+        options = {"header": "true", **self.options} if self.file_format == "csv" else self.options
+        return spark.read.format(self.file_format).options(**options).load(self.path(table))
 
 
 Data = Dataset | str | PathLike

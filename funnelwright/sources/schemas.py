@@ -1,7 +1,5 @@
 """The declared schema of every input table, and the check that a source lives up to it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,15 +99,12 @@ _CONVERTIBLE = {
 }
 
 
-def conform(
-    source: DataFrame, table: str, renames: Mapping[str, str] | None = None, from_text: bool = False
-) -> DataFrame:
-    """Give a source the declared names and types of ``table``, or raise before any row is read.
+def conform(rows: DataFrame, table: str, from_text: bool = False) -> DataFrame:
+    """Give rows the declared types of ``table``, or raise before any of them is read.
 
-    ``renames`` maps the source's column names to the declared ones. ``from_text`` accepts text for every
-    type, for formats without types of their own. Columns beyond the declared ones pass through.
+    Names match in any case. ``from_text`` accepts text for every type, for formats without types of their own.
+    Columns beyond the declared ones pass through.
     """
-    rows = source.withColumnsRenamed(dict(renames)) if renames else source
     found = {field.name.lower(): field for field in rows.schema}
     problems, repairs = [], {}
     for field in SCHEMAS[table]:

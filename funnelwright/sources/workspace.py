@@ -1,5 +1,6 @@
 """Working folders under the shared storage named by ``spark.checkpoint.dir``."""
 
+import logging
 import re
 import tempfile
 from os import PathLike, fspath
@@ -7,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Output = str | PathLike | None
@@ -31,7 +34,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, out: Output) -> str:
     """Where a job saves its results: the caller's folder, or else a new one."""
-    return new_folder(spark, "output") if out is None else fspath(out)
+    folder = new_folder(spark, "output") if out is None else fspath(out)
+    log.info("saving results under %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -86,10 +86,9 @@ class StreamJob(ABC):
         copy = f"{self.folder}/replay"
         if "_SUCCESS" in Folder(self.spark, copy).names():
             return copy
-        rows, path = dataset.open(self.spark, self.table), dataset.path(self.table)
-        is_canonical = path is not None and dataset.file_format == "parquet" and self.table not in dataset.columns
-        if is_canonical and len(rows.inputFiles()) >= CATCH_UP_BATCHES:
-            return path
+        rows = dataset.open(self.spark, self.table)
+        if dataset.is_plain_parquet(self.table) and len(rows.inputFiles()) >= CATCH_UP_BATCHES:
+            return dataset.path(self.table)
         rows_per_file = max(math.ceil(rows.count() / CATCH_UP_BATCHES), 1)
         writer = rows.select(*self.columns).write.option("maxRecordsPerFile", rows_per_file)
         writer.option("parquet.block.size", REPLAY_ROW_GROUP_BYTES).mode("overwrite").parquet(copy)

@@ -35,6 +35,24 @@ def test_junk_scores_rank(spark, samples):
     assert auc(rows(jobs.junk_lead_scores(spark, samples / "sf0.01"), "is_junk", "score")) >= 0.70
 
 
+def test_junk_scores_carry_over_to_unseen_domains_and_ignore_other_columns(spark, tmp_path):
+    history = [lead(created="2025-03-01", email=f"a@temp{n}.test", junk="true") for n in range(40)]
+    history += [lead(created="2025-03-01", email=f"a@firm{n}.example") for n in range(40)]
+    history += [lead(created="2025-03-01", email="a@temp0.test", junk="False") for _ in range(400)]
+    recent = [
+        lead(lead_id=1, email="b@tempnew.test"),
+        lead(lead_id=2, email="b@tempnew.test", junk="true", lag=3, email_status="Junk Email", product="beta"),
+        lead(lead_id=3, email="b@firmnew.example", junk=None),
+        lead(lead_id=4, email=None, country=None, first_source=None, first_theme=None, landing_url=None),
+        lead(lead_id=5, email="é" * 5000 + "@" + "x" * 5000),
+        lead(lead_id=6, created_raw="n/a"),
+    ]
+    ids, labels, scores = zip(*rows(jobs.junk_lead_scores(spark, write_tables(tmp_path, leads=history + recent * 2))))
+    assert (ids, labels) == ((1, 2, 3, 4, 5), (False, True, None, False, False))
+    assert scores[2] < 0.2 < 0.8 < scores[0] == scores[1]
+    assert all(0 <= score <= 1 for score in scores)
+
+
 def test_a_conversion_score_ignores_the_outcome_and_copes_with_the_unseen(spark, tmp_path):
     history = [lead(f"w{n}", "2025-03-01", lag=5, traffic_group="Direct") for n in range(40)]
     history += [lead(f"l{n}", "2025-03-01", traffic_group="Display") for n in range(40)]
@@ -88,6 +106,18 @@ def test_segments_are_tight_and_their_centres_are_saved(spark, samples, tmp_path
     assert np.allclose(saved, centres)
 
 
+def test_planted_segments_are_found(spark, tmp_path):
+    rng = random.Random(6)
+    kinds = [(100, 2, 10**6), (100, 50, 10**9), (90_000, 900, 10**11), (90_000, 40_000, 10**9)]
+    stats = [ad_stat(ad_group_id=900, cost_micros=None), ad_stat(ad_group_id=901, network="CONTENT")]
+    for number in range(80):
+        shown, clicks, cost = (round(size * rng.uniform(0.9, 1.1)) for size in kinds[number % 4])
+        stats += [ad_stat(ad_group_id=number, impressions=shown, ad_clicks=clicks, cost_micros=cost)] * 2
+    found = rows(jobs.ad_group_segments(spark, write_tables(tmp_path, ad_stats=stats)), "ad_group_id", "segment")
+    assert len(found) == 80
+    assert sorted(segment for _, segment in {(number % 4, segment) for number, segment in found}) == [0, 1, 2, 3]
+
+
 def test_identical_ad_groups_share_one_segment(spark, tmp_path):
     stats = [ad_stat(ad_group_id=1), ad_stat(ad_group_id=2), ad_stat(ad_group_id=3, ad_clicks=0)]
     segments = jobs.ad_group_segments(spark, write_tables(tmp_path, ad_stats=stats))

@@ -37,6 +37,13 @@ def test_source_columns_are_renamed_widened_and_pruned(spark, leads):
     assert rows(read, "created_date") == [(date(2026, 7, 10),)]
 
 
+def test_a_column_that_the_source_lacks_can_be_computed(spark, leads):
+    export = leads.drop("loaded_at").withColumn("junk", F.lit(False))
+    computed = {"loaded_at": "timestamp_ntz '2026-08-14 06:00'", "junk": "string(junk)"}
+    read = read_table(spark, Dataset(tables={"leads": export}, computed={"leads": computed}), "leads")
+    assert rows(read, "junk", "loaded_at") == [("false", datetime(2026, 8, 14, 6))]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "orc"])
 def test_other_file_formats(spark, leads, tmp_path, file_format):
     leads.write.save(str(tmp_path / f"leads.{file_format}"), file_format, header=True)

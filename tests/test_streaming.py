@@ -1,5 +1,7 @@
 """Streams must reach the batch answer whatever the order of arrival, and across a stop at the worst moment."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -88,6 +90,17 @@ def test_a_table_is_replayed_in_several_batches_and_only_once(spark, tmp_path):
     assert len(list((tmp_path / "market_spend/checkpoint/commits").glob("[0-9]*"))) == 3
 
 
+def test_a_table_of_many_files_is_its_own_feed_and_an_old_file_still_counts(spark, tmp_path):
+    table = tmp_path / "data/ad_stats.parquet"
+    for part in range(4):
+        write_rows(table / f"{part}.parquet", "ad_stats", [ad_stat()])
+    jobs.stream_ad_rolling_rates(spark, table.parent, out=tmp_path)
+    write_rows(table / "late.parquet", "ad_stats", [ad_stat()])
+    os.utime(table / "late.parquet", (1e9, 1e9))
+    assert rows(jobs.stream_ad_rolling_rates(spark, table.parent, out=tmp_path), "ad_clicks") == [(50,)] * 4
+    assert not (tmp_path / "ad_rolling_rates/replay").exists()
+
+
 def test_a_feed_of_the_wrong_table_is_rejected(spark, tmp_path):
     write_rows(tmp_path / "feed/0.parquet", "ad_stats", [ad_stat()])
     with pytest.raises(SchemaError, match="lead_id is missing"):
