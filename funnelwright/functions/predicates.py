@@ -26,10 +26,12 @@ def quality_tests(rules: Rules) -> list[Column]:
 
 
 def is_valid(rules: Rules) -> Column:
+    """Whether a lead belongs to the looser of the two quality tiers."""
     return all_of(validity_tests(rules))
 
 
 def is_qualified(rules: Rules) -> Column:
+    """Whether a lead passes all four quality tests, as nearly every report requires."""
     return all_of(quality_tests(rules))
 
 
@@ -57,6 +59,7 @@ def is_search_campaign(rules: Rules) -> Column:
 
 
 def is_paid_search(rules: Rules) -> Column:
+    """Whether a lead first came through a search ad on either engine."""
     return is_paid("first_source", rules) & is_search_campaign(rules)
 
 
@@ -66,6 +69,7 @@ def is_non_brand_search(rules: Rules) -> Column:
 
 
 def is_all_leads(rules: Rules) -> Column:
+    """Whether a spend row belongs to the slice that credits leads of every type."""
     return F.col("lead_type") == rules.all_leads_type
 
 

@@ -8,7 +8,7 @@ from funnelwright.plans.audits.definitions import (
     identity_count_comparison,
     qualification_waterfall,
 )
-from funnelwright.plans.audits.inputs import duplicate_spend_audit, input_quality_audit, unmapped_geography
+from funnelwright.plans.audits.quality import duplicate_spend_audit, input_quality_audit, unmapped_geography
 from funnelwright.plans.audits.vocabulary import brand_variant_audit, channel_taxonomy_crosstab, theme_rule_audit
 from funnelwright.plans.cohorts.curves import conversion_survival_curve, conversion_triangle
 from funnelwright.plans.cohorts.horizons import (

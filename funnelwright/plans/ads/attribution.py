@@ -34,9 +34,10 @@ def ad_performance_monthly(
     since: date | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Search clicks, impressions, rupees, cost per click and click-through rate by geography, product and month.
+    """How google's search ads did in each month, for every spend key and product.
 
-    Statistics reach a geography and product through any name that their campaign and ad group have had.
+    Statistics reach a spend key and product through any name that their campaign and ad group have had; those that
+    reach none are left out. Spend and cost per click are in whole rupees, the platform's billing currency.
     """
     spend = _google_spend(spark, data, rules)
     if countries is not None:
@@ -65,7 +66,12 @@ def ad_spend_bridge(spark: SparkSession, data: Data, *, out: Output = None, rule
 
 
 def ad_attribution_coverage(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How much of each month's search cost the name link attributes cleanly, twice, or not at all, and why."""
+    """How far ``ad_performance_monthly`` can be trusted: each month's search cost by what became of it.
+
+    The ``outcome`` is ``attributed`` for one spend key and product, ``ambiguous`` for several, which counts the
+    cost more than once, and ``unlinked`` for none. Ids without any snapshot are ``unknown_campaign`` or
+    ``unknown_ad_group``.
+    """
     stats = read_search_stats(spark, data, rules)
     campaigns = ad_names(read_table(spark, data, "campaigns"), "campaign").withColumn("has_campaign", F.lit(True))
     ad_groups = ad_names(read_table(spark, data, "ad_groups"), "ad_group").withColumn("has_ad_group", F.lit(True))

@@ -11,10 +11,10 @@ from funnelwright.sources.dataset import Data, read_table
 
 
 def ad_name_history(spark: SparkSession, data: Data) -> DataFrame:
-    """The successive names of each campaign and ad group, with the dates between which each was in use.
+    """Condense name snapshots into versions: what an id was called, from when and until when.
 
-    It traces the renames that break the link to spend. A change of case or outer white space is no rename;
-    ``valid_until`` is exclusive, and null for the current name.
+    Look here when an ad group stops matching spend. Names are compared as normal text, and a name that comes back
+    is a new version. ``valid_until`` is exclusive, and null for the current name.
     """
 
     def sightings(table: str, entity: str) -> DataFrame:

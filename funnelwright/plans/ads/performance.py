@@ -63,9 +63,10 @@ def ad_cost_spikes(
     factor: int = 3,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The days on which a campaign's search cost passed ``factor`` times its recent daily mean.
+    """Alerts for runaway bidding: campaign days that cost over ``factor`` times the recent daily mean.
 
-    The mean is over the campaign's active days within the lookback. Each spike names its costliest ad group.
+    The mean is over the campaign's active days within the lookback, of which it needs ``min_baseline_days``. Each
+    alert names that day's costliest ad group as the place to start looking.
     """
     stats = with_values(read_search_stats(spark, data, rules), "cost_micros")
     ad_groups = stats.groupBy("campaign_id", "stat_date", "ad_group_id").agg(*sums("cost_micros"))

@@ -1,4 +1,4 @@
-"""Finding the rows that reports would silently lose or count twice."""
+"""Data-quality checks on the fact tables."""
 
 from collections.abc import Mapping
 
@@ -68,8 +68,8 @@ def _tally(table: str, groups: DataFrame, checks: Mapping[str, Column]) -> DataF
 def duplicate_spend_audit(spark: SparkSession, data: Data) -> DataFrame:
     """How much of each product's monthly cost is booked more than once.
 
-    Rows that differ at most in their credited leads are copies of one booking. The months where
-    ``surplus_share`` jumps are the ones that belong in the spend exclusions.
+    A booking is identified by all its columns except credited leads. The months in which ``surplus_share`` jumps
+    are the ones that belong in the spend exclusions.
     """
     spend = with_values(read_table(spark, data, "spend"), "spend_month").where(F.col("cost_usd") != 0)
     booking = [name for name in SCHEMAS["spend"].names if name != "credited_leads"]
@@ -84,9 +84,10 @@ def duplicate_spend_audit(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def unmapped_geography(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The countries and spend keys that fall out of every market report by accident, and what is lost.
+    """A to-do list for the market tables: places that have qualified leads or paid spend but no market.
 
-    ``likely_market`` is set when the place differs from a configured one only in case or outer white space.
+    The countries that are excluded on purpose are not listed. ``likely_market`` is set when the place differs from
+    a configured one only in case or outer white space.
     """
     markets, country_market = read_table(spark, data, "markets"), read_table(spark, data, "country_market")
 

@@ -28,10 +28,10 @@ def _leads_per_theme(leads: DataFrame) -> DataFrame:
 def brand_variant_audit(
     spark: SparkSession, data: Data, *, marker: str = "brand", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Paid themes that contain ``marker`` in any case but are not on the brand list.
+    """Candidates for the brand list: unlisted paid themes with ``marker`` somewhere in their name.
 
-    Their leads and cost are being reported as non-brand. ``listed_as`` names the listed theme that differs
-    only in case or outer white space, if there is one.
+    Their leads and cost are being reported as non-brand. ``listed_as`` names the listed theme that differs only in
+    case or outer white space, if there is one.
     """
     is_variant = F.lower("theme").contains(marker.lower()) & ~is_brand("theme", rules)
     leads = from_sources(read_qualified_leads(spark, data, rules, dated=False), "first_source", rules.paid_sources)
@@ -45,9 +45,10 @@ def brand_variant_audit(
 
 
 def theme_rule_audit(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each rule set, whether each theme matches no label, one, or several, and how many leads it has.
+    """Try every rule set on every theme in use, and rate the match ``unmatched``, ``clear`` or ``ambiguous``.
 
-    The leads of ``ambiguous`` themes are the ones whose product depends on the order of the rules.
+    Themes come with their qualified leads, so gaps can be closed by size. An ambiguous theme would change product
+    if the rules were reordered.
     """
     themes = _leads_per_theme(read_qualified_leads(spark, data, rules, dated=False))
     rule_sets = read_theme_rules(spark, data)
@@ -67,7 +68,11 @@ def _verdict(upper_theme: Column, rule_set: Sequence[ThemeRule]) -> dict[str, Co
 
 
 def channel_taxonomy_crosstab(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Where each first-touch source lands in the grouped taxonomy. ``is_main`` marks its usual group."""
+    """Qualified leads and conversions per period for each pairing of ``first_source`` and ``traffic_group``.
+
+    ``is_main`` marks the group that a source usually belongs to, so a large ``source_share`` elsewhere means that
+    the two taxonomies disagree.
+    """
     leads = in_periods(read_qualified_leads(spark, data, rules), "created_month", rules.periods)
     source = ["period", "first_source"]
     cells = with_share(funnel(leads, [*source, "traffic_group"], "email", rules), "leads", source, "source_share")

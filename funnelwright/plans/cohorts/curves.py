@@ -19,9 +19,10 @@ from funnelwright.sources.dataset import Data, read_table
 def conversion_triangle(
     spark: SparkSession, data: Data, *, as_of: date | None = None, max_age: int = 12, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """How each market's monthly leads accumulate conversions over the following calendar months.
+    """Conversions by market, month of creation and age in months, new and cumulative.
 
-    A person converts once per cohort, on their earliest conversion date. Ages not yet reached have no row.
+    Reading cohorts at the same age compares them fairly. A person converts once per cohort, on their earliest
+    conversion date. Ages that a cohort has not reached yet have no row.
     """
     as_of = as_of or rules.as_of
     leads = with_values(read_market_leads(spark, data, rules), "clean_email")

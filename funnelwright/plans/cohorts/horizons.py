@@ -77,11 +77,12 @@ def conversion_cohort_report(
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """A region's conversion report: metrics and years as rows, countries and the region's total as columns.
+    """The printed cohort table of one sales region, with cells such as ``12 (3.4%)``.
 
-    The total is recounted over the whole region, so it includes countries that have no column. Saves the
-    report under ``out`` as ``conversion_cohorts/<region>/report``, and beside it ``notes`` on the years whose
-    last leads have not yet had their longest horizon.
+    Each year has a line for its leads and one per horizon; each country has a column. The last column recounts the
+    whole region, so it includes countries that are not shown. Saves the table under ``out`` as
+    ``conversion_cohorts/<region>/report``, and beside it ``notes`` on the years whose last leads have not yet had
+    their longest horizon.
     """
     years, horizons, season = sorted(set(years or rules.years)), horizons or rules.horizons, _season(season, rules)
     leads = in_geography(read_table(spark, data, "leads"), "sales_region", [region])

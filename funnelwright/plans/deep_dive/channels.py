@@ -51,6 +51,7 @@ def channel_profile(
 
 
 def rank_channels(counts: DataFrame, country: str) -> DataFrame:
+    """Add ``channel_rank`` within each value of the ``country`` column."""
     return with_rank(counts.drop("conversions"), [country], "leads", ["first_source"], "channel_rank")
 
 
@@ -68,4 +69,5 @@ def top_paid_themes(
 
 
 def rank_themes(counts: DataFrame, country: str, k: int = TOP_THEMES) -> DataFrame:
+    """Keep the k largest pairs of engine and theme within each value of the ``country`` column."""
     return top_k(counts, [country], "leads", k, ["engine", "theme"], "theme_rank")

@@ -71,7 +71,7 @@ def paid_product_funnel(
     identity: str = "email",
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Non-brand paid-search leads and conversions per country, engine and product, periods side by side.
+    """Which products people came for through non-brand search, per country and engine, in columns per period.
 
     The product is read from the first-touch theme; a theme that no rule matches is listed under its own name.
     """
@@ -105,10 +105,10 @@ def monthly_funnel(
 def conversion_rate_change_point(
     spark: SparkSession, data: Data, *, countries: Countries = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The month in which each country's non-brand conversion rate shifted most, per engine.
+    """Date the biggest step, up or down, in the monthly non-brand conversion rate of each country and engine.
 
-    Every month is tried as the start of a new level. The winner explains the most variance: the squared step
-    in the rate, weighted so that a step resting on a few leads counts for little.
+    Every month is tried as the start of a new level. The winner explains the most variance: the squared step in the
+    rate, weighted so that a step resting on a few leads counts for little.
     """
     monthly = monthly_funnel(spark, data, countries=countries, rules=rules)
     series = Window.partitionBy("country_key", "engine")

@@ -17,9 +17,10 @@ from funnelwright.sources.dataset import Data, read_table
 def approx_lag_quantiles(
     spark: SparkSession, data: Data, *, percentiles: Sequence[int] = (50, 75, 90), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Typical and slow days to conversion per market and channel group, to check the reporting horizons.
+    """Percentiles of the days that converted records took, for each market and ``traffic_group``.
 
-    Lags are whole days, so a histogram is as small as a quantile sketch would be, and has no error.
+    A 90th percentile beyond the longest horizon means that cohort reports miss many conversions. Lags are whole
+    days, so a histogram is as small as a quantile sketch would be, and has no error.
     """
     leads = with_conversion_lag(read_table(spark, data, "leads"), rules)
     is_conversion = is_qualified(rules) & is_converted(rules)

@@ -24,10 +24,10 @@ def _market_people(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
 
 
 def approx_people_cube(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Estimated leads and conversions for every combination of market, period and channel group.
+    """A cube of estimated people over market, period and ``traffic_group``, to slice in a dashboard.
 
-    ``rolled_up`` adds 4 for a total over markets, 2 over periods and 1 over channel groups. Totals are merged
-    from the finest cells' sketches, so they count a person once and no address is ever shuffled.
+    ``rolled_up`` adds 4 for a total over markets, 2 over periods and 1 over channel groups. Totals are merged from
+    the finest cells' sketches, so they count a person once and no address is ever shuffled.
     """
     leads = in_periods(_market_people(spark, data, rules), "created_month", rules.periods)
     dimensions = ["market", "period", "traffic_group"]

@@ -28,9 +28,10 @@ def _family_spend_metrics(spend: DataFrame, families: DataFrame, by: Sequence[st
 def family_scorecard(
     spark: SparkSession, data: Data, *, month: date | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One month's market scorecard for each product family. A person can count in several families.
+    """The month's seven scorecard metrics again, within each family of ``product_families``.
 
-    Saves a report ``family_<name>`` per family beside the month's market scorecard, without touching it.
+    Someone who asks about products of two families is a lead in both. Saves a report ``family_<name>`` per family
+    beside the month's market scorecard, without touching it.
     """
     month = (month or rules.report_month).replace(day=1)
     markets, families = read_table(spark, data, "markets"), read_table(spark, data, "product_families")

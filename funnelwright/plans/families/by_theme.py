@@ -60,9 +60,9 @@ def family_market_matrix(
     total_label: str = "ROW TOTAL",
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One month's leads and conversions per market with the families side by side, and a total row last.
+    """``family_by_market`` for one month as a printable table, with two columns per family.
 
-    Markets come in their configured order, and those without leads are hidden. The total adds up the rows.
+    Markets come in their configured order, and those without leads are hidden. A last row adds up the others.
     """
     counts = family_by_market(spark, data, months=[month or rules.report_month], rules=rules)
     wide = pivot_measures(counts, ["market"], "family", families, ["leads", "conversions"])

@@ -22,6 +22,7 @@ def _moment(value: date | str) -> Column:
 
 
 def current_leads_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table of current CRM records under a job's output folder."""
     return VersionedTable(spark, f"{folder}/current_leads", "created_date")
 
 
@@ -58,6 +59,7 @@ def lead_upsert(
 
 
 def monthly_funnel_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The incrementally refreshed funnel under a job's output folder."""
     return VersionedTable(spark, f"{folder}/monthly_funnel", "created_month")
 
 

@@ -60,7 +60,7 @@ def load_spend(spark: SparkSession, data: Data, *, out: Output = None, rules: Ru
 
 
 def load_ad_stats(spark: SparkSession, data: Data, *, out: Output = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store monthly search totals per campaign and ad group, under their current names.
+    """Roll daily search statistics up to months, and label each id pair with its newest names.
 
     The table is ``ad_months.parquet`` under ``out``, by month. Ids that have no name snapshot are left out.
     """

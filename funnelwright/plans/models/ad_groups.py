@@ -100,10 +100,11 @@ def ad_group_segments(
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Cluster ad groups by daily reach, click-through rate and cost per click, so they can be managed alike.
+    """Sort thousands of ad groups into a few kinds, each of which can share a bidding policy.
 
-    K-means runs on the standardised logarithms of the three. Saves ``ad_group_segments`` under ``out``, with
-    each segment's size and its centre, both as a point and in the original units.
+    K-means runs on the standardised logarithms of impressions per day, clicks per impression and rupees per click.
+    Saves ``ad_group_segments`` under ``out``, with each segment's size and its centre, both as a point and in the
+    original units.
     """
     stats = read_search_stats(spark, data, rules)
     totals = ad_totals(stats, ["ad_group_id", "stat_date"]).groupBy("ad_group_id")

@@ -53,10 +53,10 @@ def first_last_touch_attribution(spark: SparkSession, data: Data, *, rules: Rule
 
 
 def markov_channel_attribution(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Value each channel group by how far the chance of converting would fall without it.
+    """Removal effects: how likely a conversion is overall, and how likely if a ``traffic_group`` were a dead end.
 
-    People's journeys are read as a first-order Markov chain. ``probability_without`` is the chance of reaching
-    a conversion if every journey that enters the group were lost there.
+    People's journeys are read as a first-order Markov chain. Unlike first and last touch, this also rewards a
+    channel that is mostly met halfway.
     """
     steps = _journeys(spark, data, "traffic_group", rules, needs_channel=True)
     first_visit = F.row_number().over(Window.partitionBy("person", "channel").orderBy("previous")) == 1

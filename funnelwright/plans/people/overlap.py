@@ -17,7 +17,7 @@ from funnelwright.sources.dataset import Data, read_table
 
 
 def new_and_returning_people(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Split each market's monthly leads into first-timers and people returning within or across years.
+    """How many of a market's people in a month had enquired before, earlier that year or only in earlier years.
 
     A person's history spans all countries. Those returning within the year are why months overshoot the year.
     """

@@ -56,10 +56,10 @@ def market_scorecard(
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Seven lead, conversion and paid-search metrics per market against the prior year, with their trend.
+    """The month-end report: every market's leads, conversions and paid search, with change and trend on last year.
 
-    Covers the month and, unless switched off, the year to date, in which a person counts once however many
-    months they appear in. Conversions belong to the month in which their lead was created. Saves the reports
+    Covers the month and, unless switched off, the year to date, in which a person counts once however many months
+    they appear in. Conversions belong to the month in which their lead was created. Saves the reports
     ``market_month`` and ``market_ytd`` with display labels, after warning of any market without figures.
     """
     month = (month or rules.report_month).replace(day=1)

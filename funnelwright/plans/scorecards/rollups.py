@@ -85,10 +85,10 @@ def click_to_conversion_funnel(spark: SparkSession, data: Data, *, rules: Rules
 
 
 def conversion_rate_mix_shift(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Whether a market's conversion rate moved because of its channel mix or because of the channels.
+    """Split the change in a market's conversion rate into a performance part and a channel-mix part.
 
-    Compares the latest period with a year earlier. ``rate_at_prior_mix`` is today's channel rates under last
-    year's weights: the step to it from ``prior_rate`` is performance, and the rest of the change is mix.
+    Compares the latest period with a year earlier. ``rate_at_prior_mix`` is today's channel rates under last year's
+    weights: the step to it from ``prior_rate`` is performance, and the rest of the change is mix.
     """
     latest = rules.latest_period
     leads = read_market_leads(spark, data, rules)

@@ -15,7 +15,11 @@ from funnelwright.sources.workspace import materialize
 
 
 def top_keywords(spark: SparkSession, data: Data, *, k: int = 50, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The costliest bing keywords of each product and period, with their share of all its keywords' cost."""
+    """Where the bing budget goes: the ``k`` keywords that cost most, per product and period.
+
+    Spellings that differ in case or outer white space are one keyword. ``cost_share`` is of all keywords, not only
+    those shown.
+    """
     stats = in_periods(read_table(spark, data, "keyword_stats"), "stat_month", rules.periods)
     stats = stats.where(~is_blank("keyword_text")).withColumn("keyword_text", normal_text("keyword_text"))
     stats = with_mapped_product(stats, read_table(spark, data, "ad_group_themes"))

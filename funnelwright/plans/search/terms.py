@@ -40,7 +40,11 @@ def search_term_patterns(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def search_term_turnover(spark: SparkSession, data: Data) -> DataFrame:
-    """The search terms each product gained, kept and lost from quarter to quarter, and the clicks at stake."""
+    """Compare each product's set of search terms with that of the quarter before.
+
+    Lost terms come with the clicks they used to bring and gained terms with those they bring now, which shows
+    whether a fall in clicks comes from searches that no longer trigger an ad.
+    """
     terms = normal_terms(read_table(spark, data, "search_terms"))
     terms = with_mapped_product(terms, read_table(spark, data, "ad_group_themes"), "inner")
 
@@ -70,7 +74,11 @@ def search_term_turnover(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def brand_term_leakage(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Non-brand ad groups that pay for searches of the company's name, which flatters non-brand results."""
+    """Brand searches hiding in non-brand results: per ad group and period, the cost of terms with the company's name.
+
+    Such searchers were coming anyway, so they make an ad group look better than it is. An ad group is non-brand if
+    the map gives it some theme and no brand theme.
+    """
     name = rules.company_name.lower()
     terms = read_table(spark, data, "search_terms").withColumn("month", month_of("quarter_start"))
     terms = in_periods(terms, "month", rules.periods)

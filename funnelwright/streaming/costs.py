@@ -92,9 +92,10 @@ def _rates(stats: DataFrame) -> DataFrame:
 def stream_market_spend(
     spark: SparkSession, data: Data, *, feed: str | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Keep month-to-date non-brand spend, credited leads and cost per lead per market and engine current.
+    """Budget pacing without waiting for month end: running non-brand totals per market, month and engine.
 
-    Suspect cost is left out, and a month that has any gets no cost per lead.
+    A late row counts in the month it was booked for. Suspect cost is left out, and a month that has any gets no
+    cost per lead.
     """
     return MarketSpend(spark, read_table(spark, data, "markets"), out, rules).catch_up(data, feed)
 
@@ -102,5 +103,8 @@ def stream_market_spend(
 def stream_ad_rolling_rates(
     spark: SparkSession, data: Data, *, feed: str | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Keep each campaign's rolling four-week cost per click and click-through rate current."""
+    """Smooth arriving daily statistics into 28-day totals and rates per campaign, one window per Monday.
+
+    Windows that have not ended yet are included, and a late row corrects the four windows it belongs to.
+    """
     return AdRollingRates(spark, out, rules).catch_up(data, feed)

@@ -1,4 +1,4 @@
-"""Exact monthly counts of people, kept current as leads and late conversions arrive."""
+"""Live, exact counts of people per monthly cohort."""
 
 from abc import abstractmethod
 
@@ -107,12 +107,19 @@ class ConversionHorizons(PeopleCounts):
 def stream_market_funnel(
     spark: SparkSession, data: Data, *, feed: str | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Keep the scorecard's exact monthly lead and conversion counts per market current."""
+    """A live view of the scorecard's valid and qualified counts, per market and month of creation.
+
+    Counts are exact, and always equal to what ``market_funnel`` would give on the rows that have arrived.
+    """
     return MarketFunnel(spark, read_table(spark, data, "country_market"), out, rules).catch_up(data, feed)
 
 
 def stream_conversion_horizons(
     spark: SparkSession, data: Data, *, feed: str | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Keep each monthly cohort's conversions within the horizons current, however late they arrive."""
+    """A live view of the cohorts: per sales region and month, conversions within each horizon and the mean lag.
+
+    A person's shortest lag in a cohort is the one that counts, so a later delivery can move them into a shorter
+    horizon.
+    """
     return ConversionHorizons(spark, out, rules).catch_up(data, feed)

@@ -76,5 +76,8 @@ class LeadIntake(StreamJob):
 def stream_lead_intake(
     spark: SparkSession, data: Data, *, feed: str | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Take in CRM deliveries: drop repeats, keep usable rows, and set aside those without a date or address."""
+    """The front door for CRM deliveries: each is stored once, as accepted or in quarantine.
+
+    Returns every delivery with its ``outcome``: ``accepted``, ``no_created_date`` or ``no_email``.
+    """
     return LeadIntake(spark, out, rules).catch_up(data, feed)

@@ -88,5 +88,9 @@ def stream_enquiry_sessions(
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Group each person's enquiries into buying episodes, so one evaluation is not taken for several leads."""
+    """One row per person and burst of enquiries, where a silence of more than ``gap_days`` starts a new burst.
+
+    Someone evaluating a product fills in many forms. Counting sessions instead of records counts that evaluation
+    once.
+    """
     return EnquirySessions(spark, out, rules, gap_days).catch_up(data, feed)
