@@ -28,6 +28,7 @@ class MarketSpend(StreamJob):
     table = "spend"
     columns = tuple(name for name in SCHEMAS["spend"].names if name not in NAMES)
     output_mode = "complete"
+    state_partitions = 4
 
     def __init__(
         self, spark: SparkSession, markets: DataFrame, out: Output = None, rules: Rules = DEFAULT_RULES

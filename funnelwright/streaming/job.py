@@ -33,6 +33,7 @@ class StreamJob(ABC):
     table: str
     columns: Sequence[str]
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
@@ -59,7 +60,7 @@ class StreamJob(ABC):
         it has worked through the files that are there now.
         """
         # By default Spark would skip a file that was written a week before the newest one it has seen.
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = self._session().readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.transform(typed(reader.parquet(feed), self.table)).writeStream
@@ -78,6 +79,20 @@ class StreamJob(ABC):
         self.start(feed, _files_per_batch(len(backlog.inputFiles()))).awaitTermination()
         return self.result()
 
+    def _session(self) -> SparkSession:
+        """The caller's session, or a twin with the same SQL and file-system settings but fewer partitions.
+
+        Spark keeps one state store per shuffle partition, far too many for a small state on a large cluster.
+        """
+        if self.state_partitions is None:
+            return self.spark
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name) or not name.startswith("spark."):
+                session.conf.set(name, value)
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        return session
+
     def _replay_feed(self, dataset: Dataset) -> str:
         """The table's own folder if it can serve as a feed, or else a copy cut into enough files.
 

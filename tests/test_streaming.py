@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from funnelwright import SchemaError, jobs
 from funnelwright.sources.dataset import read_table
@@ -87,7 +88,10 @@ def test_a_table_is_replayed_in_several_batches_and_only_once(spark, tmp_path):
     data = write_tables(tmp_path / "data", spend=[spend("10")] * 6)
     for _ in range(2):
         assert rows(jobs.stream_market_spend(spark, data, out=tmp_path), "cost_usd") == [(60,)]
-    assert len(list((tmp_path / "market_spend/checkpoint/commits").glob("[0-9]*"))) == 3
+    checkpoint = tmp_path / "market_spend/checkpoint"
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == MarketSpend.state_partitions
+    assert SparkSession.getActiveSession().conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_table_of_many_files_is_its_own_feed_and_an_old_file_still_counts(spark, tmp_path):
