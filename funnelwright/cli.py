@@ -17,7 +17,6 @@ from funnelwright.operators.ranking import ordered
 from funnelwright.rules import Rules
 from funnelwright.session import build_session
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.schemas import SchemaError
 from funnelwright.sources.sinks import export
 
 _CONFIG_SECTIONS = ("rules", "tables", "columns", "computed", "options")
@@ -95,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("funnelwright").setLevel(logging.INFO)
     try:
         result = job(build_session(), Dataset(args.data, args.format, **config), **arguments)
-    except SchemaError as error:
+    except ValueError as error:
         print(f"funnelwright: {error}", file=sys.stderr)
         return 1
     if args.order_by:

@@ -11,6 +11,7 @@ from funnelwright.functions.predicates import conversion_lag, is_brand, is_quali
 from funnelwright.functions.themes import ThemeRule, theme_family, theme_label
 from funnelwright.rules import DEFAULT_RULES, Period, Rules
 
+# The labels that reports print for the two kinds of theme and the two kinds of landing page.
 BRAND, NON_BRAND = "Brand", "Non-Brand"
 PAGE_TYPES = ("Local (any country page)", "Global (EN)")
 

@@ -22,6 +22,7 @@ from funnelwright.sources.workspace import Output, output_folder
 
 log = logging.getLogger(__name__)
 
+# The scorecard's metrics in their printed order. "sem" is search-engine marketing: non-brand paid search.
 METRICS = (
     "qualified_leads",
     "qualified_conversions",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelwright.functions.columns import any_of
 from funnelwright.functions.predicates import is_qualified, is_valid
 from funnelwright.months import shift
 from funnelwright.operators.filters import in_time
@@ -42,8 +43,10 @@ class FunnelReports:
         months = None if months is None else [month.replace(day=1) for month in months]
         leads = with_market(in_time(leads, "created_month", months=months), self._country_market)
         leads = leads.withColumnRenamed("created_month", "report_month")
-        covers = [{"report": F.lit(name), "is_covered": REPORTS[name](self._rules)} for name in reports]
-        entries = fan_out(leads, ["report_month", "market", "clean_email", "status"], covers).where("is_covered")
+        tests = {name: REPORTS[name](self._rules) for name in reports}
+        covers = [{"report": F.lit(name), "is_covered": test} for name, test in tests.items()]
+        wanted = leads.where(any_of(tests.values()))
+        entries = fan_out(wanted, ["report_month", "market", "clean_email", "status"], covers).where("is_covered")
         counts = funnel(entries, ["report", "report_month", "market"], "clean_email", self._rules)
         slots = {} if months is None else {"report": reports, "report_month": months}
         self._store.save(counts, ["market"], **slots)

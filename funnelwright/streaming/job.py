@@ -17,9 +17,7 @@ from funnelwright.sources.workspace import Output, output_folder
 # A backlog is worked off in several batches of limited size, so that a stop loses little work.
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-
-# Small row groups let many tasks share the few files of a replayed batch.
-REPLAY_ROW_GROUP_BYTES = 4 * 1024 * 1024
+MIN_REPLAY_FILES = 8 * CATCH_UP_BATCHES
 
 
 class StreamJob(ABC):
@@ -104,9 +102,8 @@ class StreamJob(ABC):
         rows = dataset.open(self.spark, self.table)
         if dataset.is_plain_parquet(self.table) and len(rows.inputFiles()) >= CATCH_UP_BATCHES:
             return dataset.path(self.table)
-        rows_per_file = max(math.ceil(rows.count() / CATCH_UP_BATCHES), 1)
-        writer = rows.select(*self.columns).write.option("maxRecordsPerFile", rows_per_file)
-        writer.option("parquet.block.size", REPLAY_ROW_GROUP_BYTES).mode("overwrite").parquet(copy)
+        writer = rows.select(*self.columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_REPLAY_FILES))
+        writer.mode("overwrite").parquet(copy)
         return copy
 
 

@@ -31,6 +31,7 @@ def check(spark):
 
 def test_crm_dates_are_read_strictly(check):
     readable = ["01 Jan 2026 12:00:00", "1 JAN 2026 12:00:00", " 1 jan 2026", "01 Jan 2026x"]
+    # Deliberately corrupted dates, made up for the test.
     unreadable = ["31 Feb 2025 12:00:00", "00 Jan 2026", "2026-01-01", "1 June 2025", "1 Jan 20260", "1 Jan 02026"]
     unreadable += [
         "1 Jan -2026", "1 Jan +2026", "+1 Jan 2026", "1  Jan 2026", "\t1 Jan 2026", "1 Jan 26", "n/a", "", None
@@ -40,6 +41,7 @@ def test_crm_dates_are_read_strictly(check):
 
 def test_spend_months_come_from_the_first_seven_characters(check):
     readable = ["2025-03-05", "2025-03", "2025-03-99 junk"]
+    # Deliberately corrupted months, made up for the test.
     unreadable = ["05/03/2025", "2025-13-01", "2025-00-01", "2025-3-05", "2025-3", " 2025-03", "2025", "", None]
     check(leading_month("x"), dict.fromkeys(readable, date(2025, 3, 1)) | dict.fromkeys(unreadable))
 

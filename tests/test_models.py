@@ -36,6 +36,7 @@ def test_junk_scores_rank(spark, samples):
 
 
 def test_junk_scores_carry_over_to_unseen_domains_and_ignore_other_columns(spark, tmp_path):
+    # All addresses and domains are made up for the test.
     history = [lead(created="2025-03-01", email=f"a@temp{n}.test", junk="true") for n in range(40)]
     history += [lead(created="2025-03-01", email=f"a@firm{n}.example") for n in range(40)]
     history += [lead(created="2025-03-01", email="a@temp0.test", junk="False") for _ in range(400)]

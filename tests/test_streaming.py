@@ -74,6 +74,7 @@ def test_a_late_enquiry_joins_two_stored_sessions(spark, tmp_path):
 
 
 def test_the_quarantine_keeps_the_reason_and_the_raw_columns(spark, tmp_path):
+    # One sound and two deliberately corrupted deliveries, made up for the test.
     deliveries = [lead(), lead(email="\xa0"), lead(None, created_raw="31 Feb 2025")] * 2
     intake = LeadIntake(spark, tmp_path)
     intake.catch_up(write_tables(tmp_path / "data", leads=deliveries))
