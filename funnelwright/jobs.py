@@ -3,6 +3,7 @@
 from funnelwright.plans.ads.attribution import ad_attribution_coverage, ad_performance_monthly, ad_spend_bridge
 from funnelwright.plans.ads.names import ad_name_history, campaign_lineage
 from funnelwright.plans.ads.performance import ad_cost_spikes, cross_engine_product_spend, impression_share_trend
+from funnelwright.plans.audits.configuration import configuration_audit
 from funnelwright.plans.audits.definitions import (
     cost_definition_reconciliation,
     identity_count_comparison,
@@ -93,6 +94,7 @@ __all__ = [
     "channel_taxonomy_crosstab",
     "click_to_conversion_funnel",
     "cohort_maturity",
+    "configuration_audit",
     "conversion_cohort_report",
     "conversion_cohorts_all_regions",
     "conversion_rate_change_point",

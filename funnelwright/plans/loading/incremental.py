@@ -69,17 +69,25 @@ def refresh_funnel(
     """Recount the months touched by deliveries that arrived since the table was last refreshed.
 
     Touched months are recounted from all their rows, because distinct counts cannot be added to. The newest
-    arrival time applied is published together with the counts, so a stop can never separate the two.
+    arrival time applied is published together with the counts, so a stop can never separate the two. So is the
+    number of deliveries at that very time, which shows whether more of them have come in since.
     """
     leads = with_market(with_values(qualified_leads(leads, rules), "created_month"), country_market)
-    is_refresh, applied = table.exists(), table.progress()
-    arrivals = leads if applied is None else leads.where(F.col("loaded_at") > _moment(applied))
-    newest = dict(arrivals.groupBy("created_month").agg(F.max("loaded_at").cast("string")).collect())
-    if is_refresh and not newest:
+    is_refresh, applied = table.exists(), table.progress() or {}
+    newest = _newest_arrivals(leads, since=max((moment for moment, _ in applied.values()), default=None))
+    months = [date.fromisoformat(month) for month in newest if newest[month] != applied.get(month)]
+    if is_refresh and not months:
         return
-    touched = in_time(leads, "created_month", months=list(newest))
-    counts = funnel(touched, ["market", "created_month"], "clean_email", rules)
-    table.replace(counts.withColumn("refreshed", F.lit(is_refresh)), progress=max(newest.values(), default=None))
+    counts = funnel(in_time(leads, "created_month", months=months), ["market", "created_month"], "clean_email", rules)
+    table.replace(counts.withColumn("refreshed", F.lit(is_refresh)), progress=newest)
+
+
+def _newest_arrivals(leads: DataFrame, since: str | None) -> dict[str, list]:
+    """For each month with arrivals from ``since`` on, the time of the last one and the deliveries made then."""
+    arrivals = leads if since is None else leads.where(F.col("loaded_at") >= _moment(since))
+    moments = arrivals.groupBy("created_month", "loaded_at").count()
+    newest = moments.groupBy("created_month").agg(F.max("loaded_at").cast("string"), F.max_by("count", "loaded_at"))
+    return {str(month): [moment, deliveries] for month, moment, deliveries in newest.collect()}
 
 
 def incremental_funnel_refresh(

@@ -24,6 +24,7 @@ from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.workspace import materialize
 
 CELL = ["market", "engine", "product"]
+MIN_CURVE_POINTS = 6
 
 # What is assumed of an elasticity before a cell's own history is seen: its mean and standard deviation.
 PRIOR_ELASTICITY, PRIOR_DEVIATION = 0.6, 0.2
@@ -31,6 +32,8 @@ PRIOR_ELASTICITY, PRIOR_DEVIATION = 0.6, 0.2
 ELASTICITY_LIMITS = (0.1, 0.9)
 # A cell's conversion rate is blended with this many leads at the rate of its engine as a whole.
 PRIOR_LEADS = 50
+# The search for the balancing return: how many passes it makes, and how many hurdles each tries.
+SEARCH_PASSES, HURDLES_PER_PASS = 2, 65
 
 
 def _monthly_cells(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
@@ -55,7 +58,7 @@ def _fit_curves(monthly: DataFrame, min_points: int, rules: Rules) -> DataFrame:
 
 
 def spend_response_curves(
-    spark: SparkSession, data: Data, *, min_points: int = 6, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Data, *, min_points: int = MIN_CURVE_POINTS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Fit ``ln(credited leads) = intercept + elasticity * ln(cost)`` over the months of each paid-search cell.
 
@@ -116,7 +119,7 @@ def _budget_cells(spark: SparkSession, data: Data, plan_months: int, baseline_mo
     leads = with_market(leads, read_table(spark, data, "country_market"))
     leads = leads.withColumns({"engine": F.col("first_source"), "product": F.upper(F.trim("product"))})
     won = count_people(leads, CELL, "clean_email", {"conversions": F.lit(True)})
-    cells = baseline.join(won, CELL, "left").join(_fit_curves(monthly, 6, rules), CELL, "left")
+    cells = baseline.join(won, CELL, "left").join(_fit_curves(monthly, MIN_CURVE_POINTS, rules), CELL, "left")
 
     engine = Window.partitionBy("engine")
     engine_rate = or_zero(ratio(F.sum("conversions").over(engine), F.sum("credited_leads").over(engine)))
@@ -144,6 +147,7 @@ def _balanced_scale(cells: DataFrame, max_shift: float) -> Column:
     of such hurdles and narrows in on the one that spends the budget; the last two are blended to meet it exactly.
     """
     budget, elasticity = F.col("current_usd"), F.col("elasticity")
+    # The tiny offset puts cells without conversions last in line instead of out of the running.
     log_return = F.ln(elasticity * F.col("current_conversions") / budget + 1e-12)
 
     def scale_at(hurdle: Column | float) -> Column:
@@ -152,8 +156,8 @@ def _balanced_scale(cells: DataFrame, max_shift: float) -> Column:
     low, high = cells.agg(F.min(log_return), F.max(log_return)).first()
     if low == high:
         return F.lit(1.0)
-    for _ in range(2):
-        grid = repeated_for(cells, hurdle=np.linspace(low, high, 65).tolist())
+    for _ in range(SEARCH_PASSES):
+        grid = repeated_for(cells, hurdle=np.linspace(low, high, HURDLES_PER_PASS).tolist())
         excess = sorted(grid.groupBy("hurdle").agg(F.sum(budget * (scale_at(F.col("hurdle")) - 1))).collect())
         crossing = next((at for at in range(1, len(excess)) if excess[at][1] <= 0), len(excess) - 1)
         (low, over), (high, under) = excess[crossing - 1], excess[crossing]

@@ -97,13 +97,17 @@ class StreamJob(ABC):
         The copy is made once. New files would look like new rows to a resumed stream.
         """
         copy = f"{self.folder}/replay"
-        if "_SUCCESS" in Folder(self.spark, copy).names():
+        folder, marker = Folder(self.spark, copy), "_COMPLETE"
+        if marker in folder.names():
             return copy
         rows = dataset.open(self.spark, self.table)
         if dataset.is_plain_parquet(self.table) and len(rows.inputFiles()) >= CATCH_UP_BATCHES:
             return dataset.path(self.table)
-        writer = rows.select(*self.columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_REPLAY_FILES))
+        writer = rows.select(*self.columns).write.option(
+            "maxRecordsPerFile", math.ceil(rows.count() / MIN_REPLAY_FILES)
+        )
         writer.mode("overwrite").parquet(copy)
+        folder.publish_text(marker, "")
         return copy
 
 
