@@ -3,18 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import ColumnOrName
+from funnelwright.functions.columns import ColumnOrName, column
 
-# The code points with Unicode's White_Space property. Spark's plain trim knows only the space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Any character without Unicode's White_Space property. Spark's plain trim knows only the space.
+_VISIBLE = r"\P{IsWhite_Space}"
 
 
 def normal_text(text: ColumnOrName) -> Column:
     """Lower case without outer white space, tabs and no-break spaces included."""
-    return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.lower(F.regexp_extract(text, f"(?s){_VISIBLE}(?:.*{_VISIBLE})?", 0))
 
 
 def normal_or_null(text: ColumnOrName) -> Column:
@@ -24,12 +21,12 @@ def normal_or_null(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or only white space."""
-    return F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
+    return F.coalesce(~column(text).rlike(_VISIBLE), F.lit(True))
 
 
 def words(text: ColumnOrName) -> Column:
     """The runs without white space in the lower-cased text. Punctuation and accents stay."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\S+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_VISIBLE}+"), 0)
 
 
 def phrases(word_list: ColumnOrName) -> Column:

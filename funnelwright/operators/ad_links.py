@@ -38,8 +38,9 @@ def with_ad_names(
 
 def name_bridge(spend: DataFrame, targets: Sequence[str]) -> DataFrame:
     """The distinct normal name pairs under which each combination of non-null ``targets`` was booked."""
-    named = spend.select(*(normal_text(name).alias(name) for name in NAMES), *targets)
-    return with_values(named, *NAMES, *targets).distinct()
+    # The coalesce tells Spark that the names are not null, or a join would normalise them twice just to test that.
+    names = (F.coalesce(normal_text(name), F.lit("")).alias(name) for name in NAMES)
+    return with_values(spend, *NAMES, *targets).select(*names, *targets).distinct()
 
 
 def ad_links(

@@ -18,7 +18,10 @@ def in_business_order(figures: DataFrame, label: str, order: Sequence[str], then
 
 
 def with_rank(figures: DataFrame, within: Sequence[str], measure: str, ties: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 by the measure descending, then by ``ties`` with nulls first."""
+    """Number each group's rows from 1 by the measure descending, then by ``ties`` with nulls first.
+
+    A group is sorted by one task, so rank figures that have been reduced to one row per label, not fact rows.
+    """
     ranking = Window.partitionBy(*within).orderBy(F.desc(measure), *ties)
     return figures.withColumn(name, F.row_number().over(ranking))
 

@@ -17,6 +17,7 @@ def enquiry_sessions(enquiries: DataFrame, gap_days: int) -> DataFrame:
     record whose date was corrected is noted with its previous date, and counts only where that lies outside
     the session.
     """
+    # A record nearly always has one date, and the calendar bounds the set however often it is delivered.
     sighting = F.struct("created_date", is_true(F.col("converted")).alias("converted"))
     records = enquiries.groupBy("clean_email", "lead_id").agg(F.sort_array(F.collect_set(sighting)).alias("seen"))
     sightings = records.select("clean_email", "seen", F.posexplode("seen").alias("place", "sighting")).select(

@@ -1,5 +1,6 @@
 """Column expressions on hand-picked values and against plain Python."""
 
+import unicodedata
 from datetime import date
 from fractions import Fraction
 from itertools import product
@@ -12,7 +13,7 @@ from funnelwright.functions.dates import crm_date, leading_month, period_of
 from funnelwright.functions.labels import count_with_rate, value_with_change
 from funnelwright.functions.numbers import rounded_quotient
 from funnelwright.functions.pages import page_locale, url_path
-from funnelwright.functions.text import WHITE_SPACE, is_blank, normal_text, phrases, words
+from funnelwright.functions.text import is_blank, normal_text, phrases, words
 from funnelwright.functions.themes import ThemeRule, theme_family, theme_label
 from tests.support.results import values
 from tests.support.tables import frame
@@ -56,10 +57,19 @@ def test_normal_text_strips_all_outer_white_space_only(check):
     check(is_blank("x"), {None: True, "": True, "\xa0\t": True, " a": False})
 
 
-def test_words_split_on_exactly_the_listed_white_space(spark):
+def test_white_space_is_what_unicode_says(spark):
     characters = [chr(code) for code in range(0xD800)]
-    sizes = values(frame(spark, "x string", [(f"a{char}b",) for char in characters]), F.size(words("x")))
-    assert {char for char, size in zip(characters, sizes) if size == 2} == set(WHITE_SPACE)
+    expected = [char in "\t\n\v\f\r\x85" or unicodedata.category(char).startswith("Z") for char in characters]
+    texts = frame(spark, "alone string, inside string", [(char, f"a{char}b") for char in characters])
+    for is_space in (is_blank("alone"), normal_text("alone") == "", F.size(words("inside")) == 2):
+        assert values(texts, is_space) == expected
+
+
+def test_very_long_text_is_processed_whole(spark):
+    body = "a😀" * 200_000 + " \n" * 200_000 + "z"
+    text = frame(spark, "x string", [(" " * 200_000 + body + "\xa0" * 200_000,)])
+    assert values(text, normal_text("x") == body) == [True]
+    assert values(text, F.transform(phrases(words("x")), lambda found: F.length(found))) == [[400_000, 1, 400_002]]
 
 
 def test_phrases_are_distinct_words_and_adjacent_pairs(check):
