@@ -32,7 +32,7 @@ def train(examples: DataFrame, features: Sequence[str], tokens: Column, label: s
     merged = examples.groupBy(*features, label).count()
     weighted = merged.select(tokens.alias("tokens"), F.col(label).cast("double").alias("label"), "count")
     prior = examples.sparkSession.range(0, 2, 1, 1).select(F.array(), F.col("id").cast("double"), F.lit(1))
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, maxIter=20, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, maxIter=100, tol=1e-4)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
     Pipeline(stages=[hashing, regression]).fit(weighted.union(prior)).write().overwrite().save(path)
 

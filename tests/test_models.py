@@ -35,6 +35,12 @@ def test_junk_scores_rank(spark, samples):
     assert auc(rows(jobs.junk_lead_scores(spark, samples / "sf0.01"), "is_junk", "score")) >= 0.70
 
 
+def test_junk_scores_average_out_to_the_share_of_junk(spark, samples):
+    marked = jobs.junk_lead_scores(spark, samples / "sf0.1").where("is_junk IS NOT NULL")
+    rate, mean_score = np.mean(rows(marked, "is_junk", "score"), axis=0)
+    assert abs(rate - mean_score) <= 0.01
+
+
 def test_junk_scores_carry_over_to_unseen_domains_and_ignore_other_columns(spark, tmp_path):
     # All addresses and domains are made up for the test.
     history = [lead(created="2025-03-01", email=f"a@temp{n}.test", junk="true") for n in range(40)]
