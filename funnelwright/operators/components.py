@@ -1,47 +1,31 @@
 """Grouping things that are tied together through shared values, over chains of any length.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Each pass merges a constant share of the nodes into neighbours, whatever the graph's
-shape, so the number of passes is logarithmic and each has less to do than the one before.
+analysis", 2020) until no edge is left. A random pass merges a constant share of the nodes into neighbours,
+whatever the graph's shape, so the number of passes is logarithmic and each has less to do than the one before.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.operators.joins import is_small, lookup
-from funnelwright.operators.reshape import fan_out, stacked, zero_filled
+from funnelwright.operators.joins import lookup
+from funnelwright.operators.reshape import stacked, zero_filled
 from funnelwright.operators.salting import with_group_figures
 from funnelwright.operators.totals import sums
 from funnelwright.sources.workspace import materialize
 
-# Once contraction has left this few edges, one task finishes sooner than further passes would.
-FINISH_BELOW_EDGES = 100_000
-
 
-def linked_groups(
-    ties: DataFrame,
-    member: str,
-    link: str,
-    member_figures: DataFrame | None = None,
-    finish_below: int = FINISH_BELOW_EDGES,
-) -> DataFrame:
+def linked_groups(ties: DataFrame, member: str, link: str, member_figures: DataFrame | None = None) -> DataFrame:
     """One row per member, with the group of all members that it is tied to through shared links.
 
     ``group`` is the group's smallest member; ``group_members`` and ``group_links`` count its distinct
     members and links. A null link ties nothing. Each measure of ``member_figures``, which has at most one
     row per member, is summed over the group as ``group_<measure>``.
     """
+    ties = materialize(ties.select(member, link).distinct(), "ties")
     anchors = materialize(_anchors(ties, member, link), "anchors")
     shared = anchors.where(F.col(link).isNotNull()).select(link, F.col(member).alias("a"))
-    ends = ties.select(link, F.col(member).alias("b"))
-    if not is_small(shared):
-        # Copies of one row compress so well that adaptive execution would not notice them crowd a partition.
-        ends = ends.distinct()
-    spokes = lookup(ends, shared, link).where(F.col("a") != F.col("b"))
-    roots = connected_components(materialize(spokes.select("a", "b").distinct(), "edges"), finish_below)
+    roots = connected_components(lookup(ties.select(link, F.col(member).alias("b")), shared, link))
 
     # Most members are tied to nobody and are their own group. Only the others need to be brought together.
     roots = roots.withColumnRenamed("node", member)
@@ -72,61 +56,40 @@ def _anchors(ties: DataFrame, member: str, link: str) -> DataFrame:
     return links.groupBy(F.col("first").alias(member), shared.alias(link)).agg(F.count(link).alias("links"))
 
 
-def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:
-    """For each ``node`` on an edge from ``a`` to ``b``, a ``root`` shared by exactly its component."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` on an edge from ``a`` to a different ``b``, a ``root`` shared by exactly its component."""
+    edges = _distinct_edges(edges)
     merges = []
-    while edges.count() > finish_below:
-        arcs = materialize(_choose_roots(edges, seed=len(merges)), "contraction")
-        merges.append(arcs.select("node", "root").distinct())
-        edges = materialize(_contract(arcs), "edges")
-
-    roots = materialize(_finish(edges), "roots")
-    for merged in reversed(merges):
-        later = roots.select(F.col("node").alias("root"), F.col("root").alias("later_root"))
-        followed = lookup(merged, later, "root", "left")
-        roots = materialize(followed.select("node", F.coalesce("later_root", "root").alias("root")), "roots")
+    while not edges.isEmpty():
+        merges.append(materialize(_choose_roots(edges, len(merges)), "merges"))
+        edges = _distinct_edges(_moved(_moved(edges, "a", merges[-1]), "b", merges[-1]))
+
+    roots = merges.pop() if merges else edges.toDF("node", "root")
+    for earlier in reversed(merges):
+        roots = materialize(_moved(earlier, "root", roots), "roots")
     return roots
 
 
-def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Each edge in both directions, with the ``root`` that its ``node`` merges into.
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ends.distinct(), "edges")
+
+
+def _choose_roots(edges: DataFrame, turn: int) -> DataFrame:
+    """The ``root`` that each ``node`` merges into: whichever of itself and its neighbours ranks lowest.
 
-    That is whichever of the node and its neighbours hashes lowest. Hashes stand in for random numbers so
-    that a retried task decides the same way.
+    Even turns rank by value, which collapses a star around its smallest node at once. Odd turns rank by hash, which
+    also shortens sorted chains. Hashes stand in for random numbers so that a retried task decides the same way.
     """
-    directions = [{"node": F.col(start), "neighbour": F.col(end)} for start, end in ("ab", "ba")]
-    own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "neighbour"))
-    arcs = with_group_figures(fan_out(edges, [], directions), ["node"], "neighbour", best=("min", F.least(own, other)))
-    return arcs.select("node", "neighbour", F.col("best.id").alias("root"))
-
-
-def _contract(arcs: DataFrame) -> DataFrame:
-    """The distinct edges between different roots. An edge's two directions bring one root each."""
-    edges = arcs.groupBy(F.least("node", "neighbour"), F.greatest("node", "neighbour"))
-    ends = edges.agg(F.min("root").alias("a"), F.max("root").alias("b"))
-    return ends.where(F.col("a") != F.col("b")).select("a", "b").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that remain."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, node_type = {}, None
-
-        def find(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[find(b)] = find(a)
-        if parents:
-            nodes = list(parents)
-            columns = [pa.array(nodes, node_type), pa.array([find(node) for node in nodes], node_type)]
-            yield pa.record_batch(columns, ["node", "root"])
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.select("a", "b").repartition(1).mapInArrow(union_find, f"node {kind}, root {kind}")
+
+    def rank(end: str) -> Column:
+        return F.struct((F.xxhash64(F.lit(turn), end) if turn % 2 else F.lit(0)).alias("draw"), F.col(end).alias("id"))
+
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("rank"))
+    return ends.groupBy("node").agg(F.min("rank")["id"].alias("root"))
+
+
+def _moved(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """The rows with each node in ``column`` replaced by its root, if it has one."""
+    merged = lookup(rows, merges.select(F.col("node").alias(column), F.col("root").alias("_into")), column, "left")
+    return merged.withColumn(column, F.coalesce("_into", column)).select(rows.columns)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelwright import jobs
-from funnelwright.operators.components import FINISH_BELOW_EDGES, linked_groups
+from funnelwright.operators.components import linked_groups
 from funnelwright.operators.journeys import journey_steps
 from funnelwright.operators.records import latest_rows
 from funnelwright.operators.salting import with_group_figures
@@ -120,8 +120,7 @@ def test_group_figures_equal_those_of_a_window(spark):
     )
 
 
-@pytest.mark.parametrize("finish_below", [0, 60, FINISH_BELOW_EDGES])
-def test_linked_groups_equal_merging_sets(spark, finish_below):
+def test_linked_groups_equal_merging_sets(spark):
     rng = random.Random(3)
     chain = [(member + step, f"chain {member}") for member in range(100, 200) for step in (0, 1)]
     star = [(member, "shared name") for member in range(300, 400)]
@@ -139,5 +138,5 @@ def test_linked_groups_equal_merging_sets(spark, finish_below):
         expected += [(member, min(members), len(members), len(group) - len(members), cost) for member in members]
 
     costs = frame(spark, "member long, cost long", [(member, member) for member in range(1, 500, 2)])
-    found = linked_groups(frame(spark, "member long, link string", ties), "member", "link", costs, finish_below)
+    found = linked_groups(frame(spark, "member long, link string", ties), "member", "link", costs)
     assert rows(found) == sorted(expected)
