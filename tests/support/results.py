@@ -13,10 +13,15 @@ def _order(row: tuple) -> tuple:
     )
 
 
+def in_order(tuples) -> list[tuple]:
+    """Tuples in a fixed order, nulls first."""
+    return sorted(tuples, key=_order)
+
+
 def rows(frame, *columns) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     table = (frame.select(*columns) if columns else frame).toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def values(frame, column) -> list:
@@ -30,7 +35,7 @@ def stated_result(job, folder) -> tuple[list[str], list[tuple]]:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
         result = database.sql(sql_statement(job))
-        return list(result.columns), sorted(result.fetchall(), key=_order)
+        return list(result.columns), in_order(result.fetchall())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
