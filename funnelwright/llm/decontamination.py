@@ -18,6 +18,7 @@ from funnelwright.llm.tokens import (
     match_count,
     shingle_at,
     shingle_rows,
+    sieved,
 )
 from funnelwright.operators.joins import lookup
 from funnelwright.sources.workspace import materialize
@@ -53,8 +54,9 @@ def find_contamination(
 
     corpus = shingle_rows(rows, sorted(widths), list(key))
     prefixes = materialize(_prefixes(item_windows, corpus, shingle), "prefixes")
-    matches = lookup(corpus, prefixes, "shingle").withColumn("start", F.col("position") - F.col("offset"))
-    fitting = matches.where(F.col("start").between(0, F.col("n_words") - F.col("length")))
+    matches = lookup(sieved(corpus, prefixes), prefixes, "shingle")
+    aligned = matches.withColumn("start", F.col("position") - F.col("offset"))
+    fitting = aligned.where(F.col("start").between(0, F.col("n_words") - F.col("length")))
     candidates = fitting.groupBy(*key).agg(F.collect_set(F.struct("start", "length", "window")).alias("candidates"))
 
     suspects = lookup(rows, materialize(candidates, "candidates"), list(key))
@@ -85,10 +87,10 @@ def _prefixes(item_windows: DataFrame, corpus: DataFrame, width: int) -> DataFra
     tokens = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), last))).select(
         "window", "length", "offset", shingle_at(F.col("words"), F.col("offset"), width).alias("shingle")
     )
-    wanted = materialize(tokens.select("shingle").distinct(), "shingles")
-    frequencies = lookup(corpus.select("shingle"), wanted, "shingle", "left_semi").groupBy("shingle").count()
+    frequencies = sieved(corpus.select("shingle"), tokens).groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("frequency"), "offset", "shingle")
-    rarest = lookup(tokens, frequencies, "shingle", "left").groupBy("window", "length").agg(F.min(rarity).alias("token"))
+    counted = lookup(tokens, frequencies, "shingle", "left")
+    rarest = counted.groupBy("window", "length").agg(F.min(rarity).alias("token"))
     return rarest.where(F.col("token.frequency") > 0).select("window", "length", "token.offset", "token.shingle")
 
 

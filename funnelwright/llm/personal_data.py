@@ -7,19 +7,21 @@ anything else, and from those to the unseen identifiers beside them, which vouch
 """
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from funnelwright.llm.frames import row_key, unwrapped, wrapped
 from funnelwright.llm.mentions import DISCOVERED, candidate_spans, known_spans
-from funnelwright.llm.tokens import BARE_WORD, caseless_words, shingle_at, shingle_rows
+from funnelwright.llm.tokens import BARE_WORD, caseless_words, shingle_at, shingle_rows, sieved
 from funnelwright.llm.words import chunks
 from funnelwright.operators.joins import lookup
+from funnelwright.operators.reshape import grid
 from funnelwright.sources.workspace import materialize
 
 PATTERN_WIDTHS = (1, 2)
@@ -44,6 +46,7 @@ def find_personal_data(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    seeds: Sequence[str] = (),
     confidence: float = 0.7,
     support: int = 3,
 ) -> DataFrame:
@@ -51,7 +54,8 @@ def find_personal_data(
 
     Kinds ``email``, ``ip``, ``card`` and ``phone`` follow from the text alone and are always reported. Kind
     ``identifier`` is a string that stands, anywhere in the corpus, beside a pattern with at least this ``confidence``
-    and with ``support`` different trusted instances. Scoring repeats until no new identifier is found.
+    and with ``support`` different trusted instances. Scoring repeats until no new identifier is found. ``seeds`` are
+    identifiers known beforehand, such as a few customer numbers, which are trusted from the start.
 
     Every row comes back, also a repeated one or one without an id; copies add to a pattern's counts but not to its
     support. Null and empty texts have no spans, long ones are read whole, and an empty table stays empty. Spans
@@ -66,10 +70,10 @@ def find_personal_data(
 
     spotted = rows.select(*key, F.posexplode_outer(spot("text")).alias("place", "mention")).where("place IS NOT NULL")
     mentions = materialize(_with_patterns(spotted.select(*key, "place", "mention.*")), "mentions")
-    edges = materialize(_graph(mentions, rows), "patterns")
-    discovered = _bootstrap(edges, confidence, support).select("instance", F.lit(True).alias("is_trusted"))
+    trusted = _bootstrap(materialize(_graph(mentions, rows, support), "graph"), seeds, confidence, support)
 
-    reported = lookup(mentions, discovered, "instance", "left").where((F.col("kind") != DISCOVERED) | F.col("is_trusted"))
+    judged = lookup(mentions, trusted, "instance", "left")
+    reported = judged.where((F.col("kind") != DISCOVERED) | F.col("trust").isNotNull())
     ordered = F.array_sort(F.collect_set(F.struct("place", F.struct("kind", "start", "end").alias("span"))))
     findings = materialize(reported.groupBy(*key).agg(ordered["span"].alias("spans")), "findings")
     return unwrapped(lookup(rows, findings, list(key), "left"), spans=F.coalesce("spans", F.array()))
@@ -116,34 +120,41 @@ def _mentions(texts: pa.Array) -> pa.Array:
 
 def _with_patterns(mentions: DataFrame) -> DataFrame:
     """Replace each mention's strings by hashes: its ``instance`` and its ``patterns``, each a side and a shingle."""
-    before, after = caseless_words(F.col("before")), caseless_words(F.col("after"))
-    patterns = [
-        F.when(F.size(words) >= width, F.struct(F.lit(side).alias("side"), shingle_at(words, at, width).alias("shingle")))
-        for width in PATTERN_WIDTHS
-        for side, words, at in (("before", before, F.size(before) - width), ("after", after, F.lit(0)))
-    ]
+
+    def pattern(side: str, width: int) -> Column:
+        words = caseless_words(F.col(side))
+        shingle = shingle_at(words, F.size(words) - width if side == "before" else F.lit(0), width)
+        return F.when(F.size(words) >= width, F.struct(F.lit(side).alias("side"), shingle.alias("shingle")))
+
+    patterns = [pattern(side, width) for side in ("before", "after") for width in PATTERN_WIDTHS]
     hashed = mentions.withColumns({"instance": F.xxhash64("value"), "patterns": F.array_compact(F.array(*patterns))})
     return hashed.drop("value", "before", "after")
 
 
-def _graph(mentions: DataFrame, texts: DataFrame) -> DataFrame:
-    """An edge per pattern and instance with its ``mentions``, and the ``occurrences`` of the pattern in the corpus."""
-    beside = mentions.select("instance", "kind", F.inline("patterns"))
-    edges = beside.groupBy("side", "shingle", "instance").agg(
-        F.count("*").alias("mentions"), F.max(F.col("kind") != DISCOVERED).alias("is_seed")
-    )
-    contexts = materialize(beside.select("shingle").distinct(), "contexts")
-    seen = lookup(shingle_rows(texts, PATTERN_WIDTHS).select("shingle"), contexts, "shingle", "left_semi")
-    return lookup(edges, seen.groupBy("shingle").agg(F.count("*").alias("occurrences")), "shingle")
+def _graph(mentions: DataFrame, texts: DataFrame, support: int) -> DataFrame:
+    """An edge per pattern and instance with its ``mentions``, and the ``occurrences`` of the pattern in the corpus.
+
+    A pattern with too few instances to be accepted, or with none but seeds, could discover nothing and is left out.
+    """
+    pattern = ["side", "shingle"]
+    beside = mentions.select("instance", "kind", F.inline("patterns")).groupBy(*pattern, "instance")
+    is_seed = F.max(F.col("kind") != DISCOVERED)
+    edges = materialize(beside.agg(F.count("*").alias("mentions"), is_seed.alias("is_seed")), "edges")
+    is_promising = (F.count("*") >= support) & ~F.min("is_seed")
+    induced = materialize(edges.groupBy(pattern).agg(is_promising.alias("promising")).where("promising"), "patterns")
+    seen = sieved(shingle_rows(texts, PATTERN_WIDTHS).select("shingle"), induced)
+    counted = induced.join(seen.groupBy("shingle").agg(F.count("*").alias("occurrences")), "shingle")
+    return lookup(edges, counted.drop("promising"), pattern)
 
 
-def _bootstrap(edges: DataFrame, confidence: float, support: int) -> DataFrame:
-    """Each ``instance`` that is no seed and comes to be trusted, with its ``trust``.
+def _bootstrap(edges: DataFrame, seeds: Sequence[str], confidence: float, support: int) -> DataFrame:
+    """Each ``instance`` that is not of a known form and comes to be trusted, with its ``trust``.
 
     An instance inherits the confidence of its best pattern, and a pattern never exceeds the trust of its instances.
     So trust fades with the distance from the seeds, which keeps the patterns from drifting and ends the loop.
     """
-    trusted = materialize(edges.select("instance", F.lit(1.0).alias("trust")).limit(0), "trusted")
+    given = grid(edges.sparkSession, value=F.lit(sorted(set(seeds))).cast("array<string>"))
+    trusted = given.select(F.xxhash64("value").alias("instance"), F.lit(1.0).alias("trust"))
     while True:
         known = lookup(edges, trusted, "instance", "left").withColumn(
             "trust", F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust"))

@@ -12,6 +12,9 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # A run of ASCII letters, digits and any characters outside ASCII.
 BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# The size of the Bloom filter over wanted shingles, in 64-bit words.
+SIEVE_WORDS = 1 << 20
+
 
 def match_count(text: Column, pattern: str) -> Column:
     """How often a pattern occurs; 0 in a null text."""
@@ -45,4 +48,18 @@ def shingle_rows(texts: DataFrame, widths: Sequence[int], keep: Sequence[str] =
     # An inner explode would make Spark split every text a second time, to filter out the empty ones beforehand.
     placed = split.select("*", F.size(words).alias("n_words"), F.posexplode_outer(words).alias("position", "word"))
     shingles = [F.when(position + width <= F.col("n_words"), shingle_at(words, position, width)) for width in widths]
-    return placed.select(*keep, "n_words", "position", F.explode(F.array(*shingles).cast("array<long>")).alias("shingle"))
+    shingle = F.explode(F.array(*shingles).cast("array<long>"))
+    return placed.select(*keep, "n_words", "position", shingle.alias("shingle"))
+
+
+def sieved(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` is wanted, and by chance a few others, found without shuffling the corpus.
+
+    What is broadcast is a Bloom filter of fixed size, however many shingles are wanted.
+    """
+    slot = F.pmod(F.shiftright("shingle", 12), F.lit(SIEVE_WORDS))
+    first, second = (F.expr(f"shiftleft(1L, int(shiftright(shingle, {skipped}) & 63))") for skipped in (0, 6))
+    bits = first.bitwiseOR(second)
+    masks = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("mask"))
+    probed = corpus.withColumn("slot", slot).join(F.broadcast(masks), "slot")
+    return probed.where(F.col("mask").bitwiseAND(bits) == bits).select(corpus.columns)
