@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 # What markup can declare a part of a page to be.
 PLAIN, MAIN, ARTICLE, FURNITURE = range(4)
@@ -26,6 +27,7 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAME_WORD = re.compile("[a-z]+")
 _ARTICLE_MARK = re.compile(r"""(?:itemprop\s*=\s*["']?articleBody|role\s*=\s*["']?article)\b""", re.I)
 _MAIN_MARK = re.compile(r"""role\s*=\s*["']?main\b""", re.I)
 _INVISIBLE = re.compile(r"""(?:^|\s)hidden(?:\s*=|\s*$|\s+[\w-]+\s*=)|display\s*:\s*none""", re.I)
@@ -39,20 +41,21 @@ _MARKUP = re.compile(
 class Line(NamedTuple):
     """A block of text.
 
-    ``path`` names the block elements around it and ``box`` numbers the nearest of them that is a mere container.
-    ``zone`` is what the markup declares it to be. ``in_links`` says that most of its text is in links.
+    ``box`` is the stretch of tags that its nearest mere container spans, and ``path`` a hash of the names and classes
+    of the containers around it. ``zone`` is what the markup declares it to be. ``in_links`` says that most of its
+    text is in links.
     """
 
     text: str
-    path: str
-    box: int
+    path: int
+    box: range
     zone: int
     in_links: bool
 
 
 class _Element(NamedTuple):
     name: str
-    path: str
+    path: int
     box: int
     zone: int
     heading_zone: int
@@ -64,8 +67,8 @@ def text_lines(html: str | None) -> list[Line]:
 
     Any text is accepted: stray end tags are ignored and open elements end with their parent.
     """
-    stack, open_names = [_Element("", "", 0, PLAIN, PLAIN, False)], Counter()
-    lines, parts, linked, in_link = [], [], 0, False
+    stack, open_names, ends = [_Element("", 0, 0, PLAIN, PLAIN, False)], Counter(), {}
+    found, parts, linked, in_link = [], [], 0, False
     for number, (text, closing, name, attributes) in enumerate(_tags(html or ""), start=1):
         if text:
             parts.append(unescape(text))
@@ -75,18 +78,20 @@ def text_lines(html: str | None) -> list[Line]:
         if name not in _BLOCKS and name not in _BREAKS:
             continue
         if line := " ".join("".join(parts).split()):
-            lines.append(Line(line, stack[-1].path, stack[-1].box, stack[-1].zone, 2 * linked > len(line)))
+            found.append((line, stack[-1], 2 * linked > len(line)))
         parts, linked = [], 0
 
         if open_names[name] and (closing or name == stack[-1].name and name in _PROSE):
-            in_link = False
-            while (ended := stack.pop().name) != name:
-                open_names[ended] -= 1
-            open_names[name] -= 1
+            in_link, still_open = False, open_names[name] - 1
+            while open_names[name] > still_open:
+                ended = stack.pop()
+                open_names[ended.name] -= 1
+                ends[ended.box] = number
         if name in _BLOCKS and not closing:
             stack.append(_opened(stack[-1], name, attributes, number))
             open_names[name] += 1
-    return lines
+    ends |= {element.box: number for element in stack}
+    return [Line(text, at.path, range(at.box, ends[at.box]), at.zone, in_links) for text, at, in_links in found]
 
 
 def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -109,11 +114,12 @@ def _opened(parent: _Element, name: str, attributes: str, number: int) -> _Eleme
     Furniture by definition is sealed, as is any within content, such as comments that are articles themselves. A
     mere name outside the content is not, since a wrapper called ``has-sidebar`` may hold the article.
     """
+    names = " ".join(map("".join, _NAMES.findall(attributes))).lower()
     if parent.sealed or name in _FURNITURE - {"form"} or _INVISIBLE.search(attributes):
         zone, sealed = FURNITURE, True
     elif name == "main" or _MAIN_MARK.search(attributes):
         zone, sealed = MAIN, False
-    elif words := name == "form" and {name} or name != "body" and _furniture_words(attributes):
+    elif words := _furniture_words(name, names):
         zone, sealed = FURNITURE, parent.zone in (MAIN, ARTICLE) or bool(words & {"comment", "comments", "related"})
     elif name == "article" or _ARTICLE_MARK.search(attributes):
         zone, sealed = ARTICLE, False
@@ -124,12 +130,15 @@ def _opened(parent: _Element, name: str, attributes: str, number: int) -> _Eleme
     if name == "header" and parent.zone == ARTICLE:
         return _Element(name, parent.path, parent.box, FURNITURE, ARTICLE, False)
     heading_zone = parent.heading_zone if zone == parent.zone else zone
-    path = f"{parent.path[-100:]}/{name}"
-    return _Element(name, path, parent.box if name in _PROSE else number, zone, heading_zone, sealed)
+    if name in _PROSE:
+        return _Element(name, parent.path, parent.box, zone, heading_zone, sealed)
+    kind = " ".join([name, *_NAME_WORD.findall(names)])
+    return _Element(name, crc32(kind.encode(), parent.path), number, zone, heading_zone, sealed)
 
 
-def _furniture_words(attributes: str) -> set[str]:
-    """The furniture that an element is named after. Names such as ``no-sidebar`` describe its surroundings."""
-    names = " ".join(map("".join, _NAMES.findall(attributes))).lower().split()
-    spelled = [set(re.findall("[a-z]+", name)) for name in names]
+def _furniture_words(element: str, names: str) -> set[str]:
+    """The furniture that an element is named after. Names such as ``no-sidebar``, and the body's, describe the page."""
+    if element in ("form", "body"):
+        return {element} - {"body"}
+    spelled = [set(_NAME_WORD.findall(name)) for name in names.split()]
     return {word for words in spelled if not words & {"has", "no", "with"} for word in words & _FURNITURE_WORDS}

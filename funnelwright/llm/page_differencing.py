@@ -13,7 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, islice, repeat
+from itertools import chain, groupby, islice, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -77,46 +77,58 @@ def extract_main_text(
 
 def common_lines(own: Sequence, other: Sequence) -> set[int]:
     """The places in ``own`` of a longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
-    places = {}
-    for place, item in enumerate(other):
-        places.setdefault(item, []).append(place)
-    present = [place for place, item in enumerate(own) if item in places]
-    columns = {place: bit for bit, place in enumerate(sorted(chain(*(places[item] for item in set(own) & set(places)))))}
-    masks = {item: sum(1 << columns[place] for place in places[item]) for item in set(own) & set(places)}
-    return {present[row] for row in _aligned([masks[own[place]] for place in present], len(columns))}
+    shared, masks = set(own) & set(other), Counter()
+    columns = [item for item in other if item in shared]
+    for column, item in enumerate(columns):
+        masks[item] |= 1 << column
+    rows = [place for place, item in enumerate(own) if item in shared]
+    return {rows[row] for row in _aligned([masks[own[place]] for place in rows], len(columns))}
 
 
 def own_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> list[Line]:
     """The lines that are left of a page once its template is deleted.
 
-    Two articles may quote the same sentence, so within the container that holds the page's own text a line is only
-    template if every neighbour has it, and never if that container is marked as the article.
+    The body is the container with the most unshared text. Two articles may quote the same sentence, so there a line
+    is only template if every neighbour has it, and never if it is marked as the article. What is left falls into
+    runs between deleted lines. A run that has nothing to do with the body, such as the comments under a shared
+    heading, goes too.
     """
     zone = max((line.zone for line in lines if line.zone != FURNITURE), default=PLAIN)
     content = {place: line for place, line in enumerate(lines) if line.zone == zone}
+    templates = _templates(lines, content, neighbours)
+    votes, unshared = Counter(chain(*templates)), Counter()
+    for place, line in content.items():
+        unshared[line.box] += len(line.text) * (place not in votes and not line.in_links)
+    body = max(content.values(), key=lambda line: unshared[line.box], default=None)
 
-    def weight(places: Iterable[int]) -> int:
-        return sum(len(content[place].text) for place in places)
+    def is_left(place: int) -> bool:
+        line = content.get(place)
+        if line is None:
+            return False
+        if zone == ARTICLE and (unshared[line.box] or line.box == body.box):
+            return True
+        return votes[place] < max(1, len(templates)) if line.box == body.box else not (votes[place] or line.in_links)
 
-    outline = [line[:2] for line in lines]
-    alignments = [common_lines(outline, [line[:2] for line in other]) & content.keys() for other in neighbours]
-    templates = [shared for shared in alignments if weight(shared) < COPY_SHARE * weight(content)]
-    if not templates and len(alignments) > 1:
-        # Alike to every neighbour without being equal to any: a short text in a large template.
-        templates = [shared for shared in alignments if len(shared) < len(content)]
-    votes = Counter(chain(*templates))
+    def is_with_body(line: Line) -> bool:
+        return line.path == body.path or line.box.start in body.box or body.box.start in line.box
 
-    boxes = Counter()
-    for place, line in content.items():
-        boxes[line.box] += len(line.text) * (place not in votes and not line.in_links)
-    body = {box for box, own in boxes.items() if own} if zone == ARTICLE else {box for box, _ in boxes.most_common(1)}
+    runs = ([lines[place] for place in run] for left, run in groupby(range(len(lines)), is_left) if left)
+    return [line for run in runs if zone == ARTICLE or any(map(is_with_body, run)) for line in run]
 
-    def is_own(place: int, line: Line) -> bool:
-        if line.box in body:
-            return zone == ARTICLE or not templates or votes[place] < len(templates)
-        return place not in votes and not line.in_links
 
-    return [line for place, line in content.items() if is_own(place, line)]
+def _templates(lines: Sequence[Line], content: dict[int, Line], neighbours: Iterable[Sequence[Line]]) -> list[set[int]]:
+    """For each neighbour that is no copy of the page, the places of the content that the two share."""
+
+    def weight(places: Iterable[int]) -> int:
+        return sum(len(content[place].text) for place in places)
+
+    texts = [line.text for line in lines]
+    alignments = [common_lines(texts, [line.text for line in other]) & content.keys() for other in neighbours]
+    templates = [shared for shared in alignments if weight(shared) < COPY_SHARE * weight(content)]
+    if templates or len(alignments) < 2:
+        return templates
+    # Much like every neighbour without being equal to it: a short text in a large template.
+    return [shared for shared in alignments if len(shared) < len(content)]
 
 
 def _aligned(masks: Sequence[int], width: int) -> Iterator[int]:
