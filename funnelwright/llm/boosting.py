@@ -61,7 +61,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, directions: Sequence[int],
             feature, cut, middle = split
             features[node], thresholds[node] = feature, cuts[feature, cut]
             right = binned[members, feature] > cut
-            limits = [(low, middle), (middle, high)][:: directions[feature]] if directions[feature] else [(low, high)] * 2
+            rising = [(low, middle), (middle, high)]
+            limits = {1: rising, -1: rising[::-1], 0: [(low, high)] * 2}[directions[feature]]
             nodes += [(members[~right], *limits[0]), (members[right], *limits[1])]
         for leaf, (members, low, high) in enumerate(nodes[inner:]):
             leaves[leaf] = SHRINKAGE * _step(slopes[members].sum(), curvatures[members].sum(), low, high)[0]

@@ -107,9 +107,8 @@ def _in_cells(sets: DataFrame) -> DataFrame:
 
 def _cell_pairs(cells: DataFrame) -> DataFrame:
     """The ``left`` and ``right`` cells, not of one core, whose prefixes match as often as any of their sets needs."""
-    prefixes = cells.select(
-        "cell", "core", "matches", "indexed", F.posexplode(F.slice("tokens", 1, F.col("probed"))).alias("place", "token")
-    )
+    tokens = F.posexplode(F.slice("tokens", 1, F.col("probed"))).alias("place", "token")
+    prefixes = cells.select("cell", "core", "matches", "indexed", tokens)
     postings = prefixes.groupBy("token", "cell", F.struct("core").alias("party")).agg(
         F.min("matches").alias("matches"), F.max(F.col("place") < F.col("indexed")).alias("is_indexed")
     )
