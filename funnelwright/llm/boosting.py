@@ -8,6 +8,9 @@ import numpy as np
 BINS = 64
 SHRINKAGE = 0.3
 
+# Each tree sees this share of the features, so that the forest does not lean on the first that fits the sample.
+FEATURE_SHARE = 0.6
+
 # The penalty on the square of a leaf's value, and the least gain for which a node is split.
 RIDGE = 1.0
 LEAST_GAIN = 1.0
@@ -46,15 +49,16 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, directions: Sequence[int],
         return forest
     cuts = np.array([_cuts(column) for column in rows.T])
     binned = np.column_stack([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)])
-    margins = np.full(len(rows), prior)
+    margins, draws = np.full(len(rows), prior), np.random.default_rng(0)
 
     for features, thresholds, leaves in zip(*forest[1:]):
         predicted = _logistic(margins)
         slopes, curvatures = predicted - labels, predicted * (1 - predicted)
+        visible = binned * (draws.permutation(len(directions)) < FEATURE_SHARE * len(directions))
         nodes = [(np.arange(len(rows)), -np.inf, np.inf)]
         for node in range(inner):
             members, low, high = nodes[node]
-            split = _best_split(binned[members], slopes[members], curvatures[members], directions, low, high)
+            split = _best_split(visible[members], slopes[members], curvatures[members], directions, low, high)
             if split is None:
                 nodes += [(members, low, high), (members[:0], low, high)]
                 continue

@@ -45,9 +45,9 @@ def test_the_removed_words_are_those_of_windows_that_occur_twice(spark, monkeypa
 
 def test_windows_travel_together_and_a_frequent_phrase_attracts_none():
     rng = random.Random(2)
-    phrase = prose(rng, 25)
-    words = Words(pa.array([" ".join(prose(rng, 100) + phrase + prose(rng, 100)) for _ in range(200)]))
-    hot = pd.Index(window_hashes(Words(pa.array([" ".join(phrase)])).hashes(), 5))
+    phrases = [prose(rng, 25) for _ in range(8)]
+    words = Words(pa.array([" ".join(prose(rng, 50) + phrase + prose(rng, 50)) for phrase in phrases * 100]))
+    hot = pd.Index(window_hashes(Words(pa.array(map(" ".join, phrases))).hashes(), 5))
     _, windows, minimisers = substrings._super_kmers(words, 35, 5, hot)
     assert windows.mean() > 10
     assert max(Counter(minimisers.tolist()).values()) < 10
