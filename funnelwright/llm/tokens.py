@@ -6,8 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A run without ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# A run without ASCII white space, which is the only kind that Java's patterns know by default.
+SPACED_WORD = r"\S+"
 
 # A run of ASCII letters, digits and any characters outside ASCII.
 BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
