@@ -1,30 +1,16 @@
 """Which channels deserve the credit when a person with several lead records converts."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import all_of
 from funnelwright.functions.numbers import total
 from funnelwright.functions.predicates import is_converted, is_qualified
 from funnelwright.operators.journeys import journey_steps
+from funnelwright.operators.markov import removal_effects
 from funnelwright.operators.records import latest_rows
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.workspace import materialize
-
-# The chain over channel groups is solved as one dense matrix. A taxonomy has about ten groups.
-MAX_CHANNEL_GROUPS = 2_000
-
-_EFFECTS = pa.schema(
-    {
-        "traffic_group": pa.string(),
-        "journeys": pa.int64(),
-        "base_probability": pa.float64(),
-        "probability_without": pa.float64(),
-    }
-)
 
 
 def _journeys(spark: SparkSession, data: Data, channel: str, rules: Rules, needs_channel: bool = False) -> DataFrame:
@@ -66,32 +52,4 @@ def markov_channel_attribution(spark: SparkSession, data: Data, *, rules: Rules
         F.count_if(F.col("ends") & F.col("converts")).alias("successes"),
         F.count_if("first_visit").alias("journeys"),
     )
-    transitions = materialize(transitions, "transitions")
-    if transitions.select("channel").distinct().count() > MAX_CHANNEL_GROUPS:
-        raise ValueError(f"traffic_group has more than {MAX_CHANNEL_GROUPS} values and is no channel taxonomy")
-    return spark.createDataFrame(pa.Table.from_pylist(_removal_effects(transitions.collect()), _EFFECTS))
-
-
-def _removal_effects(transitions: list[Row]) -> list[dict]:
-    """Solve the absorbing chain once, and read every group's removal effect off its fundamental matrix."""
-    groups = sorted({row.channel for row in transitions})
-    if not groups:
-        return []
-    index = {group: position for position, group in enumerate(groups)}
-    moves = np.zeros((len(groups), len(groups)))
-    starts, successes, journeys = np.zeros((3, len(groups)), dtype=np.int64)
-    for row in transitions:
-        origin = starts if row.previous is None else moves[index[row.previous]]
-        origin[index[row.channel]] += row.steps
-        successes[index[row.channel]] += row.successes
-        journeys[index[row.channel]] += row.journeys
-
-    visits = starts + moves.sum(axis=0)
-    expected_visits = np.linalg.inv(np.eye(len(groups)) - moves / visits[:, None])
-    success_from = expected_visits @ (successes / visits)
-    start = starts / starts.sum()
-    base = np.clip(start @ success_from, 0, 1)
-    # Removing a group loses the journeys that ever reach it, times their chance of succeeding from there.
-    reached = start @ expected_visits / expected_visits.diagonal()
-    without = np.clip(base - reached * success_from, 0, base)
-    return [dict(zip(_EFFECTS.names, (group, journeys[at], base, without[at]))) for group, at in index.items()]
+    return removal_effects(transitions).withColumnRenamed("channel", "traffic_group")

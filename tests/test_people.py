@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelwright import jobs
 from funnelwright.operators.components import linked_groups
 from funnelwright.operators.journeys import journey_steps
+from funnelwright.operators.markov import removal_effects
 from funnelwright.operators.records import latest_rows
 from funnelwright.operators.salting import with_group_figures
 from funnelwright.operators.sessions import enquiry_sessions
@@ -96,6 +97,26 @@ def test_markov_removal_effects_equal_walking_the_chain(spark, tmp_path):
     assert_same_rows(rows(jobs.markov_channel_attribution(spark, data)), expected)
 
 
+def test_markov_attribution_takes_any_number_of_channel_groups(spark, tmp_path):
+    groups = 2001
+    leads = [
+        lead(f"p{number}", f"2026-07-0{step + 1}", lag, traffic_group=f"g{(number + step) % groups}")
+        for number in range(groups)
+        for step, lag in enumerate([None, 1])
+    ]
+    effects = jobs.markov_channel_attribution(spark, write_tables(tmp_path, leads=leads))
+    # Every walk succeeds unless it meets the removed group, and a walk meets two groups on average.
+    found = rows(effects, "journeys", "base_probability", "probability_without")
+    assert_same_rows(found, [(2, 1.0, 1 - 2 / groups)] * groups)
+
+
+def test_a_loop_that_is_left_once_in_a_million_steps_is_solved(spark):
+    counted = [(None, "a", 1, 0, 1), ("a", "b", 10**6, 1, 1), ("b", "a", 10**6 - 1, 0, 0), (None, "c", 3, 1, 3)]
+    transitions = frame(spark, "previous string, channel string, steps long, successes long, journeys long", counted)
+    effects = rows(removal_effects(transitions))
+    assert_same_rows(effects, [("a", 1, 0.5, 0.25), ("b", 1, 0.5, 0.25), ("c", 3, 0.5, 0.25)])
+
+
 def test_sessions_split_after_the_gap_and_count_a_corrected_record_once_each(spark):
     def day(number):
         return date(2025, 1, 1) + timedelta(number)
