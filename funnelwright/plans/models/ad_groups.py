@@ -24,17 +24,23 @@ from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.sinks import save_table
 from funnelwright.sources.workspace import Output, materialize, output_folder
 
-WORD_BUCKETS = 1 << 16
 TRAITS = ("daily_impressions", "ctr", "cpc_inr")
 
 
 def ad_group_product_suggestions(
-    spark: SparkSession, data: Data, *, score_from: date | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data: Data,
+    *,
+    score_from: date | None = None,
+    word_buckets: int = 1 << 16,
+    out: Output = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Suggest a product for each recently active ad group from the words people searched for.
 
     It fills the gaps and settles the contradictions of the hand-kept map. Naive Bayes learns from the mapped
     ad groups' terms before ``score_from``, by default the start of this year, and judges the terms since.
+    Words are hashed into ``word_buckets`` counts per product, which fixes the size of the model.
     Saves ``product_model`` under ``out``, and ``product_model_agreement`` with the map per product.
     """
     score_from = score_from or january(rules.report_month)
@@ -57,7 +63,7 @@ def ad_group_product_suggestions(
     else:
         stages = [
             StringIndexer(inputCol="product", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=word_buckets),
             NaiveBayes(weightCol="count", smoothing=0.05),
         ]
         Pipeline(stages=stages).fit(examples).write().overwrite().save(path)

@@ -1,5 +1,7 @@
 """How leads respond to spend, and what follows from that for the budget."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,12 +30,10 @@ MIN_CURVE_POINTS = 6
 
 # What is assumed of an elasticity before a cell's own history is seen: its mean and standard deviation.
 PRIOR_ELASTICITY, PRIOR_DEVIATION = 0.6, 0.2
-# Advice assumes diminishing returns, so elasticities are kept inside these limits.
-ELASTICITY_LIMITS = (0.1, 0.9)
 # A cell's conversion rate is blended with this many leads at the rate of its engine as a whole.
 PRIOR_LEADS = 50
-# The search for the balancing return: how many passes it makes, and how many hurdles each tries.
-SEARCH_PASSES, HURDLES_PER_PASS = 2, 65
+# Each pass of the search for the balancing return tries this many hurdles.
+HURDLES_PER_PASS = 65
 
 
 def _monthly_cells(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
@@ -75,6 +75,8 @@ def budget_reallocation(
     plan_months: int = 6,
     baseline_months: int = 12,
     max_shift: float = 0.3,
+    elasticity_limits: Sequence[float] = (0.1, 0.9),
+    tolerance: float = 0.01,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Move the next months' non-brand budget between markets, engines and products, at the same total.
@@ -83,12 +85,18 @@ def budget_reallocation(
     are taken to grow as its budget to the power of its elasticity. Budget moves until the last dollar earns the
     same everywhere, except that no cell changes by more than ``max_shift``, since the curves say little about
     spend far from what has been seen. The expected gain is a model's estimate, not an experiment's.
+
+    The advice assumes diminishing returns, so elasticities are kept within ``elasticity_limits``. The search ends
+    once the logarithm of the last dollar's return is known to within ``tolerance``.
     """
     if not 0 <= max_shift < 1 or min(plan_months, baseline_months) < 1:
         raise ValueError("max_shift must lie from 0 to below 1, and the numbers of months must be positive")
-    cells = materialize(_budget_cells(spark, data, plan_months, baseline_months, rules), "budget-cells")
+    if not 0 < min(elasticity_limits) <= max(elasticity_limits) < 1 or tolerance < 1e-9:
+        raise ValueError("elasticity limits must lie between 0 and 1, and the tolerance must be 1e-9 or more")
+    cells = _budget_cells(spark, data, plan_months, baseline_months, rules)
+    cells = materialize(cells.withColumn("elasticity", clamp(F.col("elasticity"), *elasticity_limits)), "budget-cells")
     budget, conversions = F.col("current_usd"), F.col("current_conversions")
-    plan = cells.withColumn("scale", _balanced_scale(cells, max_shift))
+    plan = cells.withColumn("scale", _balanced_scale(cells, max_shift, tolerance))
     proposed, expected = budget * F.col("scale"), conversions * F.pow("scale", "elasticity")
     return plan.select(
         *CELL,
@@ -137,10 +145,10 @@ def _trusted_elasticity() -> Column:
     fitted, fit = F.col("elasticity"), F.col("r_squared")
     variance = F.try_divide(fitted * fitted * F.abs(1 - fit), fit * (F.col("points") - 2))
     trust = PRIOR_DEVIATION**2 / (PRIOR_DEVIATION**2 + variance)
-    return clamp(PRIOR_ELASTICITY + or_zero(trust * (fitted - PRIOR_ELASTICITY)), *ELASTICITY_LIMITS)
+    return PRIOR_ELASTICITY + or_zero(trust * (fitted - PRIOR_ELASTICITY))
 
 
-def _balanced_scale(cells: DataFrame, max_shift: float) -> Column:
+def _balanced_scale(cells: DataFrame, max_shift: float, tolerance: float) -> Column:
     """The factor on each cell's budget that equalises marginal returns and keeps the total.
 
     The higher the return demanded of the last dollar, the less is spent. Each pass over the cells prices a grid
@@ -156,10 +164,11 @@ def _balanced_scale(cells: DataFrame, max_shift: float) -> Column:
     low, high = cells.agg(F.min(log_return), F.max(log_return)).first()
     if low == high:
         return F.lit(1.0)
-    for _ in range(SEARCH_PASSES):
+    while True:
         grid = repeated_for(cells, hurdle=np.linspace(low, high, HURDLES_PER_PASS).tolist())
         excess = sorted(grid.groupBy("hurdle").agg(F.sum(budget * (scale_at(F.col("hurdle")) - 1))).collect())
         crossing = next((at for at in range(1, len(excess)) if excess[at][1] <= 0), len(excess) - 1)
         (low, over), (high, under) = excess[crossing - 1], excess[crossing]
-    blend = over / (over - under) if over > under else 0.0
-    return scale_at(low) * (1 - blend) + scale_at(high) * blend
+        if high - low <= tolerance:
+            blend = over / (over - under) if over > under else 0.0
+            return scale_at(low) * (1 - blend) + scale_at(high) * blend

@@ -14,7 +14,7 @@ from funnelwright.functions.numbers import ratio, total
 # Tokens are hashed, so the model's size is fixed and a value never seen in training needs no special case.
 HASH_BUCKETS = 1 << 14
 
-# Scores are judged in this many equal bands, which replaces a sort of all scores by a small histogram.
+# By default scores are judged in this many equal bands, which replaces a sort of all scores by a small histogram.
 SCORE_BANDS = 10_000
 
 
@@ -23,7 +23,9 @@ def tagged(values: Mapping[str, Column]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
 
 
-def train(examples: DataFrame, features: Sequence[str], tokens: Column, label: str, path: str) -> None:
+def train(
+    examples: DataFrame, features: Sequence[str], tokens: Column, label: str, path: str, hash_buckets: int
+) -> None:
     """Fit a logistic regression of the boolean ``label`` on ``tokens`` of the features; save it at ``path``.
 
     Equal examples are merged into one weighted row first, so each pass of the solver reads distinct
@@ -33,7 +35,7 @@ def train(examples: DataFrame, features: Sequence[str], tokens: Column, label: s
     weighted = merged.select(tokens.alias("tokens"), F.col(label).cast("double").alias("label"), "count")
     prior = examples.sparkSession.range(0, 2, 1, 1).select(F.array(), F.col("id").cast("double"), F.lit(1))
     regression = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, maxIter=100, tol=1e-4)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=hash_buckets, binary=True)
     Pipeline(stages=[hashing, regression]).fit(weighted.union(prior)).write().overwrite().save(path)
 
 
@@ -43,10 +45,10 @@ def with_score(rows: DataFrame, tokens: Column, path: str) -> DataFrame:
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def score_quality(scored: DataFrame, label: str) -> DataFrame:
+def score_quality(scored: DataFrame, label: str, score_bands: int) -> DataFrame:
     """One row on the labelled records: ranking as ``auc``, calibration as mean score, true rate and Brier score."""
     is_positive, score = F.col(label), F.col("score")
-    bands = scored.where(is_positive.isNotNull()).groupBy(F.floor(score * SCORE_BANDS).alias("band"))
+    bands = scored.where(is_positive.isNotNull()).groupBy(F.floor(score * score_bands).alias("band"))
     bands = bands.agg(
         F.count_if(is_positive).alias("positives"),
         F.count_if(~is_positive).alias("negatives"),

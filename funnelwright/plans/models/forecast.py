@@ -1,18 +1,18 @@
 """What each market's lead count should be, to set beside what it is."""
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.functions.dates import month_number, month_sequence
-from funnelwright.functions.numbers import or_zero, percent, ratio
-from funnelwright.months import january, shift
+from funnelwright.functions.numbers import or_zero, percent
+from funnelwright.months import january
 from funnelwright.operators.filters import in_time
 from funnelwright.operators.funnel import count_people
+from funnelwright.operators.joins import lookup
 from funnelwright.operators.reshape import on_market_spine
 from funnelwright.operators.totals import sums
 from funnelwright.plans.inputs import read_market_leads
@@ -21,12 +21,6 @@ from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.sinks import save_table
 from funnelwright.sources.workspace import Output, materialize, output_folder
 
-HISTORY_MONTHS = 60
-HALF_LIFE_MONTHS = 6
-
-# Yearly growth beyond these factors is taken for an accident of thin data and is not projected forward.
-GROWTH_LIMITS = (0.5, 2.0)
-
 
 def market_lead_forecast(
     spark: SparkSession,
@@ -34,34 +28,39 @@ def market_lead_forecast(
     *,
     first_month: date | None = None,
     last_month: date | None = None,
+    half_life_months: float = 6.0,
+    growth_limits: Sequence[float] = (0.5, 2.0),
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each market's monthly qualified leads beside a forecast made from the months before ``first_month``.
 
-    Growth and season are learned from all markets together, since most are too small to show them. A market
-    contributes its level, with recent months weighing most. By default this year is forecast through the
-    report month. Saves each market's error as ``forecast_errors`` under ``out``.
+    Growth and season are learned from all markets together, since most are too small to show them, and a market
+    gets its share of that. Every earlier month counts, with a weight that halves each ``half_life_months``. Yearly
+    growth beyond ``growth_limits`` is taken for an accident of thin data. By default this year is forecast through
+    the report month. Saves each market's error as ``forecast_errors`` under ``out``.
     """
+    if half_life_months <= 0 or min(growth_limits) < 0.5 ** (12 / half_life_months):
+        raise ValueError("weights must fade at least as fast as the lower growth limit lets leads decline")
     first_month = (first_month or january(rules.report_month)).replace(day=1)
-    start, last_month = shift(first_month, -HISTORY_MONTHS), last_month or rules.report_month
-    leads = in_time(read_market_leads(spark, data, rules), "created_month", start, last_month)
+    last_month = last_month or rules.report_month
+    leads = in_time(read_market_leads(spark, data, rules), "created_month", end=last_month)
     leads = leads.withColumnRenamed("created_month", "report_month")
     counts = count_people(leads, ["market", "report_month"], "clean_email", {"actual_leads": F.lit(True)})
-    markets = read_table(spark, data, "markets").select("market")
-    series = on_market_spine(markets, counts, report_month=month_sequence(start, last_month))
-    step = month_number("report_month") - month_number(F.lit(first_month))
-    series = materialize(series.withColumn("step", step), "lead-series")
+    counts = materialize(counts, "lead-series")
 
-    is_history = F.col("step") < 0
-    totals = dict(series.where(is_history).groupBy("step").sum("actual_leads").collect())
-    first_step = min((step for step, people in totals.items() if people), default=0)
-    growth, seasons = _growth_and_seasons({step: people for step, people in totals.items() if step >= first_step})
-    shape = F.pow(F.lit(growth), F.col("step") / 12) * F.get(F.lit(seasons), F.pmod("step", F.lit(12)))
-    weight = F.when(F.col("step").between(first_step, -1), F.pow(F.lit(2.0), F.col("step") / HALF_LIFE_MONTHS))
-    market = Window.partitionBy("market").orderBy("step")
-    level = ratio(F.sum(weight * F.col("actual_leads")).over(market), F.sum(weight * shape).over(market))
-    forecast = series.withColumn("forecast_leads", or_zero(level) * shape).where(~is_history).drop("step")
+    step = (month_number("report_month") - month_number(F.lit(first_month))).alias("step")
+    history = counts.where(F.col("report_month") < first_month)
+    totals = dict(history.where("actual_leads > 0").groupBy(step).sum("actual_leads").collect())
+    growth, seasons = _growth_and_seasons(totals, half_life_months, growth_limits)
+    weighted = F.sum(F.pow(F.lit(2.0), step / half_life_months) * F.col("actual_leads"))
+    levels = history.groupBy("market").agg(weighted.alias("level"))
+
+    markets = read_table(spark, data, "markets").select("market")
+    actual = on_market_spine(markets, counts, report_month=month_sequence(first_month, last_month))
+    shape = F.pow(F.lit(growth), step / 12) * F.get(F.lit(seasons), F.pmod(step, F.lit(12)))
+    expected = (or_zero("level") * shape).alias("forecast_leads")
+    forecast = lookup(actual, levels, "market", "left").select(*actual.columns, expected)
 
     miss = F.col("forecast_leads") - F.col("actual_leads")
     errors = forecast.groupBy("market").agg(
@@ -74,16 +73,21 @@ def market_lead_forecast(
     return forecast
 
 
-def _growth_and_seasons(history: Mapping[int, int]) -> tuple[float, list[float]]:
-    """The yearly growth factor and twelve seasonal levels of monthly totals, keyed by months from now."""
+def _growth_and_seasons(
+    history: Mapping[int, int], half_life_months: float, growth_limits: Sequence[float]
+) -> tuple[float, list[float]]:
+    """The yearly growth factor, and for each of twelve months the leads to expect per weighted lead so far.
+
+    ``history`` has the totals of the months with any leads, keyed by months from now.
+    """
     paired = [step for step in history if step - 12 in history]
-    earlier = sum(history[step - 12] for step in paired)
-    growth = sum(history[step] for step in paired) / earlier if earlier else 1.0
-    growth = min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
+    growth = sum(history[step] for step in paired) / sum(history[step - 12] for step in paired) if paired else 1.0
+    growth = float(np.clip(growth, *growth_limits))
 
-    levels = defaultdict(list)
-    for step, leads in history.items():
-        levels[step % 12].append(leads / growth ** (step / 12))
-    seen = {month: fmean(values) for month, values in levels.items()}
-    typical = fmean(seen.values()) if seen else 0.0
-    return growth, [seen.get(month, typical) for month in range(12)]
+    steps = np.arange(min(history, default=0), 0)
+    weighted = np.exp2(steps / half_life_months) * [history.get(step, 0) for step in steps]
+    if not weighted.sum():
+        return growth, [0.0] * 12
+    trend = np.exp2(steps * (1 / half_life_months + np.log2(growth) / 12))
+    shares, exposures = (np.bincount(steps % 12, values, 12) for values in (weighted / weighted.sum(), trend))
+    return growth, np.divide(shares, exposures, out=np.full(12, 1 / trend.sum()), where=exposures > 0).tolist()

@@ -12,7 +12,7 @@ from funnelwright.functions.text import normal_text
 from funnelwright.months import january
 from funnelwright.operators.filters import in_time, with_values
 from funnelwright.operators.records import latest_rows
-from funnelwright.plans.models.classifier import score_quality, tagged, train, with_score
+from funnelwright.plans.models.classifier import HASH_BUCKETS, SCORE_BANDS, score_quality, tagged, train, with_score
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.sinks import save_table
@@ -25,6 +25,8 @@ def lead_conversion_scores(
     *,
     score_from: date | None = None,
     horizon: int = 90,
+    hash_buckets: int = HASH_BUCKETS,
+    score_bands: int = SCORE_BANDS,
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def lead_conversion_scores(
     Leads created from ``score_from`` on, by default this year's, are scored. The model learns only from months
     whose horizon had run out by then, and only from what is known when a lead is created. Saves, under ``out``,
     ``conversion_model``, ``conversion_model_scores``, and ``conversion_model_quality`` on the mature scored leads.
+    Feature values are hashed into ``hash_buckets`` weights, and the AUC is measured on ``score_bands`` equal bands.
     """
     score_from = score_from or january(rules.report_month)
     train_before = (score_from - timedelta(days=horizon)).replace(day=1)
@@ -47,22 +50,30 @@ def lead_conversion_scores(
 
     path = f"{output_folder(spark, out)}/conversion_model"
     tokens = tagged({name: F.col(name) for name in features})
-    train(records.where(F.col("created_date") < train_before), list(features), tokens, label, path)
+    train(records.where(F.col("created_date") < train_before), list(features), tokens, label, path, hash_buckets)
     is_mature = F.date_add("created_date", horizon) <= rules.as_of
     scored = with_score(in_time(records, "created_date", start=score_from), tokens, path)
     scored = save_table(scored.select("lead_id", label, is_mature.alias("is_mature"), "score"), f"{path}_scores")
-    save_table(score_quality(scored.where("is_mature"), label), f"{path}_quality")
+    save_table(score_quality(scored.where("is_mature"), label, score_bands), f"{path}_quality")
     return scored
 
 
 def junk_lead_scores(
-    spark: SparkSession, data: Data, *, score_from: date | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data: Data,
+    *,
+    score_from: date | None = None,
+    hash_buckets: int = HASH_BUCKETS,
+    score_bands: int = SCORE_BANDS,
+    out: Output = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each recent lead's chance of being junk, from its address, country, channel and landing page alone.
 
     Leads created from ``score_from`` on, by default this year's, are scored by a model of the earlier ones.
     Saves, under ``out``, ``junk_model``, ``junk_model_scores``, and ``junk_model_quality`` on the scored leads
     that the CRM has already marked.
+    Feature values are hashed into ``hash_buckets`` weights, and the AUC is measured on ``score_bands`` equal bands.
     """
     score_from = score_from or january(rules.report_month)
     address = normal_text("email")
@@ -82,10 +93,10 @@ def junk_lead_scores(
     tokens = F.concat(tagged(values), _letter_runs(F.regexp_replace("domain", r"\.[^.]*\z", "")))
     path = f"{output_folder(spark, out)}/junk_model"
     marked = with_values(records, "is_junk").where(F.col("created_date") < score_from)
-    train(marked, list(features), tokens, "is_junk", path)
+    train(marked, list(features), tokens, "is_junk", path, hash_buckets)
     scored = with_score(in_time(records, "created_date", start=score_from), tokens, path)
     scored = save_table(scored.select("lead_id", "is_junk", "score"), f"{path}_scores")
-    save_table(score_quality(scored, "is_junk"), f"{path}_quality")
+    save_table(score_quality(scored, "is_junk", score_bands), f"{path}_quality")
     return scored
 
 

@@ -149,6 +149,15 @@ def test_the_forecast_continues_growth_and_season_without_peeking(spark, tmp_pat
     assert (by_market["Italy", 1], by_market["Italy", 2], by_market["Empty", 1]) == ((70, 9), (0, 18), (0, 0))
 
 
+def test_leads_of_any_age_inform_the_forecast(spark, tmp_path):
+    leads = [lead("ann", date(2020, month, 1)) for month in range(1, 13)]
+    # A deliberately corrupted year, made up for the test.
+    leads += [lead("bo", created_raw="01 Jan 0000 00:00:00", country="Malta")]
+    forecast = jobs.market_lead_forecast(spark, write_tables(tmp_path, leads=leads))
+    assert {market for market, expected in rows(forecast, "market", "forecast_leads") if expected != 0} == {"Italy"}
+    assert all(0 < expected < 1 for (expected,) in rows(forecast.where("market = 'Italy'"), "forecast_leads"))
+
+
 def power_law_spend(product, leads_at_100, elasticity, seed=0):
     rng = random.Random(seed)
     costs = {shift(date(2025, 7, 1), n): rng.randrange(80, 125) for n in range(12)}
