@@ -5,8 +5,9 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -59,11 +60,24 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if get_origin(kind) is UnionType:
         kind = get_args(kind)[0]
     option = {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
+    if get_origin(kind) is Mapping:
+        return option | {"type": partial(_read_mapping, get_args(kind)[1]), "metavar": "NAME=VALUE;..."}
     if get_origin(kind) is Sequence:
         kind, option["nargs"] = get_args(kind)[0], "*"
     if kind is bool:
         return option | {"action": argparse.BooleanOptionalAction}
-    return option | {"type": parse_day if kind is date else kind}
+    return option | {"type": _reader(kind)}
+
+
+def _reader(kind: type) -> Callable[[str], Any]:
+    if get_origin(kind) is Sequence:
+        return lambda text: [_reader(get_args(kind)[0])(item) for item in text.split(",")]
+    return parse_day if kind is date else kind
+
+
+def _read_mapping(kind: type, text: str) -> dict[str, Any]:
+    entries = (entry.split("=") for entry in text.split(";"))
+    return {name.strip(): _reader(kind)(value.strip()) for name, value in entries}
 
 
 def _read_config(path: Path | None) -> dict[str, Any]:

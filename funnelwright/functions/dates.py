@@ -27,6 +27,11 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def month_name(day: ColumnOrName) -> Column:
+    """The month as text such as ``2026-07-01``, in which Python can hold any year that Spark can."""
+    return month_of(day).cast("string")
+
+
 def month_number(day: ColumnOrName) -> Column:
     """A running count of months, so that months can be subtracted and framed in windows."""
     return F.year(day) * 12 + F.month(day)

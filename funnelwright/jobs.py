@@ -3,6 +3,7 @@
 from funnelwright.plans.ads.attribution import ad_attribution_coverage, ad_performance_monthly, ad_spend_bridge
 from funnelwright.plans.ads.names import ad_name_history, campaign_lineage
 from funnelwright.plans.ads.performance import ad_cost_spikes, cross_engine_product_spend, impression_share_trend
+from funnelwright.plans.ads.waste import leadless_spend_runs
 from funnelwright.plans.audits.configuration import configuration_audit
 from funnelwright.plans.audits.definitions import (
     cost_definition_reconciliation,
@@ -19,7 +20,13 @@ from funnelwright.plans.cohorts.horizons import (
 )
 from funnelwright.plans.cohorts.timing import conversions_by_close_month, late_data_restatement
 from funnelwright.plans.deep_dive.channels import channel_mix, channel_profile, top_paid_themes
-from funnelwright.plans.deep_dive.pages import landing_page_decliners, organic_locality, top_landing_pages
+from funnelwright.plans.deep_dive.efficiency import country_efficiency_report
+from funnelwright.plans.deep_dive.pages import (
+    country_locale_pages,
+    landing_page_decliners,
+    organic_locality,
+    top_landing_pages,
+)
 from funnelwright.plans.deep_dive.paid import (
     blended_conversion_rate,
     brand_product_funnel,
@@ -39,7 +46,12 @@ from funnelwright.plans.deep_dive.spend import (
 from funnelwright.plans.estimates.lags import approx_lag_quantiles
 from funnelwright.plans.estimates.people import approx_people_cube, approx_ytd_people
 from funnelwright.plans.estimates.terms import approx_frequent_search_terms
-from funnelwright.plans.families.by_code import family_market_funnel, family_scorecard, family_spend
+from funnelwright.plans.families.by_code import (
+    family_market_funnel,
+    family_scorecard,
+    family_scorecard_sheet,
+    family_spend,
+)
 from funnelwright.plans.families.by_theme import (
     family_by_market,
     family_funnel_report,
@@ -54,6 +66,7 @@ from funnelwright.plans.models.forecast import market_lead_forecast
 from funnelwright.plans.models.lead_scores import junk_lead_scores, lead_conversion_scores
 from funnelwright.plans.people.attribution import first_last_touch_attribution, markov_channel_attribution
 from funnelwright.plans.people.overlap import new_and_returning_people, person_identity_clusters, product_overlap
+from funnelwright.plans.scorecards.changes import scorecard_change_drivers
 from funnelwright.plans.scorecards.history import report_missing_markets, scorecard_backfill, scorecard_display_labels
 from funnelwright.plans.scorecards.monthly import (
     excluded_country_scorecard,
@@ -62,9 +75,10 @@ from funnelwright.plans.scorecards.monthly import (
     market_spend,
     scorecard_sheet,
 )
-from funnelwright.plans.scorecards.reruns import funnel_reports, report_rerun_replace
+from funnelwright.plans.scorecards.reruns import funnel_reports
 from funnelwright.plans.scorecards.rollups import click_to_conversion_funnel, conversion_rate_mix_shift, owner_rollup
-from funnelwright.plans.search.keywords import top_keywords
+from funnelwright.plans.scorecards.spans import market_span_totals
+from funnelwright.plans.search.keywords import cross_engine_keyword_gaps, top_keywords
 from funnelwright.plans.search.terms import brand_term_leakage, search_term_patterns, search_term_turnover
 from funnelwright.streaming.costs import stream_ad_rolling_rates, stream_market_spend
 from funnelwright.streaming.funnels import stream_conversion_horizons, stream_market_funnel
@@ -105,7 +119,10 @@ __all__ = [
     "cost_definition_reconciliation",
     "cost_per_lead",
     "country_deep_dive_report",
+    "country_efficiency_report",
+    "country_locale_pages",
     "country_trend_report",
+    "cross_engine_keyword_gaps",
     "cross_engine_product_spend",
     "duplicate_spend_audit",
     "excluded_country_scorecard",
@@ -115,6 +132,7 @@ __all__ = [
     "family_market_matrix",
     "family_method_agreement",
     "family_scorecard",
+    "family_scorecard_sheet",
     "family_spend",
     "first_last_touch_attribution",
     "funnel_reports",
@@ -128,12 +146,14 @@ __all__ = [
     "lead_conversion_scores",
     "lead_enrichment",
     "lead_upsert",
+    "leadless_spend_runs",
     "load_ad_stats",
     "load_leads",
     "load_spend",
     "market_funnel",
     "market_lead_forecast",
     "market_scorecard",
+    "market_span_totals",
     "market_spend",
     "markov_channel_attribution",
     "monthly_funnel",
@@ -148,8 +168,8 @@ __all__ = [
     "product_spend_trend",
     "qualification_waterfall",
     "report_missing_markets",
-    "report_rerun_replace",
     "scorecard_backfill",
+    "scorecard_change_drivers",
     "scorecard_display_labels",
     "scorecard_sheet",
     "search_term_patterns",

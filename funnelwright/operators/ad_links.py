@@ -13,6 +13,7 @@ from funnelwright.functions.text import normal_text
 from funnelwright.operators.filters import with_values
 from funnelwright.operators.joins import lookup
 from funnelwright.operators.totals import ad_totals
+from funnelwright.sources.workspace import materialize
 
 IDS = ("campaign_id", "ad_group_id")
 NAMES = ("campaign_name", "ad_group_name")
@@ -52,12 +53,16 @@ def ad_links(
     return lookup(named, bridge, NAMES).groupBy(*IDS, *targets).agg(F.count("*").alias("name_pairs"))
 
 
+def ad_months(ad_stats: DataFrame) -> DataFrame:
+    """Totals per id pair and ``stat_month``, stored so that the ids and the sums both come from one scan."""
+    return materialize(ad_totals(ad_stats, [*IDS, "stat_month"]), "ad-months")
+
+
 def attribute_ads(
     ad_stats: DataFrame, campaigns: DataFrame, ad_groups: DataFrame, spend: DataFrame, targets: Sequence[str]
 ) -> DataFrame:
     """Ad totals per ``stat_month`` and spend ``targets``. A row counts once for each target it links to."""
     names = ad_names(campaigns, "campaign"), ad_names(ad_groups, "ad_group")
-    links = ad_links(ad_stats, *names, name_bridge(spend, targets))
-    # An id pair has one row per month here, however many statistics rows it had.
-    monthly = ad_totals(ad_stats, [*IDS, "stat_month"])
+    monthly = ad_months(ad_stats)
+    links = ad_links(monthly, *names, name_bridge(spend, targets))
     return ad_totals(monthly.join(links, list(IDS)), [*targets, "stat_month"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions import predicates
 from funnelwright.functions.columns import all_of
+from funnelwright.months import shift
 from funnelwright.rules import DEFAULT_RULES, Rules
 
 
@@ -92,6 +93,11 @@ def in_time(
     return rows.where(all_of(tests))
 
 
+def in_calendar(rows: DataFrame, day: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows whose ``day`` lies within the reporting periods' outer limits, as a plain range that reaches the scan."""
+    return rows.where((F.col(day) >= rules.first_month) & (F.col(day) < shift(rules.last_month, 1)))
+
+
 def in_season(rows: DataFrame, day: str, years: Sequence[int], first: int, last: int) -> DataFrame:
     """Rows in the months numbered ``first`` to ``last`` of each year, for like-for-like comparisons."""
     return in_time(rows, day, years=years).where(F.month(day).between(first, last))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import is_true
 from funnelwright.functions.numbers import total
+from funnelwright.operators.reshape import stacked
 
 
 def enquiry_sessions(enquiries: DataFrame, gap_days: int) -> DataFrame:
@@ -36,3 +37,28 @@ def enquiry_sessions(enquiries: DataFrame, gap_days: int) -> DataFrame:
         total("records", where=~is_true(F.col("previous_date") >= F.col("first_date"))).alias("records"),
         F.bool_or("converted").alias("has_conversion"),
     )
+
+
+def extended_sessions(sessions: DataFrame, enquiries: DataFrame, gap_days: int) -> DataFrame:
+    """The sessions that new enquiries open, extend or join, without their number of records.
+
+    ``parts`` lists the earlier ``sessions`` that each takes in, the one with the most records first.
+    """
+    days = enquiries.groupBy("clean_email", F.col("created_date").alias("first_date")).agg(
+        F.max("created_date").alias("last_date"), F.bool_or(is_true(F.col("converted"))).alias("has_conversion")
+    )
+    history = Window.partitionBy("clean_email").orderBy("first_date")
+    reached = F.max("last_date").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    continues = is_true(F.datediff("first_date", reached) <= gap_days)
+    pieces = stacked(sessions, days).withColumn("opened_on", F.when(~continues, F.col("first_date")))
+
+    is_new = F.col("records").isNull()
+    part = F.when(~is_new, F.struct("records", "first_date", "last_date"))
+    merged = pieces.withColumn("opened_on", F.max("opened_on").over(history)).groupBy("clean_email", "opened_on")
+    merged = merged.agg(
+        F.max("last_date").alias("last_date"),
+        F.bool_or("has_conversion").alias("has_conversion"),
+        F.sort_array(F.collect_list(part), asc=False).alias("parts"),
+        F.bool_or(is_new).alias("is_touched"),
+    )
+    return merged.where("is_touched").drop("is_touched").withColumnRenamed("opened_on", "first_date")

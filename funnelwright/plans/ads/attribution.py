@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import first_match
-from funnelwright.operators.ad_links import IDS, NAMES, ad_links, ad_names, attribute_ads, name_bridge, with_ad_names
+from funnelwright.operators.ad_links import (
+    IDS,
+    NAMES,
+    ad_links,
+    ad_months,
+    ad_names,
+    attribute_ads,
+    name_bridge,
+    with_ad_names,
+)
 from funnelwright.operators.filters import from_sources, in_geography, in_time, of_products
 from funnelwright.operators.joins import lookup
 from funnelwright.operators.metrics import with_ad_rates, with_share
-from funnelwright.operators.totals import ad_totals, sums, zero_sums
+from funnelwright.operators.totals import sums, zero_sums
 from funnelwright.plans.inputs import read_search_stats
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
@@ -72,7 +81,7 @@ def ad_attribution_coverage(spark: SparkSession, data: Data, *, rules: Rules = D
     cost more than once, and ``unlinked`` for none. Ids without any snapshot are ``unknown_campaign`` or
     ``unknown_ad_group``.
     """
-    stats = read_search_stats(spark, data, rules)
+    stats = ad_months(read_search_stats(spark, data, rules))
     campaigns = ad_names(read_table(spark, data, "campaigns"), "campaign").withColumn("has_campaign", F.lit(True))
     ad_groups = ad_names(read_table(spark, data, "ad_groups"), "ad_group").withColumn("has_ad_group", F.lit(True))
     bridge = name_bridge(_google_spend(spark, data, rules), TARGETS)
@@ -92,7 +101,7 @@ def ad_attribution_coverage(spark: SparkSession, data: Data, *, rules: Rules = D
     )
     outcomes = lookup(named, spans, NAMES, "left").groupBy(*IDS).agg(outcome.alias("outcome"))
 
-    monthly = ad_totals(stats, [*IDS, "stat_month"]).join(outcomes, list(IDS))
+    monthly = stats.join(outcomes, list(IDS))
     per_ad_group = monthly.groupBy("stat_month", "outcome", "ad_group_id").agg(*sums("ad_clicks", "cost_micros"))
     coverage = per_ad_group.groupBy("stat_month", "outcome").agg(
         F.count("*").alias("ad_group_count"), *zero_sums("ad_clicks", "cost_micros")

@@ -1,23 +1,23 @@
 """Checking the brand list, the theme rules and the channel taxonomies against the data."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.functions.numbers import or_zero
 from funnelwright.functions.predicates import is_brand
 from funnelwright.functions.text import normal_text
-from funnelwright.functions.themes import ThemeRule, theme_label
 from funnelwright.operators.classify import in_periods
 from funnelwright.operators.filters import from_sources, paid_spend, with_values
 from funnelwright.operators.funnel import count_people, funnel
 from funnelwright.operators.metrics import with_share
 from funnelwright.operators.ranking import with_rank
-from funnelwright.operators.reshape import fan_out, side_by_side, zero_filled
+from funnelwright.operators.reshape import repeated_for, side_by_side, zero_filled
+from funnelwright.operators.themes import matching_rules
 from funnelwright.operators.totals import sums
 from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import DEFAULT_RULES, Rules
-from funnelwright.sources.dataset import Data, read_table, read_theme_rules
+from funnelwright.sources.dataset import Data, read_table
+from funnelwright.sources.workspace import materialize
 
 
 def _leads_per_theme(leads: DataFrame) -> DataFrame:
@@ -50,23 +50,20 @@ def theme_rule_audit(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_
     Themes come with their qualified leads, so gaps can be closed by size. An ambiguous theme would change product
     if the rules were reordered.
     """
-    themes = _leads_per_theme(read_qualified_leads(spark, data, rules, dated=False))
-    rule_sets = read_theme_rules(spark, data)
-    if not rule_sets:
-        themes, rule_sets = themes.limit(0), {"": []}
-    verdicts = [{"rule_set": F.lit(name), **_verdict(F.col("upper"), rule_set)} for name, rule_set in rule_sets.items()]
-    audit = fan_out(themes.withColumn("upper", F.upper("theme")), ["theme", "leads"], verdicts)
-
-    matched = F.col("matched_labels")
+    themes = materialize(_leads_per_theme(read_qualified_leads(spark, data, rules, dated=False)), "themes")
+    theme_rules = read_table(spark, data, "theme_rules")
+    matches = matching_rules(themes.withColumnRenamed("theme", "first_theme"), theme_rules)
+    verdicts = matches.groupBy("rule_set", F.col("first_theme").alias("theme")).agg(
+        F.count_distinct("rule_label").alias("labels"), F.min_by("rule_label", "rule_order").alias("rule_label")
+    )
+    listed = themes.withColumn("rule_sets", theme_rules.agg(F.collect_set("rule_set")).scalar())
+    audit = repeated_for(listed, rule_set=F.col("rule_sets")).join(verdicts, ["rule_set", "theme"], "left")
+
+    matched = or_zero("labels").alias("matched_labels")
     outcome = F.when(matched == 0, "unmatched").when(matched == 1, "clear").otherwise("ambiguous")
     return audit.select("rule_set", "theme", matched, outcome.alias("outcome"), "rule_label", "leads")
 
 
-def _verdict(upper_theme: Column, rule_set: Sequence[ThemeRule]) -> dict[str, Column]:
-    labels = F.array_compact(F.array(*(theme_label(upper_theme, [rule]) for rule in rule_set)).cast("array<string>"))
-    return {"matched_labels": F.size(F.array_distinct(labels)).cast("long"), "rule_label": F.get(labels, 0)}
-
-
 def channel_taxonomy_crosstab(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Qualified leads and conversions per period for each pairing of ``first_source`` and ``traffic_group``.
 

@@ -1,11 +1,13 @@
 """Which pages bring organic leads."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import first_match
 from funnelwright.functions.dates import in_period
+from funnelwright.functions.pages import page_locale
 from funnelwright.months import shift
 from funnelwright.operators.classify import in_periods, with_page_type, with_period, with_url_path
 from funnelwright.operators.comparison import with_yoy
@@ -13,11 +15,15 @@ from funnelwright.operators.filters import from_sources, with_values
 from funnelwright.operators.funnel import count_people, funnel, funnel_by_period
 from funnelwright.operators.ranking import top_k
 from funnelwright.operators.totals import having_at_least
-from funnelwright.plans.deep_dive.scope import Countries, country_leads
+from funnelwright.plans.deep_dive.scope import Countries, country_leads, with_country
 from funnelwright.rules import DEFAULT_RULES, Period, Rules
 from funnelwright.sources.dataset import Data
 
 MIN_PAGE_LEADS = 5
+TOP_PAGES = 40
+
+# The path prefix of the pages written for each of these countries.
+OWN_LOCALES = {"Italy": "it", "Saudi Arabia": "sa", "Germany": "de", "France": "fr", "Brazil": "br"}
 
 
 def organic_locality(
@@ -46,7 +52,7 @@ def top_landing_pages(
     locales: Sequence[str] | None = None,
     min_leads: int = MIN_PAGE_LEADS,
     rank_period: str | None = None,
-    k: int = 40,
+    k: int = TOP_PAGES,
     identity: str = "lead_id",
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -55,13 +61,63 @@ def top_landing_pages(
     A page needs ``min_leads`` over all periods. Pages are ranked by their leads in ``rank_period``, by default
     the period before the latest, which is the last complete year.
     """
-    leads = from_sources(country_leads(spark, data, countries, rules), "first_source", rules.organic_engine_sources)
-    leads = with_url_path(with_values(leads, "landing_url"))
-    leads = with_page_type(leads, rules.locales if locales is None else locales, ("Local", "Global"))
+    leads = with_any_locale(_page_leads(spark, data, countries, rules), rules.locales if locales is None else locales)
     pages = funnel_by_period(leads, ["country_key", "url_path", "page_type"], identity, rules)
+    return rank_pages(pages, "country_key", rules, min_leads, rank_period, k)
+
+
+def country_locale_pages(
+    spark: SparkSession,
+    data: Data,
+    *,
+    own_locales: Mapping[str, str] = OWN_LOCALES,
+    min_leads: int = MIN_PAGE_LEADS,
+    rank_period: str | None = None,
+    k: int = TOP_PAGES,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The top landing pages of some countries, where only a country's own locale makes a page local.
+
+    ``own_locales`` names the countries and the locale of each. A German page that brings Italian leads is ``Global``
+    here, so the table shows what a country's own translation earns.
+    """
+    countries = list(own_locales)
+    leads = with_own_locale(with_country(_page_leads(spark, data, countries, rules), countries), own_locales)
+    pages = funnel_by_period(leads, ["country", "url_path", "page_type"], "lead_id", rules)
+    return rank_pages(pages, "country", rules, min_leads, rank_period, k)
+
+
+def _page_leads(spark: SparkSession, data: Data, countries: Countries, rules: Rules) -> DataFrame:
+    leads = from_sources(country_leads(spark, data, countries, rules), "first_source", rules.organic_engine_sources)
+    return with_url_path(with_values(leads, "landing_url"))
+
+
+def with_any_locale(leads: DataFrame, locales: Sequence[str]) -> DataFrame:
+    """Add ``page_type``: ``Local`` under any of the locales, else ``Global``."""
+    return with_page_type(leads, locales, ("Local", "Global"))
+
+
+def with_own_locale(leads: DataFrame, own_locales: Mapping[str, str]) -> DataFrame:
+    """Add ``page_type``: such as ``Local /it/`` under the locale of the lead's own ``country``, else ``Global``."""
+    cases = (
+        ((F.col("country") == country) & page_locale("landing_url", [locale]).isNotNull(), f"Local /{locale.lower()}/")
+        for country, locale in own_locales.items()
+    )
+    return leads.withColumn("page_type", first_match(cases, otherwise="Global"))
+
+
+def rank_pages(
+    pages: DataFrame,
+    country: str,
+    rules: Rules,
+    min_leads: int = MIN_PAGE_LEADS,
+    rank_period: str | None = None,
+    k: int = TOP_PAGES,
+) -> DataFrame:
+    """The best ``k`` sizeable pages of each country, from their leads per period."""
     sizeable = having_at_least(pages, [f"leads_{period.suffix}" for period in rules.periods], min_leads)
     measure = f"leads_{_ranking_period(rank_period, rules).suffix}"
-    return top_k(sizeable, ["country_key"], measure, k, ["url_path", "page_type"], "page_rank")
+    return top_k(sizeable, [country], measure, k, ["url_path", "page_type"], "page_rank")
 
 
 def _ranking_period(label: str | None, rules: Rules) -> Period:

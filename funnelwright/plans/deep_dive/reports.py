@@ -5,27 +5,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import first_match, named
-from funnelwright.functions.predicates import is_paid, is_paid_search
-from funnelwright.functions.themes import ThemeRule
-from funnelwright.operators.classify import with_brand_flag, with_page_type, with_period
-from funnelwright.operators.filters import in_time
+from funnelwright.functions.columns import named
+from funnelwright.functions.numbers import total
+from funnelwright.functions.predicates import is_non_brand_search, is_paid, is_paid_search
+from funnelwright.operators.classify import in_periods, with_brand_flag, with_page_type, with_period, with_url_path
+from funnelwright.operators.filters import from_sources, in_time, of_products
 from funnelwright.operators.funnel import funnel
 from funnelwright.operators.reshape import fan_out, stacked
 from funnelwright.operators.totals import spend_totals
 from funnelwright.plans.ads.attribution import ad_performance_monthly
 from funnelwright.plans.deep_dive.channels import TAXONOMIES, rank_channels, rank_themes
-from funnelwright.plans.deep_dive.pages import top_landing_pages
-from funnelwright.plans.deep_dive.paid import monthly_funnel, with_paid_product
-from funnelwright.plans.deep_dive.scope import country_leads, country_spend
+from funnelwright.plans.deep_dive.pages import rank_pages, with_any_locale, with_own_locale
+from funnelwright.plans.deep_dive.paid import with_paid_product
+from funnelwright.plans.deep_dive.scope import (
+    FOCUS_COUNTRIES,
+    country_leads,
+    country_spend,
+    save_by_country,
+    with_country,
+)
 from funnelwright.plans.deep_dive.spend import monthly_spend, themed_spend
+from funnelwright.plans.inputs import read_theme_labels
 from funnelwright.rules import DEFAULT_RULES, Rules
-from funnelwright.sources.dataset import Data, open_tables, read_theme_rules
-from funnelwright.sources.sinks import ReportStore
+from funnelwright.sources.dataset import Data, as_dataset
 from funnelwright.sources.workspace import Output, materialize, output_folder
 
-# The countries and the leading products that are studied unless others are named.
-FOCUS_COUNTRIES = ("Italy", "Saudi Arabia")
+# The leading products, which are studied unless others are named.
 FOCUS_PRODUCTS = ("ALPHA", "BETA", "KAPPA", "GAM")
 
 _SECTION_LABELS = ("period", "channel", "brand_flag", "item")
@@ -44,11 +49,12 @@ def country_deep_dive_report(
     """A deep-dive's first pass: spend, paid funnel, products, channels and page types by period.
 
     Saves the report as ``deep_dive`` under ``out``, next to two diagnostics for checking the rules against the
-    country's data: ``channel_profile`` and ``top_paid_themes``. All of it takes one scan of each fact table.
+    country's data: ``channel_profile`` and ``top_paid_themes``. Once the distinct themes are labelled, all of it
+    takes one scan of each fact table. Cost is as booked; ``country_efficiency_report`` withholds the doubled part.
     """
-    leads = _with_country(country_leads(spark, data, countries, rules), countries)
+    leads = with_country(country_leads(spark, data, countries, rules), countries)
     spend = country_spend(spark, data, countries).withColumnRenamed("spend_key", "country")
-    counts = materialize(_lead_sections(leads, read_theme_rules(spark, data), rules), "deep-dive")
+    counts = materialize(_lead_sections(leads, read_theme_labels(spark, data), rules), "deep-dive")
 
     folder = output_folder(spark, out)
     section = F.col("section")
@@ -56,11 +62,12 @@ def country_deep_dive_report(
     themes = counts.where(section == _THEME_DIAGNOSTIC).selectExpr(
         "country", "channel AS engine", "item AS theme", "leads", "conversions"
     )
-    _save(rank_channels(channels, "country"), f"{folder}/{_CHANNEL_DIAGNOSTIC}", countries, ["channel_rank"])
-    _save(rank_themes(themes, "country"), f"{folder}/{_THEME_DIAGNOSTIC}", countries, ["theme_rank"])
+    save_by_country(rank_channels(channels, "country"), f"{folder}/{_CHANNEL_DIAGNOSTIC}", countries, ["channel_rank"])
+    save_by_country(rank_themes(themes, "country"), f"{folder}/{_THEME_DIAGNOSTIC}", countries, ["theme_rank"])
 
     report = stacked(counts.where(~section.isin(_CHANNEL_DIAGNOSTIC, _THEME_DIAGNOSTIC)), _spend_sections(spend, rules))
-    return _save(report, f"{folder}/deep_dive", countries, ["section", "channel", "brand_flag", "item", "period"])
+    order = ["section", "channel", "brand_flag", "item", "period"]
+    return save_by_country(report, f"{folder}/deep_dive", countries, order)
 
 
 def _section(name: str, applies: Column, **labels: str) -> dict[str, Column]:
@@ -70,10 +77,10 @@ def _section(name: str, applies: Column, **labels: str) -> dict[str, Column]:
     return {"section": F.lit(name), "applies": applies, **filled}
 
 
-def _lead_sections(leads: DataFrame, rule_sets: Mapping[str, Sequence[ThemeRule]], rules: Rules) -> DataFrame:
+def _lead_sections(leads: DataFrame, labels: DataFrame, rules: Rules) -> DataFrame:
     leads = with_period(in_time(leads, "created_month", years=rules.years), "created_month", rules.periods)
     leads = with_page_type(with_brand_flag(leads, "first_theme", rules), rules.locales)
-    leads = with_paid_product(leads, rule_sets, rules)
+    leads = with_paid_product(leads, labels, rules)
 
     dated = F.col("period").isNotNull()
     paid = dated & is_paid_search(rules)
@@ -108,6 +115,7 @@ def country_trend_report(
     countries: Sequence[str] = FOCUS_COUNTRIES,
     product: str = FOCUS_PRODUCTS[0],
     spend_products: Sequence[str] = FOCUS_PRODUCTS,
+    own_locales: Mapping[str, str] | None = None,
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -115,42 +123,53 @@ def country_trend_report(
 
     Section ``ads`` follows the ad performance of ``product``, ``funnel`` the non-brand leads of each engine and
     ``product_spend`` google's non-brand spend on ``spend_products``. Saves the report as ``trends`` under
-    ``out``, next to each country's ``top_landing_pages``.
+    ``out``, next to each country's ``top_landing_pages``. With ``own_locales``, only the pages under a country's own
+    locale count as local there. All of it takes one scan of each fact table.
     """
-    data = open_tables(spark, data, "leads", "spend", "ad_stats", "campaigns", "ad_groups")
-    ads = ad_performance_monthly(spark, data, countries=countries, products=[product], rules=rules)
-    leads = _with_country(monthly_funnel(spark, data, countries=countries, rules=rules), countries)
-    spend = monthly_spend(spark, data, countries=countries, products=spend_products, rules=rules)
+    leads = with_country(country_leads(spark, data, countries, rules), countries)
+    leads = with_any_locale(leads, rules.locales) if own_locales is None else with_own_locale(leads, own_locales)
+    counts = materialize(_trend_counts(leads, rules), "trend-leads")
+
+    spend = from_sources(country_spend(spark, data, countries), "source_name", [rules.google])
+    spend = materialize(of_products(spend, [product, *spend_products]), "trend-spend")
+    data = as_dataset(data).with_table("spend", spend)
+    ads = ad_performance_monthly(spark, data, products=[product], rules=rules)
+    booked = monthly_spend(spark, data, products=spend_products, rules=rules)
     ad_measures = ["ad_clicks", "impressions", "spend_inr", "cpc_inr", "ctr_pct"]
     report = stacked(
-        leads.select(*_series("funnel", "country", "created_month", "engine"), "leads", "conversions"),
-        spend.where(F.col("engine") == rules.google).select(
-            *_series("product_spend", "spend_key", "spend_month", "product"), "leads", "spend_usd"
-        ),
+        counts.where("NOT is_page").select(*_series("funnel", "country", "month", "item"), "leads", "conversions"),
+        booked.select(*_series("product_spend", "spend_key", "spend_month", "product"), "leads", "spend_usd"),
         ads.select(*_series("ads", "spend_key", "stat_month", "product"), *ad_measures),
     )
-    pages = _with_country(top_landing_pages(spark, data, countries=countries, rules=rules), countries)
+    per_period = {
+        f"{measure}_{period.suffix}": total(measure, where=F.col("period") == period.label)
+        for measure in ("leads", "conversions")
+        for period in rules.periods
+    }
+    pages = counts.where("is_page").groupBy("country", F.col("item").alias("url_path"), "page_type")
+    pages = rank_pages(pages.agg(*named(per_period)), "country", rules)
 
     folder = output_folder(spark, out)
-    _save(pages, f"{folder}/top_landing_pages", countries, ["page_rank"])
-    return _save(report, f"{folder}/trends", countries, ["section", "item", "report_month"])
+    save_by_country(pages, f"{folder}/top_landing_pages", countries, ["page_rank"])
+    return save_by_country(report, f"{folder}/trends", countries, ["section", "item", "report_month"])
+
+
+def _trend_counts(leads: DataFrame, rules: Rules) -> DataFrame:
+    """Lead records per month and engine for non-brand search, and per period and page for organic search."""
+    is_organic = F.col("first_source").isin(*rules.organic_engine_sources) & F.col("landing_url").isNotNull()
+    is_searched, blank = is_non_brand_search(rules), F.lit(None)
+    labels = ["is_page", "item", "month", "page_type"]
+    sections = [
+        (is_searched, F.lit(False), F.col("first_source"), F.col("created_month"), blank),
+        (is_organic, F.lit(True), F.col("url_path"), blank, F.col("page_type")),
+    ]
+    leads = with_url_path(in_periods(leads.where(is_searched | is_organic), "created_month", rules.periods))
+    variants = (dict(zip(["applies", *labels], section)) for section in sections)
+    entries = fan_out(leads, ["country", "period", "lead_id", "status"], variants).where("applies")
+    return funnel(entries, ["country", "period", *labels], "lead_id", rules)
 
 
 def _series(section: str, country: str, month: str, item: str) -> list[Column]:
     return named(
         {"country": F.col(country), "section": F.lit(section), "report_month": F.col(month), "item": F.col(item)}
     )
-
-
-def _with_country(rows: DataFrame, countries: Sequence[str]) -> DataFrame:
-    """Replace ``country_key`` by ``country``, spelled as it was asked for."""
-    if len({country.lower() for country in countries}) < len(set(countries)):
-        raise ValueError("countries must differ in more than their case")
-    name = first_match((F.col("country_key") == country.lower(), country) for country in countries)
-    return rows.withColumn("country", name).drop("country_key")
-
-
-def _save(rows: DataFrame, path: str, countries: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    store = ReportStore(rows.sparkSession, path, ["country"])
-    store.save(rows, order_by, country=countries)
-    return store.read(rows.schema, country=countries)

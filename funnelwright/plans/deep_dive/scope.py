@@ -1,17 +1,22 @@
-"""Which rows a deep-dive looks at."""
+"""Which rows a deep-dive looks at, and how its tables are kept by country."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import first_match
 from funnelwright.operators.filters import in_geography
 from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import Rules
 from funnelwright.sources.dataset import Data, read_table
+from funnelwright.sources.sinks import ReportStore
 
 Countries = Sequence[str] | None
 
+# The countries that are studied unless others are named.
+FOCUS_COUNTRIES = ("Italy", "Saudi Arabia")
+
 
 def country_leads(spark: SparkSession, data: Data, countries: Countries, rules: Rules) -> DataFrame:
     """Qualified leads that have a country, under its lower-cased ``country_key``. Case is ignored."""
@@ -23,3 +28,18 @@ def country_spend(spark: SparkSession, data: Data, countries: Countries) -> Data
     """Spend booked under exactly one of the countries, or all spend if none is named."""
     spend = read_table(spark, data, "spend")
     return spend if countries is None else in_geography(spend, "spend_key", countries)
+
+
+def with_country(rows: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """Replace ``country_key`` by ``country``, spelled as it was asked for."""
+    if len({country.lower() for country in countries}) < len(set(countries)):
+        raise ValueError("countries must differ in more than their case")
+    name = first_match((F.col("country_key") == country.lower(), country) for country in countries)
+    return rows.drop("country").withColumn("country_key", name).withColumnRenamed("country_key", "country")
+
+
+def save_by_country(rows: DataFrame, path: str, countries: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Replace these countries' part of a stored table, and return it as stored."""
+    store = ReportStore(rows.sparkSession, path, ["country"])
+    store.save(rows, order_by, country=countries)
+    return store.read(rows.schema, country=countries)

@@ -11,11 +11,12 @@ from funnelwright.operators.filters import by_brand, in_geography, in_time, of_l
 from funnelwright.operators.joins import with_coded_family, with_market, with_spend_family, with_spend_market
 from funnelwright.operators.reshape import repeated_for
 from funnelwright.operators.totals import spend_totals
-from funnelwright.plans.scorecards.metrics import assemble, lead_metrics, save_scorecard
+from funnelwright.plans.scorecards.metrics import METRICS, as_sheet, assemble, lead_metrics, save_scorecard
 from funnelwright.plans.scorecards.monthly import tier_funnels
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.workspace import Output, materialize
+from funnelwright.sources.sinks import ReportStore
+from funnelwright.sources.workspace import Output, materialize, output_folder
 
 
 def _family_spend_metrics(spend: DataFrame, families: DataFrame, by: Sequence[str], rules: Rules) -> DataFrame:
@@ -25,15 +26,7 @@ def _family_spend_metrics(spend: DataFrame, families: DataFrame, by: Sequence[st
     return totals.select(*by, F.col("spend_usd").alias("sem_spend"), F.col("leads").alias("sem_leads"))
 
 
-def family_scorecard(
-    spark: SparkSession, data: Data, *, month: date | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The month's seven scorecard metrics again, within each family of ``product_families``.
-
-    Someone who asks about products of two families is a lead in both. Saves a report ``family_<name>`` per family
-    beside the month's market scorecard, without touching it.
-    """
-    month = (month or rules.report_month).replace(day=1)
+def _build_family_scorecard(spark: SparkSession, data: Data, month: date, rules: Rules) -> DataFrame:
     markets, families = read_table(spark, data, "markets"), read_table(spark, data, "product_families")
     leads = with_comparison_window(read_table(spark, data, "leads"), "created_month", month)
     leads = with_coded_family(with_market(leads, read_table(spark, data, "country_market")), families)
@@ -44,11 +37,46 @@ def family_scorecard(
     cost = _family_spend_metrics(spend, families, [*keys, "side"], rules)
     listed = markets.withColumn("families", families.agg(F.collect_set("family")).scalar())
     spine = repeated_for(listed, family=F.col("families"))
-    scorecard = materialize(assemble(spine, people, cost, keys, rules), "scorecard")
-    save_scorecard(scorecard, "family", "family", month, out)
+    return assemble(spine, people, cost, keys, rules)
+
+
+def family_scorecard(
+    spark: SparkSession, data: Data, *, month: date | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The month's seven scorecard metrics again, within each family of ``product_families``.
+
+    Someone who asks about products of two families is a lead in both. Saves a report ``family_<name>`` per family
+    beside the month's market scorecard, without touching it. A rerun also empties those of families that are gone.
+    """
+    month = (month or rules.report_month).replace(day=1)
+    scorecard = materialize(_build_family_scorecard(spark, data, month, rules), "scorecard")
+    save_scorecard(scorecard, "family", "family", month, out, whole_kind=True)
     return scorecard
 
 
+def family_scorecard_sheet(
+    spark: SparkSession, data: Data, *, month: date | None = None, out: Output = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The family scorecard as people read it: per family, markets in their order and labelled metrics as columns.
+
+    Saves one sheet per family in ``family_sheets`` under ``out``, where ``<metric>_trend`` marks each cell ``up``,
+    ``down`` or ``flat`` by its unrounded change. A rerun replaces all the sheets of its month.
+    """
+    month = (month or rules.report_month).replace(day=1)
+    keys = ["family", "market", "owner", "sort_order"]
+    cells = as_sheet(_build_family_scorecard(spark, data, month, rules), keys, F.struct("cell_text", "trend"))
+    sheets = cells.select(
+        F.lit(month).alias("report_month"),
+        F.concat(F.lit("family_"), "family").alias("sheet"),
+        *keys,
+        *(F.col(metric)["cell_text"].alias(metric) for metric in METRICS),
+        *(F.col(metric)["trend"].alias(f"{metric}_trend") for metric in METRICS),
+    )
+    store = ReportStore(spark, f"{output_folder(spark, out)}/family_sheets", ["report_month", "sheet"])
+    store.save(sheets, ["sort_order", "market"], report_month=[month], sheet=lambda _: True)
+    return store.read(sheets.schema, report_month=[month]).select(*keys, *METRICS)
+
+
 def family_market_funnel(
     spark: SparkSession, data: Data, *, months: Sequence[date] | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -15,16 +15,16 @@ from funnelwright.operators.metrics import with_conversion_rate
 from funnelwright.operators.ranking import ordered
 from funnelwright.operators.reshape import pivot_measures
 from funnelwright.operators.totals import additive_totals, append_totals, having_at_least, zero_sums
-from funnelwright.plans.inputs import read_qualified_leads
+from funnelwright.plans.inputs import read_qualified_leads, read_theme_labels
 from funnelwright.rules import DEFAULT_RULES, Rules
-from funnelwright.sources.dataset import Data, read_table, read_theme_rules
+from funnelwright.sources.dataset import Data, read_table
 
 NO_FAMILY = "OTHER"
 
 
 def _themed_leads(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
     leads = read_qualified_leads(spark, data, rules)
-    return with_family(leads, read_theme_rules(spark, data)[rules.family_rules])
+    return with_family(leads, read_theme_labels(spark, data), rules.family_rules)
 
 
 def family_funnel_report(

@@ -1,23 +1,23 @@
 """Applying new CRM deliveries to stored tables, rewriting only the months they touch."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.functions.numbers import wide_integer
 from funnelwright.months import shift
-from funnelwright.operators.filters import in_time, qualified_leads, with_values
+from funnelwright.operators.filters import qualified_leads, with_values
 from funnelwright.operators.funnel import funnel
-from funnelwright.operators.joins import with_market
+from funnelwright.operators.joins import lookup, with_market
 from funnelwright.operators.records import current_records
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.versioned_table import VersionedTable
-from funnelwright.sources.workspace import Output, output_folder
+from funnelwright.sources.workspace import Output, materialize, output_folder
 
 
-def _moment(value: date | str) -> Column:
+def _moment(value: date) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
@@ -27,34 +27,44 @@ def current_leads_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def upsert_leads(table: VersionedTable, deliveries: DataFrame) -> None:
-    """Merge deliveries into the table of current records. Order and repetition do not matter."""
+    """Merge deliveries into the table of current records. Order and repetition do not matter.
+
+    The deliveries are read once and meet only the stored records with their ids. The other records of the months
+    that change are copied without a shuffle.
+    """
     if not table.exists():
         table.replace(current_records(deliveries))
         return
+    batch = materialize(current_records(deliveries), "deliveries")
+    ids = batch.select("lead_id")
+    in_range = F.col("lead_id").between(*ids.agg(F.min("lead_id"), F.max("lead_id")).first())
+    replaced = materialize(lookup(table.read().where(in_range), ids, "lead_id", "left_semi"), "replaced")
     # A correction can move a record to another month, so the month it leaves is rewritten as well.
-    replaced = table.read().join(deliveries.select("lead_id").distinct(), "lead_id", "left_semi")
-    months = table.months_in(deliveries.select("created_date").union(replaced.select("created_date")))
-    table.replace(current_records(table.read(months).unionByName(deliveries, allowMissingColumns=True)), months)
+    versions = batch.unionByName(replaced)
+    months = table.months_in(versions)
+    table.replace(current_records(versions), months, carried=lookup(table.read(months), ids, "lead_id", "left_anti"))
 
 
 def lead_upsert(
     spark: SparkSession,
     data: Data,
     *,
-    batch_starts: Sequence[date] = (date(2026, 1, 1), date(2025, 1, 1)),
+    loaded_from: date | None = None,
+    loaded_before: date | None = None,
     out: Output = None,
 ) -> DataFrame:
     """Keep ``current_leads`` under ``out``: one row per CRM record, as its latest delivery describes it.
 
-    Deliveries are cut into batches at ``batch_starts``. The earliest batch is merged first and the others in
-    the order listed, which need not be the order of time: an old delivery never overwrites a newer one.
+    Merges all deliveries, or those that arrived from ``loaded_from`` on and before ``loaded_before``. Batches may be
+    merged in any order and more than once: an old delivery never overwrites a newer one.
     """
-    leads = read_table(spark, data, "leads")
+    deliveries = read_table(spark, data, "leads")
+    if loaded_from is not None:
+        deliveries = deliveries.where(F.col("loaded_at") >= _moment(loaded_from))
+    if loaded_before is not None:
+        deliveries = deliveries.where(F.col("loaded_at") < _moment(loaded_before))
     table = current_leads_table(spark, output_folder(spark, out))
-    for start in (date.min, *batch_starts):
-        batch = leads if start == date.min else leads.where(F.col("loaded_at") >= _moment(start))
-        end = min((later for later in batch_starts if later > start), default=None)
-        upsert_leads(table, batch if end is None else batch.where(F.col("loaded_at") < _moment(end)))
+    upsert_leads(table, deliveries)
     return table.read().select("lead_id", "loaded_at", "first_loaded_at", "email", "status", "junk", "converted_date")
 
 
@@ -64,30 +74,26 @@ def monthly_funnel_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def refresh_funnel(
-    table: VersionedTable, leads: DataFrame, country_market: DataFrame, rules: Rules = DEFAULT_RULES
+    table: VersionedTable, leads: DataFrame, country_market: DataFrame, close: date, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Recount the months touched by deliveries that arrived since the table was last refreshed.
+    """Recount the months whose deliveries are not the ones that the table was last made from.
 
-    Touched months are recounted from all their rows, because distinct counts cannot be added to. The newest
-    arrival time applied is published together with the counts, so a stop can never separate the two. So is the
-    number of deliveries at that very time, which shows whether more of them have come in since.
+    A delivery can turn up after others with a later arrival time, so no such time marks what has been applied.
+    Instead a count and a checksum of each month's deliveries are published together with its figures, and a stop can
+    never separate the two. A month is recounted from all its rows, because distinct counts cannot be added to.
     """
     leads = with_market(with_values(qualified_leads(leads, rules), "created_month"), country_market)
-    is_refresh, applied = table.exists(), table.progress() or {}
-    newest = _newest_arrivals(leads, since=max((moment for moment, _ in applied.values()), default=None))
-    months = [date.fromisoformat(month) for month in newest if newest[month] != applied.get(month)]
-    if is_refresh and not months:
-        return
-    counts = funnel(in_time(leads, "created_month", months=months), ["market", "created_month"], "clean_email", rules)
-    table.replace(counts.withColumn("refreshed", F.lit(is_refresh)), progress=newest)
-
-
-def _newest_arrivals(leads: DataFrame, since: str | None) -> dict[str, list]:
-    """For each month with arrivals from ``since`` on, the time of the last one and the deliveries made then."""
-    arrivals = leads if since is None else leads.where(F.col("loaded_at") >= _moment(since))
-    moments = arrivals.groupBy("created_month", "loaded_at").count()
-    newest = moments.groupBy("created_month").agg(F.max("loaded_at").cast("string"), F.max_by("count", "loaded_at"))
-    return {str(month): [moment, deliveries] for month, moment, deliveries in newest.collect()}
+    delivery = F.xxhash64("lead_id", "loaded_at", "market", "clean_email", "status")
+    tallies = leads.groupBy(table.month).agg(
+        F.concat_ws(" ", F.count("*"), F.sum(wide_integer(delivery))), F.max("loaded_at") >= _moment(close)
+    )
+    tallies, applied = tallies.collect(), table.progress() or {}
+    current = {month: tally for month, tally, _ in tallies}
+    months = {month for month in current | applied if current.get(month) != applied.get(month)}
+    if months or not table.exists():
+        counts = funnel(leads.where(table.month.isin(*months)), ["market", "created_month"], "clean_email", rules)
+        refreshed = table.month.isin([month for month, _, has_late_rows in tallies if has_late_rows])
+        table.replace(counts.withColumn("refreshed", refreshed), months, progress=current)
 
 
 def incremental_funnel_refresh(
@@ -105,8 +111,8 @@ def incremental_funnel_refresh(
     """
     leads, country_market = read_table(spark, data, "leads"), read_table(spark, data, "country_market")
     table = monthly_funnel_table(spark, output_folder(spark, out))
+    close = first_load_before or shift(rules.report_month, 1)
     if not table.exists():
-        close = _moment(first_load_before or shift(rules.report_month, 1))
-        refresh_funnel(table, leads.where(F.col("loaded_at") < close), country_market, rules)
-    refresh_funnel(table, leads, country_market, rules)
+        refresh_funnel(table, leads.where(F.col("loaded_at") < _moment(close)), country_market, close, rules)
+    refresh_funnel(table, leads, country_market, close, rules)
     return table.read()

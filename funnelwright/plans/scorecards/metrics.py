@@ -34,9 +34,6 @@ METRICS = (
 )
 FIGURES = ("owner", "sort_order", "current_value", "prior_value", "yoy_pct", "trend")
 
-# A warning names no more markets than this.
-NAMED_IN_WARNING = 50
-
 
 def lead_tests(rules: Rules) -> Mapping[str, Column]:
     """For each metric that counts people, what one of a person's valid rows must satisfy."""
@@ -82,12 +79,23 @@ def with_cell_text(scorecard: DataFrame) -> DataFrame:
     return scorecard.withColumn("cell_text", text)
 
 
-def warn_of_missing_markets(scorecard: DataFrame, markets: DataFrame) -> None:
-    """Log the configured markets that are absent from the scorecard or show nothing but zeros."""
+def as_sheet(scorecard: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+    """One row per market and value of ``keys``, with a column of cells for each metric."""
+    return with_cell_text(scorecard).groupBy(*keys).pivot("metric", METRICS).agg(F.max(cell))
+
+
+def warn_of_missing_markets(scorecard: DataFrame, markets: DataFrame, kind: str, month: date, out: Output) -> None:
+    """Log the configured markets that are absent or show nothing but zeros, and save them as ``missing_markets``."""
+    spark = scorecard.sparkSession
     filled = scorecard.where((F.col("current_value") != 0) | (F.col("prior_value") != 0))
-    missing = missing_from(filled, markets).orderBy("sort_order").take(NAMED_IN_WARNING)
-    if missing:
-        log.warning("markets missing from the scorecard or without any figure: %s", [row.market for row in missing])
+    missing = missing_from(filled, markets).select(
+        F.lit(month).alias("report_month"), F.lit(kind).alias("report"), "market", "sort_order"
+    )
+    store = ReportStore(spark, f"{output_folder(spark, out)}/missing_markets", ["report_month", "report"])
+    slot = {"report_month": [month], "report": [kind]}
+    store.save(missing, ["sort_order"], **slot)
+    if names := [row.market for row in store.read(missing.schema, **slot).collect()]:
+        log.warning("%d markets are missing from the scorecard or without any figure: %s", len(names), names)
 
 
 def scorecard_store(spark: SparkSession, out: Output) -> ReportStore:
@@ -95,8 +103,13 @@ def scorecard_store(spark: SparkSession, out: Output) -> ReportStore:
     return ReportStore(spark, f"{output_folder(spark, out)}/scorecards", ["report_month", "report"])
 
 
-def save_scorecard(scorecard: DataFrame, kind: str, split_by: str, month: date, out: Output) -> None:
-    """Save one report named ``<kind>_<value>`` per value of ``split_by``, replacing only those."""
+def save_scorecard(
+    scorecard: DataFrame, kind: str, split_by: str, month: date, out: Output, whole_kind: bool = False
+) -> None:
+    """Save one report named ``<kind>_<value>`` per value of ``split_by``, replacing only those.
+
+    With ``whole_kind`` the month's other reports of this kind are emptied, since their values no longer exist.
+    """
     defaults = {"scope": F.lit("month"), "family": F.lit(None).cast("string")}
     rows = with_cell_text(scorecard).select(
         F.lit(month).alias("report_month"),
@@ -107,4 +120,5 @@ def save_scorecard(scorecard: DataFrame, kind: str, split_by: str, month: date,
         *FIGURES,
         "cell_text",
     )
-    scorecard_store(scorecard.sparkSession, out).save(rows, order_by=["sort_order", "metric"])
+    slots = {"report_month": [month], "report": lambda name: name.startswith(f"{kind}_")} if whole_kind else {}
+    scorecard_store(scorecard.sparkSession, out).save(rows, ["sort_order", "metric"], **slots)

@@ -13,18 +13,17 @@ from funnelwright.operators.funnel import count_people
 from funnelwright.operators.joins import with_market, with_spend_market
 from funnelwright.operators.reshape import grid, repeated_for
 from funnelwright.plans.scorecards.metrics import (
-    METRICS,
+    as_sheet,
     assemble,
     lead_metrics,
     lead_tests,
     save_scorecard,
     spend_metrics,
     warn_of_missing_markets,
-    with_cell_text,
 )
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.workspace import Output, materialize
+from funnelwright.sources.workspace import Output, materialize, output_folder
 
 _INPUTS = ("leads", "spend", "markets", "country_market")
 
@@ -65,7 +64,8 @@ def market_scorecard(
     month = (month or rules.report_month).replace(day=1)
     tables = {name: read_table(spark, data, name) for name in _INPUTS}
     scorecard = materialize(build_scorecard(**tables, month=month, ytd=ytd, rules=rules), "scorecard")
-    warn_of_missing_markets(scorecard, tables["markets"])
+    out = output_folder(spark, out)
+    warn_of_missing_markets(scorecard, tables["markets"], "market", month, out)
     save_scorecard(scorecard, "market", "scope", month, out)
     return scorecard
 
@@ -99,7 +99,8 @@ def excluded_country_scorecard(
     leads = in_geography(read_table(spark, data, "leads"), "country", countries)
     spend = in_geography(read_table(spark, data, "spend"), "spend_key", countries)
     scorecard = materialize(build_scorecard(leads, spend, markets, markets, month, ytd, rules), "scorecard")
-    warn_of_missing_markets(scorecard, markets)
+    out = output_folder(spark, out)
+    warn_of_missing_markets(scorecard, markets, "excluded", month, out)
     save_scorecard(scorecard, "excluded", "scope", month, out)
     return scorecard
 
@@ -109,8 +110,8 @@ def scorecard_sheet(
 ) -> DataFrame:
     """The market scorecard as people read it: markets in their order as rows, labelled metrics as columns."""
     tables = {name: read_table(spark, data, name) for name in _INPUTS}
-    cells = with_cell_text(build_scorecard(**tables, month=month or rules.report_month, ytd=ytd, rules=rules))
-    sheet = cells.groupBy("scope", "sort_order", "market", "owner").pivot("metric", METRICS).agg(F.max("cell_text"))
+    scorecard = build_scorecard(**tables, month=month or rules.report_month, ytd=ytd, rules=rules)
+    sheet = as_sheet(scorecard, ["scope", "sort_order", "market", "owner"], F.col("cell_text"))
     return sheet.orderBy("scope", "sort_order")
 
 

@@ -9,19 +9,20 @@ from pyspark.sql.types import StructType
 
 from funnelwright.functions.columns import any_of
 from funnelwright.functions.predicates import is_qualified, is_valid
-from funnelwright.months import shift
 from funnelwright.operators.filters import in_time
 from funnelwright.operators.funnel import funnel
 from funnelwright.operators.joins import with_market
 from funnelwright.operators.reshape import fan_out
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.sinks import ReportStore
+from funnelwright.sources.sinks import Owned, ReportStore
 from funnelwright.sources.workspace import Output, output_folder
 
 # Each funnel report and the leads it covers.
 REPORTS = {"qualified": is_qualified, "valid": is_valid}
 
+_COLUMNS = "report string, report_month date, market string, leads bigint, conversions bigint"
+
 
 class FunnelReports:
     """Leads and conversions per market, kept in ``funnel_reports`` under ``out`` by report name and month."""
@@ -29,18 +30,17 @@ class FunnelReports:
     def __init__(
         self, spark: SparkSession, country_market: DataFrame, out: Output = None, rules: Rules = DEFAULT_RULES
     ) -> None:
+        self._spark = spark
         self._country_market = country_market
         self._store = ReportStore(spark, f"{output_folder(spark, out)}/funnel_reports", ["report", "report_month"])
         self._rules = rules
 
     def save(self, leads: DataFrame, reports: Sequence[str], months: Sequence[date] | None = None) -> None:
-        """Compute and replace the reports for the given months, or for every month that has leads.
+        """Compute and replace the reports for the given months, or for all months.
 
-        A given month without leads ends up empty instead of keeping its earlier figures.
+        A month without leads ends up empty instead of keeping its earlier figures.
         """
-        if not reports or not set(reports) <= set(REPORTS):
-            raise ValueError(f"reports must be among: {', '.join(REPORTS)}")
-        months = None if months is None else [month.replace(day=1) for month in months]
+        slots = _slots(reports, months)
         leads = with_market(in_time(leads, "created_month", months=months), self._country_market)
         leads = leads.withColumnRenamed("created_month", "report_month")
         tests = {name: REPORTS[name](self._rules) for name in reports}
@@ -48,12 +48,21 @@ class FunnelReports:
         wanted = leads.where(any_of(tests.values()))
         entries = fan_out(wanted, ["report_month", "market", "clean_email", "status"], covers).where("is_covered")
         counts = funnel(entries, ["report", "report_month", "market"], "clean_email", self._rules)
-        slots = {} if months is None else {"report": reports, "report_month": months}
         self._store.save(counts, ["market"], **slots)
 
+    def withdraw(self, reports: Sequence[str], months: Sequence[date]) -> None:
+        """Empty the named reports of the named months, and no others."""
+        self._store.save(self._spark.createDataFrame([], _COLUMNS), **_slots(reports, list(months)))
+
     def read(self) -> DataFrame:
-        columns = "report string, report_month date, market string, leads bigint, conversions bigint"
-        return self._store.read(StructType.fromDDL(columns))
+        return self._store.read(StructType.fromDDL(_COLUMNS))
+
+
+def _slots(reports: Sequence[str], months: Sequence[date] | None) -> dict[str, Owned]:
+    if not reports or not set(reports) <= set(REPORTS):
+        raise ValueError(f"reports must be among: {', '.join(REPORTS)}")
+    first_days = (lambda _: True) if months is None else [month.replace(day=1) for month in months]
+    return {"report": reports, "report_month": first_days}
 
 
 def funnel_reports(
@@ -69,30 +78,3 @@ def funnel_reports(
     kept = FunnelReports(spark, read_table(spark, data, "country_market"), out, rules)
     kept.save(read_table(spark, data, "leads"), reports, months)
     return kept.read()
-
-
-def report_rerun_replace(
-    spark: SparkSession,
-    data: Data,
-    *,
-    month: date | None = None,
-    rerun: Sequence[str] = ("qualified",),
-    withdraw: Sequence[str] = ("valid",),
-    out: Output = None,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Publish the funnel reports as of a month's close, restate some of them, and return what is stored.
-
-    First every report is saved for every month from the deliveries known when ``month`` ended. Then the
-    ``rerun`` reports of that month pick up its late conversions, and the ``withdraw`` reports of the month
-    before are emptied. Every other report in ``funnel_reports`` under ``out`` keeps its published figures.
-    """
-    month = (month or rules.report_month).replace(day=1)
-    leads = read_table(spark, data, "leads")
-    reports = FunnelReports(spark, read_table(spark, data, "country_market"), out, rules)
-    reports.save(leads.where(F.to_date("loaded_at") < shift(month, 1)), list(REPORTS))
-    if rerun:
-        reports.save(leads, rerun, [month])
-    if withdraw:
-        reports.save(leads.limit(0), withdraw, [shift(month, -1)])
-    return reports.read()

@@ -10,7 +10,13 @@ from funnelwright.functions.predicates import is_suspect
 from funnelwright.operators.ad_links import attribute_ads
 from funnelwright.operators.classify import in_periods
 from funnelwright.operators.comparison import align_prior, with_side
-from funnelwright.operators.filters import from_sources, in_time, non_brand_search_leads, non_brand_spend, of_lead_type
+from funnelwright.operators.filters import (
+    from_sources,
+    in_calendar,
+    non_brand_search_leads,
+    non_brand_spend,
+    of_lead_type,
+)
 from funnelwright.operators.funnel import funnel
 from funnelwright.operators.joins import lookup, with_market, with_spend_market
 from funnelwright.operators.reshape import on_market_spine, side_by_side
@@ -50,14 +56,14 @@ def click_to_conversion_funnel(spark: SparkSession, data: Data, *, rules: Rules
     """
 
     def reported(rows: DataFrame, month: str) -> DataFrame:
-        return in_time(rows, month, rules.first_month, rules.last_month).withColumn("report_month", F.col(month))
+        return in_calendar(rows, month, rules).withColumn("report_month", F.col(month))
 
     keys = ["market", "report_month"]
     markets = read_table(spark, data, "markets")
     spend = from_sources(non_brand_spend(read_table(spark, data, "spend"), rules), "source_name", [rules.google])
     spend = with_spend_market(spend, markets)
 
-    stats = reported(read_search_stats(spark, data, rules), "stat_month")
+    stats = in_calendar(read_search_stats(spark, data, rules), "stat_date", rules)
     names = read_table(spark, data, "campaigns"), read_table(spark, data, "ad_groups")
     reach = attribute_ads(stats, *names, spend, ["market"]).withColumnRenamed("stat_month", "report_month")
 

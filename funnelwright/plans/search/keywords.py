@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import ratio
-from funnelwright.functions.text import is_blank, normal_text
+from funnelwright.functions.text import is_blank, normal_text, words
 from funnelwright.operators.classify import in_periods
-from funnelwright.operators.joins import with_mapped_product
+from funnelwright.operators.filters import in_calendar
+from funnelwright.operators.joins import lookup, with_mapped_product
 from funnelwright.operators.ranking import top_k
 from funnelwright.operators.totals import zero_sums
 from funnelwright.rules import DEFAULT_RULES, Rules
@@ -20,7 +21,8 @@ def top_keywords(spark: SparkSession, data: Data, *, k: int = 50, rules: Rules =
     Spellings that differ in case or outer white space are one keyword. ``cost_share`` is of all keywords, not only
     those shown.
     """
-    stats = in_periods(read_table(spark, data, "keyword_stats"), "stat_month", rules.periods)
+    stats = in_calendar(read_table(spark, data, "keyword_stats"), "stat_date", rules)
+    stats = in_periods(stats, "stat_month", rules.periods)
     stats = stats.where(~is_blank("keyword_text")).withColumn("keyword_text", normal_text("keyword_text"))
     stats = with_mapped_product(stats, read_table(spark, data, "ad_group_themes"))
     group, measures = ["product", "period"], ["ad_clicks", "impressions", "cost_inr"]
@@ -42,3 +44,36 @@ def top_keywords(spark: SparkSession, data: Data, *, k: int = 50, rules: Rules =
             "keyword_rank",
         )
     )
+
+
+def cross_engine_keyword_gaps(spark: SparkSession, data: Data) -> DataFrame:
+    """Search terms that bring sign-ups on google, each with the best bing keyword of its product that covers it.
+
+    A keyword covers a term that holds all its words, adjacent and in order, and the longest wins. ``coverage`` is
+    ``exact``, ``phrase`` or ``none``; the terms with none are keywords worth adding.
+    """
+    themes, measures = read_table(spark, data, "ad_group_themes"), ["ad_clicks", "cost_micros", "form_fills"]
+
+    def phrased(rows: DataFrame, text: str) -> DataFrame:
+        spaced = rows.where(~is_blank(text)).withColumn(text, F.array_join(words(text), " "))
+        return with_mapped_product(spaced, themes, "inner")
+
+    bids = read_table(spark, data, "keyword_stats").select("ad_group_id", "keyword_text").distinct()
+    keywords = materialize(phrased(bids, "keyword_text").select("product", "keyword_text").distinct(), "keywords")
+    lengths = keywords.groupBy("product").agg(F.collect_set(F.size(F.split("keyword_text", " "))).alias("lengths"))
+    terms = phrased(read_table(spark, data, "search_terms"), "search_term").groupBy("product", "search_term")
+    terms = lookup(terms.agg(*zero_sums(*measures)).where(F.col("form_fills") > 0), lengths, "product", "left")
+
+    # A term is cut into its runs of each length that a keyword has, which then meet the keywords in an equi-join.
+    split, length = F.col("words"), F.col("length")
+    runs = (
+        terms.withColumn("words", F.split("search_term", " "))
+        .withColumn("length", F.explode_outer(F.filter("lengths", lambda each: each <= F.size(split))))
+        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), F.size(split) - length + 1)))
+        .withColumn("run", F.array_join(F.slice(split, F.col("start"), length), " "))
+    )
+    covers = lookup(runs, keywords.withColumn("run", F.col("keyword_text")), ["product", "run"], "left")
+    best = F.min(F.when(F.col("keyword_text").isNotNull(), F.struct(-length, "keyword_text")))["keyword_text"]
+    covered = covers.groupBy("product", "search_term", *measures).agg(best.alias("best_keyword"))
+    is_exact = F.col("best_keyword") == F.col("search_term")
+    return covered.withColumn("coverage", F.when(is_exact, "exact").when(~is_exact, "phrase").otherwise("none"))

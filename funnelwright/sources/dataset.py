@@ -1,20 +1,15 @@
 """Where the input tables are, and how they become checked and typed DataFrames."""
 
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 from os import PathLike, fspath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.functions.dates import crm_date, leading_month, month_of
-from funnelwright.functions.themes import ThemeRule
 from funnelwright.sources.schemas import SCHEMAS, conform
 
-# Theme rules become one CASE expression, which stops being a sensible form long before this many.
-MAX_THEME_RULES = 5_000
-
 # The columns that the load jobs add. A table that already has them is not parsed again, and filters on
 # its month column skip whole folders.
 PARSED_COLUMNS = {
@@ -45,14 +40,27 @@ class Dataset:
             return None
         return f"{self.folder}/{table}.{self.file_format}"
 
-    def is_plain_parquet(self, table: str) -> bool:
-        """Whether the table's files can be read as they are, with the declared schema."""
-        is_adapted = table in self.columns or table in self.computed
-        return self.path(table) is not None and self.file_format == "parquet" and not is_adapted
+    def with_table(self, table: str, rows: DataFrame) -> "Dataset":
+        """The same dataset with one table replaced by rows that already have the declared columns."""
+        return replace(
+            self,
+            tables={**self.tables, table: rows},
+            columns={**self.columns, table: {}},
+            computed={**self.computed, table: {}},
+        )
+
+    def files(self, spark: SparkSession, table: str) -> dict[str, str] | None:
+        """The size and time of change of each file that holds rows of the table; None if it comes from elsewhere."""
+        if self.path(table) is None:
+            return None
+        version = F.concat_ws(" ", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+        return dict(self._source(spark, table).select("_metadata.file_path", version).distinct().collect())
 
-    def open(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table as stored, under its declared column names and types."""
+    def open(self, spark: SparkSession, table: str, files: Collection[str] | None = None) -> DataFrame:
+        """The table as stored, or only some of its ``files``, under its declared column names and types."""
         rows = self._source(spark, table)
+        if files is not None:
+            rows = rows.where(F.col("_metadata.file_path").isin(*files))
         if table in self.columns:
             rows = rows.withColumnsRenamed(dict(self.columns[table]))
         if table in self.computed:
@@ -77,11 +85,6 @@ def as_dataset(data: Data) -> Dataset:
     return data if isinstance(data, Dataset) else Dataset(fspath(data))
 
 
-def open_tables(spark: SparkSession, data: Data, *tables: str) -> Dataset:
-    """List and check the tables once, for a job that hands them to several others."""
-    return Dataset(tables={table: as_dataset(data).open(spark, table) for table in tables})
-
-
 def read_table(spark: SparkSession, data: Data, table: str, dated: bool = True) -> DataFrame:
     """Read any input table, checked against its declared schema and with the columns that ``typed`` derives."""
     return typed(as_dataset(data).open(spark, table), table, dated)
@@ -125,14 +128,3 @@ def _with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     other columns still pass through it to the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def read_theme_rules(spark: SparkSession, data: Data) -> Mapping[str, list[ThemeRule]]:
-    """The theme rules of each rule set in their order. An unknown rule set has none."""
-    rows = read_table(spark, data, "theme_rules").orderBy("rule_order").take(MAX_THEME_RULES + 1)
-    if len(rows) > MAX_THEME_RULES:
-        raise ValueError(f"table theme_rules is configuration and may hold up to {MAX_THEME_RULES} rules")
-    rule_sets = defaultdict(list)
-    for row in rows:
-        rule_sets[row.rule_set].append(ThemeRule(row.term, row.rule_label, row.whole_word, row.family))
-    return rule_sets

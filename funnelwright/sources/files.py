@@ -36,12 +36,16 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path_type(self._path, f".draft-{uuid4().hex}")
-        target = self._path_type(self._path, name)
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid4().hex}"
+        stream = self._system.create(self._path_type(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, unless that is taken."""
+        target = self._path_type(self._path, name)
+        if self._system.exists(target) or not self._system.rename(self._path_type(self._path, draft), target):
             raise FileExistsError(f"{target.toString()} was written by another job")

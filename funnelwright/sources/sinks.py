@@ -1,9 +1,8 @@
 """Saving tables and reports so that a rerun replaces its own earlier result and nothing else."""
 
-import re
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Callable, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from pyspark.sql.types import StructType
 from funnelwright.functions.columns import all_of
 from funnelwright.sources.files import Folder
 
-# The characters that Spark writes as %XX in the name of a partition folder.
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+# The values of a slot column that a run answers for: a list of them, or a test of a stored value's text.
+Owned = Sequence[Any] | Callable[[str], bool]
 
 # CSV settings under which nulls, empty text, outer spaces and line breaks all read back as written.
 _CSV_OPTIONS = {
@@ -62,10 +61,10 @@ class ReportStore:
         self._format = file_format
         self._options = _options(file_format)
 
-    def save(self, rows: DataFrame, order_by: Sequence[str] = (), **slots: Sequence[Any]) -> None:
+    def save(self, rows: DataFrame, order_by: Sequence[str] = (), **slots: Owned) -> None:
         """Replace the slots that ``rows`` fill and leave all others alone.
 
-        ``slots`` lists, for each slot column, the values that this run answers for. Those among them that
+        ``slots`` gives, for each slot column, the values that this run answers for. Those among them that
         get no rows are emptied, since their earlier rows would otherwise pass for the new result.
         """
         expected = self._slot_folders(slots) if slots else []
@@ -92,12 +91,20 @@ class ReportStore:
         wanted = all_of(F.col(name).isin(*values) for name, values in slots.items())
         return stored.where(wanted).select(*schema.names)
 
-    def _slot_folders(self, slots: dict[str, Sequence[Any]]) -> list[str]:
+    def _slot_folders(self, slots: dict[str, Owned]) -> list[str]:
+        """The stored slots that a run answers for."""
         if set(slots) != set(self._slot_columns):
             raise ValueError(f"slots need values for exactly these columns: {self._slot_columns}")
-        levels = [[f"{name}={_escape(value)}" for value in slots[name]] for name in self._slot_columns]
-        return ["/".join(parts) for parts in product(*levels)]
-
-
-def _escape(value: Any) -> str:
-    return _ESCAPED.sub(lambda found: f"%{ord(found.group()):02X}", str(value))
+        folders = ["."]
+        for column in self._slot_columns:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in self._folder.names(folder)
+                if name.startswith(f"{column}=") and _is_owned(unquote(name.partition("=")[2]), slots[column])
+            ]
+        return folders
+
+
+def _is_owned(value: str, owned: Owned) -> bool:
+    return owned(value) if callable(owned) else value in map(str, owned)

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelwright.functions.dates import month_of
+from funnelwright.functions.dates import month_name
 from funnelwright.sources.files import Folder
+from funnelwright.sources.workspace import cached
 
 UNDATED = "undated"
 
@@ -34,7 +35,7 @@ class VersionedTable:
         """The name of the month that a row is stored under."""
         if self._date_column is None:
             return F.lit(UNDATED)
-        return F.coalesce(month_of(self._date_column).cast("string"), F.lit(UNDATED))
+        return F.coalesce(month_name(self._date_column), F.lit(UNDATED))
 
     def months_in(self, rows: DataFrame) -> set[str]:
         """The names of the months that rows fall in. The calendar bounds their number."""
@@ -72,11 +73,18 @@ class VersionedTable:
             return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, months: Collection[str] = (), progress: Any = None) -> None:
-        """Make ``rows`` the whole content of their months, and empty any of ``months`` that they lack."""
+    def replace(
+        self, rows: DataFrame, months: Collection[str] = (), progress: Any = None, carried: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of their months, and empty any of ``months`` that they lack.
+
+        ``carried`` are stored rows that stay beside them. They are already arranged by month and are not shuffled.
+        """
         earlier = self._current() or {"number": 0, "folders": {}}
         change = f"data/{uuid4().hex}"
         labelled = rows.withColumn("stored_month", self.month).hint("rebalance", "stored_month")
+        if carried is not None:
+            labelled = labelled.unionByName(carried.withColumn("stored_month", self.month))
         labelled.write.partitionBy("stored_month").parquet(f"{self._path}/{change}")
 
         folders = {month: folder for month, folder in earlier["folders"].items() if month not in months}
@@ -97,12 +105,9 @@ class VersionedTable:
         if not self.exists():
             self.replace(changes, progress=progress)
             return set(self.folders())
-        changes.persist()
-        try:
+        with cached(changes):
             months = self.months_in(changes)
             self.replace(combine(self.read(months), changes), months, progress)
-        finally:
-            changes.unpersist()
         return months
 
     def _published(self) -> list[str]:

@@ -3,6 +3,8 @@
 import logging
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from os import PathLike, fspath
 from uuid import uuid4
 
@@ -47,3 +49,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a few uses. Unlike ``materialize`` this leaves no files, which suits a stream."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

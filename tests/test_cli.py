@@ -25,6 +25,10 @@ def test_options_follow_the_types_of_the_job():
     assert (scorecard.month, scorecard.ytd, scorecard.out) == (date(2026, 3, 1), False, "reports")
     cohorts = parse(["conversion_cohort_report", "--countries", "Sri Lanka", "Japan", "--horizons", "7", "14"])
     assert (cohorts.countries, cohorts.horizons, cohorts.region) == (["Sri Lanka", "Japan"], [7, 14], "APAC")
+    pages = parse(["country_locale_pages", "--own-locales", "Italy=it; Saudi Arabia=sa"])
+    assert pages.own_locales == {"Italy": "it", "Saudi Arabia": "sa"}
+    totals = parse(["market_span_totals", "--spans", "fairs=2026-03,2026-07"])
+    assert totals.spans == {"fairs": [date(2026, 3, 1), date(2026, 7, 1)]}
 
 
 def test_a_configured_job_is_exported_as_csv(spark, tmp_path):

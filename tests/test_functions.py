@@ -14,7 +14,6 @@ from funnelwright.functions.labels import count_with_rate, value_with_change
 from funnelwright.functions.numbers import rounded_quotient
 from funnelwright.functions.pages import page_locale, url_path
 from funnelwright.functions.text import is_blank, normal_text, phrases, words
-from funnelwright.functions.themes import ThemeRule, theme_family, theme_label
 from tests.support.results import values
 from tests.support.tables import frame
 
@@ -93,19 +92,6 @@ def test_a_locale_is_the_whole_first_segment(check):
     check(page_locale("x", DEFAULT_RULES.locales), {"/it": "it", "/IT/a": "it", "/latam/": "latam"} | others)
 
 
-def test_the_first_matching_theme_rule_wins(check):
-    rule_set = [
-        ThemeRule("BETA", "B", family="ONE"),
-        ThemeRule("ALPHA", "A", family="TWO"),
-        ThemeRule("GAM", "G", whole_word=True),
-        ThemeRule("IO+", "I", whole_word=True, family="ONE"),
-    ]
-    expected = {"Alpha Beta Suite": "B", "alphabet": "A", "gam - logs": "G", "éGAMé": "G", "IO+ Tools": "I"}
-    check(theme_label(F.upper("x"), rule_set), expected | dict.fromkeys(["Gaming", "GAM_1", "IOO Tools", None]))
-    check(theme_family(F.upper("x"), rule_set), {"Alpha Beta": "ONE", "GAM IO+": None})
-    check(theme_label(F.upper("x"), []), {"Alpha": None})
-
-
 def test_rounded_quotients_are_exact_and_take_halves_away_from_zero(spark):
     pairs = [*product(range(-12, 13), range(-5, 6)), (2**61 + 1, 2), (2**62 - 1, 2**63 - 1)]
 

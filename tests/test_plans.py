@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelwright import Dataset, jobs
@@ -22,6 +23,28 @@ def plan(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def all_plans(spark, samples, plan, monkeypatch):
+    """The plans of a job's result and of everything that it writes on the way."""
+    texts = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            texts.append(plan(writer._df))
+            write(writer, *arguments, **options)
+
+        return noted
+
+    def explain(job, **choices) -> str:
+        texts.clear()
+        texts.append(plan(job(spark, samples / "sf0.001", **choices)))
+        return "".join(texts)
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return explain
+
+
 def scans(plan_text: str, table: str) -> list[str]:
     return [line for line in plan_text.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
@@ -32,6 +55,36 @@ def test_a_scorecard_scans_each_fact_table_once_without_copying_rows(spark, samp
     assert not re.search("Expand|Python|CartesianProduct|NestedLoop", text)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.ad_performance_monthly, ["ad_stats", "spend"]),
+        (jobs.ad_attribution_coverage, ["ad_stats", "spend"]),
+        (jobs.click_to_conversion_funnel, ["ad_stats", "leads"]),
+        (jobs.country_trend_report, ["ad_stats", "leads", "spend"]),
+        (jobs.person_identity_clusters, ["leads"]),
+        (jobs.market_span_totals, ["leads", "spend"]),
+        (jobs.country_efficiency_report, ["leads", "spend"]),
+    ],
+)
+def test_a_job_scans_its_fact_tables_once(all_plans, job, tables):
+    text = all_plans(job)
+    assert [len(scans(text, table)) for table in tables] == [1] * len(tables)
+    assert not re.search("SinglePartition|Python|Arrow|CartesianProduct|NestedLoop", text)
+
+
+def test_every_upsert_batch_scans_its_source_once(all_plans, tmp_path):
+    assert [len(scans(all_plans(jobs.lead_upsert, out=tmp_path), "leads")) for _ in range(2)] == [1, 1]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(jobs.click_to_conversion_funnel, "ad_stats"), (jobs.top_keywords, "keyword_stats")]
+)
+def test_the_calendar_reaches_the_scan_of_daily_statistics(all_plans, job, table):
+    [scan] = scans(all_plans(job), table)
+    assert "GreaterThanOrEqual(stat_date,2024-01-01)" in scan and "LessThan(stat_date,2026-07-01)" in scan
+
+
 def test_filters_reach_the_scan_and_a_date_is_parsed_once(spark, samples, plan):
     text = plan(jobs.paid_funnel(spark, samples / "sf0.001"))
     [scan] = scans(text, "leads")

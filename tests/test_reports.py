@@ -4,6 +4,8 @@ from dataclasses import replace
 from datetime import date
 
 from funnelwright import DEFAULT_RULES, Period, jobs
+from funnelwright.plans.scorecards.reruns import FunnelReports
+from funnelwright.sources.dataset import read_table
 from tests.support.results import rows, values
 from tests.support.tables import BING, GOOGLE, ad_stat, lead, spend, write_tables
 
@@ -66,6 +68,61 @@ def test_scorecards_of_a_month_do_not_disturb_each_other(spark, tmp_path):
     }
 
 
+def test_every_missing_market_is_reported(spark, tmp_path, caplog):
+    markets = [(f"Market {number}", "owner", f"Key {number}", number) for number in range(60)]
+    jobs.market_scorecard(spark, write_tables(tmp_path / "data", markets=markets), out=tmp_path)
+    assert "60 markets" in caplog.text and "'Market 59'" in caplog.text
+    assert rows(stored(spark, tmp_path / "missing_markets"), "sort_order") == [(number,) for number in range(60)]
+
+
+def test_a_renamed_family_leaves_no_old_report_or_sheet_in_its_month(spark, tmp_path):
+    leads = [lead("ann", MARCH), lead("ann"), lead("bo"), lead("cy", "2025-07-01")]
+    for family, month in (("Old/Name", MARCH), ("Old/Name", None), ("New", None)):
+        data = write_tables(tmp_path / family, leads=leads, product_families=[("alpha", family, None)])
+        jobs.family_scorecard(spark, data, month=month, out=tmp_path)
+        jobs.family_scorecard_sheet(spark, data, month=month, out=tmp_path)
+    for folder in ("scorecards", "family_sheets"):
+        reports = stored(spark, tmp_path / folder).select("report_month", "family").distinct()
+        assert rows(reports) == [(MARCH, "Old/Name"), (date(2026, 7, 1), "New")]
+    sheet = stored(spark, tmp_path / "family_sheets").where("family = 'New'")
+    assert values(sheet, "valid_leads") == ["—", "2 (+100%)", "—"]
+    assert values(sheet, "valid_leads_trend") == ["flat", "up", "flat"]
+
+
+def test_funnel_reports_go_only_when_withdrawn_or_when_their_leads_are_gone(spark, tmp_path):
+    data, july = write_tables(tmp_path / "data", leads=[lead("ann", MARCH), lead("bo")]), date(2026, 7, 1)
+    jobs.funnel_reports(spark, data, out=tmp_path)
+    assert jobs.funnel_reports(spark, data, months=[july], out=tmp_path).count() == 4
+
+    reports = FunnelReports(spark, read_table(spark, data, "country_market"), tmp_path)
+    reports.withdraw(["valid"], [MARCH])
+    left = rows(reports.read(), "report", "report_month")
+    assert left == [("qualified", MARCH), ("qualified", july), ("valid", july)]
+    rerun = jobs.funnel_reports(spark, write_tables(tmp_path / "none"), reports=["qualified"], out=tmp_path)
+    assert rows(rerun) == [("valid", july, "Italy", 1, 0)]
+
+
+def test_saved_efficiency_tables_hide_doubled_cost_and_are_replaced_by_country(spark, tmp_path):
+    bookings = [spend("1234.5", "2", MARCH), spend(day=MARCH, product="GAM"), spend(day=MARCH, spend_key="Malta")]
+    data = write_tables(tmp_path / "data", spend=bookings)
+    jobs.country_efficiency_report(spark, data, countries=["Italy", "Malta"], out=tmp_path)
+    jobs.country_efficiency_report(spark, write_tables(tmp_path / "none"), countries=["Malta"], out=tmp_path)
+    saved = stored(spark, tmp_path / "efficiency").selectExpr("product", "spend_text", "cpl_text", "left(footnote, 10)")
+    assert rows(saved) == [
+        (None, "$1,235", "$411.50", "Incomplete"),
+        ("ALPHA", "$1,235", "$617.25", None),
+        ("GAM", "—", "—", "Spend is w"),
+    ]
+
+
+def test_any_set_of_months_counts_a_person_once_and_one_month_has_its_own_changes(spark, tmp_path):
+    data = write_tables(tmp_path, leads=[lead("ann", MARCH), lead("ann"), lead("bo", "2026-02-01")])
+    totals = jobs.market_span_totals(spark, data, spans={"fairs": [date(2026, 3, 15), date(2026, 7, 1)], "none": []})
+    assert rows(totals.where("market = 'Italy'"), "span_name", "valid_leads") == [("fairs", 1), ("none", 0)]
+    changes = jobs.scorecard_change_drivers(spark, data, month=MARCH, ytd=False)
+    assert rows(changes, "current_leads", "lead_points") == [(1.0, None)] * 4
+
+
 def test_a_backfill_replaces_only_its_months(spark, tmp_path):
     first = write_tables(tmp_path / "first", leads=[lead("ann", "2026-01-05"), lead("ann", "2026-03-05")])
     second = write_tables(tmp_path / "second", leads=[lead("ann", "2026-01-05"), lead("bo", "2026-02-05")])
@@ -107,6 +164,9 @@ def test_the_trend_report_follows_the_chosen_product_and_saves_top_pages(spark,
     pages = rows(stored(spark, tmp_path / "top_landing_pages"), "country", "url_path", "page_type", "leads_2025")
     assert pages == [("Italy", "/it/five", "Local", 5)]
 
+    jobs.country_trend_report(spark, data, countries=["Italy"], own_locales={"Italy": "it"}, out=tmp_path)
+    assert values(stored(spark, tmp_path / "top_landing_pages"), "page_type") == ["Local /it/"]
+
 
 def test_the_cohort_report_takes_any_region_season_and_horizons(spark, tmp_path):
     leads = [
