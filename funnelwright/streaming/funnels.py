@@ -1,53 +1,80 @@
 """Live, exact counts of people per monthly cohort."""
 
 from abc import abstractmethod
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import named
+from funnelwright.functions.columns import is_true, named
+from funnelwright.functions.numbers import or_zero, ratio
 from funnelwright.functions.predicates import is_converted, is_qualified
 from funnelwright.operators.classify import with_conversion_lag
 from funnelwright.operators.filters import qualified_leads, valid_leads, with_values
 from funnelwright.operators.funnel import horizon_column
-from funnelwright.operators.joins import with_market
+from funnelwright.operators.joins import lookup, with_market
+from funnelwright.operators.totals import sums
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.schemas import FUNNEL_COLUMNS
 from funnelwright.sources.versioned_table import VersionedTable
-from funnelwright.sources.workspace import Output
+from funnelwright.sources.workspace import Output, cached
+from funnelwright.streaming.batch_log import MonthlyLog
 from funnelwright.streaming.job import StreamJob
 
 
 class PeopleCounts(StreamJob):
     """Keeps what is known of each person in each cohort, and the counts that follow from it.
 
-    Exact distinct counts need every person ever seen. That is kept as a table by month of creation rather than
-    as streaming state, so months that no batch touches cost nothing. Knowledge only ever grows, by ``min`` and
-    ``or``, so neither a repeated batch nor the order of batches can change it.
+    Exact distinct counts need every person ever seen. They are logged by month of creation rather than held as
+    streaming state. A batch looks its own people up, logs those about whom it learned something, and moves the counts
+    by the difference. Knowledge only ever grows, by ``min`` and ``or``, so the order of batches cannot change it.
     """
 
     table = "leads"
+    cohort: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, out, rules)
-        self._people = VersionedTable(spark, f"{self.folder}/people", "created_month")
         self._counts = VersionedTable(spark, f"{self.folder}/counts")
 
     @abstractmethod
-    def per_person(self, rows: DataFrame) -> DataFrame:
-        """Reduce transformed rows to one per cohort and person, with the same columns."""
+    def knowledge(self, among: Column) -> Mapping[str, Column]:
+        """Aggregates of those of a person's transformed rows that are ``among`` some, under the rows' own names."""
 
     @abstractmethod
-    def count(self, people: DataFrame) -> DataFrame:
-        """The result rows of the cohorts that these people make up."""
+    def shares(self, person: Column) -> Mapping[str, Column]:
+        """What a person with this knowledge adds to each count of their cohort."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._people.merge(self.per_person(batch), lambda old, new: self.per_person(old.unionByName(new)))
-        counts = self.count(self._people.read(months))
+        if self._counts.progress() == batch_id:
+            return
+        people = MonthlyLog(batch.sparkSession, f"{self.folder}/people", batch.schema, "created_month")
+        person = [*self.cohort, "clean_email"]
+        with cached(batch.groupBy(person).agg(*named(self.knowledge(F.lit(True))))) as arrived:
+            logged = people.read(people.months_in(arrived), before=batch_id)
+            with cached(self._changes(logged, arrived, person)) as changes:
+                people.append(changes.select(*person, "now.*"), batch_id)
+                self._counts.replace(self._moved_counts(changes), progress=batch_id)
+
+    def _changes(self, logged: DataFrame, arrived: DataFrame, person: list[str]) -> DataFrame:
+        """The people of whom more is known ``now`` than ``before``, which is null for a newcomer."""
+        key, is_logged = F.xxhash64(*person).alias("key"), F.col("is_logged")
+        known = lookup(logged.select("*", key), arrived.select(key), "key", "left_semi").drop("key")
+        both = known.withColumn("is_logged", F.lit(True)).unionByName(arrived.withColumn("is_logged", F.lit(False)))
+        states = both.groupBy(person).agg(
+            F.when(F.bool_or(is_logged), F.struct(*named(self.knowledge(is_logged)))).alias("before"),
+            F.struct(*named(self.knowledge(F.lit(True)))).alias("now"),
+        )
+        return states.where(~F.col("now").eqNullSafe(F.col("before")))
+
+    def _moved_counts(self, changes: DataFrame) -> DataFrame:
+        now, before = self.shares(F.col("now")), self.shares(F.col("before"))
+        steps = {name: or_zero(now[name].cast("long")) - or_zero(before[name].cast("long")) for name in now}
+        parts = changes.select(*self.cohort, *named(steps))
         if self._counts.exists():
-            counts = counts.unionByName(self._counts.read().where(~self._people.month.isin(*months)))
-        self._counts.replace(counts)
+            parts = parts.unionByName(self._counts.read())
+        return parts.groupBy(*self.cohort).agg(*sums(*steps))
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -58,8 +85,8 @@ class MarketFunnel(PeopleCounts):
 
     name = "market_funnel"
     columns = (*FUNNEL_COLUMNS, "clean_email", "country")
+    cohort = ("market", "created_month")
 
-    _COHORT = ("market", "created_month")
     _FLAGS = ("valid_leads", "valid_conversions", "qualified_leads", "qualified_conversions")
 
     def __init__(
@@ -72,14 +99,13 @@ class MarketFunnel(PeopleCounts):
         leads = with_market(with_values(valid_leads(rows, self.rules), "created_month"), self._country_market)
         qualified, converted = is_qualified(self.rules), is_converted(self.rules)
         flags = dict(zip(self._FLAGS, (F.lit(True), converted, qualified, qualified & converted)))
-        return leads.select(*self._COHORT, "clean_email", *named(flags))
+        return leads.select(*self.cohort, "clean_email", *named(flags))
 
-    def per_person(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._COHORT, "clean_email").agg(*(F.bool_or(flag).alias(flag) for flag in self._FLAGS))
+    def knowledge(self, among: Column) -> Mapping[str, Column]:
+        return {flag: F.bool_or(among & is_true(F.col(flag))) for flag in self._FLAGS}
 
-    def count(self, people: DataFrame) -> DataFrame:
-        counts = {flag: F.count(F.when(F.col(flag), F.col("clean_email"))) for flag in self._FLAGS}
-        return people.groupBy(*self._COHORT).agg(*named(counts))
+    def shares(self, person: Column) -> Mapping[str, Column]:
+        return {flag: person[flag] & F.col("clean_email").isNotNull() for flag in self._FLAGS}
 
 
 class ConversionHorizons(PeopleCounts):
@@ -87,21 +113,22 @@ class ConversionHorizons(PeopleCounts):
 
     name = "conversion_horizons"
     columns = (*FUNNEL_COLUMNS, "clean_email", "sales_region")
-
-    _COHORT = ("sales_region", "created_month")
+    cohort = ("sales_region", "created_month")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         leads = with_values(qualified_leads(rows, self.rules), "created_month", "clean_email")
-        return with_conversion_lag(leads, self.rules).select(*self._COHORT, "clean_email", "lag_days")
+        return with_conversion_lag(leads, self.rules).select(*self.cohort, "clean_email", "lag_days")
 
-    def per_person(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._COHORT, "clean_email").agg(F.min("lag_days").alias("lag_days"))
+    def knowledge(self, among: Column) -> Mapping[str, Column]:
+        return {"lag_days": F.min(F.when(among, F.col("lag_days")))}
 
-    def count(self, people: DataFrame) -> DataFrame:
-        within = {horizon_column(days): F.count_if(F.col("lag_days") <= days) for days in self.rules.horizons}
-        return people.groupBy(*self._COHORT).agg(
-            F.count("*").alias("leads"), *named(within), F.avg("lag_days").alias("mean_lag_days")
-        )
+    def shares(self, person: Column) -> Mapping[str, Column]:
+        lag = person["lag_days"]
+        within = {horizon_column(days): lag <= days for days in self.rules.horizons}
+        return {"leads": person.isNotNull(), **within, "lags": lag.isNotNull(), "lag_days": lag}
+
+    def result(self) -> DataFrame:
+        return super().result().withColumn("mean_lag_days", ratio("lag_days", "lags")).drop("lag_days", "lags")
 
 
 def stream_market_funnel(

@@ -5,19 +5,20 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from funnelwright.rules import DEFAULT_RULES, Rules
-from funnelwright.sources.dataset import Data, Dataset, as_dataset, typed
+from funnelwright.sources.dataset import Data, as_dataset, typed
 from funnelwright.sources.files import Folder
 from funnelwright.sources.schemas import SCHEMAS, conform
 from funnelwright.sources.workspace import Output, output_folder
+from funnelwright.streaming.replay import TableReplay
 
 # A backlog is worked off in several batches of limited size, so that a stop loses little work.
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-MIN_REPLAY_FILES = 8 * CATCH_UP_BATCHES
 
 
 class StreamJob(ABC):
@@ -52,30 +53,52 @@ class StreamJob(ABC):
         """The result as of the last stored batch."""
 
     def start(self, feed: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Start, or resume from the checkpoint.
+        """Start, or resume from the checkpoint, once the feed has its first file. It may be partitioned.
 
         With an interval such as ``"5 minutes"`` for ``every`` the query keeps running; otherwise it stops once
         it has worked through the files that are there now.
         """
+        self._check_columns(feed)
+        return self._start(feed, files_per_batch, every)
+
+    def catch_up(self, data: Data, feed: str | None = None) -> DataFrame:
+        """Work through the feed, stop, and return the result.
+
+        Without a feed, the rows that the dataset's table has gained since the last run are copied into one.
+        """
+        if feed is None:
+            replay = TableReplay(self.spark, f"{self.folder}/replay", self.table, self.columns)
+            replay.deliver(as_dataset(data))
+            feed = replay.feed
+        else:
+            self._check_columns(feed)
+        backlog = self.spark.read.schema(self.schema).options(**self._layout(feed)).parquet(feed)
+        self._start(feed, _files_per_batch(len(backlog.inputFiles()))).awaitTermination()
+        return self.result()
+
+    def _start(self, feed: str, files_per_batch: int | None, every: str | None = None) -> StreamingQuery:
         # By default Spark would skip a file that was written a week before the newest one it has seen.
-        reader = self._session().readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = self._session().readStream.schema(self.schema).options(**self._layout(feed), maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self.transform(typed(reader.parquet(feed), self.table)).writeStream
+        writer = self.transform(typed(reader.parquet(feed).select(*self.columns), self.table)).writeStream
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.outputMode(self.output_mode).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(self.store).start()
 
-    def catch_up(self, data: Data, feed: str | None = None) -> DataFrame:
-        """Work through the feed, stop, and return the result. Without a feed, the dataset's table is replayed."""
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        if feed is None:
-            feed = self._replay_feed(as_dataset(data))
-            backlog = reader.schema(self.schema).parquet(feed)
-        else:
-            backlog = conform(reader.parquet(feed), self.table)
-        self.start(feed, _files_per_batch(len(backlog.inputFiles()))).awaitTermination()
-        return self.result()
+    def _layout(self, feed: str) -> dict[str, bool]:
+        """Reader options for the feed. Spark either reads columns from folder names or searches all folders."""
+        named_values = {"=" in name for name in Folder(self.spark, feed).names() if not name.startswith(("_", "."))}
+        if len(named_values) > 1:
+            raise ValueError(f"feed {feed} mixes partition folders with other entries, which would not be read")
+        return {"recursiveFileLookup": named_values != {True}}
+
+    def _check_columns(self, feed: str) -> None:
+        """Raise unless the files, or the folder names that the stream will read, provide every declared column."""
+        in_files = self.spark.read.parquet(feed, recursiveFileLookup=True)
+        as_read = self.spark.read.schema(in_files.schema).options(**self._layout(feed)).parquet(feed)
+        in_names = [field for field in SCHEMAS[self.table] if field.name in {*as_read.columns} - {*in_files.columns}]
+        conform(in_files.withColumns({field.name: F.lit(None).cast(field.dataType) for field in in_names}), self.table)
 
     def _session(self) -> SparkSession:
         """The caller's session, or a twin with the same SQL and file-system settings but fewer partitions.
@@ -91,25 +114,6 @@ class StreamJob(ABC):
         session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
         return session
 
-    def _replay_feed(self, dataset: Dataset) -> str:
-        """The table's own folder if it can serve as a feed, or else a copy cut into enough files.
-
-        The copy is made once. New files would look like new rows to a resumed stream.
-        """
-        copy = f"{self.folder}/replay"
-        folder, marker = Folder(self.spark, copy), "_COMPLETE"
-        if marker in folder.names():
-            return copy
-        rows = dataset.open(self.spark, self.table)
-        if dataset.is_plain_parquet(self.table) and len(rows.inputFiles()) >= CATCH_UP_BATCHES:
-            return dataset.path(self.table)
-        writer = rows.select(*self.columns).write.option(
-            "maxRecordsPerFile", math.ceil(rows.count() / MIN_REPLAY_FILES)
-        )
-        writer.mode("overwrite").parquet(copy)
-        folder.publish_text(marker, "")
-        return copy
-
 
 def _files_per_batch(files: int) -> int:
     """An even share of the files, but never so many that none is left for the last batch."""

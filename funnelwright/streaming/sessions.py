@@ -1,38 +1,38 @@
 """Buying episodes, kept current as enquiries arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
+from funnelwright.functions.columns import is_true
+from funnelwright.functions.dates import month_of
+from funnelwright.functions.numbers import or_zero
 from funnelwright.functions.predicates import is_converted
 from funnelwright.operators.filters import qualified_leads, with_values
 from funnelwright.operators.joins import lookup
-from funnelwright.operators.sessions import enquiry_sessions
+from funnelwright.operators.sessions import enquiry_sessions, extended_sessions
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data
 from funnelwright.sources.schemas import FUNNEL_COLUMNS
-from funnelwright.sources.versioned_table import VersionedTable
-from funnelwright.sources.workspace import Output
-from funnelwright.streaming.batch_log import BatchLog
+from funnelwright.sources.versioned_table import UNDATED, VersionedTable
+from funnelwright.sources.workspace import Output, cached
+from funnelwright.streaming.batch_log import MonthlyLog
 from funnelwright.streaming.job import StreamJob
 
 GAP_DAYS = 30
 
-_ENQUIRIES = StructType(
-    [
-        StructField("clean_email", StringType()),
-        StructField("lead_id", LongType()),
-        StructField("created_date", DateType()),
-        StructField("converted", BooleanType()),
-    ]
-)
+# A session is filed under its first month, but the few that last longer than this are filed together. So all that
+# are near a date lie there or in the months around it.
+SHORT_SESSION_DAYS = 60
+
+_SESSION = ["clean_email", "first_date"]
 
 
 class EnquirySessions(StreamJob):
     """Keeps one row per person and session, without the sessions that later rows have superseded.
 
-    Spark's session windows need a watermark, and would drop the late row that joins two old sessions. Here
-    enquiries are logged, and the sessions of the people in a batch are rebuilt from that log.
+    Spark's session windows need a watermark, and would drop the late row that joins two old sessions. Here a batch
+    is merged with the stored sessions near its dates. A merged session keeps the record count of its largest part
+    and adds the records that this part lacks, so the endless session of a shared address is never counted again.
     """
 
     name = "enquiry_sessions"
@@ -44,39 +44,79 @@ class EnquirySessions(StreamJob):
     ) -> None:
         super().__init__(spark, out, rules)
         self._gap_days = gap_days
-        self._enquiries = BatchLog(spark, f"{self.folder}/enquiries", _ENQUIRIES)
-        self._sessions = VersionedTable(spark, f"{self.folder}/sessions", "first_date")
+        self._sessions = VersionedTable(spark, f"{self.folder}/sessions", "filed_under")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         leads = with_values(qualified_leads(rows, self.rules), "created_date").where(F.col("clean_email") != "")
-        return leads.withColumn("converted", is_converted(self.rules)).select(*_ENQUIRIES.names)
+        return leads.select("clean_email", "lead_id", "created_date", is_converted(self.rules).alias("converted"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._enquiries.append(batch.distinct(), batch_id)
-        log = self._enquiries.read()
-        if not self._sessions.exists():
-            self._sessions.replace(enquiry_sessions(log, self._gap_days))
+        if self._sessions.progress() == batch_id:
             return
-        people = log.where(F.col("batch_id") == batch_id).select("clean_email").distinct()
-        # Without a shuffle by record, a shared address would stay in the one partition that the join gave it.
-        history = lookup(log, people, "clean_email", "left_semi").repartition("clean_email", "lead_id")
-        stored = self._sessions.read().join(people, "clean_email", "left_semi")
-        self._sessions.merge(_differences(stored, enquiry_sessions(history, self._gap_days)), _apply_differences)
+        log = MonthlyLog(batch.sparkSession, f"{self.folder}/enquiries", batch.schema, "created_date")
+        with cached(batch.distinct()) as arrived:
+            log.append(arrived, batch_id)
+            if self._sessions.exists():
+                self._merge(arrived, log, batch_id)
+            else:
+                self._sessions.replace(_filed(enquiry_sessions(arrived, self._gap_days)), progress=batch_id)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
-
-
-def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The sessions on one side only, so that months without a real change are not rewritten."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(rebuilt.withColumn("is_new", F.lit(True)))
-    sides = both.groupBy(*rebuilt.columns).agg(F.count("*").alias("sides"), F.bool_or("is_new").alias("is_new"))
-    return sides.where(F.col("sides") == 1).drop("sides")
-
-
-def _apply_differences(sessions: DataFrame, differences: DataFrame) -> DataFrame:
-    untouched = sessions.join(differences, ["clean_email", "first_date"], "left_anti")
-    return untouched.unionByName(differences.where("is_new").drop("is_new"))
+        return self._sessions.read().drop("filed_under")
+
+    def _merge(self, arrived: DataFrame, log: MonthlyLog, batch_id: int) -> None:
+        earliest = F.date_sub("created_date", self._gap_days + SHORT_SESSION_DAYS)
+        around = _months_between(arrived, earliest, F.date_add("created_date", self._gap_days))
+        people = arrived.select("clean_email").distinct()
+        near = lookup(self._sessions.read({UNDATED, *around}), people, "clean_email", "left_semi")
+        with cached(extended_sessions(near, arrived, self._gap_days)) as merged:
+            superseded = _filed(merged.select("clean_email", F.inline("parts")))
+            months = self._sessions.months_in(superseded.unionByName(_filed(merged), allowMissingColumns=True))
+            untouched = lookup(self._sessions.read(months), superseded.select(_SESSION), _SESSION, "left_anti")
+            with cached(_joining_records(merged, arrived, log, batch_id)) as joining:
+                sessions = _with_records(merged, joining, log, batch_id)
+                self._sessions.replace(_filed(sessions), months, progress=batch_id, carried=untouched)
+
+
+def _filed(sessions: DataFrame) -> DataFrame:
+    is_short = F.datediff("last_date", "first_date") <= SHORT_SESSION_DAYS
+    return sessions.withColumn("filed_under", F.when(is_short, F.col("first_date")))
+
+
+def _months_between(rows: DataFrame, first_day: Column, last_day: Column) -> set[str]:
+    """The names of the months that any row's span reaches. The calendar bounds their number."""
+    months = F.explode(F.sequence(month_of(first_day), month_of(last_day), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    return {month for (month,) in rows.select(months).distinct().select(F.col("month").cast("string")).collect()}
+
+
+def _logged_in(parts: DataFrame, log: MonthlyLog, batch_id: int) -> DataFrame:
+    """The earlier enquiries that make up the ``part`` of each row."""
+    first_day, last_day = F.col("part.first_date"), F.col("part.last_date")
+    enquiries = log.read(_months_between(parts, first_day, last_day), before=batch_id)
+    return lookup(enquiries, parts, "clean_email").where(F.col("created_date").between(first_day, last_day))
+
+
+def _joining_records(merged: DataFrame, arrived: DataFrame, log: MonthlyLog, batch_id: int) -> DataFrame:
+    """Each session's distinct records among the new enquiries and its smaller parts."""
+    new = lookup(arrived, merged.select(*_SESSION, "last_date"), "clean_email")
+    new = new.where(F.col("created_date").between(F.col("first_date"), F.col("last_date")))
+    smaller = merged.select(*_SESSION, F.explode(F.slice("parts", 2, F.size("parts"))).alias("part"))
+    record = [*_SESSION, "lead_id"]
+    return new.select(record).union(_logged_in(smaller, log, batch_id).select(record)).distinct()
+
+
+def _with_records(merged: DataFrame, joining: DataFrame, log: MonthlyLog, batch_id: int) -> DataFrame:
+    """The finished sessions. Parquet's statistics on ``lead_id`` skip most of the log in the search for repeats."""
+    largest, record = F.get("parts", 0), [*_SESSION, "lead_id"]
+    counted = _logged_in(merged.select(*_SESSION, largest.alias("part")), log, batch_id)
+    counted = counted.where(F.col("lead_id").between(*joining.agg(F.min("lead_id"), F.max("lead_id")).first()))
+    added = joining.join(counted.select(record), record, "left_anti").groupBy(_SESSION).count()
+    return merged.join(added, _SESSION, "left").select(
+        *_SESSION,
+        "last_date",
+        (or_zero(largest["records"]) + or_zero("count")).alias("records"),
+        is_true(F.col("has_conversion")).alias("has_conversion"),
+    )
 
 
 def stream_enquiry_sessions(

@@ -1,20 +1,27 @@
 """Streams must reach the batch answer whatever the order of arrival, and across a stop at the worst moment."""
 
 import os
+import random
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from funnelwright import SchemaError, jobs
+from funnelwright import Dataset, SchemaError, jobs
 from funnelwright.sources.dataset import read_table
+from funnelwright.sources.schemas import SCHEMAS
+from funnelwright.sources.versioned_table import VersionedTable
+from funnelwright.streaming.batch_log import MonthlyLog
 from funnelwright.streaming.costs import AdRollingRates, MarketSpend
 from funnelwright.streaming.funnels import ConversionHorizons, MarketFunnel
 from funnelwright.streaming.intake import LeadIntake
 from funnelwright.streaming.sessions import EnquirySessions
 from tests.support.awkward import AwkwardTables
 from tests.support.results import assert_same_rows, rows, stated_result
-from tests.support.tables import ad_stat, lead, spend, write_rows, write_tables
+from tests.support.tables import ad_stat, arrow_table, lead, spend, table_frame, write_rows, write_tables
 
 STREAMS = [
     (LeadIntake, None, jobs.stream_lead_intake),
@@ -24,6 +31,7 @@ STREAMS = [
     (MarketSpend, "markets", jobs.stream_market_spend),
     (AdRollingRates, None, jobs.stream_ad_rolling_rates),
 ]
+LAYOUTS = ["flat", "partitioned", "partitioned feed"]
 
 
 @pytest.fixture(scope="module")
@@ -95,15 +103,101 @@ def test_a_table_is_replayed_in_several_batches_and_only_once(spark, tmp_path):
     assert SparkSession.getActiveSession().conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_table_of_many_files_is_its_own_feed_and_an_old_file_still_counts(spark, tmp_path):
+@pytest.mark.parametrize("as_feed", [False, True])
+def test_a_file_added_later_counts_however_old_it_is(spark, tmp_path, as_feed):
     table = tmp_path / "data/ad_stats.parquet"
-    for part in range(4):
+    choices = {"feed": str(table) if as_feed else None, "out": tmp_path}
+    for part in range(2):
         write_rows(table / f"{part}.parquet", "ad_stats", [ad_stat()])
-    jobs.stream_ad_rolling_rates(spark, table.parent, out=tmp_path)
-    write_rows(table / "late.parquet", "ad_stats", [ad_stat()])
-    os.utime(table / "late.parquet", (1e9, 1e9))
-    assert rows(jobs.stream_ad_rolling_rates(spark, table.parent, out=tmp_path), "ad_clicks") == [(50,)] * 4
-    assert not (tmp_path / "ad_rolling_rates/replay").exists()
+    jobs.stream_ad_rolling_rates(spark, table.parent, **choices)
+    write_rows(table / "late part.parquet", "ad_stats", [ad_stat()])
+    os.utime(table / "late part.parquet", (1e9, 1e9))
+    assert rows(jobs.stream_ad_rolling_rates(spark, table.parent, **choices), "ad_clicks") == [(30,)] * 4
+    assert (tmp_path / "ad_rolling_rates/replay").exists() != as_feed
+
+
+def test_a_rewritten_or_computed_table_feeds_only_the_rows_it_gained(spark, tmp_path):
+    for bookings in (1, 2):
+        data = write_tables(tmp_path / "data", spend=[spend("10")] * bookings)
+        assert rows(jobs.stream_market_spend(spark, data, out=tmp_path), "cost_usd") == [(10 * bookings,)]
+    computed = Dataset(data, tables={"spend": table_frame(spark, "spend", [spend("10")] * 3)})
+    assert rows(jobs.stream_market_spend(spark, computed, out=tmp_path), "cost_usd") == [(30,)]
+
+
+@pytest.fixture(scope="module")
+def grown(spark, tables, tmp_path_factory):
+    """Each stream's result on a folder that gained files after a first run. Several run at a time."""
+    root, pool = tmp_path_factory.mktemp("layouts"), ThreadPoolExecutor(max_workers=6)
+    whole = write_tables(root / "whole", **tables)
+    partition_columns = {"leads": "product_line", "spend": "lead_type", "ad_stats": "network"}
+
+    def run(stream, job, layout):
+        folder, column = root / f"{stream.name}-{layout}", partition_columns[stream.table]
+        table, arrivals = folder / f"{stream.table}.parquet", tables[stream.table]
+        for fixed in ("markets", "country_market"):
+            write_rows(folder / f"{fixed}.parquet", fixed, pq.read_table(f"{whole}/{fixed}.parquet").to_pylist())
+        for is_late in (False, True):
+            part = [row for row in arrivals if (row[column] in ("AD_GROUP", "All Leads", "SEARCH")) == is_late]
+            pq.write_to_dataset(arrow_table(SCHEMAS[stream.table], part), table, None if layout == "flat" else [column])
+            result = job(spark, folder, feed=str(table) if layout == "partitioned feed" else None, out=folder / "out")
+        return rows(result), stated_result(job, whole)[1]
+
+    yield {(job, layout): pool.submit(run, stream, job, layout) for stream, _, job in STREAMS for layout in LAYOUTS}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("job", [job for _, _, job in STREAMS])
+def test_the_layout_of_a_table_does_not_change_the_result(grown, job, layout):
+    assert_same_rows(*grown[job, layout].result())
+
+
+@pytest.mark.parametrize("job", [jobs.stream_market_funnel, jobs.stream_conversion_horizons])
+def test_only_people_about_whom_a_batch_has_news_are_written(spark, tmp_path, job):
+    data, known = write_tables(tmp_path / "data"), [lead("ann"), lead("bo", lag=3)]
+    for part, arrivals in enumerate([known, known, [*known, lead("ann", lag=9)]]):
+        write_rows(tmp_path / f"feed/{part}.parquet", "leads", arrivals)
+        job(spark, data, feed=str(tmp_path / "feed"), out=tmp_path / "out")
+    [people] = (tmp_path / "out").glob("*/people")
+    written = spark.read.parquet(str(people)).selectExpr("batch_id", "left(clean_email, 2)")
+    assert rows(written) == [(0, "an"), (0, "bo"), (2, "an")]
+
+
+def test_a_one_row_batch_reads_only_the_months_around_it(spark, tmp_path, monkeypatch):
+    def recording(kind, months_read):
+        read = kind.read
+
+        def noting(table, months, **more):
+            months_read.update(months)
+            return read(table, months, **more)
+
+        monkeypatch.setattr(kind, "read", noting)
+
+    feed, stream, logged, stored = tmp_path / "feed", EnquirySessions(spark, tmp_path), set(), set()
+    write_rows(feed / "0.parquet", "leads", [lead("ann", date(2025, month, 5)) for month in range(1, 13, 2)])
+    stream.start(str(feed)).awaitTermination()
+    recording(MonthlyLog, logged)
+    recording(VersionedTable, stored)
+    write_rows(feed / "1.parquet", "leads", [lead("ann", "2025-07-01")])
+    stream.start(str(feed)).awaitTermination()
+    assert (logged, stored) == ({"2025-07-01"}, {"undated", *(f"2025-0{month}-01" for month in range(4, 8))})
+
+
+def test_sessions_that_grow_and_join_count_a_redated_record_once(spark, tmp_path):
+    rng = random.Random(4)
+    enquiries = [
+        lead(f"p{rng.randrange(8)}", date(2025, 1, 1) + timedelta(rng.randrange(700)), lead_id=rng.randrange(15))
+        for _ in range(300)
+    ]
+    data = write_tables(tmp_path, leads=enquiries)
+    assert rows(jobs.stream_enquiry_sessions(spark, data)) == stated_result(jobs.stream_enquiry_sessions, data)[1]
+
+
+def test_a_feed_with_files_beside_its_partitions_is_rejected(spark, tmp_path):
+    for name in ("0.parquet", "day=1/0.parquet"):
+        write_rows(tmp_path / "feed" / name, "leads", [lead()])
+    with pytest.raises(ValueError, match="mixes partition folders"):
+        jobs.stream_lead_intake(spark, tmp_path, feed=str(tmp_path / "feed"), out=tmp_path)
 
 
 def test_a_feed_of_the_wrong_table_is_rejected(spark, tmp_path):
