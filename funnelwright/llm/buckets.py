@@ -1,6 +1,7 @@
 """Sending very many small items through a shuffle in bulk, and finding the keys that would crowd one bucket."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.llm.frames import task_count
 from funnelwright.llm.words import run_starts
+from funnelwright.sources.workspace import materialize
 
 # The table of hot shingles is sent to every task, so it has a fixed size (16 MB). It only steers load: a shingle
 # that is not in it takes the ordinary way and gives the same results.
@@ -52,10 +54,16 @@ def sightings(shingles: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def hot_shingles(seen: DataFrame) -> pd.Series:
-    """The total ``sightings`` of the most frequent shingles, indexed by ``shingle``."""
+    """The total ``sightings`` of the most frequent shingles, indexed by ``shingle``.
+
+    A histogram of the totals shows from which one on they fit in the table, so nothing is sorted.
+    """
     totals = seen.where(F.col("shingle").isNotNull()).groupBy("shingle").agg(F.sum("sightings").alias("total"))
-    hot = totals.where(F.col("total") >= HOT_FROM_SIGHTINGS).orderBy(F.desc("total"), "shingle").limit(HOT_SHINGLES)
-    table = hot.toArrow()
+    frequent, level = materialize(totals.where(F.col("total") >= HOT_FROM_SIGHTINGS), "hot"), F.floor(F.log2("total"))
+    histogram = sorted(frequent.groupBy(level).count().collect(), reverse=True)
+    reached = accumulate(count for _, count in histogram)
+    fitting = [row[0] for row, size in zip(histogram, reached) if size <= HOT_SHINGLES]
+    table = frequent.where(level.isin(fitting)).toArrow()
     return pd.Series(table["total"].to_numpy(), index=table["shingle"].to_numpy().view(np.uint64))
 
 
