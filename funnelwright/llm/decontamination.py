@@ -9,7 +9,7 @@ document are verified word for word.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.llm.frames import row_key, unwrapped, wrapped
+from funnelwright.llm.frames import row_key, unwrapped, with_findings, wrapped
 from funnelwright.llm.tokens import (
     BARE_WORD,
     ascii_lower,
@@ -57,12 +57,12 @@ def find_contamination(
     matches = lookup(sieved(corpus, prefixes), prefixes, "shingle")
     aligned = matches.withColumn("start", F.col("position") - F.col("offset"))
     fitting = aligned.where(F.col("start").between(0, F.col("n_words") - F.col("length")))
-    candidates = fitting.groupBy(*key).agg(F.collect_set(F.struct("start", "length", "window")).alias("candidates"))
+    candidates = fitting.groupBy(*key).agg(F.collect_set(F.struct("start", "length")).alias("candidates"))
 
-    suspects = lookup(rows, materialize(candidates, "candidates"), list(key))
-    findings = _findings(materialize(_occurrences(suspects, list(key)), "occurrences"), item_windows, list(key))
+    spelled = _spelled_candidates(with_findings(rows, candidates, key, "inner"), list(key))
+    occurrences = materialize(lookup(spelled, prefixes.select("window"), "window", "left_semi"), "occurrences")
     return unwrapped(
-        lookup(rows, materialize(findings, "findings"), list(key), "left"),
+        with_findings(rows, _findings(occurrences, item_windows, list(key)), key),
         n_words=match_count(F.col("text"), BARE_WORD),
         n_hit=F.coalesce("n_hit", F.lit(0)).cast("long"),
         hit_spans=F.coalesce("hit_spans", F.array()),
@@ -94,12 +94,12 @@ def _prefixes(item_windows: DataFrame, corpus: DataFrame, width: int) -> DataFra
     return rarest.where(F.col("token.frequency") > 0).select("window", "length", "token.offset", "token.shingle")
 
 
-def _occurrences(suspects: DataFrame, key: list[str]) -> DataFrame:
-    """The candidates at whose ``start`` the text really has the window's words."""
+def _spelled_candidates(suspects: DataFrame, key: list[str]) -> DataFrame:
+    """For each candidate, the ``window`` of words that its text really has from ``start`` on."""
     split = suspects.select(*key, "candidates", bare_words(F.col("text")).alias("words"))
     found = ascii_lower(F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " "))
     each = split.select(*key, "words", F.inline("candidates"))
-    return each.where(found == F.col("window")).drop("words")
+    return each.withColumn("window", found).drop("words")
 
 
 def _findings(occurrences: DataFrame, item_windows: DataFrame, key: list[str]) -> DataFrame:

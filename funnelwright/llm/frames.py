@@ -1,8 +1,16 @@
 """Conventions that the operators share for the DataFrames they are given."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.operators.joins import is_small
+from funnelwright.sources.workspace import materialize
+
+# Findings are broadcast only if, spelled out as JSON, they take at most this many bytes.
+BROADCAST_FINDINGS_BYTES = 32 << 20
+
 
 def task_count(rows: DataFrame) -> int:
     """Into how many partitions the session splits a shuffle."""
@@ -14,6 +22,18 @@ def row_key(id_col: str, text_col: str) -> dict[str, Column]:
     return {"id_hash": F.xxhash64(id_col), "text_hash": F.xxhash64(text_col)}
 
 
+def with_findings(texts: DataFrame, findings: DataFrame, on: Iterable[str], how: str = "left") -> DataFrame:
+    """Join what was found back to the texts, which are shuffled only if the findings are too large to broadcast.
+
+    Findings compress so well that a small file proves little, so their plain size is measured too. Either way they
+    are the side that is hashed, and the texts are never sorted.
+    """
+    stored = materialize(findings, "findings")
+    plain_size = stored.agg(F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)))
+    fits = is_small(stored) and plain_size.first()[0] <= BROADCAST_FINDINGS_BYTES
+    return texts.join(stored.hint("broadcast" if fits else "shuffle_hash"), list(on), how)
+
+
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     """Working columns beside the caller's whole ``row``, in which no name can clash with them."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

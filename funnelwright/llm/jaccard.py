@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.llm.frames import unwrapped, wrapped
+from funnelwright.llm.frames import unwrapped, with_findings, wrapped
 from funnelwright.llm.prefixes import PREFIXED_SETS, similar_pairs, with_prefixes
 from funnelwright.llm.shingle_sets import ShingleSets
 from funnelwright.operators.components import connected_components
@@ -83,8 +83,8 @@ def drop_near_duplicates(
     """
     rows = wrapped(docs, doc_id=F.col(id_col).cast("long"), text=F.col(text_col))
     classes = near_duplicate_classes(rows, width=width, threshold=threshold)
-    later = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "duplicates")
-    kept = lookup(rows, later, "doc_id", "left_anti")
+    later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    kept = with_findings(rows, later, ["doc_id"], "left_anti")
 
     shared_ids = materialize(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
     if shared_ids.isEmpty():

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from funnelwright.llm.frames import row_key, unwrapped, wrapped
+from funnelwright.llm.frames import row_key, unwrapped, with_findings, wrapped
 from funnelwright.llm.mentions import DISCOVERED, candidate_spans, known_spans
 from funnelwright.llm.tokens import BARE_WORD, caseless_words, shingle_at, shingle_rows, sieved
 from funnelwright.llm.words import chunks
@@ -75,8 +75,8 @@ def find_personal_data(
     judged = lookup(mentions, trusted, "instance", "left")
     reported = judged.where((F.col("kind") != DISCOVERED) | F.col("trust").isNotNull())
     ordered = F.array_sort(F.collect_set(F.struct("place", F.struct("kind", "start", "end").alias("span"))))
-    findings = materialize(reported.groupBy(*key).agg(ordered["span"].alias("spans")), "findings")
-    return unwrapped(lookup(rows, findings, list(key), "left"), spans=F.coalesce("spans", F.array()))
+    findings = reported.groupBy(*key).agg(ordered["span"].alias("spans"))
+    return unwrapped(with_findings(rows, findings, key), spans=F.coalesce("spans", F.array()))
 
 
 def redact(found: DataFrame, text_col: str = "text") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from funnelwright.llm.buckets import bucket_count, bundled, hot_shingles, padded, sightings, unbundled
+from funnelwright.llm.frames import with_findings
 from funnelwright.llm.words import Words, chunked, hashed, run_starts, scrambled, window_hashes
 from funnelwright.operators.joins import lookup
 from funnelwright.sources.workspace import materialize
@@ -66,7 +67,7 @@ class ShingleSets:
 
         key = ["doc_id", "text_hash"]
         spare = profiles.select(key).join(members.where("doc_id = original"), key, "left_anti")
-        originals = lookup(texts, materialize(spare, "spare"), key, "left_anti").select("doc_id", "text")
+        originals = with_findings(texts, spare, key, "left_anti").select("doc_id", "text")
         return cls(width, members, originals, hot_shingles(census))
 
     def with_tokens(self, describe: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

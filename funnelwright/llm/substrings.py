@@ -6,7 +6,8 @@ which moves about three times the text instead of once per window that a word is
 minimum substring partitioning", 2013).
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelwright.llm.buckets import bucket_count, by_bucket, hot_shingles, padded, sightings
-from funnelwright.llm.frames import row_key, unwrapped, wrapped
+from funnelwright.llm.frames import row_key, unwrapped, with_findings, wrapped
 from funnelwright.llm.words import (
     Words,
     chunked,
@@ -33,11 +34,16 @@ from funnelwright.llm.words import (
     sliding,
     window_hashes,
 )
-from funnelwright.operators.joins import lookup
 from funnelwright.sources.workspace import materialize
 
 WINDOWS_PER_BUCKET = 400_000
 
+# A task remembers about this many of the frequent super-k-mers that it has sent.
+REMEMBERED_STRINGS = 100_000
+
+# The bit of a rank that puts frequent phrases last.
+_FREQUENT = np.uint64(1 << 63)
+
 _CENSUS = pa.schema({"words": pa.int64(), "shingle": pa.int64(), "sightings": pa.int64()})
 
 # Where a super-k-mer comes from: its text's row key, its first word and the number of windows in it.
@@ -68,9 +74,11 @@ def remove_repeated_passages(
 
     pack = partial(_pack, window, minimiser, hot_shingles(census).index, buckets)
     parcels = rows.select(*key, "text").mapInArrow(pack, "bucket long, strings binary, origins binary")
-    runs = parcels.groupBy("bucket").applyInArrow(
-        lambda bucket: _repeated_runs(window, bucket), "id_hash long, text_hash long, start long, stop long"
-    )
+
+    def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _repeated_runs(window, *_unpack(bucket))
+
+    runs = parcels.groupBy("bucket").applyInArrow(count, "id_hash long, text_hash long, start long, stop long")
 
     # Runs of windows do not overlap, so where one stops and the next starts the two are one.
     starts, stops = F.collect_set("start"), F.collect_set("stop")
@@ -82,8 +90,7 @@ def remove_repeated_passages(
     def cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(window, texts[part], starts[part], stops[part]) for part in chunks(texts)])
 
-    marked = lookup(rows, materialize(passages, "passages"), list(key), "left")
-    result = marked.select("row", cut("text", "starts", "stops").alias("cut"))
+    result = with_findings(rows, passages, key).select("row", cut("text", "starts", "stops").alias("cut"))
     return unwrapped(result, **{name: F.col("cut")[name] for name in ("n_words", "n_removed", "kept_text")})
 
 
@@ -102,7 +109,7 @@ def _super_kmers(words: Words, window: int, minimiser: int, hot: pd.Index) -> tu
     """
     phrases = window_hashes(words.hashes(), minimiser)
     ranks = phrases >> np.uint64(1)
-    ranks[hot.get_indexer(phrases) >= 0] |= np.uint64(1 << 63)
+    ranks[hot.get_indexer(phrases) >= 0] |= _FREQUENT
     starts = words.window_starts(window)
     lowest = sliding(ranks, window - minimiser + 1, np.minimum)[starts]
     firsts = run_starts(lowest, words.owners[starts])
@@ -114,10 +121,10 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     """Per chunk of texts and bucket, the super-k-mers as compressed lines and their origins.
 
-    A super-k-mer that the chunk has already sent twice is known to repeat. It travels without its words, to a
-    bucket chosen by its origin, so that a passage with a great many copies does not crowd one task.
+    One that is all frequent phrases and that the task has already sent twice is known to repeat. It travels without
+    its words, to a bucket chosen by its origin, so that a passage with a great many copies does not crowd one task.
     """
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress, sent = zstandard.ZstdCompressor(level=1).compress, Counter()
     for batch in chunked(batches):
         words = Words(batch["text"])
         firsts, windows, lowest = _super_kmers(words, window, minimiser, hot)
@@ -128,10 +135,9 @@ def _pack(
         origins = np.rec.fromarrays([*keys, firsts - words.bounds[owners], windows], dtype=_ORIGIN)
         strings = _spelled(words, firsts, firsts + windows + window - 1)
 
-        settled = pd.Index(strings).duplicated()
-        settled[settled] = pd.Index(strings[settled]).duplicated()
-        strings[settled] = b""
-        routes = np.where(settled, (origins.id_hash + origins.start).view(np.uint64), lowest)
+        sent = sent if len(sent) < REMEMBERED_STRINGS else Counter()
+        strings[lowest >= _FREQUENT] = np.array(list(_twice_at_most(strings[lowest >= _FREQUENT], sent)), object)
+        routes = np.where(strings.astype(bool), lowest, (origins.id_hash + origins.start).view(np.uint64))
 
         order, numbers, bounds = by_bucket(scrambled(routes), buckets)
         strings, origins = strings[order], np.asarray(origins)[order]
@@ -153,13 +159,25 @@ def _spelled(words: Words, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.array([line[a : b - 1] for a, b in zip(places[starts].tolist(), places[stops].tolist())], object)
 
 
-def _repeated_runs(window: int, bucket: pa.Table) -> pa.Table:
-    """Sort one bucket's windows and return the runs of repeated ones, as half-open ranges of their first words."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    lines = b"\n".join(map(decompress, bucket["strings"].to_pylist()))
-    words = Words(pc.split_pattern(pa.array([lines], pa.large_binary()).view(pa.large_string()), "\n").flatten())
-    origins = np.frombuffer(b"".join(bucket["origins"].to_pylist()), _ORIGIN)
+def _twice_at_most(strings: Iterable[bytes], seen: Counter) -> Iterator[bytes]:
+    """The strings, with each one empty from its third copy on. Two copies prove all its windows repeated."""
+    for string in strings:
+        seen[string] += 1
+        yield string if seen[string] <= 2 else b""
+
+
+def _unpack(bucket: Iterator[pa.RecordBatch]) -> tuple[Words, np.ndarray]:
+    """One bucket's super-k-mers and their origins. Further copies of a string are emptied as they stream in."""
+    decompress, seen, lines, origins = zstandard.ZstdDecompressor().decompress, Counter(), [], []
+    for parcels in bucket:
+        origins += parcels["origins"].to_pylist()
+        for strings in parcels["strings"].to_pylist():
+            lines += _twice_at_most(decompress(strings).split(b"\n"), seen)
+    return Words(pa.array(lines, pa.large_binary()).view(pa.large_string())), np.frombuffer(b"".join(origins), _ORIGIN)
 
+
+def _repeated_runs(window: int, words: Words, origins: np.ndarray) -> pa.RecordBatch:
+    """Sort one bucket's windows and return the runs of repeated ones, as half-open ranges of their first words."""
     repeated = repeated_windows(words, window)
     firsts = run_starts(repeated - np.arange(len(repeated)), words.owners[repeated])
     owners = words.owners[repeated[firsts]]
@@ -169,7 +187,7 @@ def _repeated_runs(window: int, bucket: pa.Table) -> pa.Table:
 
     runs = np.concatenate([found, origins[words.counts == 0]])
     starts = runs["start"].astype(np.int64)
-    return pa.table(
+    return pa.record_batch(
         {"id_hash": runs["id_hash"], "text_hash": runs["text_hash"], "start": starts, "stop": starts + runs["windows"]}
     )
 
