@@ -14,9 +14,9 @@ from funnelwright.llm.frames import unwrapped, wrapped
 from funnelwright.operators.joins import lookup
 from funnelwright.sources.workspace import materialize
 
-# Keys are summed in this many bands per unit of their logarithm. Whatever the qualities, a band is then expected to
-# hold under one in 44,000 of a source's documents, and only one band per source is ever sorted.
-BANDS = 16_384
+# Keys are summed in ever finer bands, this many per unit of their logarithm. Whatever the qualities, one of the finest
+# is expected to hold less than a millionth of a source's documents.
+BANDS = (1 << 3, 1 << 11, 1 << 19)
 
 
 def mix_sources(
@@ -111,24 +111,25 @@ def _targets(draws: DataFrame, weights: DataFrame, budget: float, max_epochs: in
 def _last_keys(draws: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source with a fractional epoch, the ``last_key`` at which its running size is nearest to the rest.
 
-    The running size is summed over bands first. Documents are sorted only in the band where the budget runs out.
+    The running size is summed over a few hundred bands of keys, and then again within the band where the budget runs
+    out. Only the documents of the last such band are ever sorted, so a large source is no hot key.
     """
 
     def before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
 
-    banded = draws.withColumn("band", F.floor(F.col("key") * BANDS))
-    bands = banded.groupBy("source", "band").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
-    bands = lookup(bands, targets.select("source", "rest"), "source").select(
-        "source",
-        "band",
-        "size",
-        (F.col("rest") - before("band")).alias("left"),
-        F.lag("key").over(Window.partitionBy("source").orderBy("band")).alias("earlier_key"),
-    )
-    last_bands = materialize(bands.where((F.col("left") > 0) & (F.col("left") <= F.col("size"))).drop("size"), "bands")
+    budgets = targets.select("source", F.col("rest").alias("left"), F.lit(None).cast("double").alias("earlier_key"))
+    contested = lookup(draws, budgets, "source")
+    for per_unit in BANDS:
+        band = F.floor(F.col("key") * per_unit).alias("band")
+        bands = contested.groupBy("source", band, "left", "earlier_key")
+        previous = F.lag("key").over(Window.partitionBy("source").orderBy("band"))
+        bands = bands.agg(F.sum("size").alias("size"), F.max("key").alias("key")).withColumns(
+            {"left": F.col("left") - before("band"), "earlier_key": F.coalesce(previous, "earlier_key")}
+        )
+        last = bands.where((F.col("left") > 0) & (F.col("left") <= F.col("size"))).drop("size", "key")
+        contested = lookup(draws.select("*", band), materialize(last, "bands"), ["source", "band"])
 
-    contested = lookup(banded, last_bands, ["source", "band"])
     keys = contested.groupBy("source", "key", "left", "earlier_key").agg(F.sum("size").alias("size"))
     taken = F.when(before("key") + F.col("size") / 2 <= F.col("left"), F.col("key")).otherwise(F.col("earlier_key"))
     return keys.select("source", taken.alias("key")).groupBy("source").agg(F.max("key").alias("last_key"))

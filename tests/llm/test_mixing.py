@@ -25,7 +25,7 @@ def reshared(sizes: dict, weights: dict, budget: float, max_epochs: int) -> dict
     return targets
 
 
-@pytest.mark.parametrize("bands", [2, mixing.BANDS])
+@pytest.mark.parametrize("bands", [(1, 4), mixing.BANDS])
 def test_a_mix_takes_whole_epochs_and_then_the_lowest_keys(spark, monkeypatch, bands):
     monkeypatch.setattr(mixing, "BANDS", bands)
     rng = random.Random(6)
