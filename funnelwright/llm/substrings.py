@@ -7,7 +7,7 @@ minimum substring partitioning", 2013).
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -38,9 +38,6 @@ from funnelwright.sources.workspace import materialize
 
 WINDOWS_PER_BUCKET = 400_000
 
-# A task remembers about this many of the frequent super-k-mers that it has sent.
-REMEMBERED_STRINGS = 100_000
-
 # The bit of a rank that puts frequent phrases last.
 _FREQUENT = np.uint64(1 << 63)
 
@@ -121,10 +118,10 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     """Per chunk of texts and bucket, the super-k-mers as compressed lines and their origins.
 
-    One that is all frequent phrases and that the task has already sent twice is known to repeat. It travels without
-    its words, to a bucket chosen by its origin, so that a passage with a great many copies does not crowd one task.
+    An empty line stands for a super-k-mer that is already known to repeat. It goes to a bucket chosen by its origin,
+    so that a passage with a great many copies does not crowd one task.
     """
-    compress, sent = zstandard.ZstdCompressor(level=1).compress, Counter()
+    compress, sent = zstandard.ZstdCompressor(level=1).compress, {}
     for batch in chunked(batches):
         words = Words(batch["text"])
         firsts, windows, lowest = _super_kmers(words, window, minimiser, hot)
@@ -135,12 +132,13 @@ def _pack(
         origins = np.rec.fromarrays([*keys, firsts - words.bounds[owners], windows], dtype=_ORIGIN)
         strings = _spelled(words, firsts, firsts + windows + window - 1)
 
-        sent = sent if len(sent) < REMEMBERED_STRINGS else Counter()
-        strings[lowest >= _FREQUENT] = np.array(list(_twice_at_most(strings[lowest >= _FREQUENT], sent)), object)
-        routes = np.where(strings.astype(bool), lowest, (origins.id_hash + origins.start).view(np.uint64))
+        surplus, settled = _copies(strings, origins, np.flatnonzero(lowest >= _FREQUENT), sent)
+        strings = np.append(np.delete(strings, surplus), np.full(len(settled), b"", object))
+        origins = np.append(np.delete(origins, surplus), settled)
+        routes = np.append(np.delete(lowest, surplus), (settled["id_hash"] + settled["start"]).view(np.uint64))
 
         order, numbers, bounds = by_bucket(scrambled(routes), buckets)
-        strings, origins = strings[order], np.asarray(origins)[order]
+        strings, origins = strings[order], origins[order]
         parts = [slice(start, stop) for start, stop in pairwise(bounds.tolist())]
         yield pa.record_batch(
             {
@@ -159,20 +157,33 @@ def _spelled(words: Words, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.array([line[a : b - 1] for a, b in zip(places[starts].tolist(), places[stops].tolist())], object)
 
 
-def _twice_at_most(strings: Iterable[bytes], seen: Counter) -> Iterator[bytes]:
-    """The strings, with each one empty from its third copy on. Two copies prove all its windows repeated."""
-    for string in strings:
-        seen[string] += 1
-        yield string if seen[string] <= 2 else b""
+def _copies(strings: np.ndarray, origins: np.ndarray, frequent: np.ndarray, sent: dict) -> tuple[list, np.ndarray]:
+    """The frequent super-k-mers that need not travel, and the origins of all that the task has met twice or more.
+
+    Two copies tell the bucket all it needs. They are settled like the others, so that a retried task, which may
+    meet the copies in another order, settles the same ones.
+    """
+    surplus, settled = [], []
+    for row, origin in zip(frequent.tolist(), origins[frequent].tolist()):
+        witnesses = sent.setdefault(strings[row], [])
+        if len(witnesses) == 2:
+            surplus.append(row)
+            settled.append(origin)
+        else:
+            witnesses.append(origin)
+            settled += witnesses if len(witnesses) == 2 else []
+    return surplus, np.array(settled, _ORIGIN)
 
 
 def _unpack(bucket: Iterator[pa.RecordBatch]) -> tuple[Words, np.ndarray]:
-    """One bucket's super-k-mers and their origins. Further copies of a string are emptied as they stream in."""
+    """One bucket's super-k-mers and their origins. A string is emptied from its third copy on, as it streams in."""
     decompress, seen, lines, origins = zstandard.ZstdDecompressor().decompress, Counter(), [], []
     for parcels in bucket:
         origins += parcels["origins"].to_pylist()
         for strings in parcels["strings"].to_pylist():
-            lines += _twice_at_most(decompress(strings).split(b"\n"), seen)
+            for line in decompress(strings).split(b"\n"):
+                seen[line] += 1
+                lines.append(line if seen[line] <= 2 else b"")
     return Words(pa.array(lines, pa.large_binary()).view(pa.large_string())), np.frombuffer(b"".join(origins), _ORIGIN)
 
 

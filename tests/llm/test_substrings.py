@@ -43,6 +43,18 @@ def test_the_removed_words_are_those_of_windows_that_occur_twice(spark, monkeypa
     assert rows(cleaned, "doc_id", "n_words", "n_removed", "kept_text") == every_window(given, window)
 
 
+def test_a_task_sends_two_copies_of_a_frequent_passage_and_settles_the_same_ones_in_any_order():
+    text = " ".join(prose(random.Random(1), 35))
+    hot = pd.Index(window_hashes(Words(pa.array([text])).hashes(), 5))
+
+    def sent(ids):
+        batch = pa.record_batch({"id_hash": ids, "text_hash": ids, "text": [text] * len(ids)})
+        words, origins = substrings._unpack(substrings._pack(35, 5, hot, 50, [batch[:1], batch[1:]]))
+        return len(words.strings), sorted(origins[words.counts == 0]["id_hash"])
+
+    assert sent(list(range(100))) == sent(list(range(100))[::-1]) == (70, list(range(100)))
+
+
 def test_windows_travel_together_and_a_frequent_phrase_attracts_none():
     rng = random.Random(2)
     phrases = [prose(rng, 25) for _ in range(8)]
