@@ -13,7 +13,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby, islice, repeat
+from itertools import chain, groupby, islice, repeat, starmap
+from operator import lshift
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -77,10 +78,11 @@ def extract_main_text(
 
 def common_lines(own: Sequence, other: Sequence) -> set[int]:
     """The places in ``own`` of a longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
-    shared, masks = set(own) & set(other), Counter()
+    shared, masks = set(own) & set(other), {}
     columns = [item for item in other if item in shared]
     for column, item in enumerate(columns):
-        masks[item] |= 1 << column
+        bits, first = masks.get(item, (0, column))
+        masks[item] = bits | 1 << column - first, first
     rows = [place for place, item in enumerate(own) if item in shared]
     return {rows[row] for row in _aligned([masks[own[place]] for place in rows], len(columns))}
 
@@ -131,16 +133,16 @@ def _templates(lines: Sequence[Line], content: dict[int, Line], neighbours: Iter
     return [shared for shared in alignments if len(shared) < len(content)]
 
 
-def _aligned(masks: Sequence[int], width: int) -> Iterator[int]:
-    """The rows of a longest chain of matches, given each row's matching columns as bits.
+def _aligned(masks: Sequence[tuple[int, int]], width: int) -> Iterator[int]:
+    """The rows of a longest chain of matches, given each row's matching columns as bits from a first column on.
 
     A zero bit in a row's state marks a column at which the chain grows. Only every so many states are kept on the
     way down, and the others are made again on the way back, so that two long pages need little memory.
     """
 
-    def states(state: int, rows: Sequence[int]) -> Iterator[int]:
+    def states(state: int, rows: Sequence[tuple[int, int]]) -> Iterator[int]:
         yield state
-        for mask in rows:
+        for mask in starmap(lshift, rows):
             state = ((state + (state & mask)) | (state & ~mask)) & ones
             yield state
 
@@ -150,7 +152,7 @@ def _aligned(masks: Sequence[int], width: int) -> Iterator[int]:
         for step in reversed(range(len(made) - 1)):
             before = (1 << column) - 1
             if (made[step + 1] & before).bit_count() < (made[step] & before).bit_count():
-                column = (masks[block * stride + step] & before).bit_length() - 1
+                column = (lshift(*masks[block * stride + step]) & before).bit_length() - 1
                 yield block * stride + step
 
 
