@@ -1,17 +1,18 @@
 WITH worded AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
 ),
+placed AS (
+    SELECT doc_id, len(words) AS length, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 33)) AS start,
-        unnest([array_to_string(words[i:i + 34], ' ') FOR i IN range(1, len(words) - 33)]) AS passage
-    FROM worded
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER ahead AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY place + 34 <= length
 ),
 removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 35)) AS place, true AS is_removed
     FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1)
-),
-placed AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 )
 SELECT doc_id, count(word) AS n_words, count(is_removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (is_removed IS NULL), '')) AS kept_sha256
