@@ -1,6 +1,8 @@
 """From raw documents to training shards: language, near duplicates, benchmark leaks, source mix, sharding.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder for its side tables.
+Every stage reads long texts whole, turns an empty table into an empty table, and passes further columns on unchanged,
+whatever their names; only the last replaces any ``shard`` and ``slot``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,30 +22,46 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none of them."""
+    """Learn the languages from the labelled documents, and drop the texts that are in none of them.
+
+    Null, empty and letterless texts go, as do all if none is labelled. A null label or id does not matter, a text that
+    ties between a few languages stays, and repeated rows share their fate.
+    """
     judged = identify_language(wrapped(docs, text=F.col("text")), train_language_model(docs))
     return unwrapped(judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    Rows without an id or without words all stay. Of rows that repeat an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    The text alone decides, so null and repeated ids do not matter. Null and empty texts stay.
+    """
     rows = wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     return unwrapped(find_contamination(rows, corpus_table(spark, sf_dir, "benchmark")).where(~F.col("contaminated")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes it times: none, one or two."""
+    """Give each document as many rows as the mix takes it times: none, one or two.
+
+    A null source is a source of its own, and a null text has no words. Repeated rows are drawn together.
+    """
     rows, text = wrapped(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")}), F.col("text")
     return unwrapped(repeated_copies(mixed(rows, match_count(text, SPACED_WORD), prose_quality(text))))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``, and bring the rows into that order."""
+    """Add each row's ``shard`` and ``slot``, and bring the rows into that order.
+
+    Equal texts are ordered by id, null first. Repeated rows take consecutive slots of one shard.
+    """
     return sharded(docs)
 
 
