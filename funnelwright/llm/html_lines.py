@@ -20,12 +20,14 @@ _PROSE |= {"figure", "figcaption", "hgroup"}
 _FURNITURE = frozenset("nav menu header footer aside form dialog button select".split())
 _BLOCKS = _PROSE | _FURNITURE | set("body main article section div center address details summary fieldset".split())
 
-# Words in a class, id or role that name page furniture, and the attributes that mark content.
+# Words in a class, id or role that name page furniture, and words that make such a name merely describe the page.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related
     replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
+_DESCRIPTIVE_WORDS = frozenset("category has no tag with".split())
+
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_WORD = re.compile("[a-z]+")
 _ARTICLE_MARK = re.compile(r"""(?:itemprop\s*=\s*["']?articleBody|role\s*=\s*["']?article)\b""", re.I)
@@ -42,24 +44,29 @@ class Line(NamedTuple):
     """A block of text.
 
     ``box`` is the stretch of tags that its nearest mere container spans, and ``path`` a hash of the names and classes
-    of the containers around it. ``zone`` is what the markup declares it to be. ``in_links`` says that most of its
-    text is in links.
+    of the containers around it. ``zone`` is what the markup declares it to be, and ``article`` numbers the marked
+    article that it is in. ``in_links`` says that most of its text is in links.
     """
 
     text: str
     path: int
     box: range
     zone: int
+    article: int
+    is_title: bool
     in_links: bool
 
 
 class _Element(NamedTuple):
-    name: str
-    path: int
-    box: int
-    zone: int
-    heading_zone: int
-    sealed: bool
+    """An open block element. Furniture that is ``sealed`` stays furniture whatever is declared inside it."""
+
+    name: str = ""
+    path: int = 0
+    box: int = 0
+    zone: int = PLAIN
+    heading_zone: int = PLAIN
+    article: int = 0
+    sealed: bool = False
 
 
 def text_lines(html: str | None) -> list[Line]:
@@ -67,7 +74,7 @@ def text_lines(html: str | None) -> list[Line]:
 
     Any text is accepted: stray end tags are ignored and open elements end with their parent.
     """
-    stack, open_names, ends = [_Element("", 0, 0, PLAIN, PLAIN, False)], Counter(), {}
+    stack, open_names, ends = [_Element()], Counter(), {}
     found, parts, linked, in_link = [], [], 0, False
     for number, (text, closing, name, attributes) in enumerate(_tags(html or ""), start=1):
         if text:
@@ -91,7 +98,10 @@ def text_lines(html: str | None) -> list[Line]:
             stack.append(_opened(stack[-1], name, attributes, number))
             open_names[name] += 1
     ends |= {element.box: number for element in stack}
-    return [Line(text, at.path, range(at.box, ends[at.box]), at.zone, in_links) for text, at, in_links in found]
+    return [
+        Line(text, at.path, range(at.box, ends[at.box]), at.zone, at.article, at.name == "h1", in_links)
+        for text, at, in_links in found
+    ]
 
 
 def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -109,36 +119,38 @@ def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _opened(parent: _Element, name: str, attributes: str, number: int) -> _Element:
-    """A block element within its parent.
+    """A block element within its parent. Outside an article, a table cell is a container like no other."""
+    names = " ".join(map("".join, _NAMES.findall(attributes))).lower()
+    element = _declared(parent, name, attributes, _furniture_words(name, names), number)._replace(name=name)
+    if name in _PROSE and (name != "td" or element.zone == ARTICLE):
+        return element
+    kind = str(number) if name == "td" else " ".join([name, *_NAME_WORD.findall(names)])
+    return element._replace(path=crc32(kind.encode(), parent.path), box=number)
+
 
-    Furniture by definition is sealed, as is any within content, such as comments that are articles themselves. A
-    mere name outside the content is not, since a wrapper called ``has-sidebar`` may hold the article.
+def _declared(parent: _Element, name: str, attributes: str, furniture: set[str], number: int) -> _Element:
+    """The parent's standing, changed by what an element declares itself to be.
+
+    A header within the content holds its title, among bylines and the like. A mere name outside the content does not
+    seal an element, since a wrapper named after its sidebar may hold the article.
     """
-    names = " ".join(map("".join, _NAMES.findall(attributes))).lower()
+    in_content = parent.zone in (MAIN, ARTICLE)
+    if in_content and furniture == {"header"}:
+        return parent._replace(zone=FURNITURE)
     if parent.sealed or name in _FURNITURE - {"form"} or _INVISIBLE.search(attributes):
-        zone, sealed = FURNITURE, True
-    elif name == "main" or _MAIN_MARK.search(attributes):
-        zone, sealed = MAIN, False
-    elif words := _furniture_words(name, names):
-        zone, sealed = FURNITURE, parent.zone in (MAIN, ARTICLE) or bool(words & {"comment", "comments", "related"})
-    elif name == "article" or _ARTICLE_MARK.search(attributes):
-        zone, sealed = ARTICLE, False
-    else:
-        zone, sealed = parent.heading_zone if name in _HEADINGS else parent.zone, False
-
-    # An article's own header holds its title, among bylines and the like.
-    if name == "header" and parent.zone == ARTICLE:
-        return _Element(name, parent.path, parent.box, FURNITURE, ARTICLE, False)
-    heading_zone = parent.heading_zone if zone == parent.zone else zone
-    if name in _PROSE:
-        return _Element(name, parent.path, parent.box, zone, heading_zone, sealed)
-    kind = " ".join([name, *_NAME_WORD.findall(names)])
-    return _Element(name, crc32(kind.encode(), parent.path), number, zone, heading_zone, sealed)
+        return parent._replace(zone=FURNITURE, heading_zone=FURNITURE, sealed=True)
+    if name == "main" or _MAIN_MARK.search(attributes):
+        return parent._replace(zone=MAIN, heading_zone=MAIN)
+    if furniture:
+        sealed = in_content or bool(furniture & {"comment", "comments", "related"})
+        return parent._replace(zone=FURNITURE, heading_zone=FURNITURE, sealed=sealed)
+    if name == "article" or parent.zone != ARTICLE and _ARTICLE_MARK.search(attributes):
+        return parent._replace(zone=ARTICLE, heading_zone=ARTICLE, article=number)
+    return parent._replace(zone=parent.heading_zone) if name in _HEADINGS else parent
 
 
 def _furniture_words(element: str, names: str) -> set[str]:
-    """The furniture that an element is named after. Names such as ``no-sidebar``, and the body's, describe the page."""
-    if element in ("form", "body"):
-        return {element} - {"body"}
-    spelled = [set(_NAME_WORD.findall(name)) for name in names.split()]
-    return {word for words in spelled if not words & {"has", "no", "with"} for word in words & _FURNITURE_WORDS}
+    """The furniture that an element is or is named after. The body's names, and such as ``no-sidebar``, are none."""
+    spelled = [set(_NAME_WORD.findall(name)) for name in names.split() if element != "body"]
+    named = {word for words in spelled if not words & _DESCRIPTIVE_WORDS for word in words & _FURNITURE_WORDS}
+    return named | {element} & _FURNITURE

@@ -32,6 +32,9 @@ REACH = 2
 # A neighbour that has this share of a page's text is another copy of it, not another use of its template.
 COPY_SHARE = 0.9
 
+# Text beside a page's own title counts this many times in the search for its body.
+TITLE_WEIGHT = 5
+
 _ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _ROWS_PER_BATCH = 256
 
@@ -91,46 +94,58 @@ def own_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> li
     """The lines that are left of a page once its template is deleted.
 
     The body is the container with the most unshared text. Two articles may quote the same sentence, so there a line
-    is only template if every neighbour has it, and never if it is marked as the article. What is left falls into
-    runs between deleted lines. A run that has nothing to do with the body, such as the comments under a shared
-    heading, goes too.
+    is only template if every neighbour has it, and in a marked article only if its whole container is. On a page
+    without that mark, what is left falls into runs between deleted lines. A run that has nothing to do with body or
+    title, such as the comments under a shared heading, goes too.
     """
     zone = max((line.zone for line in lines if line.zone != FURNITURE), default=PLAIN)
     content = {place: line for place, line in enumerate(lines) if line.zone == zone}
     templates = _templates(lines, content, neighbours)
     votes, unshared = Counter(chain(*templates)), Counter()
     for place, line in content.items():
-        unshared[line.box] += len(line.text) * (place not in votes and not line.in_links)
-    body = max(content.values(), key=lambda line: unshared[line.box], default=None)
+        unshared[line.box] += len(line.text) * (not votes[place] and (line.is_title or not line.in_links))
+    title = next((line for place, line in content.items() if line.is_title and not votes[place]), None)
+
+    def weight(line: Line) -> int:
+        has_title = title and (line.article == title.article if zone == ARTICLE else line.box == title.box)
+        return unshared[line.box] * (TITLE_WEIGHT if has_title else 1)
+
+    body = max(content.values(), key=weight, default=None)
+    if zone == ARTICLE:
+        articles = (line for line in content.values() if line.article in (body.article, (title or body).article))
+        return [line for line in articles if weight(line) or line.box == body.box]
 
     def is_left(place: int) -> bool:
         line = content.get(place)
-        if line is None:
+        if line is None or line.in_links and line is not title:
             return False
-        if zone == ARTICLE and (unshared[line.box] or line.box == body.box):
-            return True
-        return votes[place] < max(1, len(templates)) if line.box == body.box else not (votes[place] or line.in_links)
+        return not votes[place] or line.box == body.box and votes[place] < len(templates)
 
-    def is_with_body(line: Line) -> bool:
-        return line.path == body.path or line.box.start in body.box or body.box.start in line.box
+    def belongs(line: Line) -> bool:
+        return line is title or line.path == body.path or line.box.start in body.box or body.box.start in line.box
 
     runs = ([lines[place] for place in run] for left, run in groupby(range(len(lines)), is_left) if left)
-    return [line for run in runs if zone == ARTICLE or any(map(is_with_body, run)) for line in run]
+    return [line for run in runs if any(map(belongs, run)) for line in run]
 
 
 def _templates(lines: Sequence[Line], content: dict[int, Line], neighbours: Iterable[Sequence[Line]]) -> list[set[int]]:
-    """For each neighbour that is no copy of the page, the places of the content that the two share."""
+    """For each neighbour that is no copy of the page, the places of the content that the two share.
+
+    A copy has the same title or nearly all the text. But if every neighbour has nearly all the text, the page may be
+    a short one in a large template, which shows in a container that is wholly its own.
+    """
 
     def weight(places: Iterable[int]) -> int:
         return sum(len(content[place].text) for place in places)
 
-    texts = [line.text for line in lines]
+    def has_own_box(shared: set[int]) -> bool:
+        return bool({line.box for line in content.values()} - {content[place].box for place in shared})
+
+    texts, titles = [line.text for line in lines], {place for place, line in content.items() if line.is_title}
     alignments = [common_lines(texts, [line.text for line in other]) & content.keys() for other in neighbours]
-    templates = [shared for shared in alignments if weight(shared) < COPY_SHARE * weight(content)]
-    if templates or len(alignments) < 2:
-        return templates
-    # Much like every neighbour without being equal to it: a short text in a large template.
-    return [shared for shared in alignments if len(shared) < len(content)]
+    others = [shared for shared in alignments if not titles or titles - shared]
+    templates = [shared for shared in others or alignments if weight(shared) < COPY_SHARE * weight(content)]
+    return templates or list(filter(has_own_box, others))
 
 
 def _aligned(masks: Sequence[tuple[int, int]], width: int) -> Iterator[int]:

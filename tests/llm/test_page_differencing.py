@@ -1,11 +1,14 @@
 """Reading markup, aligning lines and deleting templates. All pages and hosts are made up."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelwright.llm.html_lines import text_lines
 from funnelwright.llm.page_differencing import common_lines, extract_main_text, own_lines
+from tests.llm.corpus import prose
 from tests.support.results import in_order, rows
 from tests.support.tables import frame
 
@@ -32,6 +35,8 @@ def unmarked(section: str, story: str) -> str:
         ("<header>h</header><nav>n</nav><p>text</p><aside>a</aside><form>f</form><footer>f</footer>", "text"),
         ("<div class='cookie-notice'>c</div><p>text</p><div id=comments><p>c</div><div class=ad>a</div>", "text"),
         ("<div>teaser</div><article><header><h1>Title</h1><p>by X</header><p>text</article>", "Title text"),
+        ("<article class=tag-cookies><div class=entry-header><h1><a href=/>T</a></h1></div>x</article>", "T x"),
+        ("<article><h1>T</h1><p>text</p><article>a reply</article></article><article>teaser</article>", "T text"),
         ("<form><div class='page has-sidebar'><article><p>text</article></div></form>", "text"),
         ("<article><p>text</p><section class=comments><article><p>c</article></section></article>", "text"),
         ("<div><a href=/>Home</a> | <a href=/b>Us</a></div><div><p>see <a href=/c>this</a> too</div>", "see this too"),
@@ -68,6 +73,15 @@ def test_lines_shared_with_a_neighbour_go_but_a_copy_deletes_nothing():
     assert main_text(unmarked("news", "Hi"), other, page) == "Hi"
 
 
+def test_near_copies_of_a_page_do_not_delete_its_text():
+    paragraphs = [f"<p>Paragraph {number}." for number in range(30)]
+    assert main_text("".join(paragraphs), "".join(paragraphs[1:]), "".join(paragraphs[:-1])).count("Paragraph") == 30
+    page = "<div>Site</div><div><h1>{}</h1><p>{}</div><div>Replies</div><div class=r>{}</div>"
+    story = ("Title", "The story itself.")
+    pages = page.format(*story, "First reply."), page.format(*story, "Second."), page.format("Other", "Else.", "")
+    assert main_text(*pages) == "Title The story itself."
+
+
 def test_unmarked_comments_go_with_their_heading_and_an_advert_does_not_cut_the_text():
     page = (
         "<div class=a1><p>{0} opens at length.</div><div>Buy now</div><div class=a2><p>{0} closes.</div>"
@@ -81,6 +95,33 @@ def test_an_article_keeps_a_shared_sentence_and_loses_a_shared_box():
     assert main_text(page.format("Ann"), page.format("Bo")) == "Ann wrote all of this. All rights reserved."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=k1>{menu}</div><div class=k2>{notice}</div><div class=q>{article}</div>"
+        "<div class=z><h4>Replies</h4><div><p>{remark}</div></div><div class=k3>{notice} {links}</div>",
+        "<table><tr><td>{menu}{links}<td>{article}<td>{notice}<p>{remark}</table>",
+        "<body>{menu}<p>{notice}</p>{article}{links}<p>{notice}</p></body>",
+        "<header>{menu}</header><main>{article}<section><h2>Replies</h2><p class=reply>{remark}</section></main>",
+    ],
+)
+def test_a_site_without_marked_articles_is_reduced_to_them(layout):
+    rng = random.Random(3)
+
+    def text(length):
+        return " ".join(prose(rng, length))
+
+    def links():
+        return "<ul>" + "".join(f"<li><a href=/>{text(3)}</a>" for _ in range(5)) + "</ul>"
+
+    site, articles = {"menu": links(), "notice": text(40)}, [[text(5), text(60), text(30)] for _ in range(3)]
+    pages = [
+        layout.format(**site, article="<h1>{}</h1><p>{}</p><p>{}</p>".format(*own), remark=text(150), links=links())
+        for own in articles
+    ]
+    assert main_text(*pages) == " ".join(articles[0])
+
+
 @pytest.mark.parametrize("partitions", [1, 23])
 def test_pages_meet_their_nearest_paths_across_partitions_and_never_across_hosts(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
