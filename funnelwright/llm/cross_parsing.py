@@ -1,9 +1,11 @@
-"""Counting the phrases that it takes to spell a text with pieces of a reference text.
+"""Counting the phrases that it takes to spell a text with pieces of a sample text.
 
-The parse is greedy: a phrase is the longest stretch that occurs anywhere in the reference. The reference's suffix
+The parse is greedy: a phrase is the longest stretch that occurs anywhere in the sample. The sample's suffix
 automaton finds it with one table lookup per byte, and many texts step through the table side by side.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -36,32 +38,40 @@ class Lanes(NamedTuple):
         return cls(steps, offsets(-(-lengths // LANE)), lengths)
 
 
-class Parser(NamedTuple):
+@dataclass(frozen=True)
+class Parser:
     """A suffix automaton as a flat table, in which a byte that cannot extend the phrase starts the next one.
 
     ``columns`` numbers the bytes. A state is the offset of its row in ``moves``, and the states from ``fresh`` on
-    are those entered on the first byte of a phrase.
+    are those entered on the first byte of a phrase. Only the automaton's own edges, from ``cells`` to ``targets``,
+    are stored and sent to the tasks; every other cell holds its column's entry of ``restarts``.
     """
 
     columns: np.ndarray
-    moves: np.ndarray
+    restarts: np.ndarray
+    cells: np.ndarray
+    targets: np.ndarray
     fresh: int
 
     @classmethod
-    def of(cls, reference: bytes) -> "Parser":
-        alphabet = sorted(set(reference))
+    def of(cls, sample: bytes) -> "Parser":
+        alphabet = sorted(set(sample))
         unknown, width = 1, len(alphabet) + 2
         columns = np.full(256, unknown, np.uint8)
         columns[_PADDING], columns[alphabet] = 0, np.arange(2, width)
 
-        states = suffix_automaton(reference)
+        states = suffix_automaton(sample)
         openers = [{}, *(states[states[0][byte]] for byte in alphabet)]
         restarts = np.array([0, *range(len(states), len(states) + len(openers))], np.int32)
-        moves = np.tile(restarts, (len(states) + len(openers), 1))
-        for state, edges in enumerate([*states[1:], *openers], start=1):
-            for byte, target in edges.items():
-                moves[state, columns[byte]] = target
-        return cls(columns, (moves * width).ravel(), len(states) * width)
+        edges = [(state, *edge) for state, own in enumerate([*states[1:], *openers], start=1) for edge in own.items()]
+        origins, labels, targets = np.array(edges, np.int32).reshape(-1, 3).T
+        return cls(columns, restarts * width, origins * width + columns[labels], targets * width, len(states) * width)
+
+    @cached_property
+    def moves(self) -> np.ndarray:
+        moves = np.tile(self.restarts, self.restarts[-1] // len(self.restarts) + 1)
+        moves[self.cells] = self.targets
+        return moves
 
     def phrases(self, lanes: Lanes) -> np.ndarray:
         """The number of phrases of each text."""

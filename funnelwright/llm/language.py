@@ -5,12 +5,12 @@ so phrases times that logarithm, per byte, estimate the cross entropy, and the l
 """
 
 import pickle
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.cross_parsing import Lanes, Parser, normalised
@@ -58,7 +58,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Build the automaton of each language, one per task, from a bounded sample of the labelled texts.
 
-    The sample is an excerpt of each of the ``sample_rows`` distinct texts of lowest hash per language. All samples
+    The sample is an excerpt each of at most ``sample_rows`` distinct texts per language, drawn by hash. All samples
     together are cut to ``model_bytes``, which bounds the model that every task gets. Rows without a language or
     without a letter teach nothing, and repeated texts count once. No labelled text gives a model of no language.
     """
@@ -69,15 +69,15 @@ def train_language_model(
         draw.alias("draw"),
         F.substring(text, first, F.lit(EXCERPT_CHARS)).alias("excerpt"),
     )
-    # Spark applies a limit on the rank within each task first, so that a frequent language is no hot key.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = materialize(excerpts.distinct().withColumn("rank", rank).where(F.col("rank") <= sample_rows), "sample")
+    # Each slot of the sample takes its text of lowest hash, which tasks work out before they shuffle.
+    slots = excerpts.groupBy("lang", F.pmod("draw", F.lit(sample_rows)).alias("slot"))
+    sample = materialize(slots.agg(F.min_by("excerpt", "draw").alias("excerpt")), "sample")
     allowance = max(2, model_bytes // max(1, sample.select("lang").distinct().count()))
 
     def build(language: pa.Table) -> pa.Table:
-        reference = b"".join(normalised(language.sort_by("rank")["excerpt"].combine_chunks()))[:allowance]
-        tables = pickle.dumps(tuple(Parser.of(reference)))
-        return pa.table({"lang": language["lang"][:1], "tables": [tables], "bits": [np.log2(len(reference) + 1)]})
+        joined = b"".join(normalised(language.sort_by("slot")["excerpt"].combine_chunks()))[:allowance]
+        tables = pickle.dumps(astuple(Parser.of(joined)))
+        return pa.table({"lang": language["lang"][:1], "tables": [tables], "bits": [np.log2(len(joined) + 1)]})
 
     built = sample.groupBy("lang").applyInArrow(build, "lang string, tables binary, bits double").collect()
     return LanguageModel(*zip(*((lang, Parser(*pickle.loads(tables)), bits) for lang, tables, bits in sorted(built))))

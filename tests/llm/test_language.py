@@ -15,12 +15,12 @@ from tests.support.tables import frame
 LABELLED = "text string, lang string"
 
 
-def searched_phrases(text: bytes, reference: bytes) -> int:
+def searched_phrases(text: bytes, sample: bytes) -> int:
     count = 0
     for lane in (text[start : start + LANE] for start in range(0, len(text), LANE)):
         while lane:
             length = 1
-            while length < len(lane) and lane[: length + 1] in reference:
+            while length < len(lane) and lane[: length + 1] in sample:
                 length += 1
             lane, count = lane[length:], count + 1
     return count
@@ -28,10 +28,10 @@ def searched_phrases(text: bytes, reference: bytes) -> int:
 
 @settings(deadline=None, database=None)
 @given(st.text("abc é", max_size=60), st.lists(st.text("abcd É1", max_size=30), max_size=4), st.integers(1, 30))
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, texts, repeats):
+def test_the_automaton_counts_the_phrases_of_a_greedy_parse(sample, texts, repeats):
     array = pa.array([text * repeats for text in texts], pa.string())
-    expected = [searched_phrases(text, reference.encode()) for text in normalised(array)]
-    assert Parser.of(reference.encode()).phrases(Lanes.of(array)).tolist() == expected
+    expected = [searched_phrases(text, sample.encode()) for text in normalised(array)]
+    assert Parser.of(sample.encode()).phrases(Lanes.of(array)).tolist() == expected
 
 
 def test_whole_texts_decide_and_unreadable_ones_score_nothing(spark):
