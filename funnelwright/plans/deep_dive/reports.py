@@ -28,7 +28,7 @@ from funnelwright.plans.deep_dive.spend import monthly_spend, themed_spend
 from funnelwright.plans.inputs import read_theme_labels
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, as_dataset
-from funnelwright.sources.workspace import Output, materialize, output_folder
+from funnelwright.sources.workspace import Output, concurrently, materialize, output_folder
 
 # The leading products, which are studied unless others are named.
 FOCUS_PRODUCTS = ("ALPHA", "BETA", "KAPPA", "GAM")
@@ -62,12 +62,15 @@ def country_deep_dive_report(
     themes = counts.where(section == _THEME_DIAGNOSTIC).selectExpr(
         "country", "channel AS engine", "item AS theme", "leads", "conversions"
     )
-    save_by_country(rank_channels(channels, "country"), f"{folder}/{_CHANNEL_DIAGNOSTIC}", countries, ["channel_rank"])
-    save_by_country(rank_themes(themes, "country"), f"{folder}/{_THEME_DIAGNOSTIC}", countries, ["theme_rank"])
-
+    channels, themes = rank_channels(channels, "country"), rank_themes(themes, "country")
     report = stacked(counts.where(~section.isin(_CHANNEL_DIAGNOSTIC, _THEME_DIAGNOSTIC)), _spend_sections(spend, rules))
     order = ["section", "channel", "brand_flag", "item", "period"]
-    return save_by_country(report, f"{folder}/deep_dive", countries, order)
+    return concurrently(
+        spark,
+        lambda: save_by_country(report, f"{folder}/deep_dive", countries, order),
+        lambda: save_by_country(channels, f"{folder}/{_CHANNEL_DIAGNOSTIC}", countries, ["channel_rank"]),
+        lambda: save_by_country(themes, f"{folder}/{_THEME_DIAGNOSTIC}", countries, ["theme_rank"]),
+    )[0]
 
 
 def _section(name: str, applies: Column, **labels: str) -> dict[str, Column]:
@@ -128,10 +131,13 @@ def country_trend_report(
     """
     leads = with_country(country_leads(spark, data, countries, rules), countries)
     leads = with_any_locale(leads, rules.locales) if own_locales is None else with_own_locale(leads, own_locales)
-    counts = materialize(_trend_counts(leads, rules), "trend-leads")
-
     spend = from_sources(country_spend(spark, data, countries), "source_name", [rules.google])
-    spend = materialize(of_products(spend, [product, *spend_products]), "trend-spend")
+    counts, spend = concurrently(
+        spark,
+        lambda: materialize(_trend_counts(leads, rules), "trend-leads"),
+        lambda: materialize(of_products(spend, [product, *spend_products]), "trend-spend"),
+    )
+
     data = as_dataset(data).with_table("spend", spend)
     ads = ad_performance_monthly(spark, data, products=[product], rules=rules)
     booked = monthly_spend(spark, data, products=spend_products, rules=rules)
@@ -150,8 +156,11 @@ def country_trend_report(
     pages = rank_pages(pages.agg(*named(per_period)), "country", rules)
 
     folder = output_folder(spark, out)
-    save_by_country(pages, f"{folder}/top_landing_pages", countries, ["page_rank"])
-    return save_by_country(report, f"{folder}/trends", countries, ["section", "item", "report_month"])
+    return concurrently(
+        spark,
+        lambda: save_by_country(report, f"{folder}/trends", countries, ["section", "item", "report_month"]),
+        lambda: save_by_country(pages, f"{folder}/top_landing_pages", countries, ["page_rank"]),
+    )[0]
 
 
 def _trend_counts(leads: DataFrame, rules: Rules) -> DataFrame:
