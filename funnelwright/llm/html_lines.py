@@ -34,6 +34,9 @@ _ARTICLE_MARK = re.compile(r"""(?:itemprop\s*=\s*["']?articleBody|role\s*=\s*["'
 _MAIN_MARK = re.compile(r"""role\s*=\s*["']?main\b""", re.I)
 _INVISIBLE = re.compile(r"""(?:^|\s)hidden(?:\s*=|\s*$|\s+[\w-]+\s*=)|display\s*:\s*none""", re.I)
 
+# A numeric character code that is far out of range, and that Python may refuse to read.
+_OVERLONG_NUMBER = re.compile("&#[0-9]{1000,};?")
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""",
     re.S,
@@ -78,7 +81,7 @@ def text_lines(html: str | None) -> list[Line]:
     found, parts, linked, in_link = [], [], 0, False
     for number, (text, closing, name, attributes) in enumerate(_tags(html or ""), start=1):
         if text:
-            parts.append(unescape(text))
+            parts.append(unescape(_OVERLONG_NUMBER.sub("\ufffd", text)))
             linked += in_link * len(parts[-1].strip())
         if name == "a":
             in_link = not closing

@@ -28,6 +28,7 @@ def unmarked(section: str, story: str) -> str:
     ("html", "expected"),
     [
         (None, ""),
+        (f"a&#{'9' * 5000};b", "a\ufffdb"),
         ("bare  &lt;text&gt;\n&amp;amp; 1 < 2 &#233;&nbsp;x", "bare <text> &amp; 1 < 2 é x"),
         ("<p>in<b>line</b><br>next<p>open<li>item</i></span>", "inline next open item"),
         ("<title>t</title><style>p{}</style><SCRIPT>a='</p>'</SCRIPT>x<!-- <p>no -->y<script>never closed", "xy"),
