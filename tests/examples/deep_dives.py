@@ -59,7 +59,9 @@ EXAMPLES = [
         ("Italy", "H12026", GOOGLE, "Non-Brand", "total", None, 4, 11, 3.0, True, 2, 1, 25.0),
         ("Italy", "H12026", GOOGLE, "Brand", "total", None, 0, None, None, False, 1, 0, None),
         leads=[
-            lead("ann", MAR, 1, country="ITALY"), lead("bo", MAR, first_theme=None), lead("cy", MAR, first_theme="Branding"),
+            lead("ann", MAR, 1, country="ITALY"),
+            lead("bo", MAR, first_theme=None),
+            lead("cy", MAR, first_theme="Branding"),
         ],
         spend=BOOKED,
     ),

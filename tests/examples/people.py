@@ -113,7 +113,10 @@ EXAMPLES = [
         "jaccard double, same_family boolean",
         ("H12026", "alpha", "gam", 2, 1, 1, 0.5, True),
         leads=[
-            lead("ann", MAR), lead("bo", MAR), lead("ann", MAR, product="GAM"), lead("bo", "2025-03-01", product="beta"),
+            lead("ann", MAR),
+            lead("bo", MAR),
+            lead("ann", MAR, product="GAM"),
+            lead("bo", "2025-03-01", product="beta"),
         ],
     ),
     example(
@@ -122,7 +125,7 @@ EXAMPLES = [
         *((address, "a", 3, 2) for address in "abc"),
         ("d", "d", 1, 1),
         leads=[
-            lead(lead_id=number, email=email) for number, email in zip([1, 1, 2, 2, 3, 3], ["a", "b", " B", "c", "d", " "])
+            lead(lead_id=number // 2, email=email) for number, email in enumerate(["a", "b", " B", "c", "d", " "])
         ],
     ),
 ]
