@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 # A run without ASCII white space, which is the only kind that Java's patterns know by default.
 SPACED_WORD = r"\S+"
 
-# A run of ASCII letters, digits and any characters outside ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and any characters outside ASCII. The separators are listed one by one because Java
+# tests such a list with one table lookup, but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+BARE_WORD = f"[^{_SEPARATORS}]+"
 
 # The size of the Bloom filter over wanted shingles, in 64-bit words.
 SIEVE_WORDS = 1 << 20
