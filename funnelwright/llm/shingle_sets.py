@@ -66,8 +66,9 @@ class ShingleSets:
         members = materialize(members.drop("fingerprint"), "members")
 
         key = ["doc_id", "text_hash"]
-        spare = profiles.select(key).join(members.where("doc_id = original"), key, "left_anti")
-        originals = with_findings(texts, spare, key, "left_anti").select("doc_id", "text")
+        counted = with_findings(texts, profiles.select(key).join(members, key, "left_anti"), key, "left_anti")
+        copies = members.where("doc_id <> original").select("doc_id")
+        originals = with_findings(counted, copies, ["doc_id"], "left_anti").select("doc_id", "text")
         return cls(width, members, originals, hot_shingles(census))
 
     def with_tokens(self, describe: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
