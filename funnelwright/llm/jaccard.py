@@ -117,7 +117,7 @@ def _cell_pairs(cells: DataFrame) -> DataFrame:
     index = postings.where("is_indexed")
 
     # A probe first picks the parties that hold its token, so the pairs within a core are never formed.
-    rivals = lookup(probes, index.select("token", "party").distinct(), "token")
+    rivals = probes.join(index.select("token", "party").distinct().hint("rebalance"), "token")
     rivals = rivals.where(F.coalesce(F.col("core") != F.col("party.core"), F.lit(True)))
     enough = F.count("*") >= F.min(F.least("wanted", "matches"))
     pairs = rivals.join(index, ["token", "party"]).groupBy("prober", "cell").agg(enough.alias("enough")).where("enough")
