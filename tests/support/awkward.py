@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tests.support.tables import BING, CONFIGURATION, GOOGLE, crm_time
+from tests.support.tables import BING, CONFIGURATION, GOOGLE, crm_time, spend
 
 BAD_TIMES = ["", "n/a", "31 Feb 2025 10:00:00", "2025-03-05 10:00", "1 June 2025", "1 Jan -2025", "1  Jan 2025"]
 BAD_MONTHS = ["", "05/03/2025", "2025-13-01", "2025-3-05", "2025-00", " 2025-03", "2025"]
@@ -80,7 +80,9 @@ class AwkwardTables:
         return self._with_repeats(rows)
 
     def spend(self) -> list[dict]:
-        return self._rows(8000, self._booking)
+        # Random bookings hardly ever leave an ad group without leads for months, so one is added that has none.
+        barren = [spend("3", None, f"2026-0{month}", ad_group_name=" Barren", product="GAM") for month in range(4, 9)]
+        return self._rows(8000, self._booking) + barren
 
     def ad_stats(self) -> list[tuple]:
         return self._rows(1500, self._ad_stat)
