@@ -48,7 +48,8 @@ class Line(NamedTuple):
 
     ``box`` is the stretch of tags that its nearest mere container spans, and ``path`` a hash of the names and classes
     of the containers around it. ``zone`` is what the markup declares it to be, and ``article`` numbers the marked
-    article that it is in. ``in_links`` says that most of its text is in links.
+    article that it is in. A bare line lies directly in its container, outside any paragraph, heading or list.
+    ``in_links`` says that most of its text is in links.
     """
 
     text: str
@@ -57,6 +58,7 @@ class Line(NamedTuple):
     zone: int
     article: int
     is_title: bool
+    is_bare: bool
     in_links: bool
 
 
@@ -88,7 +90,7 @@ def text_lines(html: str | None) -> list[Line]:
         if name not in _BLOCKS and name not in _BREAKS:
             continue
         if line := " ".join("".join(parts).split()):
-            found.append((line, stack[-1], 2 * linked > len(line)))
+            found.append((line, stack[-1], stack[-1].name not in _PROSE, 2 * linked > len(line)))
         parts, linked = [], 0
 
         if open_names[name] and (closing or name == stack[-1].name and name in _PROSE):
@@ -102,8 +104,8 @@ def text_lines(html: str | None) -> list[Line]:
             open_names[name] += 1
     ends |= {element.box: number for element in stack}
     return [
-        Line(text, at.path, range(at.box, ends[at.box]), at.zone, at.article, at.name == "h1", in_links)
-        for text, at, in_links in found
+        Line(text, at.path, range(at.box, ends[at.box]), at.zone, at.article, at.name == "h1", bare, in_links)
+        for text, at, bare, in_links in found
     ]
 
 

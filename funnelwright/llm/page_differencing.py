@@ -96,7 +96,7 @@ def own_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> li
     The body is the container with the most unshared text. Two articles may quote the same sentence, so there a line
     is only template if every neighbour has it, and in a marked article only if its whole container is. On a page
     without that mark, what is left falls into runs between deleted lines. A run that has nothing to do with body or
-    title, such as the comments under a shared heading, goes too.
+    title, such as the comments under a shared heading, goes too, as does bare text outside a body of paragraphs.
     """
     zone = max((line.zone for line in lines if line.zone != FURNITURE), default=PLAIN)
     content = {place: line for place, line in enumerate(lines) if line.zone == zone}
@@ -115,10 +115,14 @@ def own_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> li
         articles = (line for line in content.values() if line.article in (body.article, (title or body).article))
         return [line for line in articles if weight(line) or line.box == body.box]
 
+    has_paragraphs = any(line.box == body.box and not (line.is_bare or line.is_title) for line in content.values())
+
     def is_left(place: int) -> bool:
         line = content.get(place)
         if line is None or line.in_links and line is not title:
             return False
+        if has_paragraphs and line.is_bare and line.box.start not in body.box:
+            return False
         return not votes[place] or line.box == body.box and votes[place] < len(templates)
 
     def belongs(line: Line) -> bool:

@@ -21,7 +21,7 @@ def main_text(html: str, *neighbours: str) -> str:
 
 def unmarked(section: str, story: str) -> str:
     """A page whose markup gives nothing away."""
-    return f"<div>Welcome to the {section} desk</div><div><p>{story}</p></div><div>Printed by the {section} desk</div>"
+    return f"<p>Welcome to the {section} desk</p><div><p>{story}</p></div><p>Printed by the {section} desk</p>"
 
 
 @pytest.mark.parametrize(
@@ -38,6 +38,7 @@ def unmarked(section: str, story: str) -> str:
         ("<div>teaser</div><article><header><h1>Title</h1><p>by X</header><p>text</article>", "Title text"),
         ("<article class=tag-cookies><div class=entry-header><h1><a href=/>T</a></h1></div>x</article>", "T x"),
         ("<article><h1>T</h1><p>text</p><article>a reply</article></article><article>teaser</article>", "T text"),
+        ("<div>Offer of the day</div><div><p>A paragraph of text.</p>more</div>", "A paragraph of text. more"),
         ("<form><div class='page has-sidebar'><article><p>text</article></div></form>", "text"),
         ("<article><p>text</p><section class=comments><article><p>c</article></section></article>", "text"),
         ("<div><a href=/>Home</a> | <a href=/b>Us</a></div><div><p>see <a href=/c>this</a> too</div>", "see this too"),
