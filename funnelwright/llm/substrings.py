@@ -9,7 +9,7 @@ minimum substring partitioning", 2013).
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -36,15 +36,19 @@ from funnelwright.llm.words import (
 )
 from funnelwright.sources.workspace import materialize
 
-WINDOWS_PER_BUCKET = 400_000
+# Strings compress better the more of them share a parcel. So a parcel is filled from several chunks of texts, and a
+# bucket is several times what a task sorts at once, in parts.
+CHUNKS_PER_PARCEL = 8
+PARTS_PER_BUCKET = 8
+WINDOWS_PER_BUCKET = PARTS_PER_BUCKET * 300_000
 
 # The bit of a rank that puts frequent phrases last.
 _FREQUENT = np.uint64(1 << 63)
 
 _CENSUS = pa.schema({"words": pa.int64(), "shingle": pa.int64(), "sightings": pa.int64()})
 
-# Where a super-k-mer comes from: its text's row key, its first word and the number of windows in it.
-_ORIGIN = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("windows", "<i4")])
+# A super-k-mer's text, by row key, its first word there, its number of windows and its part of the bucket.
+_ORIGIN = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("part", "u1")])
 
 
 def remove_repeated_passages(
@@ -73,7 +77,9 @@ def remove_repeated_passages(
     parcels = rows.select(*key, "text").mapInArrow(pack, "bucket long, strings binary, origins binary")
 
     def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _repeated_runs(window, *_unpack(bucket))
+        strings, origins = _unpack(bucket)
+        for part in np.unique(origins["part"]):
+            yield _repeated_runs(window, strings[origins["part"] == part], origins[origins["part"] == part])
 
     runs = parcels.groupBy("bucket").applyInArrow(count, "id_hash long, text_hash long, start long, stop long")
 
@@ -116,37 +122,44 @@ def _super_kmers(words: Words, window: int, minimiser: int, hot: pd.Index) -> tu
 def _pack(
     window: int, minimiser: int, hot: pd.Index, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per chunk of texts and bucket, the super-k-mers as compressed lines and their origins.
-
-    An empty line stands for a super-k-mer that is already known to repeat. It goes to a bucket chosen by its origin,
-    so that a passage with a great many copies does not crowd one task.
-    """
+    """Parcels of super-k-mers for each bucket: the strings as lines, and their origins, both compressed."""
     compress, sent = zstandard.ZstdCompressor(level=1).compress, {}
-    for batch in chunked(batches):
-        words = Words(batch["text"])
-        firsts, windows, lowest = _super_kmers(words, window, minimiser, hot)
-        if not len(firsts):
-            continue
-        owners = words.owners[firsts]
-        keys = [batch[name].to_numpy()[owners] for name in ("id_hash", "text_hash")]
-        origins = np.rec.fromarrays([*keys, firsts - words.bounds[owners], windows], dtype=_ORIGIN)
-        strings = _spelled(words, firsts, firsts + windows + window - 1)
-
-        surplus, settled = _copies(strings, origins, np.flatnonzero(lowest >= _FREQUENT), sent)
-        strings = np.append(np.delete(strings, surplus), np.full(len(settled), b"", object))
-        origins = np.append(np.delete(origins, surplus), settled)
-        routes = np.append(np.delete(lowest, surplus), (settled["id_hash"] + settled["start"]).view(np.uint64))
-
-        order, numbers, bounds = by_bucket(scrambled(routes), buckets)
+    addressed = (_addressed(batch, window, minimiser, hot, sent) for batch in chunked(batches))
+    while some := list(islice(addressed, CHUNKS_PER_PARCEL)):
+        strings, origins, routes = map(np.concatenate, zip(*some))
+        origins["part"] = (routes >> np.uint64(56)) % PARTS_PER_BUCKET
+        order, numbers, bounds = by_bucket(routes, buckets)
         strings, origins = strings[order], origins[order]
-        parts = [slice(start, stop) for start, stop in pairwise(bounds.tolist())]
+        parcels = [slice(start, stop) for start, stop in pairwise(bounds.tolist())]
         yield pa.record_batch(
             {
                 "bucket": numbers,
-                "strings": [compress(b"\n".join(strings[part])) for part in parts],
-                "origins": [origins[part].tobytes() for part in parts],
+                "strings": pa.array((compress(b"\n".join(strings[own])) for own in parcels), pa.binary()),
+                "origins": pa.array((compress(origins[own].tobytes()) for own in parcels), pa.binary()),
             }
         )
+        del some, strings
+
+
+def _addressed(batch: pa.RecordBatch, window: int, minimiser: int, hot: pd.Index, sent: dict) -> tuple[np.ndarray, ...]:
+    """A chunk's super-k-mers, their origins, and the hashes that choose their buckets.
+
+    An empty string stands for one that is already known to repeat. Its bucket is chosen by its origin, so that a
+    passage with a great many copies does not crowd one task.
+    """
+    words = Words(batch["text"])
+    firsts, windows, lowest = _super_kmers(words, window, minimiser, hot)
+    owners, origins = words.owners[firsts], np.zeros(len(firsts), _ORIGIN)
+    origins["id_hash"], origins["text_hash"] = (batch[name].to_numpy()[owners] for name in ("id_hash", "text_hash"))
+    origins["start"], origins["windows"] = firsts - words.bounds[owners], windows
+    strings = _spelled(words, firsts, firsts + windows + window - 1)
+
+    surplus, settled = _copies(strings, origins, np.flatnonzero(lowest >= _FREQUENT), sent)
+    return (
+        np.append(np.delete(strings, surplus), np.full(len(settled), b"", object)),
+        np.append(np.delete(origins, surplus), settled),
+        scrambled(np.append(np.delete(lowest, surplus), (settled["id_hash"] + settled["start"]).view(np.uint64))),
+    )
 
 
 def _spelled(words: Words, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -175,20 +188,21 @@ def _copies(strings: np.ndarray, origins: np.ndarray, frequent: np.ndarray, sent
     return surplus, np.array(settled, _ORIGIN)
 
 
-def _unpack(bucket: Iterator[pa.RecordBatch]) -> tuple[Words, np.ndarray]:
+def _unpack(bucket: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """One bucket's super-k-mers and their origins. A string is emptied from its third copy on, as it streams in."""
     decompress, seen, lines, origins = zstandard.ZstdDecompressor().decompress, Counter(), [], []
     for parcels in bucket:
-        origins += parcels["origins"].to_pylist()
+        origins += map(decompress, parcels["origins"].to_pylist())
         for strings in parcels["strings"].to_pylist():
             for line in decompress(strings).split(b"\n"):
                 seen[line] += 1
                 lines.append(line if seen[line] <= 2 else b"")
-    return Words(pa.array(lines, pa.large_binary()).view(pa.large_string())), np.frombuffer(b"".join(origins), _ORIGIN)
+    return np.array(lines, object), np.frombuffer(b"".join(origins), _ORIGIN)
 
 
-def _repeated_runs(window: int, words: Words, origins: np.ndarray) -> pa.RecordBatch:
-    """Sort one bucket's windows and return the runs of repeated ones, as half-open ranges of their first words."""
+def _repeated_runs(window: int, strings: np.ndarray, origins: np.ndarray) -> pa.RecordBatch:
+    """Sort some strings' windows and return the runs of repeated ones, as half-open ranges of their first words."""
+    words = Words(pa.array(strings, pa.large_binary()).view(pa.large_string()))
     repeated = repeated_windows(words, window)
     firsts = run_starts(repeated - np.arange(len(repeated)), words.owners[repeated])
     owners = words.owners[repeated[firsts]]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -49,10 +50,10 @@ def test_a_task_sends_two_copies_of_a_frequent_passage_and_settles_the_same_ones
 
     def sent(ids):
         batch = pa.record_batch({"id_hash": ids, "text_hash": ids, "text": [text] * len(ids)})
-        words, origins = substrings._unpack(substrings._pack(35, 5, hot, 50, [batch[:1], batch[1:]]))
-        return len(words.strings), sorted(origins[words.counts == 0]["id_hash"])
+        strings, origins = substrings._unpack(substrings._pack(35, 5, hot, 50, [batch[:1], batch[1:]]))
+        return np.count_nonzero(strings), sorted(origins[~strings.astype(bool)]["id_hash"])
 
-    assert sent(list(range(100))) == sent(list(range(100))[::-1]) == (70, list(range(100)))
+    assert sent(list(range(100))) == sent(list(range(100))[::-1]) == (2, list(range(100)))
 
 
 def test_windows_travel_together_and_a_frequent_phrase_attracts_none():
