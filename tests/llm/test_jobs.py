@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from zlib import crc32
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -46,14 +47,24 @@ def empty(tables, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def result(spark, samples, empty):
+def blank(tables, tmp_path_factory):
+    """Two rows per table that have nothing but their ids."""
+    folder = tmp_path_factory.mktemp("blank-corpus")
+    for name, table in tables.items():
+        ids = [{table.column_names[0]: number} for number in range(2)]
+        pq.write_table(pa.Table.from_pylist(ids, table.schema), folder / f"{name}.parquet")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def result(spark, samples, empty, blank):
     """A job's rows on a folder. The jobs run several at a time, because one small job leaves most cores idle."""
     sample, pool = samples / "sf0.01", ThreadPoolExecutor(max_workers=5)
 
     def run(job, folder):
         return job(spark, str(folder)).toArrow().to_pylist()
 
-    runs = {(job, folder): pool.submit(run, job, folder) for job in ALL for folder in (sample, empty)}
+    runs = {(job, folder): pool.submit(run, job, folder) for job in ALL for folder in (sample, empty, blank)}
     yield lambda job, folder=sample: runs[job, folder].result()
     pool.shutdown(cancel_futures=True)
 
@@ -73,6 +84,11 @@ def test_empty_tables_give_an_empty_result(result, empty, job):
     assert result(job, empty) == []
 
 
+@pytest.mark.parametrize("job", ALL)
+def test_rows_of_nulls_are_reported_on_and_leave_the_pipeline(result, blank, job):
+    assert len(result(job, blank)) == (0 if job is corpus_pipeline.run else 2)
+
+
 def test_no_conversations_give_no_digests(spark, empty):
     assert conversation_digests(format_turns(jobs.corpus_table(spark, str(empty), "conversations"))).isEmpty()
 
