@@ -1,8 +1,8 @@
 """Near-duplicate classes by an exact Jaccard join on word shingles, with adaptive multi-match prefixes.
 
 Pairs of documents never become rows. Sets that share a prefix token form a family, which is cut into cells of bounded
-size. Spark joins the cells on their prefix tokens, and each pair of cells with enough matches meets in one task, which
-filters and verifies its pairs of documents and returns one edge per document.
+size. Spark joins the cells on their prefix tokens. Of two cells with enough matches the larger is host to the other,
+and a task filters and verifies the pairs between a host and a cell's worth of guests, returning one edge per document.
 
 A family of many cells is first compared with just one of them. The sets that link to the same cluster there are a
 core, and cells of one core need not meet, so a great crowd of near copies costs in proportion to its size.
@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.frames import unwrapped, with_findings, wrapped
@@ -23,6 +23,7 @@ from funnelwright.llm.prefixes import PREFIXED_SETS, similar_pairs, with_prefixe
 from funnelwright.llm.shingle_sets import ShingleSets
 from funnelwright.operators.components import connected_components
 from funnelwright.operators.joins import lookup
+from funnelwright.operators.reshape import fan_out
 from funnelwright.sources.workspace import materialize
 
 # A cell holds about this many sets, or this many tokens, at most.
@@ -59,7 +60,7 @@ def near_duplicate_classes(
 
     cells = _in_cells(sets.withColumn("core", F.lit(None).cast("long")))
     if not count_links:
-        trials = cells.where(F.col("parts") > 1).select(F.col("cell").alias("left"), F.col("first_cell").alias("right"))
+        trials = cells.where(F.col("parts") > 1).selectExpr("first_cell AS host", "cell AS guest", "1 AS load")
         cores = _meet(cells, trials, partial(_join_cores, similarity), "doc_id long, core long")
         cells = _in_cells(lookup(sets, cores, "doc_id", "left"))
     links = _meet(cells, _cell_pairs(cells), partial(_link, similarity), "doc_id long, reached long, links long")
@@ -94,11 +95,15 @@ def drop_near_duplicates(
     return unwrapped(lookup(kept, shared_ids, "doc_id", "left_anti").select("row").union(chosen.select("row")))
 
 
+def _load() -> Column:
+    """How many cells the sets of a group fill."""
+    return F.greatest(F.count("*") / SETS_PER_CELL, F.sum("size") / TOKENS_PER_CELL)
+
+
 def _in_cells(sets: DataFrame) -> DataFrame:
     """Deal the sets of each family and core into as many ``parts`` as they need, each a ``cell``."""
     sets = sets.withColumn("block", F.xxhash64("family", "core"))
-    needed = F.ceil(F.greatest(F.count("*") / SETS_PER_CELL, F.sum("size") / TOKENS_PER_CELL))
-    crowded = sets.groupBy("block").agg(needed.alias("parts")).where(F.col("parts") > 1)
+    crowded = sets.groupBy("block").agg(F.ceil(_load()).alias("parts")).where(F.col("parts") > 1)
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
     return lookup(sets, materialize(crowded, "crowded"), "block", "left").withColumns(
         {"cell": F.xxhash64("block", part), "first_cell": F.xxhash64("block", F.lit(0).cast("long"))}
@@ -106,7 +111,10 @@ def _in_cells(sets: DataFrame) -> DataFrame:
 
 
 def _cell_pairs(cells: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` cells, not of one core, whose prefixes match as often as any of their sets needs."""
+    """The cells, not of one core, whose prefixes match as often as any of their sets needs.
+
+    The larger of two is the ``host``, and ``load`` is that of its ``guest``.
+    """
     tokens = F.posexplode(F.slice("tokens", 1, F.col("probed"))).alias("place", "token")
     prefixes = cells.select("cell", "core", "matches", "indexed", tokens)
     postings = prefixes.groupBy("token", "cell", F.struct("core").alias("party")).agg(
@@ -121,21 +129,30 @@ def _cell_pairs(cells: DataFrame) -> DataFrame:
     rivals = rivals.where(F.coalesce(F.col("core") != F.col("party.core"), F.lit(True)))
     enough = F.count("*") >= F.min(F.least("wanted", "matches"))
     pairs = rivals.join(index, ["token", "party"]).groupBy("prober", "cell").agg(enough.alias("enough")).where("enough")
-    return pairs.select(F.least("prober", "cell").alias("left"), F.greatest("prober", "cell").alias("right"))
+
+    loads = materialize(cells.groupBy("cell").agg(F.struct(_load().alias("load"), "cell").alias("own")), "loads")
+    weighed = lookup(lookup(pairs, loads, "cell"), loads.toDF("prober", "other"), "prober")
+    host, guest = F.greatest("own", "other"), F.least("own", "other")
+    return weighed.select(host["cell"].alias("host"), guest["cell"].alias("guest"), guest["load"].alias("load"))
 
 
 def _meet(
     cells: DataFrame, pairs: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Bring the sets of each distinct pair of cells together, and store what ``compare`` makes of them."""
+    """Store what ``compare`` makes of the sets of each host and those of its guests, about a cell's worth at a time."""
 
-    def compare_sides(pair: tuple, sets: pa.Table) -> pa.Table:
-        return compare(*(sets.filter(pc.equal(sets["cell"], cell)) for cell in pair))
+    def compare_sides(sets: pa.Table) -> pa.Table:
+        return compare(sets.filter(pc.equal(sets["cell"], sets["host"])), sets.filter(sets["is_guest"]))
 
-    sides = pairs.distinct().withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
+    visits = materialize(pairs.distinct(), "visits")
+    sittings = visits.groupBy("host").agg(F.ceil(F.sum(F.col("load").cast("decimal(20,9)"))).alias("sittings"))
+    seated = lookup(visits, sittings, "host").withColumn("sitting", F.pmod("guest", F.col("sittings").cast("long")))
+    roles = [{"cell": F.col(role), "is_guest": F.lit(role == "guest")} for role in ("host", "guest")]
+    seats = fan_out(seated, ["host", "sitting"], roles).groupBy("host", "sitting", "cell")
+    seats = materialize(seats.agg(F.max("is_guest").alias("is_guest")), "seats")
     sets = cells.select("cell", "doc_id", "size", "copies", "tokens", "matches", "probed")
-    meetings = lookup(sets, materialize(sides, "pairs"), "cell").groupBy("left", "right")
-    return materialize(meetings.applyInArrow(lambda pair, sets: compare_sides(pair, sets), schema), "met")
+    meetings = lookup(sets, seats, "cell").groupBy("host", "sitting")
+    return materialize(meetings.applyInArrow(compare_sides, schema), "met")
 
 
 def _smallest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,23 +166,26 @@ def _smallest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray)
         left = lowered
 
 
-def _join_cores(threshold: Fraction, cell: pa.Table, first_cell: pa.Table) -> pa.Table:
-    """The sets of a cell that link to a cluster with a tenth of the first cell, and that cluster's smallest id."""
+def _join_cores(threshold: Fraction, first_cell: pa.Table, guests: pa.Table) -> pa.Table:
+    """The guests that link to a cluster with a tenth of the first cell, and that cluster's smallest id."""
     ids = first_cell["doc_id"].to_numpy()
     clusters, _ = _smallest_reachable(similar_pairs(threshold, first_cell, first_cell), ids, ids)
     _, which, sizes = np.unique(clusters, return_inverse=True, return_counts=True)
-    sets, partners = np.nonzero(similar_pairs(threshold, cell, first_cell) & (10 * sizes[which] >= len(ids)))
+    sets, partners = np.nonzero(similar_pairs(threshold, guests, first_cell) & (10 * sizes[which] >= len(ids)))
     sets, firsts = np.unique(sets, return_index=True)
-    return pa.table({"doc_id": cell["doc_id"].to_numpy()[sets], "core": clusters[partners[firsts]]})
+    return pa.table({"doc_id": guests["doc_id"].to_numpy()[sets], "core": clusters[partners[firsts]]})
+
 
+def _link(threshold: Fraction, host: pa.Table, guests: pa.Table) -> pa.Table:
+    """For each set with a link to the other side, the smallest id ``reached`` and the number of ``links``.
 
-def _link(threshold: Fraction, left: pa.Table, right: pa.Table) -> pa.Table:
-    """For each set with a link between two cells, the smallest id ``reached`` and the number of ``links``."""
-    ids = left["doc_id"].to_numpy(), right["doc_id"].to_numpy()
-    linked = similar_pairs(threshold, left, right)
+    A host may be among its own guests, and is then counted as the host.
+    """
+    ids = host["doc_id"].to_numpy(), guests["doc_id"].to_numpy()
+    linked = similar_pairs(threshold, host, guests)
     reached = np.concatenate(_smallest_reachable(linked, *ids))
     others = linked & np.not_equal.outer(*ids)
-    links = np.concatenate([others @ right["copies"].to_numpy(), left["copies"].to_numpy() @ others])
+    links = np.concatenate([others @ guests["copies"].to_numpy(), host["copies"].to_numpy() @ others])
     doc_ids, once = np.unique(np.concatenate(ids), return_index=True)
     return pa.table({"doc_id": doc_ids, "reached": reached[once], "links": links[once]}).filter(links[once] > 0)
 
