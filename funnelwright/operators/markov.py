@@ -2,6 +2,7 @@
 
 import sys
 from collections import deque
+from itertools import cycle
 from math import ceil
 
 import numpy as np
@@ -54,26 +55,42 @@ class _Chain:
         )
         self._origins, self._targets, self._steps = origins[is_move], targets[is_move], steps[is_move]
 
+        by_steps = np.argsort(-self._steps, kind="stable")
+        states, firsts = np.unique(self._origins[by_steps], return_index=True)
+        self._likeliest, self._likelihood = np.zeros(len(self.visits), int), np.zeros(len(self.visits))
+        self._likeliest[states] = self._targets[by_steps[firsts]]
+        self._likelihood[states] = self._steps[by_steps[firsts]] / self.visits[states]
+
     def success_from(self, guess: np.ndarray, removed: int | None = None) -> np.ndarray:
         """Solve by conjugate residuals, which unlike walking the chain is not slowed by a loop that is rarely left.
 
         As many steps enter a state as leave it. That makes the system positive definite, so the method converges.
+        Every other step looks ahead along the likeliest moves, which settles a long run of states at once.
         """
         scale, chances = self.visits**-0.5, guess.copy()
         if removed is not None:
             scale[removed] = chances[removed] = 0
         residual, earlier = scale * (self.successes - self._balance(chances)), deque(maxlen=_REMEMBERED_STEPS)
-        while np.abs(residual) @ self.visits**0.5 > _TOLERANCE * self.visits.sum():
-            step = scale * residual
+        for looks_ahead in cycle([True, False]):
+            if np.abs(residual) @ self.visits**0.5 <= _TOLERANCE * self.visits.sum():
+                return chances
+            step = self._looking_ahead(scale * residual, scale > 0) if looks_ahead else scale * residual
             effect = scale * self._balance(step)
+            whole = np.linalg.norm(effect)
             for old_step, old_effect in earlier:
                 overlap = effect @ old_effect
                 step, effect = step - overlap * old_step, effect - overlap * old_effect
-            size = np.linalg.norm(effect)
-            earlier.append((step / size, effect / size))
-            length = residual @ effect / size**2
-            chances, residual = chances + length * step, residual - length * effect
-        return chances
+            if (size := np.linalg.norm(effect)) > looks_ahead * whole / 1000:
+                earlier.append((step / size, effect / size))
+                length = residual @ effect / size**2
+                chances, residual = chances + length * step, residual - length * effect
+
+    def _looking_ahead(self, gains: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+        """Each state's gain plus those that its likeliest moves lead to, doubling the distance covered each time."""
+        ahead, chance = self._likeliest, self._likelihood * is_open
+        while chance.max() > _TOLERANCE:
+            gains, chance, ahead = gains + chance * gains[ahead], chance * chance[ahead], ahead[ahead]
+        return gains
 
     def _balance(self, chances: np.ndarray) -> np.ndarray:
         return self.visits * chances - np.bincount(self._origins, self._steps * chances[self._targets], len(chances))

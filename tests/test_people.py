@@ -17,6 +17,8 @@ from funnelwright.operators.sessions import enquiry_sessions
 from tests.support.results import assert_same_rows, rows
 from tests.support.tables import frame, lead, table_frame, write_tables
 
+TRANSITIONS = "previous string, channel string, steps long, successes long, journeys long"
+
 START, WON, LOST = "start", "won", "lost"
 
 
@@ -110,10 +112,15 @@ def test_markov_attribution_takes_any_number_of_channel_groups(spark, tmp_path):
     assert_same_rows(found, [(2, 1.0, 1 - 2 / groups)] * groups)
 
 
+def test_one_journey_through_thousands_of_groups_needs_every_one(spark):
+    counted = [(f"g{step - 1}" if step else None, f"g{step}", 1, int(step == 1999), 1) for step in range(2000)]
+    effects = removal_effects(frame(spark, TRANSITIONS, counted))
+    assert_same_rows(rows(effects, "base_probability", "probability_without"), [(1.0, 0.0)] * 2000)
+
+
 def test_a_loop_that_is_left_once_in_a_million_steps_is_solved(spark):
     counted = [(None, "a", 1, 0, 1), ("a", "b", 10**6, 1, 1), ("b", "a", 10**6 - 1, 0, 0), (None, "c", 3, 1, 3)]
-    transitions = frame(spark, "previous string, channel string, steps long, successes long, journeys long", counted)
-    effects = rows(removal_effects(transitions))
+    effects = rows(removal_effects(frame(spark, TRANSITIONS, counted)))
     assert_same_rows(effects, [("a", 1, 0.5, 0.25), ("b", 1, 0.5, 0.25), ("c", 3, 0.5, 0.25)])
 
 
