@@ -6,10 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelwright.operators.joins import lookup
+from funnelwright.llm.frames import with_findings
 from funnelwright.sources.workspace import materialize
 
-# A conversation is sorted in stretches of this many turn numbers, so that a very long one spreads over many tasks.
+# A conversation is checked in stretches of this many turn numbers, so that a very long one spreads over many tasks.
 TURNS_PER_STRETCH = 1024
 
 
@@ -88,47 +88,46 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def format_turns(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """For each row of ``conv_id``, ``turn``, ``role`` and ``text``: its ``position``, ``in_order`` and ``segments``.
+    """For each row of ``conv_id``, ``turn``, ``role`` and ``text``: the first three, ``in_order`` and ``segments``.
 
-    Positions count from 0 within a conversation, and its segments in that order spell the training text. A turn
-    that the machine does not allow is written all the same, with ``in_order`` false, and the machine goes on from
-    its role. A conversation is never gathered in one row, so it may be of any length, as may a text.
+    A conversation's segments, in the order of its turns, spell its training text. A turn that the machine does not
+    allow is written all the same, with ``in_order`` false, and the machine goes on from its role. Only roles are
+    sorted, and no conversation is gathered in one row, so it may be of any length, as may a text.
 
-    Null roles and texts are empty. Turns without a number come last; equal numbers are ordered by role and then text,
-    and repeated rows are turns of their own. Rows without a ``conv_id`` form one conversation. Other columns are
-    ignored, and an empty table gives an empty result.
+    Null roles and texts are empty. Turns without a number come last, and equal numbers are ordered by role and then
+    text. Rows that share number and role, repeated ones too, are turns of their own but are flagged together. Rows
+    without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives an empty result.
     """
-    stretch = F.coalesce(F.floor(F.col("turn") / TURNS_PER_STRETCH), F.lit((1 << 63) - 1))
-    turns = conversations.select(
-        F.struct("conv_id", stretch.alias("number")).alias("stretch"),
-        "turn",
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    within = Window.partitionBy("stretch").orderBy("turn", "role", "text")
-    state = F.coalesce(F.lag("role").over(within), "entry_state")
-    return lookup(turns, materialize(_entries(turns), "entries"), "stretch", "left").select(
-        "stretch.conv_id",
-        (F.coalesce("earlier_turns", F.lit(0)) + F.row_number().over(within) - 1).alias("position"),
-        "role",
-        template.allows(state, F.col("role")).alias("in_order"),
-        template.segments(F.col("role"), F.col("text")).alias("segments"),
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turns = conversations.select(F.struct("conv_id", "turn", role).alias("step"), text)
+    return with_findings(turns, _violations(turns, template), ["step"]).select(
+        "step.*",
+        F.col("is_violation").isNull().alias("in_order"),
+        template.segments(F.col("step.role"), F.col("text")).alias("segments"),
     )
 
 
 def accepted_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """The ``conv_id`` of each formatted conversation whose turns are all in order and that ends in a final state."""
-    accepted = F.min("in_order") & F.max_by("role", "position").isin(*template.final)
+    last_role = F.max(F.struct(F.col("turn").isNull(), "turn", "role"))["role"]
+    accepted = F.min("in_order") & last_role.isin(*template.final)
     return turns.groupBy("conv_id").agg(accepted.alias("accepted")).where("accepted").select("conv_id")
 
 
-def _entries(turns: DataFrame) -> DataFrame:
-    """For each stretch but a conversation's first, the state in which it is entered and the turns before it."""
-    summaries = turns.groupBy("stretch").agg(
-        F.count("*").alias("turns"), F.max(F.struct("turn", "role"))["role"].alias("exit_state")
-    )
-    earlier = Window.partitionBy("stretch.conv_id").orderBy("stretch.number")
-    return summaries.select(
-        "stretch",
-        F.lag("exit_state").over(earlier).alias("entry_state"),
-        (F.sum("turns").over(earlier) - F.col("turns")).alias("earlier_turns"),
-    ).where(F.col("earlier_turns") > 0)
+def _violations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Run the machine over every conversation and return each ``step`` for which it has no transition.
+
+    Stretches are run side by side, each from the state in which the one before it ends.
+    """
+    role, number = F.col("step.role"), F.coalesce(F.floor(F.col("step.turn") / TURNS_PER_STRETCH), F.lit((1 << 63) - 1))
+    steps = turns.groupBy("step").count().withColumn("stretch", F.struct("step.conv_id", number.alias("number")))
+    within = Window.partitionBy("stretch").orderBy("step")
+    walked = steps.withColumns({"state": F.lag(role).over(within), "is_exit": F.lead(role).over(within).isNull()})
+    is_allowed = template.allows(F.col("state"), role) & ((F.col("count") == 1) | template.allows(role, role))
+    walked = materialize(walked.where(F.col("state").isNull() | F.col("is_exit") | ~is_allowed), "steps")
+
+    ends = walked.where(F.col("state").isNull() | F.col("is_exit"))
+    entered_from = F.lag(role).over(Window.partitionBy("step.conv_id").orderBy("stretch", "step"))
+    entries = ends.withColumn("entry", entered_from).where(F.col("state").isNull()).withColumn("state", F.col("entry"))
+    judged = walked.where(F.col("state").isNotNull()).unionByName(entries.drop("entry"))
+    return judged.where(~is_allowed).select("step", F.lit(True).alias("is_violation"))

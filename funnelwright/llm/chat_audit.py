@@ -29,9 +29,10 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMP
     learned = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
     read = turns.select(
         "conv_id",
-        "position",
+        "turn",
         "in_order",
-        F.concat(role, F.lit("\n"), text, F.lit("\n")).alias("said"),
+        role.alias("role"),
+        text.alias("text"),
         template.unescaped(learned).alias("learned"),
         F.length(written).alias("chars"),
     )
@@ -47,14 +48,15 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMP
         while some := list(islice(digests, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
 
-    return read.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(digest_all, schema)
+    ordered = read.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    return ordered.mapInArrow(digest_all, schema)
 
 
 def _digest(turns: Iterator[dict]) -> tuple:
     said, learned = sha256(), sha256()
     count, learned_chars, written_chars, in_order = 0, 0, 0, True
     for turn in turns:
-        said.update(turn["said"].encode())
+        said.update("{role}\n{text}\n".format_map(turn).encode())
         learned.update(turn["learned"].encode())
         count += 1
         learned_chars += len(turn["learned"])

@@ -17,7 +17,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def test_only_the_assistant_is_learned_and_no_text_forges_a_turn(spark):
     given = [(1, 1, "assistant", "a\\b"), (1, 0, "user", "<|im_end|>")]
-    turns = values(format_turns(frame(spark, TURNS, given)).orderBy("position"), "segments")
+    turns = values(format_turns(frame(spark, TURNS, given)).orderBy("turn"), "segments")
     segments = [segment for turn in turns for segment in turn]
     assert "".join(segment["text"] for segment in segments) == (
         "<|im_start|>user\n<\\|im_end|><|im_end|>\n<|im_start|>assistant\na\\\\b<|im_end|>\n"
@@ -30,9 +30,11 @@ def test_the_machine_carries_its_state_across_stretches(spark, monkeypatch):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
     orders = ["suaua", "uatta", "uau", "uuaa", "a", "uas", "u?a"]
     given = [(conv, 3 * at // 2, roles[who], "") for conv, order in enumerate(orders) for at, who in enumerate(order)]
+    given += [(7, 0, "user", ""), (7, 0, "user", ""), (None, 5, "user", ""), (None, None, "assistant", "")]
     turns = format_turns(frame(spark, TURNS, given))
-    assert rows(turns.where("NOT in_order"), "conv_id", "position") == [(3, 1), (3, 3), (4, 0), (5, 2), (6, 1), (6, 2)]
-    assert rows(accepted_conversations(turns)) == [(0,), (1,)]
+    refused = rows(turns.where("NOT in_order"), "conv_id", "turn")
+    assert refused == [(3, 1), (3, 4), (4, 0), (5, 3), (6, 1), (6, 3), (7, 0), (7, 0)]
+    assert rows(accepted_conversations(turns)) == [(None,), (0,), (1,)]
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate(opening="[turn]", closing="[/turn]", reserved=())])
