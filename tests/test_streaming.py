@@ -125,7 +125,7 @@ def test_a_rewritten_or_computed_table_feeds_only_the_rows_it_gained(spark, tmp_
 
 
 @pytest.fixture(scope="module")
-def grown(spark, tables, tmp_path_factory):
+def grown(request, spark, tables, tmp_path_factory):
     """Each stream's result on a folder that gained files after a first run. Several run at a time."""
     root, pool = tmp_path_factory.mktemp("layouts"), ThreadPoolExecutor(max_workers=6)
     whole = write_tables(root / "whole", **tables)
@@ -133,7 +133,8 @@ def grown(spark, tables, tmp_path_factory):
 
     def run(stream, job, layout):
         folder, column = root / f"{stream.name}-{layout}", partition_columns[stream.table]
-        table, arrivals = folder / f"{stream.table}.parquet", tables[stream.table]
+        table = folder / f"{stream.table}.parquet"
+        arrivals = arrow_table(SCHEMAS[stream.table], tables[stream.table]).to_pylist()
         for fixed in ("markets", "country_market"):
             write_rows(folder / f"{fixed}.parquet", fixed, pq.read_table(f"{whole}/{fixed}.parquet").to_pylist())
         for is_late in (False, True):
@@ -142,7 +143,9 @@ def grown(spark, tables, tmp_path_factory):
             result = job(spark, folder, feed=str(table) if layout == "partitioned feed" else None, out=folder / "out")
         return rows(result), stated_result(job, whole)[1]
 
-    yield {(job, layout): pool.submit(run, stream, job, layout) for stream, _, job in STREAMS for layout in LAYOUTS}
+    streams = {job: stream for stream, _, job in STREAMS}
+    selected = [item.callspec.params for item in request.session.items if "grown" in item.fixturenames]
+    yield {(case["job"], case["layout"]): pool.submit(run, streams[case["job"]], **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
