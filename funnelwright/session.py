@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept for hundreds of groups; past the default of 128 each task would sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams and iterative jobs run the same plans again and again, and more than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and a class loader per session slows the compiling of every plan.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
