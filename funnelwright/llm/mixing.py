@@ -6,6 +6,7 @@ Spirakis, "Weighted random sampling with a reservoir", 2006).
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def mix_sources(
         key=_log_key(F.xxhash64(F.lit(seed), id_col), F.lit(1.0) if quality is None else quality),
     )
     draws = materialize(keyed.drop("row"), "draws")
-    targets = materialize(_targets(draws, weights, budget, max_epochs), "targets")
+    targets = _targets(draws, weights, budget, max_epochs)
     plan = materialize(targets.join(_last_keys(draws, targets), "source", "left"), "mix")
     drawn = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False))
     return unwrapped(
@@ -70,10 +71,18 @@ def repeated_copies(mixed: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
-    """Weights that repeat ``cycle`` over the distinct sources in code point order, null last."""
+    """Weights that repeat ``cycle`` over the distinct sources in code point order, null last.
+
+    There may be as many sources as hosts on the web, so each task numbers a range of names, after those before it.
+    """
+    name = F.col("source").asc_nulls_last()
     sources = docs.select(F.col(source_col).alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in cycle]), place % len(cycle)))
+    ranges = materialize(sources.repartitionByRange(name).withColumn("range", F.spark_partition_id()), "sources")
+    counts = dict(ranges.groupBy("range").count().collect())
+    earlier = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    within = F.row_number().over(Window.partitionBy("range").orderBy(name)) - 1
+    place = (F.get(F.lit([count % len(cycle) for count in earlier]), "range") + within) % len(cycle)
+    return ranges.select("source", F.get(F.lit([float(weight) for weight in cycle]), place).alias("weight"))
 
 
 def _log_key(draw: Column, quality: Column) -> Column:
@@ -84,30 +93,38 @@ def _log_key(draw: Column, quality: Column) -> Column:
 
 
 def _targets(draws: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Per source its ``target``, split into complete ``epochs`` and the ``rest``.
-
-    Sources fill up in the order of capacity over weight. Supposing that all before some source are full gives a
-    share per unit of weight for the others, and the true share is the greatest of these.
-    """
+    """Per source its ``target``, split into complete ``epochs`` and the ``rest``."""
     given = weights.where(F.col("weight") > 0).groupBy(F.struct(F.col("source").alias("name")).alias("source"))
     sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sizes.join(given.agg(F.sum("weight").cast("double").alias("weight")), "source", "left")
-
-    size, weight = F.col("source_size"), F.col("weight")
-    capacity = size * max_epochs
-    filling = Window.orderBy((capacity / weight).asc_nulls_last(), "source")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.sum(capacity).over(filling) - capacity
-    open_weight = F.sum(weight).over(Window.orderBy((capacity / weight).desc_nulls_first(), F.desc("source")))
-    shares = sources.withColumn("share", (F.sum(size).over(everyone) * float(budget) - full) / open_weight)
+    weighed = sizes.join(given.agg(F.sum("weight").cast("double").alias("weight")), "source", "left")
+    size = F.col("source_size")
+    sources = materialize(weighed.withColumn("capacity", size * max_epochs), "sources")
 
-    target = F.least(F.coalesce(F.max("share").over(everyone) * weight, F.lit(0.0)), capacity)
+    target = F.least(F.coalesce(F.col("weight") * _share_per_weight(sources, budget), F.lit(0.0)), "capacity")
     epochs = F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0))
-    return shares.select("source", size, target.alias("target")).withColumns(
+    return sources.select("source", size, target.alias("target")).withColumns(
         {"epochs": epochs, "rest": F.col("target") - epochs * size}
     )
 
 
+def _share_per_weight(sources: DataFrame, budget: float) -> float:
+    """What a unit of ``weight`` gets once the excess of the sources at their ``capacity`` has gone to the others.
+
+    Resharing is Newton's method on a piecewise linear function, so a few passes of plain sums settle it exactly.
+    """
+    share = 0.0
+    while True:
+        is_full = F.col("capacity") <= F.col("weight") * share
+        total, filled, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("capacity")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if not open_weight or (raised := (budget * total - filled) / open_weight) <= share:
+            return share
+        share = raised
+
+
 def _last_keys(draws: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source with a fractional epoch, the ``last_key`` at which its running size is nearest to the rest.
 

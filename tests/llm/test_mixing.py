@@ -48,6 +48,28 @@ def test_a_mix_takes_whole_epochs_and_then_the_lowest_keys(spark, monkeypatch, b
         so_far[source] += size
 
 
+def test_thousands_of_sources_are_numbered_and_filled_over_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(7)
+    names = [*sorted(f"host{number}" for number in range(5000)), None]
+    sizes = {name: int(10 * rng.paretovariate(1.2)) for name in names}
+    expected = {name: [5, 2, 1][place % 3] for place, name in enumerate(names)}
+    docs = frame(spark, DOCS, [(row, name, sizes[name], 1.0) for row, name in enumerate(names)]).repartition(5)
+
+    weights = cyclic_weights(docs, [5, 2, 1])
+    numbered = weights.withColumn("task", F.spark_partition_id()).collect()
+    assert {source: weight for source, weight, _ in numbered} == expected
+    assert len({task for _, _, task in numbered}) > 1
+    mix = mix_sources(docs, weights, F.col("size"), budget=1.5)
+    assert dict(rows(mix, "source", "target")) == pytest.approx(reshared(sizes, expected, 1.5, 2))
+
+
+def test_a_budget_beyond_all_epochs_takes_every_one_of_them(spark):
+    docs = frame(spark, DOCS, [(1, "a", 10, 1.0), (2, "b", 700, 1.0), (3, None, 3, 1.0)])
+    mix = mix_sources(docs, cyclic_weights(docs, [0.3, 0.1]), F.col("size"), budget=5)
+    assert rows(mix, "doc_id", "target", "copies") == [(1, 20, 2), (2, 1400, 2), (3, 6, 2)]
+
+
 def test_better_documents_are_drawn_more_often_however_the_table_is_split(spark):
     docs = frame(spark, DOCS, [(row, "web", 10, [0.0, 1.0, 4.0][row % 3]) for row in range(6000)])
     weights = frame(spark, WEIGHTS, [("web", 1.0)])
