@@ -8,7 +8,7 @@ whatever their names; only the last replaces any ``shard`` and ``slot``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.llm.decontamination import find_contamination
+from funnelwright.llm.decontamination import without_contamination
 from funnelwright.llm.frames import unwrapped, wrapped
 from funnelwright.llm.jaccard import drop_near_duplicates
 from funnelwright.llm.jobs import corpus_table, mixed, prose_quality, sharded
@@ -44,8 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The text alone decides, so null and repeated ids do not matter. Null and empty texts stay.
     """
-    rows = wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    return unwrapped(find_contamination(rows, corpus_table(spark, sf_dir, "benchmark")).where(~F.col("contaminated")))
+    return without_contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

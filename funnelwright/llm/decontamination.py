@@ -3,23 +3,14 @@
 Each window of a benchmark item is a set of word shingles, ordered by how rare they are in the corpus. A document that
 contains the window holds all of them, so the necessary prefix is a single token, the rarest. Only that one is joined.
 Its place in the window fixes where the window would have to start and end, and the matches that fit inside their
-document are verified word for word.
+document are verified word for word. A match takes along just the words around it, so the search shuffles no text.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.frames import row_key, unwrapped, with_findings, wrapped
-from funnelwright.llm.tokens import (
-    BARE_WORD,
-    ascii_lower,
-    bare_words,
-    caseless_words,
-    match_count,
-    shingle_at,
-    shingle_rows,
-    sieved,
-)
+from funnelwright.llm.tokens import BARE_WORD, ascii_lower, bare_words, match_count, shingle_at, shingle_rows, sieved
 from funnelwright.operators.joins import lookup
 from funnelwright.sources.workspace import materialize
 
@@ -45,25 +36,13 @@ def find_contamination(
     ones are read whole. Items without words match nothing, nor does an empty benchmark. Repeated items count once,
     and an item without an id hits words but is not listed. Columns named like the results are replaced.
     """
-    if not 1 <= shingle <= window:
-        raise ValueError("a shingle must have at least one word and fit in a window")
     key = row_key(id_col, text_col)
-    rows = wrapped(docs, **key, text=F.col(text_col))
+    rows = wrapped(docs, **key, text=F.col(text_col), n_words=match_count(F.col(text_col), BARE_WORD))
     item_windows = materialize(_item_windows(benchmark, window), "windows")
-    widths = [width for (width,) in item_windows.select(F.least("length", F.lit(shingle))).distinct().collect()]
-
-    corpus = shingle_rows(rows, sorted(widths), list(key))
-    prefixes = materialize(_prefixes(item_windows, corpus, shingle), "prefixes")
-    matches = lookup(sieved(corpus, prefixes), prefixes, "shingle")
-    aligned = matches.withColumn("start", F.col("position") - F.col("offset"))
-    fitting = aligned.where(F.col("start").between(0, F.col("n_words") - F.col("length")))
-    candidates = fitting.groupBy(*key).agg(F.collect_set(F.struct("start", "length")).alias("candidates"))
-
-    spelled = _spelled_candidates(with_findings(rows, candidates, key, "inner"), list(key))
-    occurrences = materialize(lookup(spelled, prefixes.select("window"), "window", "left_semi"), "occurrences")
+    occurrences = materialize(_occurrences(rows, list(key), item_windows, window, shingle), "occurrences")
     return unwrapped(
         with_findings(rows, _findings(occurrences, item_windows, list(key)), key),
-        n_words=match_count(F.col("text"), BARE_WORD),
+        n_words=F.col("n_words"),
         n_hit=F.coalesce("n_hit", F.lit(0)).cast("long"),
         hit_spans=F.coalesce("hit_spans", F.array()),
         item_ids=F.coalesce("item_ids", F.array()),
@@ -71,6 +50,26 @@ def find_contamination(
     )
 
 
+def without_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = 10,
+    shingle: int = 3,
+) -> DataFrame:
+    """The rows that ``find_contamination`` calls clean, with their own columns unchanged.
+
+    The text alone decides, so repeated rows share their fate, and null and blank texts stay.
+    """
+    key = row_key(id_col, text_col)
+    rows = wrapped(docs, **key, text=F.col(text_col))
+    item_windows = materialize(_item_windows(benchmark, window), "windows")
+    quoting = _occurrences(rows, list(key), item_windows, window, shingle).select(*key).distinct()
+    return unwrapped(with_findings(rows, quoting, key, "left_anti"))
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows of each item, as words joined by spaces, with their ``length`` in words."""
     items = benchmark.select(F.col("item_id").cast("string"), bare_words(ascii_lower(F.col("text"))).alias("words"))
@@ -82,7 +81,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _prefixes(item_windows: DataFrame, corpus: DataFrame, width: int) -> DataFrame:
     """Each distinct window's rarest ``shingle`` and its ``offset``, unless the corpus lacks one of its shingles."""
-    windows = item_windows.select("window", "length").distinct().withColumn("words", caseless_words(F.col("window")))
+    windows = item_windows.select("window", "length").distinct().withColumn("words", F.split("window", " "))
     last = F.greatest(F.col("length") - width, F.lit(0))
     tokens = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), last))).select(
         "window", "length", "offset", shingle_at(F.col("words"), F.col("offset"), width).alias("shingle")
@@ -94,12 +93,27 @@ def _prefixes(item_windows: DataFrame, corpus: DataFrame, width: int) -> DataFra
     return rarest.where(F.col("token.frequency") > 0).select("window", "length", "token.offset", "token.shingle")
 
 
-def _spelled_candidates(suspects: DataFrame, key: list[str]) -> DataFrame:
-    """For each candidate, the ``window`` of words that its text really has from ``start`` on."""
-    split = suspects.select(*key, "candidates", bare_words(F.col("text")).alias("words"))
-    found = ascii_lower(F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " "))
-    each = split.select(*key, "words", F.inline("candidates"))
-    return each.withColumn("window", found).drop("words")
+def _occurrences(texts: DataFrame, key: list[str], item_windows: DataFrame, window: int, shingle: int) -> DataFrame:
+    """Each place where a ``text`` has an item's ``window``, as its ``start`` and ``length`` in words."""
+    if not 1 <= shingle <= window:
+        raise ValueError("a shingle must have at least one word and fit in a window")
+    widths = [width for (width,) in item_windows.select(F.least("length", F.lit(shingle))).distinct().collect()]
+    corpus = shingle_rows(texts, sorted(widths), key)
+    prefixes = materialize(_prefixes(item_windows, corpus, shingle), "prefixes")
+
+    reach = window - shingle
+    first = F.greatest(F.col("position") - reach, F.lit(0))
+    around = F.slice("words", first + 1, reach + window)
+    matches = sieved(corpus, prefixes).select(*key, "shingle", "position", first.alias("first"), around.alias("around"))
+
+    # However many windows have the same prefix token, they can lie around it in only a few ways.
+    placements = materialize(prefixes.select("shingle", "offset", "length").distinct(), "placements")
+    aligned = lookup(matches, placements, "shingle").withColumn("start", F.col("position") - F.col("offset"))
+    skipped, length = F.col("start") - F.col("first"), F.col("length")
+    fitting = aligned.where(skipped.between(0, F.size("around") - length))
+    spelled = ascii_lower(F.array_join(F.slice("around", skipped + 1, length), " "))
+    candidates = fitting.select(*key, "start", length, spelled.alias("window"))
+    return lookup(candidates, prefixes.select("window"), "window")
 
 
 def _findings(occurrences: DataFrame, item_windows: DataFrame, key: list[str]) -> DataFrame:

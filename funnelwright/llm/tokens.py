@@ -33,25 +33,26 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def caseless_words(text: Column) -> Column:
-    """The bare words in upper case, which unlike lower case never depends on a letter's neighbours."""
-    return bare_words(F.upper(text))
-
-
 def shingle_at(words: Column, position: Column, width: int) -> Column:
-    """A hash of ``width`` words from a position, counted from 0, or of as many as are left."""
-    return F.xxhash64(*(F.get(words, position + step) for step in range(width)))
+    """A hash of ``width`` words from a position, counted from 0, or of as many as are left.
+
+    They are hashed in upper case, which unlike lower case never depends on a letter's neighbours.
+    """
+    return F.xxhash64(*(F.upper(F.get(words, position + step)) for step in range(width)))
 
 
 def shingle_rows(texts: DataFrame, widths: Sequence[int], keep: Sequence[str] = ()) -> DataFrame:
-    """A row for each caseless ``shingle`` of each ``text``, with its ``position`` and the text's ``n_words``."""
+    """A row for each caseless ``shingle`` of each ``text``, with its ``position`` among the text's ``words``.
+
+    The rows of a text share one array of words. Drop it, or cut it down, before they are shuffled or stored.
+    """
     words, position = F.col("words"), F.col("position")
-    split = texts.select(*keep, caseless_words(F.col("text")).alias("words"))
+    split = texts.select(*keep, bare_words(F.col("text")).alias("words"))
     # An inner explode would make Spark split every text a second time, to filter out the empty ones beforehand.
-    placed = split.select("*", F.size(words).alias("n_words"), F.posexplode_outer(words).alias("position", "word"))
-    shingles = [F.when(position + width <= F.col("n_words"), shingle_at(words, position, width)) for width in widths]
+    placed = split.select("*", F.posexplode_outer(words).alias("position", "word"))
+    shingles = [F.when(position + width <= F.size(words), shingle_at(words, position, width)) for width in widths]
     shingle = F.explode(F.array(*shingles).cast("array<long>"))
-    return placed.select(*keep, "n_words", "position", shingle.alias("shingle"))
+    return placed.select(*keep, words, position, shingle.alias("shingle"))
 
 
 def sieved(corpus: DataFrame, wanted: DataFrame) -> DataFrame:

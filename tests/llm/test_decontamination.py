@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import pytest
 
-from funnelwright.llm.decontamination import find_contamination
+from funnelwright.llm.decontamination import find_contamination, without_contamination
 from funnelwright.operators import joins
+from funnelwright.sources.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose
 from tests.support.results import in_order, rows, values
 from tests.support.tables import frame
@@ -56,6 +57,27 @@ def test_hits_are_exactly_the_occurrences_of_windows(spark, monkeypatch, broadca
     docs = documents(spark, given, clashing="row words shingle start n_hit")
     found = find_contamination(docs, frame(spark, ITEMS, items))
     assert rows(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == every_window(given, items)
+    clean = without_contamination(docs, frame(spark, ITEMS, items))
+    assert clean.dtypes == docs.dtypes
+    assert rows(clean, "doc_id", "text") == rows(found.where("NOT contaminated"), "doc_id", "text")
+
+
+@pytest.mark.parametrize("shingle", [1, 10])
+def test_items_from_one_template_are_told_apart_whatever_the_shingle(spark, shingle):
+    items = [(number, f"which of the {number} answers below is {number % 7} most likely right") for number in range(300)]
+    given = [(number, f"{'so ' * (number % 12)}{text.upper()} {items[7][1]}") for number, text in items[:40]]
+    given += [(50, "which of the 1 answers below is 2 most likely right")]
+    found = find_contamination(documents(spark, given), frame(spark, ITEMS, items), shingle=shingle)
+    assert rows(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == every_window(given, items)
+
+
+def test_counts_are_joined_to_many_findings_without_shuffling_the_texts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    docs = materialize(documents(spark, [(1, "x a b"), (2, "y")]), "documents")
+    found = find_contamination(docs, frame(spark, ITEMS, [(1, "a b")]))
+    found.select("doc_id", "n_words", "n_hit").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(text|row)#", columns) for columns in shuffled)
 
 
 def test_adjacent_hits_make_one_span(spark):
