@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.frames import row_key, unwrapped, with_findings, wrapped
-from funnelwright.llm.tokens import BARE_WORD, ascii_lower, bare_words, match_count, shingle_at, shingle_rows, sieved
+from funnelwright.llm.tokens import (
+    BARE_WORD,
+    ascii_lower,
+    bare_words,
+    caseless_hashes,
+    match_count,
+    shingle_at,
+    shingle_rows,
+    sieved,
+)
 from funnelwright.operators.joins import lookup
 from funnelwright.sources.workspace import materialize
 
@@ -81,10 +90,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _prefixes(item_windows: DataFrame, corpus: DataFrame, width: int) -> DataFrame:
     """Each distinct window's rarest ``shingle`` and its ``offset``, unless the corpus lacks one of its shingles."""
-    windows = item_windows.select("window", "length").distinct().withColumn("words", F.split("window", " "))
+    windows = item_windows.select("window", "length").distinct()
+    hashed = windows.withColumn("hashes", caseless_hashes(F.split("window", " ")))
     last = F.greatest(F.col("length") - width, F.lit(0))
-    tokens = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), last))).select(
-        "window", "length", "offset", shingle_at(F.col("words"), F.col("offset"), width).alias("shingle")
+    tokens = hashed.withColumn("offset", F.explode(F.sequence(F.lit(0), last))).select(
+        "window", "length", "offset", shingle_at(F.col("hashes"), F.col("offset"), width).alias("shingle")
     )
     frequencies = sieved(corpus.select("shingle"), tokens).groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("frequency"), "offset", "shingle")

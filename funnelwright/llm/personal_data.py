@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from funnelwright.llm.frames import row_key, unwrapped, with_findings, wrapped
 from funnelwright.llm.mentions import DISCOVERED, candidate_spans, known_spans
-from funnelwright.llm.tokens import BARE_WORD, bare_words, shingle_at, shingle_rows, sieved
+from funnelwright.llm.tokens import BARE_WORD, bare_words, caseless_hashes, shingle_at, shingle_rows, sieved
 from funnelwright.llm.words import chunks
 from funnelwright.operators.joins import lookup
 from funnelwright.operators.reshape import grid
@@ -122,7 +122,7 @@ def _with_patterns(mentions: DataFrame) -> DataFrame:
     """Replace each mention's strings by hashes: its ``instance`` and its ``patterns``, each a side and a shingle."""
 
     def pattern(side: str, width: int) -> Column:
-        words = bare_words(F.col(side))
+        words = caseless_hashes(bare_words(F.col(side)))
         shingle = shingle_at(words, F.size(words) - width if side == "before" else F.lit(0), width)
         return F.when(F.size(words) >= width, F.struct(F.lit(side).alias("side"), shingle.alias("shingle")))
 

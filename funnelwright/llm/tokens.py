@@ -33,12 +33,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def shingle_at(words: Column, position: Column, width: int) -> Column:
-    """A hash of ``width`` words from a position, counted from 0, or of as many as are left.
+def caseless_hashes(words: Column) -> Column:
+    """A hash of each word in upper case, which unlike lower case never depends on a letter's neighbours."""
+    return F.transform(words, lambda word: F.xxhash64(F.upper(word)))
 
-    They are hashed in upper case, which unlike lower case never depends on a letter's neighbours.
-    """
-    return F.xxhash64(*(F.upper(F.get(words, position + step)) for step in range(width)))
+
+def shingle_at(hashes: Column, position: Column, width: int) -> Column:
+    """One hash for those of ``width`` words from a position, counted from 0, or of as many as are left."""
+    return F.xxhash64(*(F.get(hashes, position + step) for step in range(width)))
 
 
 def shingle_rows(texts: DataFrame, widths: Sequence[int], keep: Sequence[str] = ()) -> DataFrame:
@@ -46,11 +48,11 @@ def shingle_rows(texts: DataFrame, widths: Sequence[int], keep: Sequence[str] =
 
     The rows of a text share one array of words. Drop it, or cut it down, before they are shuffled or stored.
     """
-    words, position = F.col("words"), F.col("position")
-    split = texts.select(*keep, bare_words(F.col("text")).alias("words"))
+    words, hashes, position = F.col("words"), F.col("hashes"), F.col("position")
+    split = texts.select(*keep, bare_words(F.col("text")).alias("words")).withColumn("hashes", caseless_hashes(words))
     # An inner explode would make Spark split every text a second time, to filter out the empty ones beforehand.
-    placed = split.select("*", F.posexplode_outer(words).alias("position", "word"))
-    shingles = [F.when(position + width <= F.size(words), shingle_at(words, position, width)) for width in widths]
+    placed = split.select("*", F.posexplode_outer(hashes).alias("position", "hash"))
+    shingles = [F.when(position + width <= F.size(hashes), shingle_at(hashes, position, width)) for width in widths]
     shingle = F.explode(F.array(*shingles).cast("array<long>"))
     return placed.select(*keep, words, position, shingle.alias("shingle"))
 

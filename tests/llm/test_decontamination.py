@@ -64,7 +64,7 @@ def test_hits_are_exactly_the_occurrences_of_windows(spark, monkeypatch, broadca
 
 @pytest.mark.parametrize("shingle", [1, 10])
 def test_items_from_one_template_are_told_apart_whatever_the_shingle(spark, shingle):
-    items = [(number, f"which of the {number} answers below is {number % 7} most likely right") for number in range(300)]
+    items = [(item, f"which of the {item} answers below is {item % 7} most likely right") for item in range(300)]
     given = [(number, f"{'so ' * (number % 12)}{text.upper()} {items[7][1]}") for number, text in items[:40]]
     given += [(50, "which of the 1 answers below is 2 most likely right")]
     found = find_contamination(documents(spark, given), frame(spark, ITEMS, items), shingle=shingle)
