@@ -19,6 +19,7 @@ from funnelwright.rules import Rules
 from funnelwright.session import build_session
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.sinks import export
+from funnelwright.sources.workspace import releasing
 
 _CONFIG_SECTIONS = ("rules", "tables", "columns", "computed", "options")
 
@@ -88,6 +89,7 @@ def _read_config(path: Path | None) -> dict[str, Any]:
     return config
 
 
+@releasing
 def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)

@@ -1,5 +1,7 @@
 """Listing folders and keeping small text files on whatever file system Spark can write to."""
 
+import os
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,10 +24,11 @@ class Folder:
 
     def names(self, below: str = ".") -> list[str]:
         """The sorted names in this folder or in one below it; none if it does not exist."""
-        path = self._path_type(self._path, below)
-        if not self._system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._entries(below))
+
+    def file_sizes(self, below: str = ".") -> list[int]:
+        """The bytes of each data file in this folder or in one below it."""
+        return [entry.getLen() for entry in self._entries(below) if entry.getPath().getName()[0] not in "._"]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path_type(self._path, name))
@@ -42,10 +45,67 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+        try:
+            if not self._linked(draft, name):
+                self.publish(draft, name)
+        finally:
+            self._system.delete(self._path_type(self._path, draft), False)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, unless that is taken."""
         target = self._path_type(self._path, name)
         if self._system.exists(target) or not self._system.rename(self._path_type(self._path, draft), target):
             raise FileExistsError(f"{target.toString()} was written by another job")
+
+    def _linked(self, draft: str, name: str) -> bool:
+        """Name a local file by a hard link, which fails if the name is taken where a local rename would replace it."""
+        address = self._system.makeQualified(self._path).toUri()
+        if address.getScheme() != "file":
+            return False
+        try:
+            os.link(f"{address.getPath()}/{draft}", f"{address.getPath()}/{name}")
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
+    def _entries(self, below: str) -> list:
+        path = self._path_type(self._path, below)
+        return list(self._system.listStatus(path)) if self._system.exists(path) else []
+
+
+class OwnFiles:
+    """What one run has made. Nothing else is ever removed, so no argument, setting or stored path can lose data."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, SparkSession] = {}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._made))
+
+    def __contains__(self, path: str) -> bool:
+        return path in self._made
+
+    def new_folder(self, spark: SparkSession, prefix: str) -> str:
+        """An unused path for this run to write to."""
+        path = f"{prefix}{uuid4().hex}"
+        self._made[path] = spark
+        return path
+
+    def publish_text(self, spark: SparkSession, folder: str, name: str, text: str) -> None:
+        Folder(spark, folder).publish_text(name, text)
+        self._made[f"{folder}/{name}"] = spark
+
+    def hand_over(self, other: "OwnFiles") -> None:
+        other._made |= self._made
+        self._made = {}
+
+    def remove(self, path: str, inside: str | None = None) -> None:
+        """Remove a path that this run made, or only one entry ``inside`` it."""
+        if path not in self._made or inside is not None and ("/" in inside or not inside.strip(".")):
+            raise PermissionError(f"{path} was not made by this run")
+        made = Folder(self._made[path], path)
+        made._system.delete(made._path_type(made._path, inside) if inside else made._path, True)
+        if inside is None:
+            del self._made[path]

@@ -6,17 +6,28 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from os import PathLike, fspath
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.sources.files import OwnFiles
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most Spark jobs that one call starts side by side.
+CONCURRENT_JOBS = 16
+
 Output = str | PathLike | None
+Result = TypeVar("Result")
+
+_intermediates: ContextVar[OwnFiles | None] = ContextVar("intermediates", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +44,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/funnelwright/{purpose}-{uuid4().hex}"
+    return f"{_prefix(spark, purpose)}{uuid4().hex}"
+
+
+def _prefix(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/funnelwright/{purpose}-"
 
 
 def output_folder(spark: SparkSession, out: Output) -> str:
@@ -46,11 +61,47 @@ def output_folder(spark: SparkSession, out: Output) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
-    This cuts their lineage in a way that outlives lost executors, and tells the planner their true size.
+    This cuts their lineage in a way that outlives lost executors, and tells the planner their true size. The
+    table stays until the ``Scratch`` around the call, if there is one, releases it.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    path = (_intermediates.get() or OwnFiles()).new_folder(spark, _prefix(spark, purpose))
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A block of work that can release the tables materialized inside it. Those it keeps pass to the block around."""
+
+    def __enter__(self) -> "Scratch":
+        self._tables = OwnFiles()
+        self._entry = _intermediates.set(self._tables)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _intermediates.reset(self._entry)
+        self._tables.hand_over(_intermediates.get() or OwnFiles())
+
+    def release(self, *kept: DataFrame) -> None:
+        """Remove the block's tables, except those that the ``kept`` DataFrames still read."""
+        read = {name.rpartition("-")[2] for rows in kept for file in rows.inputFiles() for name in file.split("/")[:-1]}
+        for path in self._tables:
+            if path.rpartition("-")[2] not in read:
+                self._tables.remove(path)
+
+
+def releasing(work: Callable[..., Result]) -> Callable[..., Result]:
+    """Let a function leave behind only the tables that it returns DataFrames on, alone or in a tuple."""
+
+    @wraps(work)
+    def run(*arguments: object, **options: object) -> Result:
+        with Scratch() as scratch:
+            result = work(*arguments, **options)
+            parts = result if isinstance(result, tuple) else [result]
+            scratch.release(*(part for part in parts if isinstance(part, DataFrame)))
+        return result
+
+    return run
 
 
 @contextmanager
@@ -62,8 +113,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *writes: Callable[[], DataFrame]) -> list[DataFrame]:
+def concurrently(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
     """Run writes that do not depend on each other side by side, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]
         return [write.result() for write in running]
