@@ -1,9 +1,10 @@
 """Each operator with its production settings, over the whole tables of a corpus folder.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as Parquet. A job returns a
-row per document or page with the operator's decisions, and digests in place of rewritten texts.
+row per document, page, word or conversation with the operator's decisions, and digests in place of rewritten texts.
 """
 
+import inspect
 from collections.abc import Callable
 from pathlib import Path
 
@@ -17,10 +18,13 @@ from funnelwright.llm.mentions import KINDS
 from funnelwright.llm.mixing import cyclic_weights, mix_sources
 from funnelwright.llm.page_differencing import extract_main_text
 from funnelwright.llm.personal_data import find_personal_data
+from funnelwright.llm.prefix_trie import conversation_trie, with_end_digests
 from funnelwright.llm.quality import SYMBOLS, judge_quality, train_quality_model, with_statistics
 from funnelwright.llm.sharding import assign_shards
+from funnelwright.llm.spelling import group_spellings, letter_runs
 from funnelwright.llm.substrings import remove_repeated_passages
 from funnelwright.llm.tokens import SPACED_WORD, match_count
+from funnelwright.llm.toxicity import score_toxicity, train_toxicity_model
 from funnelwright.sources.workspace import materialize
 
 SHARDS = 40
@@ -31,6 +35,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+# Missing a toxic document costs more than losing a clean one.
+TOXIC_FROM_SCORE = 0.3
+
 
 def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -38,10 +45,15 @@ def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def stated_sql(job: Callable) -> str | None:
     """What the job returns, in DuckDB's dialect over views named like the tables, if SQL can state it."""
-    path = Path(__file__).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text("utf-8") if path.exists() else None
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is among the quarter that no model learns from, so that accuracy can be measured on it."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
 def stored_bytes(text: Column) -> Column:
     """What a document takes up in a shard."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
@@ -100,7 +112,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter are ``held_out`` of training, to measure accuracy on."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = is_held_out(F.col("doc_id"))
     docs = corpus_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
     return identify_language(docs, train_language_model(docs.where(~F.col("held_out")))).drop("text", "lang")
 
@@ -151,3 +163,21 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     judged = judge_quality(measured, train_quality_model(measured, corpus_table(spark, folder, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_score")
+
+
+def spelling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of five letters that occurs three times, with the commoner word that it is likely a misspelling of."""
+    return group_spellings(letter_runs(corpus_table(spark, folder, "documents")))
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity ``score``, and whether it is ``predicted`` toxic. A quarter are ``held_out``."""
+    docs, held_out = corpus_table(spark, folder, "documents").select("doc_id", "text"), is_held_out(F.col("doc_id"))
+    model = train_toxicity_model(docs, corpus_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def shared_prefix_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct beginning of the conversations, with the words saved by encoding what follows from it once."""
+    return with_end_digests(conversation_trie(corpus_table(spark, folder, "conversations")))

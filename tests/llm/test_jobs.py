@@ -24,8 +24,9 @@ from tests.support.tables import frame
 
 TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 STATED = [jobs.near_duplicate_report, jobs.contamination_report, jobs.repeated_passage_report]
+STATED += [jobs.spelling_report, jobs.shared_prefix_report]
 ALL = [corpus_pipeline.run, *STATED, jobs.shard_manifest, jobs.language_report, jobs.page_texts, jobs.mix_plan]
-ALL += [jobs.personal_data_report, jobs.quality_report]
+ALL += [jobs.personal_data_report, jobs.quality_report, jobs.toxicity_report]
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,7 @@ def test_empty_tables_give_an_empty_result(result, empty, job):
 
 @pytest.mark.parametrize("job", ALL)
 def test_rows_of_nulls_are_reported_on_and_leave_the_pipeline(result, blank, job):
-    assert len(result(job, blank)) == (0 if job is corpus_pipeline.run else 2)
+    assert len(result(job, blank)) == (0 if job in (corpus_pipeline.run, jobs.spelling_report) else 2)
 
 
 def test_no_conversations_give_no_digests(spark, empty):
@@ -142,6 +143,13 @@ def test_the_quality_verdict_agrees_with_the_labels(result, tables):
     assert sum(row["kept"] == labels[row["doc_id"]] for row in judged) >= 0.98 * len(judged)
 
 
+def test_held_out_toxic_documents_are_found_and_clean_ones_left_alone(spark, samples):
+    folder = str(samples / "sf0.1")
+    scored = jobs.toxicity_report(spark, folder).where("held_out")
+    outcomes = Counter(rows(scored.join(jobs.corpus_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted"))
+    assert outcomes[1, 1] >= 0.85 * max(outcomes[1, 1] + outcomes[1, 0], outcomes[1, 1] + outcomes[0, 1])
+
+
 def test_each_stage_acts_on_odd_rows_and_passes_their_columns_on(spark, tmp_path):
     rng = random.Random(13)
     story, question = prose(rng, 300), prose(rng, 12)
