@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.dates import period_of
 from funnelwright.functions.pages import page_locale, url_path
 from funnelwright.functions.predicates import conversion_lag, is_brand, is_qualified, is_valid
-from funnelwright.operators.joins import lookup
+from funnelwright.operators.themes import ThemeRules
 from funnelwright.rules import DEFAULT_RULES, Period, Rules
 
 # The labels that reports print for the two kinds of theme and the two kinds of landing page.
@@ -37,19 +37,14 @@ def with_brand_flag(rows: DataFrame, theme: str, rules: Rules = DEFAULT_RULES) -
     return rows.withColumn("brand_flag", F.when(is_brand(theme, rules), BRAND).otherwise(NON_BRAND))
 
 
-def with_product(leads: DataFrame, labels: DataFrame, rule_set: str, name: str = "theme_product") -> DataFrame:
-    """Add the product that the first-touch theme is about, by the ``labels`` of ``first_rules``.
+def with_product(leads: DataFrame, themes: ThemeRules, rule_set: str, name: str = "theme_product") -> DataFrame:
+    """Add the product that the first-touch theme is about. A theme without a rule stands for itself."""
+    return themes.label(leads, rule_set, **{name: "rule_label"}).withColumn(name, F.coalesce(name, "first_theme"))
 
-    A theme without a rule stands for itself.
-    """
-    products = labels.where(F.col("rule_set") == rule_set).select("first_theme", F.col("rule_label").alias(name))
-    return lookup(leads, products, "first_theme", "left").withColumn(name, F.coalesce(name, "first_theme"))
 
-
-def with_family(leads: DataFrame, labels: DataFrame, rule_set: str) -> DataFrame:
+def with_family(leads: DataFrame, themes: ThemeRules, rule_set: str) -> DataFrame:
     """Add the ``family`` and ``sub_family`` that the first-touch theme is about, null without a rule."""
-    families = labels.where(F.col("rule_set") == rule_set).withColumnRenamed("rule_label", "sub_family")
-    return lookup(leads, families.select("first_theme", "family", "sub_family"), "first_theme", "left")
+    return themes.label(leads, rule_set, family="family", sub_family="rule_label")
 
 
 def with_page_type(leads: DataFrame, locales: Sequence[str], labels: tuple[str, str] = PAGE_TYPES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import sys
 from collections import deque
-from itertools import cycle
+from itertools import cycle, islice
 from math import ceil
 
 import numpy as np
@@ -22,6 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _REMEMBERED_STEPS = 40
 _TOLERANCE = 1e-14
 
+# It gives up after this many steps per state, far more than any chain counted from whole journeys has needed.
+_MOST_STEPS_PER_STATE = 1000
+
 
 def removal_effects(transitions: DataFrame) -> DataFrame:
     """Per ``channel``: its ``journeys``, the ``base_probability`` of success and the ``probability_without`` it.
@@ -71,7 +74,7 @@ class _Chain:
         if removed is not None:
             scale[removed] = chances[removed] = 0
         residual, earlier = scale * (self.successes - self._balance(chances)), deque(maxlen=_REMEMBERED_STEPS)
-        for looks_ahead in cycle([True, False]):
+        for looks_ahead in islice(cycle([True, False]), _MOST_STEPS_PER_STATE * len(chances)):
             if np.abs(residual) @ self.visits**0.5 <= _TOLERANCE * self.visits.sum():
                 return chances
             step = self._looking_ahead(scale * residual, scale > 0) if looks_ahead else scale * residual
@@ -84,6 +87,7 @@ class _Chain:
                 earlier.append((step / size, effect / size))
                 length = residual @ effect / size**2
                 chances, residual = chances + length * step, residual - length * effect
+        raise ArithmeticError("the chain's equations do not settle; are the transitions those of whole journeys?")
 
     def _looking_ahead(self, gains: np.ndarray, is_open: np.ndarray) -> np.ndarray:
         """Each state's gain plus those that its likeliest moves lead to, doubling the distance covered each time."""

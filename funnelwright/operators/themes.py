@@ -1,15 +1,46 @@
 """Ordered keyword rules that tell which product a campaign theme is about."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import first_match
 from funnelwright.operators.filters import with_values
 from funnelwright.operators.joins import lookup
+from funnelwright.sources.workspace import materialize
+
+# Up to this many rules become one expression in the scan. More are joined, with the same result.
+INLINE_RULES = 128
 
 # A rule is tried only on the themes that hold this many of its first characters.
 _OPENING_LENGTH = 3
 
 
+class ThemeRules:
+    """Labels the rows it is given by their ``first_theme``, without reading any others or reading these twice."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self._table = table
+        self._first = table.orderBy("rule_order", "rule_label", "family").take(INLINE_RULES + 1)
+
+    def label(self, leads: DataFrame, rule_set: str, **columns: str) -> DataFrame:
+        """Add columns that hold the ``rule_label`` or ``family`` of the first matching rule; null without one."""
+        if len(self._first) > INLINE_RULES:
+            stored = materialize(leads, "themed")
+            labels = first_rules(stored, self._table.where(F.col("rule_set") == rule_set))
+            labels = labels.select("first_theme", *(F.col(field).alias(name) for name, field in columns.items()))
+            return lookup(stored, materialize(labels, "theme-labels"), "first_theme", "left")
+        own = [rule for rule in self._first if rule.rule_set == rule_set and rule.term is not None]
+        tests = [_holds(F.lit(rule.term), F.lit(rule.whole_word).cast("boolean")) for rule in own]
+        values = {name: [F.lit(rule[field]).cast("string") for rule in own] for name, field in columns.items()}
+        return leads.withColumns({name: first_match(zip(tests, labels)) for name, labels in values.items()})
+
+
+def _holds(term: Column, whole_word: Column) -> Column:
+    theme = F.upper("first_theme")
+    as_word = F.format_string(r"(?<!\w)%s(?!\w)", F.regexp_replace(term, r"\p{Punct}", r"\\$0"))
+    return theme.contains(term) & (~whole_word | F.rlike(theme, as_word))
+
+
 def matching_rules(leads: DataFrame, theme_rules: DataFrame) -> DataFrame:
     """A row for each distinct ``first_theme`` and each rule whose ``term`` it holds literally, once upper-cased.
 
@@ -21,9 +52,7 @@ def matching_rules(leads: DataFrame, theme_rules: DataFrame) -> DataFrame:
     themes = with_values(leads, "first_theme").select("first_theme").distinct()
     themes = themes.withColumn("opening", F.explode(F.array_distinct(F.concat(*runs))))
     tried = lookup(themes, theme_rules.withColumn("opening", F.substring("term", 1, _OPENING_LENGTH)), "opening")
-
-    as_word = F.format_string(r"(?<!\w)%s(?!\w)", F.regexp_replace("term", r"\p{Punct}", r"\\$0"))
-    return tried.where(theme.contains(F.col("term")) & (~F.col("whole_word") | F.rlike(theme, as_word))).drop("opening")
+    return tried.where(_holds(F.col("term"), F.col("whole_word"))).drop("opening")
 
 
 def first_rules(leads: DataFrame, theme_rules: DataFrame) -> DataFrame:

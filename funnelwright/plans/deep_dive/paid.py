@@ -8,6 +8,7 @@ from funnelwright.functions.predicates import is_brand
 from funnelwright.operators.classify import in_periods, with_brand_flag, with_product
 from funnelwright.operators.filters import (
     by_brand,
+    in_calendar,
     in_geography,
     non_brand_lead_spend,
     non_brand_search_leads,
@@ -17,9 +18,10 @@ from funnelwright.operators.funnel import funnel, funnel_by_period
 from funnelwright.operators.joins import with_market, with_spend_market
 from funnelwright.operators.metrics import with_conversion_rate
 from funnelwright.operators.reshape import side_by_side, zero_filled
+from funnelwright.operators.themes import ThemeRules
 from funnelwright.operators.totals import spend_totals
 from funnelwright.plans.deep_dive.scope import Countries, country_leads
-from funnelwright.plans.inputs import read_theme_labels
+from funnelwright.plans.inputs import read_theme_rules
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 
@@ -51,10 +53,10 @@ def paid_funnel(
     return with_conversion_rate(shown.drop("rolled_up"))
 
 
-def with_paid_product(leads: DataFrame, labels: DataFrame, rules: Rules) -> DataFrame:
+def with_paid_product(leads: DataFrame, themes: ThemeRules, rules: Rules) -> DataFrame:
     """Add ``theme_product``. Only non-brand campaigns on google advertise the full product range."""
-    full = with_product(leads, labels, rules.full_product_rules, "_full")
-    both = with_product(full, labels, rules.core_product_rules, "_core")
+    full = with_product(leads, themes, rules.full_product_rules, "_full")
+    both = with_product(full, themes, rules.core_product_rules, "_core")
     has_full_range = (F.col("first_source") == rules.google) & ~is_brand("first_theme", rules)
     product = F.when(has_full_range, F.col("_full")).otherwise(F.col("_core"))
     return both.withColumn("theme_product", product).drop("_full", "_core")
@@ -73,8 +75,8 @@ def paid_product_funnel(
 
     The product is read from the first-touch theme; a theme that no rule matches is listed under its own name.
     """
-    leads = paid_search_leads(country_leads(spark, data, countries, rules), rules)
-    leads = with_paid_product(by_brand(leads, "first_theme", brand, rules), read_theme_labels(spark, data), rules)
+    leads = in_calendar(paid_search_leads(country_leads(spark, data, countries, rules), rules), "created_month", rules)
+    leads = with_paid_product(by_brand(leads, "first_theme", brand, rules), read_theme_rules(spark, data), rules)
     leads = leads.withColumnRenamed("first_source", "engine")
     return funnel_by_period(leads, ["country_key", "engine", "theme_product"], identity, rules)
 

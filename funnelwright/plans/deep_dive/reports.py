@@ -12,6 +12,7 @@ from funnelwright.operators.classify import in_periods, with_brand_flag, with_pa
 from funnelwright.operators.filters import from_sources, in_time, of_products
 from funnelwright.operators.funnel import funnel
 from funnelwright.operators.reshape import fan_out, stacked
+from funnelwright.operators.themes import ThemeRules
 from funnelwright.operators.totals import spend_totals
 from funnelwright.plans.ads.attribution import ad_performance_monthly
 from funnelwright.plans.deep_dive.channels import TAXONOMIES, rank_channels, rank_themes
@@ -25,7 +26,7 @@ from funnelwright.plans.deep_dive.scope import (
     with_country,
 )
 from funnelwright.plans.deep_dive.spend import monthly_spend, themed_spend
-from funnelwright.plans.inputs import read_theme_labels
+from funnelwright.plans.inputs import read_theme_rules
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, as_dataset
 from funnelwright.sources.workspace import Output, concurrently, materialize, output_folder
@@ -49,12 +50,12 @@ def country_deep_dive_report(
     """A deep-dive's first pass: spend, paid funnel, products, channels and page types by period.
 
     Saves the report as ``deep_dive`` under ``out``, next to two diagnostics for checking the rules against the
-    country's data: ``channel_profile`` and ``top_paid_themes``. Once the distinct themes are labelled, all of it
-    takes one scan of each fact table. Cost is as booked; ``country_efficiency_report`` withholds the doubled part.
+    country's data: ``channel_profile`` and ``top_paid_themes``. All of it takes one scan of each fact table.
+    Cost is as booked; ``country_efficiency_report`` withholds the doubled part.
     """
     leads = with_country(country_leads(spark, data, countries, rules), countries)
     spend = country_spend(spark, data, countries).withColumnRenamed("spend_key", "country")
-    counts = materialize(_lead_sections(leads, read_theme_labels(spark, data), rules), "deep-dive")
+    counts = materialize(_lead_sections(leads, read_theme_rules(spark, data), rules), "deep-dive")
 
     folder = output_folder(spark, out)
     section = F.col("section")
@@ -80,10 +81,10 @@ def _section(name: str, applies: Column, **labels: str) -> dict[str, Column]:
     return {"section": F.lit(name), "applies": applies, **filled}
 
 
-def _lead_sections(leads: DataFrame, labels: DataFrame, rules: Rules) -> DataFrame:
+def _lead_sections(leads: DataFrame, themes: ThemeRules, rules: Rules) -> DataFrame:
     leads = with_period(in_time(leads, "created_month", years=rules.years), "created_month", rules.periods)
     leads = with_page_type(with_brand_flag(leads, "first_theme", rules), rules.locales)
-    leads = with_paid_product(leads, labels, rules)
+    leads = with_paid_product(leads, themes, rules)
 
     dated = F.col("period").isNotNull()
     paid = dated & is_paid_search(rules)

@@ -10,21 +10,20 @@ from funnelwright.functions.columns import column_name
 from funnelwright.operators.classify import in_periods, with_family
 from funnelwright.operators.filters import in_geography, in_time, with_values
 from funnelwright.operators.funnel import funnel
-from funnelwright.operators.joins import lookup, with_coded_family, with_market
+from funnelwright.operators.joins import lookup, with_coded_family
 from funnelwright.operators.metrics import with_conversion_rate
 from funnelwright.operators.ranking import ordered
 from funnelwright.operators.reshape import pivot_measures
 from funnelwright.operators.totals import additive_totals, append_totals, having_at_least, zero_sums
-from funnelwright.plans.inputs import read_qualified_leads, read_theme_labels
+from funnelwright.plans.inputs import read_market_leads, read_qualified_leads, read_theme_rules
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, read_table
 
 NO_FAMILY = "OTHER"
 
 
-def _themed_leads(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
-    leads = read_qualified_leads(spark, data, rules)
-    return with_family(leads, read_theme_labels(spark, data), rules.family_rules)
+def _themed(leads: DataFrame, data: Data, rules: Rules) -> DataFrame:
+    return with_family(leads, read_theme_rules(leads.sparkSession, data), rules.family_rules)
 
 
 def family_funnel_report(
@@ -34,8 +33,9 @@ def family_funnel_report(
 
     A family's ``TOTAL`` adds up its sub-families, so a person who is in two of them counts twice.
     """
-    leads = in_time(_themed_leads(spark, data, rules), "created_month", months=[month or rules.report_month])
-    leads = with_values(in_geography(leads, "country", exclude=rules.excluded_countries), "family")
+    leads = in_time(read_qualified_leads(spark, data, rules), "created_month", months=[month or rules.report_month])
+    leads = in_geography(leads, "country", exclude=rules.excluded_countries)
+    leads = with_values(_themed(leads, data, rules), "family")
     keys = ["family", "sub_family"]
     counts = additive_totals(funnel(leads, keys, "email", rules), keys, ["family"], ["leads", "conversions"])
     labelled = counts.withColumn("sub_family", F.when(F.col("is_total"), "TOTAL").otherwise(F.col("sub_family")))
@@ -46,8 +46,8 @@ def family_by_market(
     spark: SparkSession, data: Data, *, months: Sequence[date] | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Qualified leads and conversions per month of creation, market and theme-derived family."""
-    leads = with_values(in_time(_themed_leads(spark, data, rules), "created_month", months=months), "family")
-    leads = with_market(leads, read_table(spark, data, "country_market"))
+    leads = in_time(read_market_leads(spark, data, rules), "created_month", months=months)
+    leads = with_values(_themed(leads, data, rules), "family")
     return funnel(leads, ["created_month", "market", "family"], "email", rules)
 
 
@@ -75,9 +75,8 @@ def family_market_matrix(
 
 def family_method_agreement(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cross the family by product code with the family by theme, to see why the two reports disagree."""
-    leads = in_periods(_themed_leads(spark, data, rules), "created_month", rules.periods)
+    leads = _themed(in_periods(read_market_leads(spark, data, rules), "created_month", rules.periods), data, rules)
     leads = leads.withColumn("theme_family", F.coalesce("family", F.lit(NO_FAMILY))).drop("family")
-    leads = with_market(leads, read_table(spark, data, "country_market"))
     leads = with_coded_family(leads, read_table(spark, data, "product_families"), "left")
     leads = leads.withColumn("code_family", F.coalesce("family", F.lit(NO_FAMILY)))
     counts = funnel(leads, ["market", "period", "code_family", "theme_family"], "email", rules)

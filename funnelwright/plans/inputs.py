@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.operators.filters import on_networks, qualified_leads
 from funnelwright.operators.joins import with_market
-from funnelwright.operators.themes import first_rules
+from funnelwright.operators.themes import ThemeRules
 from funnelwright.rules import Rules
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.workspace import materialize
 
 
 def read_qualified_leads(spark: SparkSession, data: Data, rules: Rules, dated: bool = True) -> DataFrame:
@@ -25,7 +24,6 @@ def read_search_stats(spark: SparkSession, data: Data, rules: Rules) -> DataFram
     return on_networks(read_table(spark, data, "ad_stats"), rules.search_networks)
 
 
-def read_theme_labels(spark: SparkSession, data: Data) -> DataFrame:
-    """The theme rules, applied once to each distinct theme of the leads and stored at a known size."""
-    leads = read_table(spark, data, "leads", dated=False)
-    return materialize(first_rules(leads, read_table(spark, data, "theme_rules")), "theme-labels")
+def read_theme_rules(spark: SparkSession, data: Data) -> ThemeRules:
+    """The ordered rules that read a product or family from a theme."""
+    return ThemeRules(read_table(spark, data, "theme_rules"))

@@ -12,6 +12,7 @@ from funnelwright.operators.funnel import funnel
 from funnelwright.operators.joins import lookup, with_market
 from funnelwright.operators.records import current_records
 from funnelwright.rules import DEFAULT_RULES, Rules
+from funnelwright.sources.arrivals import Arrival, FileLedger, checksum_of
 from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output, materialize, output_folder
@@ -41,7 +42,7 @@ def upsert_leads(table: VersionedTable, deliveries: DataFrame) -> None:
     replaced = materialize(lookup(table.read().where(in_range), ids, "lead_id", "left_semi"), "replaced")
     # A correction can move a record to another month, so the month it leaves is rewritten as well.
     versions = batch.unionByName(replaced)
-    months = table.months_in(versions)
+    months = table.partitions_in(versions)
     table.replace(current_records(versions), months, carried=lookup(table.read(months), ids, "lead_id", "left_anti"))
 
 
@@ -74,25 +75,31 @@ def monthly_funnel_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def refresh_funnel(
-    table: VersionedTable, leads: DataFrame, country_market: DataFrame, close: date, rules: Rules = DEFAULT_RULES
+    table: VersionedTable, arrival: Arrival, country_market: DataFrame, close: date, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Recount the months whose deliveries are not the ones that the table was last made from.
+    """Recount the months that new files add to or, of a complete arrival, those whose deliveries have changed.
 
     A delivery can turn up after others with a later arrival time, so no such time marks what has been applied.
     Instead a count and a checksum of each month's deliveries are published together with its figures, and a stop can
     never separate the two. A month is recounted from all its rows, because distinct counts cannot be added to.
     """
-    leads = with_market(with_values(qualified_leads(leads, rules), "created_month"), country_market)
-    delivery = F.xxhash64("lead_id", "loaded_at", "market", "clean_email", "status")
-    tallies = leads.groupBy(table.month).agg(
-        F.concat_ws(" ", F.count("*"), F.sum(wide_integer(delivery))), F.max("loaded_at") >= _moment(close)
-    )
-    tallies, applied = tallies.collect(), table.progress() or {}
-    current = {month: tally for month, tally, _ in tallies}
+
+    def counted(leads: DataFrame) -> DataFrame:
+        return with_market(with_values(qualified_leads(leads, rules), "created_month"), country_market)
+
+    checksum = F.sum(wide_integer(F.xxhash64("lead_id", "loaded_at", "market", "clean_email", "status")))
+    late_rows = F.count_if(F.col("loaded_at") >= _moment(close))
+    tallies = counted(arrival.rows).groupBy(table.partition).agg(F.count("*"), checksum, late_rows).collect()
+    applied = table.progress() or {}
+    current = {} if arrival.is_complete else dict(applied)
+    for month, *tally in tallies:
+        current[month] = [earlier + int(added) for earlier, added in zip(current.get(month, [0, 0, 0]), tally)]
+
     months = {month for month in current | applied if current.get(month) != applied.get(month)}
     if months or not table.exists():
-        counts = funnel(leads.where(table.month.isin(*months)), ["market", "created_month"], "clean_email", rules)
-        refreshed = table.month.isin([month for month, _, has_late_rows in tallies if has_late_rows])
+        leads = counted(arrival.whole).where(table.partition.isin(*months))
+        counts = funnel(leads, ["market", "created_month"], "clean_email", rules)
+        refreshed = table.partition.isin([month for month, (*_, late) in current.items() if late])
         table.replace(counts.withColumn("refreshed", refreshed), months, progress=current)
 
 
@@ -108,11 +115,17 @@ def incremental_funnel_refresh(
 
     A new table is first filled from the deliveries that arrived before ``first_load_before``, by default the
     close of the report month. ``refreshed`` marks the months that later deliveries have restated.
+
+    Only new files are read to find those months, and without any no lead is read. Leads that are stored by month, as
+    ``load_leads`` stores them, are then recounted from the touched months' folders alone.
     """
-    leads, country_market = read_table(spark, data, "leads"), read_table(spark, data, "country_market")
-    table = monthly_funnel_table(spark, output_folder(spark, out))
-    close = first_load_before or shift(rules.report_month, 1)
+    folder, country_market = output_folder(spark, out), read_table(spark, data, "country_market")
+    table, close = monthly_funnel_table(spark, folder), first_load_before or shift(rules.report_month, 1)
     if not table.exists():
-        refresh_funnel(table, leads.where(F.col("loaded_at") < _moment(close)), country_market, close, rules)
-    refresh_funnel(table, leads, country_market, close, rules)
+        early = read_table(spark, data, "leads").where(F.col("loaded_at") < _moment(close))
+        refresh_funnel(table, Arrival(early, early, True), country_market, close, rules)
+    ledger = FileLedger(spark, f"{table.path}/applied_files")
+    with ledger.applying(data, "leads", rules, close, checksum_of(country_market)) as arrival:
+        if arrival:
+            refresh_funnel(table, arrival, country_market, close, rules)
     return table.read()

@@ -21,7 +21,7 @@ from funnelwright.operators.classify import (
 )
 from funnelwright.operators.joins import with_market
 from funnelwright.operators.totals import AD_MEASURES, sums
-from funnelwright.plans.inputs import read_search_stats, read_theme_labels
+from funnelwright.plans.inputs import read_search_stats, read_theme_rules
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data, as_dataset, read_table
 from funnelwright.sources.files import Folder
@@ -77,15 +77,15 @@ def load_ad_stats(spark: SparkSession, data: Data, *, out: Output = None, rules:
 
 def lead_enrichment(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every lead row with all the labels that reports derive, for analysts who work in SQL or a BI tool."""
-    labels = read_theme_labels(spark, data)
+    themes = read_theme_rules(spark, data)
     return (
         read_table(spark, data, "leads")
         .transform(with_tier, rules)
         .transform(with_period, "created_month", rules.periods)
         .transform(with_market, read_table(spark, data, "country_market"), "left")
         .transform(with_brand_flag, "first_theme", rules)
-        .transform(with_product, labels, rules.full_product_rules)
-        .transform(with_family, labels, rules.family_rules)
+        .transform(with_product, themes, rules.full_product_rules)
+        .transform(with_family, themes, rules.family_rules)
         .transform(with_url_path)
         .transform(with_page_type, rules.locales)
         .transform(with_conversion_lag, rules)

@@ -24,3 +24,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("funnelwright").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def twin_session(spark: SparkSession, changes: Mapping[str, int | str]) -> SparkSession:
+    """A session with the same SQL and file-system settings but for some changes, which the caller's never sees."""
+    twin = spark.newSession()
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if twin.conf.isModifiable(name) or not name.startswith("spark."):
+            twin.conf.set(name, value)
+    return twin

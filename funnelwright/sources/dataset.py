@@ -54,20 +54,25 @@ class Dataset:
         if self.path(table) is None:
             return None
         version = F.concat_ws(" ", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
-        return dict(self._source(spark, table).select("_metadata.file_path", version).distinct().collect())
+        return dict(self.source(spark, table).select("_metadata.file_path", version).distinct().collect())
 
     def open(self, spark: SparkSession, table: str, files: Collection[str] | None = None) -> DataFrame:
         """The table as stored, or only some of its ``files``, under its declared column names and types."""
-        rows = self._source(spark, table)
+        rows = self.source(spark, table)
         if files is not None:
             rows = rows.where(F.col("_metadata.file_path").isin(*files))
+        return self.conformed(rows, table)
+
+    def conformed(self, rows: DataFrame, table: str) -> DataFrame:
+        """Rows of the table's ``source`` under its declared column names and types."""
         if table in self.columns:
             rows = rows.withColumnsRenamed(dict(self.columns[table]))
         if table in self.computed:
             rows = rows.withColumns({name: F.expr(sql) for name, sql in self.computed[table].items()})
         return conform(rows, table, from_text=self.file_format == "csv" and table not in self.tables)
 
-    def _source(self, spark: SparkSession, table: str) -> DataFrame:
+    def source(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table exactly as stored."""
         if table in self.tables:
             given = self.tables[table]
             return spark.table(given) if isinstance(given, str) else given

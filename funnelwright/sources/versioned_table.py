@@ -1,104 +1,123 @@
-"""A stored table that changes month by month and stays readable if a job stops halfway."""
+"""A stored table that changes partition by partition, merges its small files, and survives a stop at any point."""
 
-import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from functools import partial
+from math import ceil
 from typing import Any
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelwright.functions.dates import month_name
-from funnelwright.sources.files import Folder
-from funnelwright.sources.workspace import cached
+from funnelwright.sources.files import Folder, OwnFiles
+from funnelwright.sources.schemas import SchemaError
+from funnelwright.sources.versions import Version, VersionLog
+from funnelwright.sources.workspace import cached, concurrently
 
 UNDATED = "undated"
 
+# Compaction aims at files of this size, and leaves a folder alone if its files average half of it.
+FILE_BYTES = 256 << 20
+
+# A reader may lag this many versions behind a writer that maintains its table.
+KEPT_VERSIONS = 5
+
+_PARTITION = "stored_partition"
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
 
 class VersionedTable:
-    """Parquet rows organised by the month of ``date_column``, or in one piece, for one writer at a time.
+    """Parquet rows filed by the month of a date column, by any expression that names a partition, or in one piece.
 
-    Overwriting a month in place would lose it if the job stopped in between. A change therefore writes its
-    months to a new folder and then publishes a small version file that names the current folder of every
-    month. Readers follow the newest version file, so they see a change entirely or not at all.
+    Overwriting a partition in place would lose it if the job stopped in between. A change therefore writes to a new
+    folder and then publishes a small version file that names the current folders of every partition. Readers follow
+    the newest version, so they see a change entirely or not at all. Appends and compactions may run side by side;
+    ``replace`` and ``merge`` are for the only job that adds rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, filed_by: str | Column | None = None) -> None:
+        self.path = path
         self._spark = spark
-        self._path = path
-        self._date_column = date_column
-        self._versions = Folder(spark, f"{path}/versions")
+        self._folder = Folder(spark, path)
+        self._log = VersionLog(spark, f"{path}/versions")
+        self._own, self._finished = OwnFiles(), set()
+        name = month_name(filed_by) if isinstance(filed_by, str) else F.lit(filed_by).cast("string")
+        self.partition = F.coalesce(name, F.lit(UNDATED))
 
-    @property
-    def month(self) -> Column:
-        """The name of the month that a row is stored under."""
-        if self._date_column is None:
-            return F.lit(UNDATED)
-        return F.coalesce(month_name(self._date_column), F.lit(UNDATED))
-
-    def months_in(self, rows: DataFrame) -> set[str]:
-        """The names of the months that rows fall in. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self.month).distinct().collect()}
+    def partitions_in(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that rows fall in. The calendar, or the filing rule, bounds their number."""
+        return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return bool(self.versions())
+
+    def versions(self) -> list[int]:
+        return self._log.numbers()
 
     def progress(self) -> Any:
-        """What the last change recorded about how far its input had been applied."""
-        return (self._current() or {}).get("progress")
-
-    def folders(self) -> dict[str, str]:
-        """The current folder of each month."""
-        return (self._current() or {}).get("folders", {})
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions name. They stay until a retention job removes them."""
-        versions = [json.loads(self._versions.read_text(name))["folders"].values() for name in self._published()]
-        superseded = set().union(*versions).difference(*versions[-1:])
-        return sorted(f"{self._path}/{folder}" for folder in superseded)
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all months or of the named ones."""
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
-        paths = [
-            f"{self._path}/{folder}"
-            for month, folder in version["folders"].items()
-            if months is None or month in months
-        ]
-        schema = StructType.fromJson(version["schema"])
-        if not paths:
-            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self._spark.read.schema(schema).parquet(*paths)
+        """What the last change of rows recorded about how far its input had been applied."""
+        return self._log.current().get("progress")
+
+    def folders(self) -> dict[str, list[str]]:
+        """The current folders of each partition."""
+        return _folders(self._log.current())
+
+    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all partitions or of the named ones, now or as of a kept version."""
+        stored = self._log.current() if version is None else self._log.read(version)
+        if not stored:
+            raise FileNotFoundError(f"nothing has been stored in {self.path} yet")
+        wanted = (own for name, own in _folders(stored).items() if partitions is None or name in partitions)
+        return self._rows(stored, [folder for own in wanted for folder in own])
+
+    def append(self, rows: DataFrame, batch: str | None = None, progress: Any = None, rebalance: bool = True) -> None:
+        """Add rows without reading any that are stored. Rows under the name of an earlier ``batch`` are ignored."""
+
+        def is_new(version: Version) -> bool:
+            if version and StructType.fromJson(version["schema"]).simpleString() != rows.schema.simpleString():
+                raise SchemaError(f"the rows do not have the columns of {self.path}")
+            return batch not in version.get("batches", [])
+
+        def added(version: Version) -> Version | None:
+            folders = _folders(version)
+            folders |= {name: [*folders.get(name, []), folder] for name, folder in written.items()}
+            batches = version.get("batches", []) + ([] if batch is None else [batch])
+            entries = {"schema": rows.schema.jsonValue(), "folders": folders, "batches": batches, "progress": progress}
+            return entries if is_new(version) else None
+
+        if is_new(self._log.current()):
+            with self._change() as change:
+                written = self._write(self._filed(rows, rebalance), change)
+                self._log.commit(added)
 
     def replace(
-        self, rows: DataFrame, months: Collection[str] = (), progress: Any = None, carried: DataFrame | None = None
+        self, rows: DataFrame, partitions: Collection[str] = (), progress: Any = None, carried: DataFrame | None = None
     ) -> None:
-        """Make ``rows`` the whole content of their months, and empty any of ``months`` that they lack.
+        """Make ``rows`` the whole content of their partitions, and empty any of ``partitions`` that they lack.
 
-        ``carried`` are stored rows that stay beside them. They are already arranged by month and are not shuffled.
+        ``carried`` are stored rows that stay beside them. They are already arranged and are not shuffled.
         """
-        earlier = self._current() or {"number": 0, "folders": {}}
-        change = f"data/{uuid4().hex}"
-        labelled = rows.withColumn("stored_month", self.month).hint("rebalance", "stored_month")
-        if carried is not None:
-            labelled = labelled.unionByName(carried.withColumn("stored_month", self.month))
-        labelled.write.partitionBy("stored_month").parquet(f"{self._path}/{change}")
-
-        folders = {month: folder for month, folder in earlier["folders"].items() if month not in months}
-        for name in Folder(self._spark, self._path).names(change):
-            if name.startswith("stored_month="):
-                folders[name.removeprefix("stored_month=")] = f"{change}/{name}"
-        number = earlier["number"] + 1
-        version = {"number": number, "schema": rows.schema.jsonValue(), "folders": folders}
-        self._versions.publish_text(f"{number:012d}.json", json.dumps({**version, "progress": progress}))
+
+        def replaced(version: Version) -> Version:
+            folders = {name: own for name, own in _folders(version).items() if name not in partitions}
+            folders |= {name: [folder] for name, folder in written.items()}
+            return {"schema": rows.schema.jsonValue(), "folders": folders, "progress": progress}
+
+        filed = self._filed(rows, rebalance=True)
+        with self._change() as change:
+            written = self._write(filed if carried is None else filed.unionByName(self._filed(carried)), change)
+            self._log.commit(replaced)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Any = None
     ) -> set[str]:
-        """Rewrite the months that ``changes`` touch as ``combine(stored rows, changes)``, and name them.
+        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``, and name them.
 
         The first changes to a new table are stored as they are.
         """
@@ -106,13 +125,108 @@ class VersionedTable:
             self.replace(changes, progress=progress)
             return set(self.folders())
         with cached(changes):
-            months = self.months_in(changes)
-            self.replace(combine(self.read(months), changes), months, progress)
-        return months
+            partitions = self.partitions_in(changes)
+            self.replace(combine(self.read(partitions), changes), partitions, progress)
+        return partitions
+
+    @contextmanager
+    def compacting(self, least_folders: int = 1, file_bytes: int = FILE_BYTES) -> Iterator[None]:
+        """Merge the small files of each partition that has ``least_folders``, to take effect when the block ends.
+
+        Whole files are joined without a shuffle. The new version swaps only the folders that were read, so rows that
+        were appended meanwhile stay, and a partition that was replaced or compacted meanwhile is left as it is.
+        """
+
+        def rewrite(name: str, folders: list[str]) -> tuple[str, list[str], str] | None:
+            listed = {folder: self._folder.file_sizes(folder) for folder in folders}
+            small = {folder: sizes for folder, sizes in listed.items() if 2 * sum(sizes) < file_bytes * len(sizes)}
+            files = ceil(sum(map(sum, small.values())) / file_bytes)
+            if files >= sum(map(len, small.values())):
+                return None
+            merged = f"{change}/{folders[0].rpartition('/')[2]}"
+            writer = self._rows(base, small).coalesce(files).write
+            writer.option("maxRecordsPerFile", 0).parquet(f"{self.path}/{merged}")
+            return name, list(small), merged
+
+        def swapped(version: Version) -> Version | None:
+            folders = _folders(version)
+            for name, small, merged in filter(None, rewritten):
+                if set(small) <= set(folders.get(name, [])):
+                    folders[name] = [merged, *(folder for folder in folders[name] if folder not in small)]
+            return None if folders == _folders(version) else {"folders": folders}
+
+        base = self._log.current()
+        crowded = (entry for entry in _folders(base).items() if len(entry[1]) >= least_folders)
+        with self._change() as change:
+            rewritten = concurrently(self._spark, *(partial(rewrite, *entry) for entry in crowded))
+            yield
+            self._log.commit(swapped)
+
+    def maintain(self, keep_versions: int = KEPT_VERSIONS, least_folders: int = 1) -> None:
+        """Compact, then vacuum. This changes no row, and running it again finishes what a stop has left undone."""
+        _check_kept(keep_versions)
+        with self.compacting(least_folders):
+            pass
+        self.vacuum(keep_versions)
+
+    def vacuum(self, keep_versions: int = KEPT_VERSIONS) -> None:
+        """Remove what this object wrote and neither the last versions nor a running change needs.
+
+        What other runs wrote is never removed. ``superseded`` lists it for the storage's own retention.
+        """
+        _check_kept(keep_versions)
+        finished, numbers = list(self._finished), self.versions()
+        needed = self._named_by(numbers[-keep_versions:])
+        for number in numbers[:-keep_versions]:
+            self._log.forget(number)
+        for change in finished:
+            kept = {folder.rpartition("/")[2] for folder in needed if folder.startswith(change)}
+            if not kept:
+                self._own.remove(f"{self.path}/{change}")
+                self._finished.discard(change)
+            for name in set(self._folder.names(change)) - kept:
+                self._own.remove(f"{self.path}/{change}", inside=name)
+
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The folders, and then the version files, that still exist although only older versions need them."""
+        _check_kept(keep_versions)
+        numbers = self.versions()
+        expired = self._named_by(numbers[:-keep_versions]) - self._named_by(numbers[-keep_versions:])
+        folders = sorted(f"{self.path}/{folder}" for folder in expired if self._folder.names(folder))
+        return [*folders, *map(self._log.file, numbers[:-keep_versions])]
+
+    @contextmanager
+    def _change(self) -> Iterator[str]:
+        """A new folder, which ``vacuum`` leaves alone until the block has published it or failed."""
+        change = self._own.new_folder(self._spark, f"{self.path}/data/").removeprefix(f"{self.path}/")
+        try:
+            yield change
+        finally:
+            self._finished.add(change)
+
+    def _filed(self, rows: DataFrame, rebalance: bool = False) -> DataFrame:
+        filed = rows.withColumn(_PARTITION, self.partition)
+        return filed.hint("rebalance", _PARTITION) if rebalance else filed
+
+    def _write(self, filed: DataFrame, change: str) -> dict[str, str]:
+        filed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{change}")
+        names = (name for name in self._folder.names(change) if name.startswith(f"{_PARTITION}="))
+        return {unquote(name.partition("=")[2]): f"{change}/{name}" for name in names}
+
+    def _rows(self, version: Version, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
+
+    def _named_by(self, numbers: list[int]) -> set[str]:
+        return {folder for number in numbers for own in _folders(self._log.read(number)).values() for folder in own}
+
+
+def _folders(version: Version) -> dict[str, list[str]]:
+    """Versions from before a partition could have several folders name a single one."""
+    return {name: [own] if isinstance(own, str) else own for name, own in version.get("folders", {}).items()}
 
-    def _published(self) -> list[str]:
-        return [name for name in self._versions.names() if name.endswith(".json")]
 
-    def _current(self) -> dict[str, Any] | None:
-        published = self._published()
-        return json.loads(self._versions.read_text(published[-1])) if published else None
+def _check_kept(keep_versions: int) -> None:
+    if keep_versions < 1:
+        raise ValueError("at least the current version must be kept")

@@ -1,56 +1,21 @@
 """A table that a stream only appends to."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from funnelwright.functions.dates import month_name
-from funnelwright.sources.files import Folder
+from funnelwright.sources.versioned_table import VersionedTable
 
 
-class BatchLog:
-    """Each batch's rows lie in folders of their own, so appending a batch again replaces it."""
+class BatchLog(VersionedTable):
+    """Rows carry their ``batch_id``, and a batch that is handed over again after a stop is not appended twice."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, split_by: Sequence[str] = ()) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._split_by = split_by
-        Folder(spark, path).create()
+    def log(self, rows: DataFrame, batch_id: int, rebalance: bool = True) -> None:
+        if self.progress() != batch_id:
+            numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self.append(numbered, progress=batch_id, rebalance=rebalance)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        numbered = rows.select(*self._schema.names, F.lit(batch_id).alias("batch_id"))
-        writer = numbered.write.partitionBy(*self._split_by, "batch_id").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._path)
-
-    def read(self) -> DataFrame:
-        """All rows with their ``batch_id``."""
-        schema = StructType([*self._schema, StructField("batch_id", LongType())])
-        return self._spark.read.schema(schema).parquet(self._path)
-
-
-class MonthlyLog:
-    """A batch log that is filed by the month of ``date_column``, so that a reader lists only the months it needs."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._month = month_name(date_column)
-        self._batches = BatchLog(spark, path, StructType([*schema, StructField("month", StringType())]), ["month"])
-
-    def months_in(self, rows: DataFrame) -> set[str]:
-        """The names of the months that rows fall in. The calendar bounds their number."""
-        return {month for (month,) in rows.select(self._month).distinct().collect()}
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._batches.append(rows.withColumn("month", self._month).hint("rebalance", "month"), batch_id)
-
-    def read(self, months: Collection[str], before: int) -> DataFrame:
-        """The rows of some months that the batches ``before`` a given one appended."""
-        stored = set(Folder(self._spark, self._path).names()) & {f"month={month}" for month in months}
-        reader = self._spark.read.schema(StructType([*self._schema, StructField("batch_id", LongType())]))
-        rows = reader.option("basePath", self._path).parquet(*(f"{self._path}/{name}" for name in sorted(stored)))
-        return rows.where(F.col("batch_id") < before).select(self._schema.names)
+    def before(self, batch_id: int, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows that earlier batches appended, to all partitions or to the named ones."""
+        return self.read(partitions).where(F.col("batch_id") < batch_id).drop("batch_id")

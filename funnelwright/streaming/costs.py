@@ -35,7 +35,7 @@ class MarketSpend(StreamJob):
     ) -> None:
         super().__init__(spark, out, rules)
         self._markets = markets
-        self._totals = VersionedTable(spark, f"{self.folder}/totals")
+        self._totals = self.maintained(VersionedTable(spark, f"{self.folder}/totals"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         spend = with_spend_market(with_values(non_brand_lead_spend(rows, self.rules), "spend_month"), self._markets)
@@ -68,7 +68,7 @@ class AdRollingRates(StreamJob):
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES, weeks: int = 4) -> None:
         super().__init__(spark, out, rules)
         self._weeks = weeks
-        self._windows = VersionedTable(spark, f"{self.folder}/windows", "window_start")
+        self._windows = self.maintained(VersionedTable(spark, f"{self.folder}/windows", "window_start"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Windows are worked out on dates, not timestamps, so no time zone can shift them.

@@ -19,7 +19,7 @@ from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.schemas import FUNNEL_COLUMNS
 from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output, cached
-from funnelwright.streaming.batch_log import MonthlyLog
+from funnelwright.streaming.batch_log import BatchLog
 from funnelwright.streaming.job import StreamJob
 
 
@@ -36,7 +36,8 @@ class PeopleCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, out, rules)
-        self._counts = VersionedTable(spark, f"{self.folder}/counts")
+        self._counts = self.maintained(VersionedTable(spark, f"{self.folder}/counts"))
+        self._people = self.maintained(BatchLog(spark, f"{self.folder}/people", "created_month"))
 
     @abstractmethod
     def knowledge(self, among: Column) -> Mapping[str, Column]:
@@ -49,12 +50,12 @@ class PeopleCounts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._counts.progress() == batch_id:
             return
-        people = MonthlyLog(batch.sparkSession, f"{self.folder}/people", batch.schema, "created_month")
         person = [*self.cohort, "clean_email"]
         with cached(batch.groupBy(person).agg(*named(self.knowledge(F.lit(True))))) as arrived:
-            logged = people.read(people.months_in(arrived), before=batch_id)
+            months = self._people.partitions_in(arrived)
+            logged = self._people.before(batch_id, months) if batch_id else arrived.limit(0)
             with cached(self._changes(logged, arrived, person)) as changes:
-                people.append(changes.select(*person, "now.*"), batch_id)
+                self._people.log(changes.select(*person, "now.*"), batch_id)
                 self._counts.replace(self._moved_counts(changes), progress=batch_id)
 
     def _changes(self, logged: DataFrame, arrived: DataFrame, person: list[str]) -> DataFrame:

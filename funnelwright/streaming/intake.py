@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from funnelwright.functions.columns import is_true
 from funnelwright.functions.predicates import is_qualified
@@ -17,15 +16,6 @@ from funnelwright.streaming.job import StreamJob
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 _DELIVERY = ["lead_id", "loaded_at"]
-_STORED = StructType(
-    [
-        *SCHEMAS["leads"],
-        StructField("created_date", DateType()),
-        StructField("is_qualified", BooleanType()),
-        StructField("outcome", StringType()),
-        StructField("destination", StringType()),
-    ]
-)
 
 
 class LeadIntake(StreamJob):
@@ -42,7 +32,7 @@ class LeadIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, out, rules)
-        self._deliveries = BatchLog(spark, f"{self.folder}/deliveries", _STORED, split_by=["destination"])
+        self._deliveries = self.maintained(BatchLog(spark, f"{self.folder}/deliveries", F.col("destination")))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         reason = F.when(F.col("created_date").isNull(), "no_created_date").when(is_blank("email"), "no_email")
@@ -51,23 +41,23 @@ class LeadIntake(StreamJob):
             "outcome": F.coalesce(reason, F.lit(ACCEPTED)),
             "destination": F.when(reason.isNull(), ACCEPTED).otherwise(QUARANTINE),
         }
-        return rows.withColumns(verdict).select(*_STORED.names)
+        return rows.withColumns(verdict).select(*self.columns, "created_date", *verdict)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(_DELIVERY)
         if batch_id > 0:
             span = batch.agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
             in_span = F.col("loaded_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-            earlier = self._deliveries.read().where((F.col("batch_id") < batch_id) & in_span)
+            earlier = self._deliveries.before(batch_id).where(in_span)
             fresh = fresh.join(earlier.select(*_DELIVERY), _DELIVERY, "left_anti")
-        self._deliveries.append(fresh, batch_id)
+        self._deliveries.log(fresh.select(batch.columns), batch_id, rebalance=False)
 
     def accepted(self) -> DataFrame:
-        return self._deliveries.read().where(F.col("destination") == ACCEPTED)
+        return self._deliveries.read([ACCEPTED])
 
     def quarantined(self) -> DataFrame:
         """The deliveries set aside, with the reason in ``outcome``."""
-        return self._deliveries.read().where(F.col("destination") == QUARANTINE)
+        return self._deliveries.read([QUARANTINE])
 
     def result(self) -> DataFrame:
         return self._deliveries.read().select(*_DELIVERY, "outcome", "created_date", "is_qualified")

@@ -3,6 +3,7 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from funnelwright.rules import DEFAULT_RULES, Rules
+from funnelwright.session import twin_session
 from funnelwright.sources.dataset import Data, as_dataset, typed
 from funnelwright.sources.files import Folder
 from funnelwright.sources.schemas import SCHEMAS, conform
+from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output, output_folder
 from funnelwright.streaming.replay import TableReplay
 
@@ -20,12 +23,20 @@ from funnelwright.streaming.replay import TableReplay
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# A partition's small files are merged once this many batches have added to it.
+COMPACT_FROM_FOLDERS = 8
+
+Table = TypeVar("Table", bound=VersionedTable)
+
 
 class StreamJob(ABC):
     """Keeps a stored result current as Parquet files of one table arrive in a folder, the feed.
 
     Conversions and cost corrections arrive months late and must still count, so no job uses a watermark. After
     a stop Spark hands over the unfinished batch again, which is why ``store`` must be safe to repeat.
+
+    After each batch the job compacts its tables and removes the versions that it has superseded, so a stream that runs
+    for months keeps a bounded number of folders.
     """
 
     name: str
@@ -39,6 +50,12 @@ class StreamJob(ABC):
         self.rules = rules
         self.folder = f"{output_folder(spark, out)}/{self.name}"
         self.schema = StructType([SCHEMAS[self.table][name] for name in self.columns])
+        self._tables: list[VersionedTable] = []
+
+    def maintained(self, table: Table) -> Table:
+        """Register one of the job's tables for upkeep."""
+        self._tables.append(table)
+        return table
 
     @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -84,7 +101,12 @@ class StreamJob(ABC):
         writer = self.transform(typed(reader.parquet(feed).select(*self.columns), self.table)).writeStream
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.outputMode(self.output_mode).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(self.store).start()
+        return writer.foreachBatch(self._apply).start()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+        for table in self._tables:
+            table.maintain(least_folders=COMPACT_FROM_FOLDERS)
 
     def _layout(self, feed: str) -> dict[str, bool]:
         """Reader options for the feed. Spark either reads columns from folder names or searches all folders."""
@@ -101,18 +123,13 @@ class StreamJob(ABC):
         conform(in_files.withColumns({field.name: F.lit(None).cast(field.dataType) for field in in_names}), self.table)
 
     def _session(self) -> SparkSession:
-        """The caller's session, or a twin with the same SQL and file-system settings but fewer partitions.
+        """The caller's session, or a twin with fewer partitions.
 
         Spark keeps one state store per shuffle partition, far too many for a small state on a large cluster.
         """
         if self.state_partitions is None:
             return self.spark
-        session = self.spark.newSession()
-        for name, value in self.spark.conf.getAll.items():
-            if session.conf.isModifiable(name) or not name.startswith("spark."):
-                session.conf.set(name, value)
-        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
-        return session
+        return twin_session(self.spark, {"spark.sql.shuffle.partitions": self.state_partitions})
 
 
 def _files_per_batch(files: int) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import is_true
-from funnelwright.functions.dates import month_of
+from funnelwright.functions.dates import month_name, month_of
 from funnelwright.functions.numbers import or_zero
 from funnelwright.functions.predicates import is_converted
 from funnelwright.operators.filters import qualified_leads, with_values
@@ -13,16 +13,22 @@ from funnelwright.operators.sessions import enquiry_sessions, extended_sessions
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data
 from funnelwright.sources.schemas import FUNNEL_COLUMNS
-from funnelwright.sources.versioned_table import UNDATED, VersionedTable
+from funnelwright.sources.versioned_table import VersionedTable
 from funnelwright.sources.workspace import Output, cached
-from funnelwright.streaming.batch_log import MonthlyLog
+from funnelwright.streaming.batch_log import BatchLog
 from funnelwright.streaming.job import StreamJob
 
 GAP_DAYS = 30
 
-# A session is filed under its first month, but the few that last longer than this are filed together. So all that
-# are near a date lie there or in the months around it.
+# A session is filed under its first month, so those near a date lie in the months around it. The few that last longer
+# than this are filed apart, under their last month.
 SHORT_SESSION_DAYS = 60
+_LONG = "until-"
+
+# Records are filed in runs of consecutive ids, dealt in turn over a fixed number of buckets. Ids rise with time, so a
+# batch falls into few buckets, and a late conversion adds only its own.
+IDS_PER_RUN = 1 << 20
+RECORD_BUCKETS = 1024
 
 _SESSION = ["clean_email", "first_date"]
 
@@ -44,7 +50,12 @@ class EnquirySessions(StreamJob):
     ) -> None:
         super().__init__(spark, out, rules)
         self._gap_days = gap_days
-        self._sessions = VersionedTable(spark, f"{self.folder}/sessions", "filed_under")
+        is_short = F.datediff("last_date", "first_date") <= SHORT_SESSION_DAYS
+        month = F.when(is_short, month_name("first_date")).otherwise(F.concat(F.lit(_LONG), month_name("last_date")))
+        bucket = F.pmod(F.floor(F.col("lead_id") / IDS_PER_RUN), F.lit(RECORD_BUCKETS))
+        self._sessions = self.maintained(VersionedTable(spark, f"{self.folder}/sessions", month))
+        self._enquiries = self.maintained(BatchLog(spark, f"{self.folder}/enquiries", "created_date"))
+        self._records = self.maintained(BatchLog(spark, f"{self.folder}/records", bucket))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         leads = with_values(qualified_leads(rows, self.rules), "created_date").where(F.col("clean_email") != "")
@@ -53,34 +64,31 @@ class EnquirySessions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.progress() == batch_id:
             return
-        log = MonthlyLog(batch.sparkSession, f"{self.folder}/enquiries", batch.schema, "created_date")
         with cached(batch.distinct()) as arrived:
-            log.append(arrived, batch_id)
+            self._enquiries.log(arrived, batch_id)
+            self._records.log(arrived, batch_id)
             if self._sessions.exists():
-                self._merge(arrived, log, batch_id)
+                self._merge(arrived, batch_id)
             else:
-                self._sessions.replace(_filed(enquiry_sessions(arrived, self._gap_days)), progress=batch_id)
+                self._sessions.replace(enquiry_sessions(arrived, self._gap_days), progress=batch_id)
 
     def result(self) -> DataFrame:
-        return self._sessions.read().drop("filed_under")
+        return self._sessions.read()
 
-    def _merge(self, arrived: DataFrame, log: MonthlyLog, batch_id: int) -> None:
+    def _merge(self, arrived: DataFrame, batch_id: int) -> None:
         earliest = F.date_sub("created_date", self._gap_days + SHORT_SESSION_DAYS)
         around = _months_between(arrived, earliest, F.date_add("created_date", self._gap_days))
+        lasting = {name for name in self._sessions.folders() if around and name >= _LONG + min(around)}
         people = arrived.select("clean_email").distinct()
-        near = lookup(self._sessions.read({UNDATED, *around}), people, "clean_email", "left_semi")
+        near = lookup(self._sessions.read(around | lasting), people, "clean_email", "left_semi")
         with cached(extended_sessions(near, arrived, self._gap_days)) as merged:
-            superseded = _filed(merged.select("clean_email", F.inline("parts")))
-            months = self._sessions.months_in(superseded.unionByName(_filed(merged), allowMissingColumns=True))
+            superseded = merged.select("clean_email", F.inline("parts"))
+            months = self._sessions.partitions_in(superseded.unionByName(merged, allowMissingColumns=True))
             untouched = lookup(self._sessions.read(months), superseded.select(_SESSION), _SESSION, "left_anti")
-            with cached(_joining_records(merged, arrived, log, batch_id)) as joining:
-                sessions = _with_records(merged, joining, log, batch_id)
-                self._sessions.replace(_filed(sessions), months, progress=batch_id, carried=untouched)
-
-
-def _filed(sessions: DataFrame) -> DataFrame:
-    is_short = F.datediff("last_date", "first_date") <= SHORT_SESSION_DAYS
-    return sessions.withColumn("filed_under", F.when(is_short, F.col("first_date")))
+            with cached(_joining_records(merged, arrived, self._enquiries, batch_id)) as joining:
+                earlier = self._records.before(batch_id, self._records.partitions_in(joining))
+                sessions = _with_records(merged, joining, earlier)
+                self._sessions.replace(sessions, months, progress=batch_id, carried=untouched)
 
 
 def _months_between(rows: DataFrame, first_day: Column, last_day: Column) -> set[str]:
@@ -89,27 +97,27 @@ def _months_between(rows: DataFrame, first_day: Column, last_day: Column) -> set
     return {month for (month,) in rows.select(months).distinct().select(F.col("month").cast("string")).collect()}
 
 
-def _logged_in(parts: DataFrame, log: MonthlyLog, batch_id: int) -> DataFrame:
-    """The earlier enquiries that make up the ``part`` of each row."""
-    first_day, last_day = F.col("part.first_date"), F.col("part.last_date")
-    enquiries = log.read(_months_between(parts, first_day, last_day), before=batch_id)
-    return lookup(enquiries, parts, "clean_email").where(F.col("created_date").between(first_day, last_day))
+def _within(enquiries: DataFrame, parts: DataFrame) -> DataFrame:
+    """The enquiries that fall in the ``part`` of each row."""
+    is_inside = F.col("created_date").between(F.col("part.first_date"), F.col("part.last_date"))
+    return lookup(enquiries, parts, "clean_email").where(is_inside)
 
 
-def _joining_records(merged: DataFrame, arrived: DataFrame, log: MonthlyLog, batch_id: int) -> DataFrame:
+def _joining_records(merged: DataFrame, arrived: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
     """Each session's distinct records among the new enquiries and its smaller parts."""
     new = lookup(arrived, merged.select(*_SESSION, "last_date"), "clean_email")
     new = new.where(F.col("created_date").between(F.col("first_date"), F.col("last_date")))
     smaller = merged.select(*_SESSION, F.explode(F.slice("parts", 2, F.size("parts"))).alias("part"))
     record = [*_SESSION, "lead_id"]
-    return new.select(record).union(_logged_in(smaller, log, batch_id).select(record)).distinct()
+    logged = log.before(batch_id, _months_between(smaller, F.col("part.first_date"), F.col("part.last_date")))
+    return new.select(record).union(_within(logged, smaller).select(record)).distinct()
 
 
-def _with_records(merged: DataFrame, joining: DataFrame, log: MonthlyLog, batch_id: int) -> DataFrame:
-    """The finished sessions. Parquet's statistics on ``lead_id`` skip most of the log in the search for repeats."""
+def _with_records(merged: DataFrame, joining: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The finished sessions. ``earlier`` holds the logged enquiries of at least the joining records."""
     largest, record = F.get("parts", 0), [*_SESSION, "lead_id"]
-    counted = _logged_in(merged.select(*_SESSION, largest.alias("part")), log, batch_id)
-    counted = counted.where(F.col("lead_id").between(*joining.agg(F.min("lead_id"), F.max("lead_id")).first()))
+    repeats = lookup(earlier, joining.select("lead_id"), "lead_id", "left_semi")
+    counted = _within(repeats, merged.select(*_SESSION, largest.alias("part")))
     added = joining.join(counted.select(record), record, "left_anti").groupBy(_SESSION).count()
     return merged.join(added, _SESSION, "left").select(
         *_SESSION,

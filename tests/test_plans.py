@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelwright import Dataset, jobs
-from funnelwright.operators import joins
+from funnelwright.operators import joins, themes
 from funnelwright.sources.workspace import materialize
 from tests.support.tables import lead, write_tables
 
@@ -35,9 +35,9 @@ def all_plans(spark, samples, plan, monkeypatch):
 
         return noted
 
-    def explain(job, **choices) -> str:
+    def explain(job, data=samples / "sf0.001", **choices) -> str:
         texts.clear()
-        texts.append(plan(job(spark, samples / "sf0.001", **choices)))
+        texts.append(plan(job(spark, data, **choices)))
         return "".join(texts)
 
     for name in ("parquet", "save"):
@@ -65,6 +65,7 @@ def test_a_scorecard_scans_each_fact_table_once_without_copying_rows(spark, samp
         (jobs.person_identity_clusters, ["leads"]),
         (jobs.market_span_totals, ["leads", "spend"]),
         (jobs.country_efficiency_report, ["leads", "spend"]),
+        (jobs.lead_enrichment, ["leads"]),
     ],
 )
 def test_a_job_scans_its_fact_tables_once(all_plans, job, tables):
@@ -103,6 +104,28 @@ def test_loaded_leads_are_pruned_by_month_and_not_parsed_again(spark, tmp_path,
         assert "created_raw" not in text
 
 
+@pytest.mark.parametrize("inline_rules", [100, 0])
+def test_reports_by_theme_scan_loaded_leads_once_and_only_their_months(
+    spark, tmp_path, monkeypatch, all_plans, inline_rules
+):
+    monkeypatch.setattr(themes, "INLINE_RULES", inline_rules)
+    raw = write_tables(tmp_path / "raw", leads=[lead()])
+    jobs.load_leads(spark, raw, out=tmp_path)
+    data = Dataset(raw, tables={"leads": spark.read.parquet(str(tmp_path / "leads.parquet"))})
+    by_family = jobs.family_funnel_report, jobs.family_market_matrix, jobs.family_method_agreement
+    for job in (*by_family, jobs.paid_product_funnel, jobs.brand_product_funnel, jobs.country_deep_dive_report):
+        found = scans(all_plans(job, data), "leads")
+        assert len({re.sub(r"#\d+|^\W+", "", scan) for scan in found}) == 1
+        assert len(found) == 1 or job is jobs.family_market_matrix
+        assert re.search(r"PartitionFilters: \[[^\]]*202[4-7]", found[0])
+
+
+def test_a_matrix_and_its_total_row_share_one_scan(spark, samples, plan):
+    matrix = jobs.family_market_matrix(spark, samples / "sf0.001")
+    matrix.collect()
+    assert len(scans(plan(matrix).partition("== Initial Plan ==")[0], "leads")) == 1
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, samples, plan):
     assert re.search(r"WindowGroupLimit .* 40, Partial", plan(jobs.top_landing_pages(spark, samples / "sf0.001")))
 

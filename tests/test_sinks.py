@@ -44,9 +44,9 @@ def test_a_change_rewrites_only_its_months(spark, tmp_path):
     touched = table.merge(frame(spark, "day date, n long", [(date(2026, 7, 9), 4)]), lambda old, new: old.union(new))
     assert touched == {month for month, folder in table.folders().items() if folder != before[month]} == {"2026-07-01"}
     assert rows(table.read(), "n") == [(1,), (2,), (3,), (4,)]
-    assert table.superseded_folders() == [f"{tmp_path}/{before['2026-07-01']}"]
+    assert table.superseded() == [f"{tmp_path}/{before['2026-07-01'][0]}", f"{tmp_path}/versions/{1:012d}.json"]
 
-    table.replace(table.read().limit(0), months=["2026-07-01", "undated"])
+    table.replace(table.read().limit(0), partitions=["2026-07-01", "undated"])
     assert rows(table.read()) == [(JUNE, 1)]
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
@@ -14,11 +15,10 @@ from funnelwright import Dataset, SchemaError, jobs
 from funnelwright.sources.dataset import read_table
 from funnelwright.sources.schemas import SCHEMAS
 from funnelwright.sources.versioned_table import VersionedTable
-from funnelwright.streaming.batch_log import MonthlyLog
 from funnelwright.streaming.costs import AdRollingRates, MarketSpend
 from funnelwright.streaming.funnels import ConversionHorizons, MarketFunnel
 from funnelwright.streaming.intake import LeadIntake
-from funnelwright.streaming.sessions import EnquirySessions
+from funnelwright.streaming.sessions import IDS_PER_RUN, EnquirySessions
 from tests.support.awkward import AwkwardTables
 from tests.support.results import assert_same_rows, rows, stated_result
 from tests.support.tables import ad_stat, arrow_table, lead, spend, table_frame, write_rows, write_tables
@@ -162,28 +162,47 @@ def test_only_people_about_whom_a_batch_has_news_are_written(spark, tmp_path, jo
         write_rows(tmp_path / f"feed/{part}.parquet", "leads", arrivals)
         job(spark, data, feed=str(tmp_path / "feed"), out=tmp_path / "out")
     [people] = (tmp_path / "out").glob("*/people")
-    written = spark.read.parquet(str(people)).selectExpr("batch_id", "left(clean_email, 2)")
+    written = VersionedTable(spark, str(people)).read().selectExpr("batch_id", "left(clean_email, 2)")
     assert rows(written) == [(0, "an"), (0, "bo"), (2, "an")]
 
 
-def test_a_one_row_batch_reads_only_the_months_around_it(spark, tmp_path, monkeypatch):
-    def recording(kind, months_read):
-        read = kind.read
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partitions that are read from each table, by the table's name."""
+    read, noted = VersionedTable.read, defaultdict(set)
 
-        def noting(table, months, **more):
-            months_read.update(months)
-            return read(table, months, **more)
+    def noting(table, partitions=None):
+        noted[table.path.rpartition("/")[2]].update(table.folders() if partitions is None else partitions)
+        return read(table, partitions)
 
-        monkeypatch.setattr(kind, "read", noting)
+    monkeypatch.setattr(VersionedTable, "read", noting)
+    return noted
 
-    feed, stream, logged, stored = tmp_path / "feed", EnquirySessions(spark, tmp_path), set(), set()
-    write_rows(feed / "0.parquet", "leads", [lead("ann", date(2025, month, 5)) for month in range(1, 13, 2)])
-    stream.start(str(feed)).awaitTermination()
-    recording(MonthlyLog, logged)
-    recording(VersionedTable, stored)
-    write_rows(feed / "1.parquet", "leads", [lead("ann", "2025-07-01")])
-    stream.start(str(feed)).awaitTermination()
-    assert (logged, stored) == ({"2025-07-01"}, {"undated", *(f"2025-0{month}-01" for month in range(4, 8))})
+
+def test_a_one_row_batch_reads_only_the_months_around_it(spark, tmp_path, partitions_read):
+    history = [lead("ann", date(2025, month, 5), lead_id=month) for month in range(1, 13, 2)]
+    for part, arrivals in enumerate([history, [lead("ann", "2025-07-01", lead_id=20)]]):
+        write_rows(tmp_path / f"feed/{part}.parquet", "leads", arrivals)
+        EnquirySessions(spark, tmp_path).start(str(tmp_path / "feed")).awaitTermination()
+    around = {f"2025-0{month}-01" for month in range(4, 8)}
+    assert partitions_read == {"sessions": around, "enquiries": set(), "records": {"0"}}
+
+
+def test_an_endless_session_and_an_old_conversion_read_two_buckets_of_history(spark, tmp_path, partitions_read):
+    def enquiry(person, step, **changes):
+        day = date(2024, 1, 1) + timedelta(20 * step)
+        return lead(person, day, lead_id=step * IDS_PER_RUN + len(person), **changes)
+
+    history = [enquiry(person, step) for person, steps in (("reseller", 20), ("cy", 5)) for step in range(steps)]
+    stream, stored, folders = EnquirySessions(spark, tmp_path), f"{tmp_path}/enquiry_sessions/sessions", []
+    batch = [enquiry("reseller", 20), enquiry("ann", 3, lag=300)]
+    for part, arrivals in enumerate([[*history, enquiry("ann", 3)], batch]):
+        write_rows(tmp_path / f"feed/{part}.parquet", "leads", arrivals)
+        stream.start(str(tmp_path / "feed")).awaitTermination()
+        folders.append(VersionedTable(spark, stored).folders()["until-2024-03-01"])
+    assert (partitions_read["enquiries"], partitions_read["records"]) == (set(), {"3", "20"})
+    assert folders[0] == folders[1]
+    assert rows(stream.result(), "records", "has_conversion") == [(1, True), (5, False), (21, False)]
 
 
 def test_sessions_that_grow_and_join_count_a_redated_record_once(spark, tmp_path):

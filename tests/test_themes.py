@@ -3,8 +3,9 @@
 import pytest
 
 from funnelwright import jobs
+from funnelwright.operators import themes as theme_rules
 from funnelwright.operators.classify import with_family, with_product
-from funnelwright.operators.themes import first_rules
+from funnelwright.operators.themes import ThemeRules
 from tests.support.results import rows
 from tests.support.tables import frame, lead, table_frame, write_tables
 
@@ -19,13 +20,14 @@ RULES = [
 ]
 
 
-@pytest.fixture
-def check(spark):
+@pytest.fixture(params=[100, 0], ids=["inline", "joined"])
+def check(request, spark, monkeypatch):
     """Assert that a classifier gives each theme of a dict its value in the named column."""
+    monkeypatch.setattr(theme_rules, "INLINE_RULES", request.param)
 
     def run(classifier, name, expected, rules=RULES):
         themes = frame(spark, "first_theme string", [(theme,) for theme in expected])
-        labelled = classifier(themes, first_rules(themes, table_frame(spark, "theme_rules", rules)), "set")
+        labelled = classifier(themes, ThemeRules(table_frame(spark, "theme_rules", rules)), "set")
         found = rows(labelled, "first_theme", name)
         assert dict(found) == expected and len(found) == len(expected)
 
