@@ -1,0 +1,19 @@
+WITH spans AS (
+    SELECT year(period_month) || '-Q' || quarter(period_month) AS span_name, period_month AS span_month FROM period_months
+    UNION ALL SELECT 'trailing_year', report_month FROM calendar WHERE report_month >= DATE '2025-08-01'
+    UNION ALL SELECT 'julys', report_month FROM calendar WHERE month(report_month) = 7 AND year(report_month) >= 2024
+),
+members AS (
+    SELECT span_name, unnest([market, 'All markets']) AS market, metric, clean_email
+    FROM metric_leads JOIN spans ON span_month = created_month
+    WHERE metric_leads.market IS NOT NULL
+)
+SELECT span_name, market,
+    count(DISTINCT clean_email) FILTER (metric = 'qualified_leads') AS qualified_leads,
+    count(DISTINCT clean_email) FILTER (metric = 'qualified_conversions') AS qualified_conversions,
+    count(DISTINCT clean_email) FILTER (metric = 'valid_leads') AS valid_leads,
+    count(DISTINCT clean_email) FILTER (metric = 'valid_conversions') AS valid_conversions,
+    count(DISTINCT clean_email) FILTER (metric = 'sem_conversions') AS sem_conversions
+FROM (SELECT DISTINCT span_name, market FROM spans, (SELECT market FROM markets UNION SELECT 'All markets'))
+LEFT JOIN members USING (span_name, market)
+GROUP BY ALL

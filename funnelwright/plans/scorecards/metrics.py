@@ -32,6 +32,7 @@ METRICS = (
     "sem_leads",
     "sem_conversions",
 )
+LEAD_METRICS = tuple(metric for metric in METRICS if metric not in ("sem_spend", "sem_leads"))
 FIGURES = ("owner", "sort_order", "current_value", "prior_value", "yoy_pct", "trend")
 
 
