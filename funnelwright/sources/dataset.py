@@ -1,6 +1,6 @@
 """Where the input tables are, and how they become checked and typed DataFrames."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from os import PathLike, fspath
 
@@ -95,14 +95,14 @@ def read_table(spark: SparkSession, data: Data, table: str, dated: bool = True)
     return typed(as_dataset(data).open(spark, table), table, dated)
 
 
-def typed(rows: DataFrame, table: str, dated: bool = True) -> DataFrame:
-    """Cut a conformed table, batch or stream, down to its declared columns and add the derived ones.
+def typed(rows: DataFrame, table: str, dated: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Cut a conformed table, batch or stream, down to its declared columns and any to ``keep``; add the derived ones.
 
     Leads gain ``created_date``, ``created_month`` and ``converted_date``; spend gains ``source_name`` and
     ``spend_month``; daily statistics gain ``stat_month``. Unreadable text gives null. A job that has no use for
     the dates switches ``dated`` off, which saves parsing them.
     """
-    declared, parsed = SCHEMAS[table].names, PARSED_COLUMNS.get(table, {})
+    declared, parsed = [*SCHEMAS[table].names, *keep], PARSED_COLUMNS.get(table, {})
     if parsed and parsed.items() <= dict(rows.dtypes).items():
         return rows.select(*declared, *parsed)
     if len(rows.columns) > len(declared):
