@@ -1,5 +1,7 @@
 """Checking the brand list, the theme rules and the channel taxonomies against the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from funnelwright.sources.dataset import Data, read_table
 from funnelwright.sources.workspace import materialize
 
 
-def _leads_per_theme(leads: DataFrame) -> DataFrame:
+def _leads_per_theme(leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     themed = with_values(leads.withColumnRenamed("first_theme", "theme"), "theme")
-    return count_people(themed, ["theme"], "email", {"leads": F.lit(True)})
+    return count_people(themed, [*by, "theme"], "email", {"leads": F.lit(True)})
 
 
 def brand_variant_audit(
@@ -33,11 +35,18 @@ def brand_variant_audit(
     Their leads and cost are being reported as non-brand. ``listed_as`` names the listed theme that differs only in
     case or outer white space, if there is one.
     """
+    leads = read_qualified_leads(spark, data, rules, dated=False)
+    return brand_variants(leads, read_table(spark, data, "spend", dated=False), [], marker, rules)
+
+
+def brand_variants(
+    qualified: DataFrame, spend: DataFrame, by: Sequence[str], marker: str = "brand", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The rows of ``brand_variant_audit`` for each group of qualified leads and spend."""
     is_variant = F.lower("theme").contains(marker.lower()) & ~is_brand("theme", rules)
-    leads = from_sources(read_qualified_leads(spark, data, rules, dated=False), "first_source", rules.paid_sources)
-    spend = paid_spend(read_table(spark, data, "spend", dated=False), rules)
-    cost = spend.groupBy("theme").agg(F.count("*").alias("spend_rows"), *sums("cost_usd"))
-    variants = side_by_side(["theme"], _leads_per_theme(leads).where(is_variant), cost.where(is_variant))
+    leads = _leads_per_theme(from_sources(qualified, "first_source", rules.paid_sources), by)
+    cost = paid_spend(spend, rules).groupBy(*by, "theme").agg(F.count("*").alias("spend_rows"), *sums("cost_usd"))
+    variants = side_by_side([*by, "theme"], leads.where(is_variant), cost.where(is_variant))
 
     listed = F.lit(list(rules.brand_themes)).cast("array<string>")
     twins = F.filter(listed, lambda brand: normal_text(brand) == normal_text("theme"))

@@ -1,6 +1,7 @@
 """The two saved deep-dive reports. Each is stored by country, and a rerun replaces only its countries."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,18 @@ from funnelwright.sources.workspace import Output, concurrently, materialize, ou
 FOCUS_PRODUCTS = ("ALPHA", "BETA", "KAPPA", "GAM")
 
 _SECTION_LABELS = ("period", "channel", "brand_flag", "item")
-_SECTION_KEYS = ("country", "section", *_SECTION_LABELS)
+SECTION_KEYS = ("country", "section", *_SECTION_LABELS)
 _CHANNEL_DIAGNOSTIC, _THEME_DIAGNOSTIC = "channel_profile", "top_paid_themes"
 
 
+class FirstPass(NamedTuple):
+    """The report by period, and the two diagnostics that come from the same scan."""
+
+    report: DataFrame
+    channels: DataFrame
+    themes: DataFrame
+
+
 def country_deep_dive_report(
     spark: SparkSession,
     data: Data,
@@ -53,19 +62,8 @@ def country_deep_dive_report(
     country's data: ``channel_profile`` and ``top_paid_themes``. All of it takes one scan of each fact table.
     Cost is as booked; ``country_efficiency_report`` withholds the doubled part.
     """
-    leads = with_country(country_leads(spark, data, countries, rules), countries)
-    spend = country_spend(spark, data, countries).withColumnRenamed("spend_key", "country")
-    counts = materialize(_lead_sections(leads, read_theme_rules(spark, data), rules), "deep-dive")
-
-    folder = output_folder(spark, out)
-    section = F.col("section")
-    channels = counts.where(section == _CHANNEL_DIAGNOSTIC).selectExpr("country", "channel AS first_source", "leads")
-    themes = counts.where(section == _THEME_DIAGNOSTIC).selectExpr(
-        "country", "channel AS engine", "item AS theme", "leads", "conversions"
-    )
-    channels, themes = rank_channels(channels, "country"), rank_themes(themes, "country")
-    report = stacked(counts.where(~section.isin(_CHANNEL_DIAGNOSTIC, _THEME_DIAGNOSTIC)), _spend_sections(spend, rules))
-    order = ["section", "channel", "brand_flag", "item", "period"]
+    report, channels, themes = deep_dive_tables(spark, data, countries, rules)
+    folder, order = output_folder(spark, out), ["section", "channel", "brand_flag", "item", "period"]
     return concurrently(
         spark,
         lambda: save_by_country(report, f"{folder}/deep_dive", countries, order),
@@ -74,7 +72,22 @@ def country_deep_dive_report(
     )[0]
 
 
-def _section(name: str, applies: Column, **labels: str) -> dict[str, Column]:
+def deep_dive_tables(spark: SparkSession, data: Data, countries: Sequence[str], rules: Rules) -> FirstPass:
+    """The tables of ``country_deep_dive_report``, unsaved."""
+    leads = with_country(country_leads(spark, data, countries, rules), countries)
+    spend = country_spend(spark, data, countries).withColumnRenamed("spend_key", "country")
+    counts = materialize(_lead_sections(leads, read_theme_rules(spark, data), rules), "deep-dive")
+
+    name = F.col("section")
+    channels = counts.where(name == _CHANNEL_DIAGNOSTIC).selectExpr("country", "channel AS first_source", "leads")
+    themes = counts.where(name == _THEME_DIAGNOSTIC).selectExpr(
+        "country", "channel AS engine", "item AS theme", "leads", "conversions"
+    )
+    report = stacked(counts.where(~name.isin(_CHANNEL_DIAGNOSTIC, _THEME_DIAGNOSTIC)), _spend_sections(spend, rules))
+    return FirstPass(report, rank_channels(channels, "country"), rank_themes(themes, "country"))
+
+
+def section(name: str, applies: Column, **labels: str) -> dict[str, Column]:
     """A part of the report: the rows it takes, and the columns that fill its labels. Others stay null."""
     blank = F.lit(None).cast("string")
     filled = {label: F.col(labels[label]) if label in labels else blank for label in _SECTION_LABELS}
@@ -91,25 +104,25 @@ def _lead_sections(leads: DataFrame, themes: ThemeRules, rules: Rules) -> DataFr
     organic = dated & F.col("first_source").isin(*rules.organic_sources)
     by_engine = {"period": "period", "channel": "first_source", "brand_flag": "brand_flag"}
     sections = [
-        _section("paid", paid, **by_engine),
-        _section("paid_product", paid & F.col("first_theme").isNotNull(), **by_engine, item="theme_product"),
-        *(_section(taxonomy, dated, period="period", channel=taxonomy) for taxonomy in TAXONOMIES),
-        _section("locality", organic, period="period", item="page_type"),
-        _section(_CHANNEL_DIAGNOSTIC, F.lit(True), channel="first_source"),
-        _section(_THEME_DIAGNOSTIC, is_paid("first_source", rules), channel="first_source", item="first_theme"),
+        section("paid", paid, **by_engine),
+        section("paid_product", paid & F.col("first_theme").isNotNull(), **by_engine, item="theme_product"),
+        *(section(taxonomy, dated, period="period", channel=taxonomy) for taxonomy in TAXONOMIES),
+        section("locality", organic, period="period", item="page_type"),
+        section(_CHANNEL_DIAGNOSTIC, F.lit(True), channel="first_source"),
+        section(_THEME_DIAGNOSTIC, is_paid("first_source", rules), channel="first_source", item="first_theme"),
     ]
     entries = fan_out(leads, ["country", "email", "status"], sections).where("applies")
-    return funnel(entries, _SECTION_KEYS, "email", rules)
+    return funnel(entries, SECTION_KEYS, "email", rules)
 
 
 def _spend_sections(spend: DataFrame, rules: Rules) -> DataFrame:
     by_engine = {"period": "period", "channel": "engine", "brand_flag": "brand_flag"}
     sections = [
-        _section("spend", F.lit(True), **by_engine),
-        _section("spend_product", F.lit(True), **by_engine, item="product"),
+        section("spend", F.lit(True), **by_engine),
+        section("spend_product", F.lit(True), **by_engine, item="product"),
     ]
     entries = fan_out(themed_spend(spend, rules), ["country", "credited_leads", "cost_usd"], sections)
-    return spend_totals(entries, _SECTION_KEYS)
+    return spend_totals(entries, SECTION_KEYS)
 
 
 def country_trend_report(
@@ -130,6 +143,25 @@ def country_trend_report(
     ``out``, next to each country's ``top_landing_pages``. With ``own_locales``, only the pages under a country's own
     locale count as local there. All of it takes one scan of each fact table.
     """
+    report, pages = trend_tables(spark, data, countries, product, spend_products, own_locales, rules)
+    folder = output_folder(spark, out)
+    return concurrently(
+        spark,
+        lambda: save_by_country(report, f"{folder}/trends", countries, ["section", "item", "report_month"]),
+        lambda: save_by_country(pages, f"{folder}/top_landing_pages", countries, ["page_rank"]),
+    )[0]
+
+
+def trend_tables(
+    spark: SparkSession,
+    data: Data,
+    countries: Sequence[str],
+    product: str,
+    spend_products: Sequence[str],
+    own_locales: Mapping[str, str] | None,
+    rules: Rules,
+) -> tuple[DataFrame, DataFrame]:
+    """The series and the top pages of ``country_trend_report``, unsaved."""
     leads = with_country(country_leads(spark, data, countries, rules), countries)
     leads = with_any_locale(leads, rules.locales) if own_locales is None else with_own_locale(leads, own_locales)
     spend = from_sources(country_spend(spark, data, countries), "source_name", [rules.google])
@@ -154,14 +186,7 @@ def country_trend_report(
         for period in rules.periods
     }
     pages = counts.where("is_page").groupBy("country", F.col("item").alias("url_path"), "page_type")
-    pages = rank_pages(pages.agg(*named(per_period)), "country", rules)
-
-    folder = output_folder(spark, out)
-    return concurrently(
-        spark,
-        lambda: save_by_country(report, f"{folder}/trends", countries, ["section", "item", "report_month"]),
-        lambda: save_by_country(pages, f"{folder}/top_landing_pages", countries, ["page_rank"]),
-    )[0]
+    return report, rank_pages(pages.agg(*named(per_period)), "country", rules)
 
 
 def _trend_counts(leads: DataFrame, rules: Rules) -> DataFrame:

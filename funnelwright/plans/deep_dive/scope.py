@@ -9,8 +9,9 @@ from funnelwright.functions.columns import first_match
 from funnelwright.operators.filters import in_geography
 from funnelwright.plans.inputs import read_qualified_leads
 from funnelwright.rules import Rules
-from funnelwright.sources.dataset import Data, read_table
+from funnelwright.sources.dataset import Data, Dataset, as_dataset, read_table
 from funnelwright.sources.sinks import ReportStore
+from funnelwright.sources.workspace import concurrently, materialize
 
 Countries = Sequence[str] | None
 
@@ -30,6 +31,16 @@ def country_spend(spark: SparkSession, data: Data, countries: Countries) -> Data
     return spend if countries is None else in_geography(spend, "spend_key", countries)
 
 
+def country_extract(spark: SparkSession, data: Data, countries: Sequence[str], rules: Rules) -> Dataset:
+    """The dataset with just these countries' qualified leads and spend, stored so that several jobs share one scan."""
+    leads, spend = concurrently(
+        spark,
+        lambda: materialize(country_leads(spark, data, countries, rules).drop("country_key"), "country-leads"),
+        lambda: materialize(country_spend(spark, data, countries), "country-spend"),
+    )
+    return as_dataset(data).with_table("leads", leads).with_table("spend", spend)
+
+
 def with_country(rows: DataFrame, countries: Sequence[str]) -> DataFrame:
     """Replace ``country_key`` by ``country``, spelled as it was asked for."""
     if len({country.lower() for country in countries}) < len(set(countries)):
