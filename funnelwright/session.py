@@ -30,6 +30,6 @@ def twin_session(spark: SparkSession, changes: Mapping[str, int | str]) -> Spark
     """A session with the same SQL and file-system settings but for some changes, which the caller's never sees."""
     twin = spark.newSession()
     for name, value in {**spark.conf.getAll, **changes}.items():
-        if twin.conf.isModifiable(name) or not name.startswith("spark."):
+        if name in changes or twin.conf.isModifiable(name) or not name.startswith("spark."):
             twin.conf.set(name, value)
     return twin

@@ -28,7 +28,9 @@ class MarketSpend(StreamJob):
     table = "spend"
     columns = tuple(name for name in SCHEMAS["spend"].names if name not in NAMES)
     output_mode = "complete"
+    # Spark keeps one state store per shuffle partition, far too many for a small state on a large cluster.
     state_partitions = 4
+    settings = {"spark.sql.shuffle.partitions": state_partitions}
 
     def __init__(
         self, spark: SparkSession, markets: DataFrame, out: Output = None, rules: Rules = DEFAULT_RULES

@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ class StreamJob(ABC):
     table: str
     columns: Sequence[str]
     output_mode = "append"
-    state_partitions: int | None = None
+    settings: Mapping[str, int | str] = {}
 
     def __init__(self, spark: SparkSession, out: Output = None, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
@@ -123,13 +123,8 @@ class StreamJob(ABC):
         conform(in_files.withColumns({field.name: F.lit(None).cast(field.dataType) for field in in_names}), self.table)
 
     def _session(self) -> SparkSession:
-        """The caller's session, or a twin with fewer partitions.
-
-        Spark keeps one state store per shuffle partition, far too many for a small state on a large cluster.
-        """
-        if self.state_partitions is None:
-            return self.spark
-        return twin_session(self.spark, {"spark.sql.shuffle.partitions": self.state_partitions})
+        """The caller's session, or a twin with the job's own ``settings``."""
+        return twin_session(self.spark, self.settings) if self.settings else self.spark
 
 
 def _files_per_batch(files: int) -> int:
