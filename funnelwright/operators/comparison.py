@@ -1,15 +1,16 @@
 """Setting figures against those of a year earlier."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import named
 from funnelwright.functions.dates import month_number
 from funnelwright.functions.numbers import percent
 from funnelwright.months import january, shift
-from funnelwright.operators.reshape import pivot_measures
+from funnelwright.operators.reshape import fan_out, pivot_measures
 
 MONTH, YEAR_TO_DATE = "month", "ytd"
 CURRENT, PRIOR = "current", "prior"
@@ -57,3 +58,18 @@ def with_trend(figures: DataFrame, threshold_pct: float, change: str = "yoy_pct"
     """Add ``trend``: ``up`` or ``down`` once the unrounded change reaches the threshold, else ``flat``."""
     trend = F.when(F.col(change) >= threshold_pct, "up").when(F.col(change) <= -threshold_pct, "down")
     return figures.withColumn("trend", trend.otherwise("flat"))
+
+
+def compare_people(rows: DataFrame, by: Sequence[str], identity: str, counts: Mapping[str, Column]) -> DataFrame:
+    """Per group and named test, the ``metric``: the distinct people who pass it on each ``side``, and on both."""
+    sides = {side: F.col("side") == side for side in (CURRENT, PRIOR)}
+    flags = {f"{side}_{name}": F.bool_or(test & sides[side]) for name, test in counts.items() for side in sides}
+    people = rows.where(F.col(identity).isNotNull()).groupBy(*by, identity).agg(*named(flags))
+    shared = {f"shared_{name}": F.col(f"{CURRENT}_{name}") & F.col(f"{PRIOR}_{name}") for name in counts}
+    totals = people.withColumns(shared).groupBy(*by).agg(*(F.count_if(flag).alias(flag) for flag in flags | shared))
+    columns = {"current_value": CURRENT, "prior_value": PRIOR, "shared_people": "shared"}
+    metrics = (
+        {"metric": F.lit(name)} | {column: F.col(f"{kind}_{name}") for column, kind in columns.items()}
+        for name in counts
+    )
+    return fan_out(totals, by, metrics)
