@@ -2,6 +2,7 @@
 
 from funnelwright.plans.ads.attribution import ad_attribution_coverage, ad_performance_monthly, ad_spend_bridge
 from funnelwright.plans.ads.names import ad_name_history, campaign_lineage
+from funnelwright.plans.ads.near_matches import ad_name_near_matches
 from funnelwright.plans.ads.performance import ad_cost_spikes, cross_engine_product_spend, impression_share_trend
 from funnelwright.plans.ads.waste import leadless_spend_runs
 from funnelwright.plans.audits.configuration import configuration_audit
@@ -19,8 +20,10 @@ from funnelwright.plans.cohorts.horizons import (
     conversion_cohorts_all_regions,
 )
 from funnelwright.plans.cohorts.timing import conversions_by_close_month, late_data_restatement
+from funnelwright.plans.deep_dive.analysis import country_analysis_run
 from funnelwright.plans.deep_dive.channels import channel_mix, channel_profile, top_paid_themes
 from funnelwright.plans.deep_dive.efficiency import country_efficiency_report
+from funnelwright.plans.deep_dive.gate import report_publish_gate
 from funnelwright.plans.deep_dive.pages import (
     country_locale_pages,
     landing_page_decliners,
@@ -59,15 +62,20 @@ from funnelwright.plans.families.by_theme import (
     family_method_agreement,
 )
 from funnelwright.plans.loading.incremental import incremental_funnel_refresh, lead_upsert
+from funnelwright.plans.loading.lead_store import lead_store_compaction
 from funnelwright.plans.loading.loads import lead_enrichment, load_ad_stats, load_leads, load_spend
+from funnelwright.plans.loading.spend_intake import spend_export_intake
 from funnelwright.plans.models.ad_groups import ad_group_product_suggestions, ad_group_segments
 from funnelwright.plans.models.budget import budget_reallocation, spend_response_curves
 from funnelwright.plans.models.forecast import market_lead_forecast
 from funnelwright.plans.models.lead_scores import junk_lead_scores, lead_conversion_scores
 from funnelwright.plans.people.attribution import first_last_touch_attribution, markov_channel_attribution
+from funnelwright.plans.people.histories import person_histories
 from funnelwright.plans.people.overlap import new_and_returning_people, person_identity_clusters, product_overlap
+from funnelwright.plans.scorecards.allocation import pooled_spend_allocation
 from funnelwright.plans.scorecards.changes import scorecard_change_drivers
 from funnelwright.plans.scorecards.history import report_missing_markets, scorecard_backfill, scorecard_display_labels
+from funnelwright.plans.scorecards.intervals import scorecard_change_intervals
 from funnelwright.plans.scorecards.monthly import (
     excluded_country_scorecard,
     market_funnel,
@@ -75,11 +83,13 @@ from funnelwright.plans.scorecards.monthly import (
     market_spend,
     scorecard_sheet,
 )
+from funnelwright.plans.scorecards.people_index import indexed_span_people
 from funnelwright.plans.scorecards.reruns import funnel_reports
 from funnelwright.plans.scorecards.rollups import click_to_conversion_funnel, conversion_rate_mix_shift, owner_rollup
 from funnelwright.plans.scorecards.spans import market_span_totals
 from funnelwright.plans.search.keywords import cross_engine_keyword_gaps, top_keywords
 from funnelwright.plans.search.terms import brand_term_leakage, search_term_patterns, search_term_turnover
+from funnelwright.streaming.closings import stream_cohort_closings
 from funnelwright.streaming.costs import stream_ad_rolling_rates, stream_market_spend
 from funnelwright.streaming.funnels import stream_conversion_horizons, stream_market_funnel
 from funnelwright.streaming.intake import stream_lead_intake
@@ -91,6 +101,7 @@ __all__ = [
     "ad_group_product_suggestions",
     "ad_group_segments",
     "ad_name_history",
+    "ad_name_near_matches",
     "ad_performance_monthly",
     "ad_spend_bridge",
     "approx_frequent_search_terms",
@@ -118,6 +129,7 @@ __all__ = [
     "conversions_by_close_month",
     "cost_definition_reconciliation",
     "cost_per_lead",
+    "country_analysis_run",
     "country_deep_dive_report",
     "country_efficiency_report",
     "country_locale_pages",
@@ -139,12 +151,14 @@ __all__ = [
     "identity_count_comparison",
     "impression_share_trend",
     "incremental_funnel_refresh",
+    "indexed_span_people",
     "input_quality_audit",
     "junk_lead_scores",
     "landing_page_decliners",
     "late_data_restatement",
     "lead_conversion_scores",
     "lead_enrichment",
+    "lead_store_compaction",
     "lead_upsert",
     "leadless_spend_runs",
     "load_ad_stats",
@@ -163,21 +177,27 @@ __all__ = [
     "owner_rollup",
     "paid_funnel",
     "paid_product_funnel",
+    "person_histories",
     "person_identity_clusters",
+    "pooled_spend_allocation",
     "product_overlap",
     "product_spend_trend",
     "qualification_waterfall",
     "report_missing_markets",
+    "report_publish_gate",
     "scorecard_backfill",
     "scorecard_change_drivers",
+    "scorecard_change_intervals",
     "scorecard_display_labels",
     "scorecard_sheet",
     "search_term_patterns",
     "search_term_turnover",
     "spend_by_product",
+    "spend_export_intake",
     "spend_overview",
     "spend_response_curves",
     "stream_ad_rolling_rates",
+    "stream_cohort_closings",
     "stream_conversion_horizons",
     "stream_enquiry_sessions",
     "stream_lead_intake",

@@ -186,4 +186,20 @@ EXAMPLES = [
         ],
         ad_group_themes=MAPPED,
     ),
+    example(
+        jobs.ad_name_near_matches,
+        "campaign_name string, ad_group_name string, candidate_rank int, candidate_campaign string, "
+        "candidate_ad_group string, distance int, cost_usd decimal(28,2)",
+        ("campaïgn 12", "group1", 1, "campaign 1", "group 1", 3, 7),
+        ("campaïgn 12", "grup1", 0, None, None, None, 0),
+        spend=[
+            spend("3", campaign_name="Campaïgn 12", ad_group_name="group1"),
+            spend("4", campaign_name="campaïgn 12\t", ad_group_name="GROUP1"),
+            spend(None, campaign_name="Campaïgn 12", ad_group_name="grup1"),
+            spend(ad_group_name=None),
+            spend(),
+        ],
+        ad_stats=[ad_stat(network="CONTENT")],
+        **LINKED,
+    ),
 ]

@@ -86,4 +86,18 @@ EXAMPLES = [
         *((1, date(2026, 2, day), 20, 200, 100_000_000, 5.0, 10.0) for day in (9, 16, 23)),
         ad_stats=[ad_stat("2026-03-01"), ad_stat("2026-03-02")],
     ),
+    example(
+        jobs.lead_store_compaction,
+        "created_month date, stored_rows long, records long, last_loaded_at timestamp_ntz",
+        (JUL, 4, 1, CLOSE),
+        (None, 1, 1, ARRIVED),
+        leads=[*REDELIVERED, lead(created_raw="n/a")],
+    ),
+    example(
+        jobs.stream_cohort_closings,
+        "sales_region string, created_month date, horizon_days int, closes_on date, leads long, conversions long",
+        ("Europe", JAN, 30, date(2026, 3, 3), 2, 1),
+        ("Europe", JAN, 60, date(2026, 4, 2), 2, 2),
+        leads=[lead("ann", JAN, lag=30), lead("bo", JAN, lag=31), lead("cy", "2026-05-01")],
+    ),
 ]

@@ -128,4 +128,11 @@ EXAMPLES = [
             lead(lead_id=number // 2, email=email) for number, email in enumerate(["a", "b", " B", "c", "d", " "])
         ],
     ),
+    example(
+        jobs.person_histories,
+        "clean_email string, deliveries long, records long, qualified_records long, converted_records long, "
+        "first_enquiry date, last_enquiry date, first_conversion date",
+        ("ann@mail.example", 3, 2, 1, 1, JAN, MAR, date(2026, 3, 3)),
+        leads=[lead("ann", JAN, junk="true"), lead("ann", MAR, lead_id=1), lead("ann", MAR, 2, lead_id=1), lead(None)],
+    ),
 ]

@@ -106,4 +106,31 @@ EXAMPLES = [
         ad_stats=[ad_stat()],
         **LINKED,
     ),
+    example(
+        jobs.report_publish_gate,
+        "country string, draft string, section string, draft_cells long, wrong_cells long, published boolean",
+        ("Italy", "deep_dive", "paid", 2, 0, True),
+        ("Italy", "deep_dive", "traffic_group", 1, 0, True),
+        ("Italy", "deep_dive", "locality", 0, 0, True),
+        ("Italy", "deep_dive", "spend", 2, 0, True),
+        where="country = 'Italy'",
+        leads=[lead("ann", MAR), lead("bo", MAR, first_theme="Branding")],
+        spend=[spend(day=MAR), spend(day=MAR, product="GAM")],
+    ),
+    example(
+        jobs.country_analysis_run,
+        "country string, part_name string, row_count long, leads_sum long, conversions_sum long, spend_sum long",
+        ("Italy", "channel_profile", 1, 2, 0, 0),
+        ("Italy", "top_paid_themes", 2, 2, 1, 0),
+        ("Italy", "brand_variant_audit", 1, 1, 0, 0),
+        ("Italy", "country_deep_dive_report", 7, 14, 4, 200),
+        ("Italy", "country_efficiency_report", 2, 0, 1, 200),
+        ("Italy", "country_trend_report", 3, 5, 1, 100),
+        ("Italy", "country_locale_pages", 0, 0, 0, 0),
+        where="country = 'Italy'",
+        leads=[lead("ann", MAR, lag=1), lead("bo", MAR, first_theme="BRANDING", country="ITALY")],
+        spend=[spend("100", "3", MAR)],
+        ad_stats=[ad_stat()],
+        **LINKED,
+    ),
 ]

@@ -1,6 +1,7 @@
 """Scorecards and product families."""
 
 from datetime import date
+from decimal import Decimal
 
 from funnelwright import jobs
 from tests.examples import FEB, JUL, LINKED, MAR, example
@@ -171,4 +172,35 @@ EXAMPLES = [
         ("Italy", "H12026", "OTHER", "OTHER", 1, 0, True),
         leads=[lead("ann", MAR, 1, product="Beta"), lead("ann", MAR, product=None, first_theme=None)],
     ),
+    example(
+        jobs.indexed_span_people,
+        "span_name string, market string, qualified_leads long, qualified_conversions long, valid_leads long, "
+        "valid_conversions long, sem_conversions long",
+        ("julys", "Italy", 2, 1, 3, 2, 0),
+        ("julys", "Rest Of Europe", 1, 1, 1, 1, 1),
+        ("julys", "Empty", 0, 0, 0, 0, 0),
+        ("julys", "All markets", 2, 2, 3, 2, 1),
+        where="span_name = 'julys'",
+        leads=[*JULY_LEADS, lead("bo", LAST_JULY), lead("ann", LAST_JULY, lag=1, country="Malta")],
+    ),
+    example(
+        jobs.scorecard_change_intervals,
+        "scope string, market string, metric string, current_value long, prior_value long, shared_people long, "
+        "change_low double, change_high double, verdict string",
+        ("month", "Italy", "valid_leads", 5, 1, 1, 1.0, 8.0, "up"),
+        ("month", "Rest Of Europe", "valid_leads", 0, 1, 0, -3.0, 0.0, "unclear"),
+        ("month", "Empty", "valid_leads", 0, 0, 0, 0.0, 0.0, "unclear"),
+        where="scope = 'month' AND metric = 'valid_leads'",
+        leads=[*map(lead, "abcde"), lead("a", LAST_JULY), lead("b", LAST_JULY, country="Malta")],
+    ),
+    example(
+        jobs.pooled_spend_allocation,
+        "market string, report_month date, engine string, country string, leads long, conversions long, "
+        "allocated_usd decimal(28,2), cost_incomplete boolean",
+        ("Rest Of Europe", JUL, GOOGLE, "Malta", 1, 1, Decimal("-0.33"), False),
+        ("Rest Of Europe", JUL, GOOGLE, "Norway", 2, 0, Decimal("-0.67"), False),
+        ("Italy", MAR, GOOGLE, None, 0, 0, 5, True),
+        leads=[lead("ann", lag=1, country="Malta"), lead("ann", country="Norway"), lead("bo", country="Norway")],
+        spend=[spend("-1", spend_key="Region - Europe"), spend("5", day=MAR), spend("9", day=MAR, product="GAM")],
+    ),
 ]

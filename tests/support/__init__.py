@@ -1 +1,6 @@
 """Helpers shared by the tests."""
+
+from funnelwright import jobs
+
+# The jobs that need nothing but a dataset. The intake reads a folder of exports and has tests of its own.
+TABLE_JOBS = [name for name in jobs.__all__ if name != "spend_export_intake"]

@@ -7,6 +7,7 @@ import pytest
 from funnelwright import jobs
 from funnelwright.plans.statements import sql_statement
 from funnelwright.sources.schemas import SCHEMAS
+from tests.support import TABLE_JOBS
 from tests.support.awkward import AwkwardTables
 from tests.support.results import assert_same_rows, rows, stated_result
 from tests.support.tables import write_tables
@@ -36,7 +37,7 @@ def runs(request, spark, datasets):
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", jobs.__all__)
+@pytest.mark.parametrize("name", TABLE_JOBS)
 def test_job_returns_what_its_statement_says(runs, datasets, name, dataset):
     job = getattr(jobs, name)
     columns, result = runs[name, dataset].result()
