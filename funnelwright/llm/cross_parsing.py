@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 
 from funnelwright.llm.words import offsets
 
-# Texts are parsed in lanes of this many bytes, each starting a new phrase, so that a long text is no slower per byte.
+# Texts step through the table in lanes of this many bytes, so that a long text is no slower per byte. The state in
+# which a lane starts is first guessed from this many bytes before it. Neither number has any effect on a count.
 LANE = 256
+RUN_UP = 48
 
 _PADDING = 0
 _SPACE = ord(" ")
@@ -74,13 +76,38 @@ class Parser:
         return moves
 
     def phrases(self, lanes: Lanes) -> np.ndarray:
-        """The number of phrases of each text."""
-        states = np.zeros(lanes.steps.shape[1], np.int32)
+        """The number of phrases of each whole text.
+
+        Parses that start at different places soon fall into step, so nearly every guessed start is the state in which
+        the lane before ends. From each that is not, the text is parsed again until the two agree.
+        """
+        follows = np.ones(lanes.steps.shape[1] + 1, bool)
+        follows[lanes.bounds] = False
+        guesses, _ = self._run(lanes.steps[-RUN_UP:], np.zeros(len(follows) - 1, np.int32))
+        starts = np.roll(guesses, 1) * follows[:-1]
+        ends, counts = self._run(lanes.steps, starts)
+        for lane in np.flatnonzero(follows[:-1] & (starts != np.roll(ends, 1))).tolist():
+            while follows[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], counts[lane] = self._walk(lanes.steps[:, lane], int(starts[lane]))
+                lane += 1
+        return np.diff(offsets(counts)[lanes.bounds])
+
+    def _run(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last state of every lane, and the phrases that begin in it."""
         counts = np.zeros(len(states), np.int16)
-        for step in lanes.steps:
+        for step in steps:
             states = self.moves.take(states + self.columns.take(step))
             counts += states >= self.fresh
-        return np.diff(offsets(counts)[lanes.bounds])
+        return states, counts
+
+    def _walk(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        """The same for a single lane, for which arrays would only be slower."""
+        moves, fresh, count = memoryview(self.moves), self.fresh, 0
+        for column in self.columns.take(lane).tobytes():
+            state = moves[state + column]
+            count += state >= fresh
+        return state, count
 
 
 def normalised(texts: pa.Array) -> list[bytes]:

@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.cross_parsing import Lanes, Parser, normalised
-from funnelwright.llm.frames import unwrapped, wrapped
+from funnelwright.llm.frames import task_count, unwrapped, wrapped
+from funnelwright.llm.samples import sample_texts
 from funnelwright.llm.words import chunks
-from funnelwright.sources.workspace import materialize
+from funnelwright.sources.workspace import releasing
 
 UNDETERMINED = "und"
 
-# A sample is made of excerpts of this many characters, so that it speaks for many documents.
-EXCERPT_CHARS = 256
-
 _LETTER = r"\p{L}"
 
 
@@ -48,38 +46,33 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
+@releasing
 def train_language_model(
     docs: DataFrame,
     *,
     text_col: str = "text",
     lang_col: str = "lang",
-    sample_rows: int = 256,
-    model_bytes: int = 1 << 20,
+    sample_rows: int = 4096,
+    model_bytes: int = 1 << 19,
 ) -> LanguageModel:
-    """Build the automaton of each language, one per task, from a bounded sample of the labelled texts.
+    """Build the automaton of each language, one per task, from a bounded sample of whole labelled texts.
 
-    The sample is an excerpt each of at most ``sample_rows`` distinct texts per language, drawn by hash. All samples
-    together are cut to ``model_bytes``, which bounds the model that every task gets. Rows without a language or
-    without a letter teach nothing, and repeated texts count once. No labelled text gives a model of no language.
+    The sample is at most ``sample_rows`` distinct texts with ``model_bytes`` together, which bounds the model that
+    every task gets. They are drawn by hash and never cut, and a label with few texts leaves its room to the others.
+    Rows without a language or without a letter teach nothing, nor does a text that is longer than its language's room.
+    Repeated texts count once. Without a text to learn from, as in an empty table, the model is of no language.
     """
-    text, draw = F.col(text_col), F.xxhash64(text_col)
-    first = F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    excerpts = docs.where(F.col(lang_col).isNotNull() & text.rlike(_LETTER)).select(
-        F.col(lang_col).cast("string").alias("lang"),
-        draw.alias("draw"),
-        F.substring(text, first, F.lit(EXCERPT_CHARS)).alias("excerpt"),
-    )
-    # Each slot of the sample takes its text of lowest hash, which tasks work out before they shuffle.
-    slots = excerpts.groupBy("lang", F.pmod("draw", F.lit(sample_rows)).alias("slot"))
-    sample = materialize(slots.agg(F.min_by("excerpt", "draw").alias("excerpt")), "sample")
-    allowance = max(2, model_bytes // max(1, sample.select("lang").distinct().count()))
+    labelled = docs.select(F.col(lang_col).alias("label"), F.col(text_col).alias("text"))
+    readable = labelled.where(F.col("text").rlike(_LETTER))
+    sample = sample_texts(readable, sample_rows, F.octet_length("text"), model_bytes)
 
     def build(language: pa.Table) -> pa.Table:
-        joined = b"".join(normalised(language.sort_by("slot")["excerpt"].combine_chunks()))[:allowance]
+        joined = b"".join(normalised(language.sort_by("draw")["text"].combine_chunks()))
         tables = pickle.dumps(astuple(Parser.of(joined)))
-        return pa.table({"lang": language["lang"][:1], "tables": [tables], "bits": [np.log2(len(joined) + 1)]})
+        return pa.table({"lang": language["label"][:1], "tables": [tables], "bits": [np.log2(len(joined) + 1)]})
 
-    built = sample.groupBy("lang").applyInArrow(build, "lang string, tables binary, bits double").collect()
+    languages = sample.repartition(task_count(docs), "label").groupBy("label")
+    built = languages.applyInArrow(build, "lang string, tables binary, bits double").collect()
     return LanguageModel(*zip(*((lang, Parser(*pickle.loads(tables)), bits) for lang, tables, bits in sorted(built))))
 
 
@@ -89,7 +82,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     The score is the winner's posterior probability, lowered if phrases average under two bytes, as they do in a
     script that no sample has. A tie goes to the language that sorts first. A text that is null or has no letter is
     ``und`` with score 0, as is every text under a model of no language. Every row comes back, repeated ones too,
-    nothing is shuffled, and columns named like the results are replaced.
+    nothing is shuffled, an empty table stays empty, and columns named like the results are replaced.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from funnelwright.operators.joins import lookup
 from funnelwright.sources.workspace import materialize
 
+# A text that would take more than this share of its label's room waits for the shorter ones, so that a sample speaks
+# for many documents.
+LONG_SHARE = 1 / 16
+
 
 def sample_texts(labelled: DataFrame, sample_rows: int, size: Column, total_size: int) -> DataFrame:
     """Of rows with a ``label`` and a ``text``, at most ``sample_rows`` whose ``size`` fits in ``total_size``.
@@ -40,7 +44,7 @@ def _fitting(drawn: list[Row], room: int) -> Iterator[Row]:
     for own in sorted(by_label.values(), key=lambda own: sum(row.size for row in own)):
         allowance = min(room, round(room * sqrt(len(own)) / claims))
         claims -= sqrt(len(own))
-        for row in own:
+        for row in sorted(own, key=lambda row: row.size > LONG_SHARE * allowance):
             if row.size <= allowance:
                 allowance, room = allowance - row.size, room - row.size
                 yield row

@@ -1,12 +1,16 @@
 """Cross-parsing against substring search, and language identification on made-up languages."""
 
 import random
+from math import log2
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from funnelwright.llm.cross_parsing import LANE, Lanes, Parser, normalised
+from funnelwright.llm import cross_parsing
+from funnelwright.llm.cross_parsing import Lanes, Parser, normalised
 from funnelwright.llm.language import LanguageModel, identify_language, train_language_model
 from tests.llm.corpus import documents, prose
 from tests.support.results import rows
@@ -17,21 +21,50 @@ LABELLED = "text string, lang string"
 
 def searched_phrases(text: bytes, sample: bytes) -> int:
     count = 0
-    for lane in (text[start : start + LANE] for start in range(0, len(text), LANE)):
-        while lane:
-            length = 1
-            while length < len(lane) and lane[: length + 1] in sample:
-                length += 1
-            lane, count = lane[length:], count + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in sample:
+            length += 1
+        text, count = text[length:], count + 1
     return count
 
 
 @settings(deadline=None, database=None)
-@given(st.text("abc é", max_size=60), st.lists(st.text("abcd É1", max_size=30), max_size=4), st.integers(1, 30))
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(sample, texts, repeats):
+@given(
+    st.text("abc é", max_size=60),
+    st.lists(st.text("abcd É1", max_size=30), max_size=4),
+    st.integers(1, 30),
+    st.sampled_from([(1, 1), (7, 2), (256, 48)]),
+)
+def test_the_automaton_counts_the_phrases_of_a_greedy_parse_in_lanes_of_any_size(sample, texts, repeats, sizes):
     array = pa.array([text * repeats for text in texts], pa.string())
     expected = [searched_phrases(text, sample.encode()) for text in normalised(array)]
-    assert Parser.of(sample.encode()).phrases(Lanes.of(array)).tolist() == expected
+    with patch.multiple(cross_parsing, LANE=sizes[0], RUN_UP=sizes[1]):
+        assert Parser.of(sample.encode()).phrases(Lanes.of(array)).tolist() == expected
+
+
+def test_a_phrase_may_be_as_long_as_the_sample_and_a_parse_need_never_fall_into_step():
+    text = pa.array([" ".join(prose(random.Random(2), 3000))])
+    assert Parser.of(normalised(text)[0]).phrases(Lanes.of(text)).tolist() == [1]
+    assert Parser.of(b"a" * 101).phrases(Lanes.of(pa.array(["a" * 1_010_000]))).tolist() == [10_002]
+
+
+def test_predictions_are_those_of_searching_the_whole_samples(spark):
+    rng = random.Random(5)
+    letters = {"aa": "abcde  ", "bb": "bcdef  ", "cc": "aaceéf "}
+    samples = {lang: "".join(rng.choices(own, k=rng.randint(600, 3000))) for lang, own in letters.items()}
+    texts = ["e" + "".join(rng.choices(own, k=rng.choice([3, 12, 900]))) for own in [*letters.values(), "bcde "] * 15]
+
+    def plain(text):
+        return f" {' '.join(text.split())} ".encode()
+
+    def bits(text, lang):
+        return searched_phrases(plain(text), plain(samples[lang])) * log2(len(plain(samples[lang])) + 1)
+
+    model = train_language_model(frame(spark, LABELLED, [(text, lang) for lang, text in samples.items()]))
+    expected = [min(letters, key=lambda lang: bits(text, lang)) for text in texts]
+    found = identify_language(documents(spark, list(enumerate(texts))), model)
+    assert rows(found, "doc_id", "lang_pred") == list(enumerate(expected))
 
 
 def test_whole_texts_decide_and_unreadable_ones_score_nothing(spark):
@@ -55,12 +88,21 @@ def test_whole_texts_decide_and_unreadable_ones_score_nothing(spark):
 
 def test_the_model_keeps_to_its_bound_and_a_tie_goes_to_the_first_language(spark):
     text = " ".join(prose(random.Random(1), 500))
-    model = train_language_model(frame(spark, LABELLED, [(text, "b"), (text, "a")]), model_bytes=126)
-    assert model.phrase_bits == (6, 6)
+    labelled = [(own, lang) for own in (text, text * 3) for lang in "ba"]
+    model = train_language_model(frame(spark, LABELLED, labelled), model_bytes=3 * len(text))
+    assert model.phrase_bits == pytest.approx((log2(len(text) + 3),) * 2)
     [verdict] = model.predict(pa.array([text])).to_pylist()
     assert verdict["lang_pred"] == "a" and 0 < verdict["score"] <= 0.5
 
 
+def test_stray_labels_take_no_more_room_than_their_texts(spark):
+    rng = random.Random(3)
+    strays = [("ba de", f"stray{number}") for number in range(200)]
+    labelled = [(" ".join(prose(rng, 100)), "main") for _ in range(200)] + strays
+    model = train_language_model(frame(spark, LABELLED, labelled), model_bytes=20_000)
+    assert len(model.languages) == 201 and 18_000 < 2 ** model.phrase_bits[0] < 20_000
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     model = train_language_model(frame(spark, LABELLED, [("words", None)]))
     assert model == LanguageModel()
