@@ -21,7 +21,14 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # spaced. It is found like an address, from the first such character outwards.
 _CANDIDATE_TAIL = re.compile(r"[0-9@_](?:[A-Za-z0-9@_]++|[./-]++(?=[A-Za-z0-9])|(?<=[0-9]) (?=[0-9]))*+")
 _CANDIDATE_HEAD = ascii_letters + "./-"
-SHORTEST_CANDIDATE = 6
+
+_RUN = re.compile("[A-Za-z0-9]+")
+_STRETCH = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+
+# A random string goes between words, capitals and digits at nearly half of its places, a name that a person made up at
+# a third or fewer. A string looks generated from this share of its places on, if those are at least this many.
+GENERATED_FROM_SHARE = 0.4
+GENERATED_FROM_CHANGES = 10
 
 Span = tuple[str, int, int]
 
@@ -38,17 +45,29 @@ def known_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, known: list[Span]) -> Iterator[Span]:
-    """The strings that look like identifiers and touch no known span."""
+    """The strings of any length that could be identifiers and touch no known span."""
     starts, reaches = [span[1] for span in known], [0, *accumulate((span[2] for span in known), max)]
     free_from = 0
     for tail in _CANDIDATE_TAIL.finditer(text):
         before = text[free_from : tail.start()]
         start = tail.start() - len(before[len(before.rstrip(_CANDIDATE_HEAD)) :].lstrip("./-"))
         free_from = end = tail.end()
-        if end - start >= SHORTEST_CANDIDATE and reaches[bisect_left(starts, end)] <= start:
+        if _RUN.search(text, start, end) and reaches[bisect_left(starts, end)] <= start:
             yield DISCOVERED, start, end
 
 
+def shape_of(value: str) -> str:
+    """What identifiers of one kind have in common: their marks, what lies between those, and their rough length."""
+    outline = _RUN.sub(lambda run: "9" if run[0].isdigit() else "a" if run[0].isalpha() else "x", value)
+    return f"{outline} {len(value).bit_length()}"
+
+
+def looks_generated(value: str) -> bool:
+    """Whether a string is plainly drawn at random, as keys and tokens are. By chance many of those are not so plain."""
+    changes = len(_STRETCH.findall(value)) - len(_RUN.findall(value))
+    return changes >= max(GENERATED_FROM_CHANGES, GENERATED_FROM_SHARE * (len(value) - 1))
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     free_from = 0
     for domain in _DOMAIN.finditer(text):

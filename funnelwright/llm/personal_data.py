@@ -1,13 +1,14 @@
 """Finding personal data by bootstrapping from known forms to the contexts that announce it.
 
-Valid addresses, card and phone numbers are the seeds. The one or two words before or after a mention are its patterns,
-which makes a graph of patterns and instances. Trust flows from instances to the patterns that rarely stand beside
-anything else, and from those to the unseen identifiers beside them, which vouch for further patterns in turn
-(Agichtein and Gravano, "Snowball", 2000).
+Valid addresses, card and phone numbers are the seeds, and so are strings that were plainly generated at random. The
+one or two words before or after a mention are its patterns, which makes a graph of patterns and instances. Trust flows
+from instances to the patterns that rarely stand beside anything else, and from those to the unseen identifiers beside
+them, which vouch for further patterns in turn (Agichtein and Gravano, "Snowball", 2000).
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,31 +17,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from funnelwright.functions.columns import is_true
+from funnelwright.functions.numbers import total
 from funnelwright.llm.frames import row_key, unwrapped, with_findings, wrapped
-from funnelwright.llm.mentions import DISCOVERED, candidate_spans, known_spans
+from funnelwright.llm.mentions import DISCOVERED, candidate_spans, known_spans, looks_generated, shape_of
 from funnelwright.llm.tokens import BARE_WORD, bare_words, caseless_hashes, shingle_at, shingle_rows, sieved
 from funnelwright.llm.words import chunks
 from funnelwright.operators.joins import lookup
 from funnelwright.operators.reshape import grid
-from funnelwright.sources.workspace import materialize
+from funnelwright.sources.workspace import materialize, releasing
 
 PATTERN_WIDTHS = (1, 2)
 
-# An ordinary word beside a pattern counts against it in full, and a candidate that is not yet trusted by this much.
+# An ordinary word beside a pattern counts against it in full. A candidate that is not yet trusted counts by this
+# much, or not at all if it has the shape of one of the pattern's trusted instances.
 DOUBT_OF_UNKNOWN = 0.25
 
-# Words further than this many characters from a mention are not its context.
-CONTEXT_CHARS = 80
-
+_PATTERN = ["side", "shingle"]
 _WORD = re.compile(BARE_WORD)
 _MENTIONS = pa.list_(
     pa.struct(
-        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
-        | {name: pa.string() for name in ("value", "before", "after")}
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_seed": pa.bool_()}
+        | {name: pa.string() for name in ("value", "shape", "before", "after")}
     )
 )
 
 
+@releasing
 def find_personal_data(
     docs: DataFrame,
     *,
@@ -55,7 +58,8 @@ def find_personal_data(
     Kinds ``email``, ``ip``, ``card`` and ``phone`` follow from the text alone and are always reported. Kind
     ``identifier`` is a string that stands, anywhere in the corpus, beside a pattern with at least this ``confidence``
     and with ``support`` different trusted instances. Scoring repeats until no new identifier is found. ``seeds`` are
-    identifiers known beforehand, such as a few customer numbers, which are trusted from the start.
+    identifiers known beforehand, such as a few customer numbers, which are trusted from the start. A string that merely
+    looks generated vouches for its patterns, but like any other is reported only if one of them is accepted.
 
     Every row comes back, also a repeated one or one without an id; copies add to a pattern's counts but not to its
     support. Null and empty texts have no spans, long ones are read whole, and an empty table stays empty. Spans
@@ -80,7 +84,10 @@ def find_personal_data(
 
 
 def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replace each of a text's ``spans`` by its kind in brackets. Overlapping spans become one, named by the first."""
+    """Replace each of a text's ``spans`` by its kind in brackets. Overlapping spans become one, named by the first.
+
+    Null and empty texts, texts with null spans and all other columns stay as they are, as does an empty table.
+    """
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -89,35 +96,37 @@ def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
     return found.withColumn(text_col, masked(text_col, "spans"))
 
 
-def _masked(text: str | None, spans: list[dict]) -> str | None:
+def _masked(text: str | None, spans: list[dict] | None) -> str | None:
+    if not text or not spans:
+        return text
     pieces, done = [], 0
     for span in spans:
         if span["start"] >= done:
             pieces += [text[done : span["start"]], f"[{span['kind']}]"]
         done = max(done, span["end"])
-    return text and "".join(pieces) + text[done:]
+    return "".join(pieces) + text[done:]
 
 
 def _mentions(texts: pa.Array) -> pa.Array:
-    """For each text its seeds and candidates in order, each with its nearest words on either side."""
-    found, reach = [None] * len(texts), max(PATTERN_WIDTHS)
+    found = [None] * len(texts)
     for row in np.flatnonzero(pc.match_substring_regex(texts, "[0-9@_]").fill_null(False)):
-        text = texts[row].as_py()
-        known = known_spans(text)
-        found[row] = [
-            (
-                kind,
-                start,
-                end,
-                text[start:end],
-                " ".join(_WORD.findall(text, max(0, start - CONTEXT_CHARS), start)[-reach:]),
-                " ".join(_WORD.findall(text, end, end + CONTEXT_CHARS)[:reach]),
-            )
-            for kind, start, end in sorted([*known, *candidate_spans(text, known)], key=lambda span: span[1])
-        ]
+        found[row] = list(_mentions_in(texts[row].as_py()))
     return pa.array(found, _MENTIONS)
 
 
+def _mentions_in(text: str) -> Iterator[tuple]:
+    """A text's seeds and candidates in order, each with its nearest whole words on either side, however far."""
+    known, backwards = known_spans(text), text[::-1]
+
+    def words_from(source: str, position: int) -> str:
+        return " ".join(word[0] for word in islice(_WORD.finditer(source, position), max(PATTERN_WIDTHS)))
+
+    for kind, start, end in sorted([*known, *candidate_spans(text, known)], key=lambda span: span[1]):
+        value, before = text[start:end], words_from(backwards, len(text) - start)[::-1]
+        is_seed = kind != DISCOVERED or looks_generated(value)
+        yield kind, start, end, is_seed, value, shape_of(value), before, words_from(text, end)
+
+
 def _with_patterns(mentions: DataFrame) -> DataFrame:
     """Replace each mention's strings by hashes: its ``instance`` and its ``patterns``, each a side and a shingle."""
 
@@ -127,28 +136,35 @@ def _with_patterns(mentions: DataFrame) -> DataFrame:
         return F.when(F.size(words) >= width, F.struct(F.lit(side).alias("side"), shingle.alias("shingle")))
 
     patterns = [pattern(side, width) for side in ("before", "after") for width in PATTERN_WIDTHS]
-    hashed = mentions.withColumns({"instance": F.xxhash64("value"), "patterns": F.array_compact(F.array(*patterns))})
+    described = {"instance": F.xxhash64("value"), "shape": F.xxhash64("shape"), "length": F.length("value")}
+    hashed = mentions.withColumns({**described, "patterns": F.array_compact(F.array(*patterns))})
     return hashed.drop("value", "before", "after")
 
 
 def _graph(mentions: DataFrame, texts: DataFrame, support: int) -> DataFrame:
     """An edge per pattern and instance with its ``mentions``, and the ``occurrences`` of the pattern in the corpus.
 
-    A pattern with too few instances to be accepted, or with none but seeds, could discover nothing and is left out.
+    A short string, such as a year, may stand beside a pattern by chance. So an edge ``is_telling`` only if it has all
+    of the mentions of a one-character candidate, and half as many of them for each further character. A pattern with
+    too few instances to be accepted, or without a telling edge, could discover nothing and is left out.
     """
-    pattern = ["side", "shingle"]
-    beside = mentions.select("instance", "kind", F.inline("patterns")).groupBy(*pattern, "instance")
-    is_seed = F.max(F.col("kind") != DISCOVERED)
-    edges = materialize(beside.agg(F.count("*").alias("mentions"), is_seed.alias("is_seed")), "edges")
-    is_promising = (F.count("*") >= support) & ~F.min("is_seed")
-    induced = materialize(edges.groupBy(pattern).agg(is_promising.alias("promising")).where("promising"), "patterns")
+    beside = mentions.select("instance", "shape", "length", "is_seed", F.inline("patterns"))
+    edges = beside.groupBy(*_PATTERN, "instance", "shape", "length")
+    edges = edges.agg(F.count("*").alias("mentions"), F.max("is_seed").alias("is_seed"))
+    anywhere = mentions.where(F.col("kind") == DISCOVERED).groupBy("instance").agg(F.count("*").alias("anywhere"))
+    is_telling = is_true(F.col("mentions") * F.pow(2, F.col("length") - 1) >= F.col("anywhere"))
+    edges = lookup(edges, anywhere, "instance", "left").withColumn("is_telling", is_telling)
+    edges = materialize(edges.drop("length", "anywhere"), "edges")
+
+    is_promising = (F.count("*") >= support) & F.max("is_telling")
+    induced = materialize(edges.groupBy(_PATTERN).agg(is_promising.alias("promising")).where("promising"), "patterns")
     seen = sieved(shingle_rows(texts, PATTERN_WIDTHS).select("shingle"), induced)
     counted = induced.join(seen.groupBy("shingle").agg(F.count("*").alias("occurrences")), "shingle")
-    return lookup(edges, counted.drop("promising"), pattern)
+    return lookup(edges, counted.drop("promising"), _PATTERN)
 
 
 def _bootstrap(edges: DataFrame, seeds: Sequence[str], confidence: float, support: int) -> DataFrame:
-    """Each ``instance`` that is not of a known form and comes to be trusted, with its ``trust``.
+    """Each ``instance`` that is given or that an accepted pattern discovers, with its ``trust``.
 
     An instance inherits the confidence of its best pattern, and a pattern never exceeds the trust of its instances.
     So trust fades with the distance from the seeds, which keeps the patterns from drifting and ends the loop.
@@ -156,18 +172,25 @@ def _bootstrap(edges: DataFrame, seeds: Sequence[str], confidence: float, suppor
     given = grid(edges.sparkSession, value=F.lit(sorted(set(seeds))).cast("array<string>"))
     trusted = given.select(F.xxhash64("value").alias("instance"), F.lit(1.0).alias("trust"))
     while True:
-        known = lookup(edges, trusted, "instance", "left").withColumn(
-            "trust", F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust"))
-        )
-        unknown = F.sum(F.when(F.col("trust").isNull(), F.col("mentions")).otherwise(0))
-        uses = F.greatest(F.max("occurrences"), F.sum("mentions")) - (1 - DOUBT_OF_UNKNOWN) * unknown
-        patterns = known.groupBy("side", "shingle").agg(
-            (F.sum(F.col("trust") * F.col("mentions")) / (uses + 1)).alias("confidence"),
-            F.count("trust").alias("support"),
-        )
-        accepted = patterns.where((F.round("confidence", 9) >= confidence) & (F.col("support") >= support))
-        vouched = lookup(known.where(F.col("trust").isNull()), accepted, ["side", "shingle"])
+        known = lookup(edges, trusted, "instance", "left")
+        accepted = _scored(known).where((F.round("confidence", 9) >= confidence) & (F.col("support") >= support))
+        vouched = lookup(known.where(F.col("is_telling") & F.col("trust").isNull()), accepted, _PATTERN)
         new = materialize(vouched.groupBy("instance").agg(F.max("confidence").alias("trust")), "discovered")
         if new.isEmpty():
             return trusted
         trusted = materialize(trusted.union(new), "trusted")
+
+
+def _scored(edges: DataFrame) -> DataFrame:
+    """Each pattern's ``support``, and its ``confidence``: the trust beside it, over all uses that are not neutral."""
+    trust, mentions = F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust")), F.col("mentions")
+    shapes = edges.groupBy(*_PATTERN, "occurrences", "shape").agg(
+        F.sum(trust * mentions).alias("vouching"),
+        F.count(trust).alias("support"),
+        F.sum(mentions).alias("mentions"),
+        total(mentions, where=trust.isNull()).alias("unknown"),
+    )
+    excused = F.sum(F.col("unknown") * F.when(F.col("support") > 0, 1.0).otherwise(1 - DOUBT_OF_UNKNOWN))
+    uses = F.greatest(F.max("occurrences"), F.sum(mentions)) - excused
+    confidence = F.sum("vouching") / (uses + 1)
+    return shapes.groupBy(_PATTERN).agg(confidence.alias("confidence"), F.sum("support").alias("support"))

@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from funnelwright.llm.mentions import candidate_spans, known_spans
+from funnelwright.llm.mentions import candidate_spans, known_spans, looks_generated, shape_of
 from funnelwright.llm.personal_data import find_personal_data, redact
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.results import in_order, rows
@@ -73,8 +75,69 @@ def test_seeds_induce_a_pattern_whose_findings_induce_the_next(spark):
     assert rows(redact(found), "doc_id", "text") == in_order(expected + expected[:2] + odd)
 
 
-def test_a_few_given_identifiers_lead_to_the_others_of_their_kind(spark):
-    numbers = [f"CN-{number:05}" for number in range(8)]
-    docs = documents(spark, [(row, f"é customer {number}") for row, number in enumerate(numbers)])
-    span = {"kind": "identifier", "start": 11, "end": 19}
-    assert rows(find_personal_data(docs, seeds=numbers[:6]), "doc_id", "spans") == [(row, [span]) for row in range(8)]
+def test_a_few_given_identifiers_lead_to_the_others_however_short_and_far_from_their_words(spark):
+    numbers, gap = [f"A{number:04}" for number in range(200)], " " * 500
+    given = [(row, f"é customer{gap}{number}") for row, number in enumerate(numbers)]
+    # A digit that mostly stands elsewhere is beside the pattern by chance.
+    others = [(200, "é customer 7"), (201, "page 7"), (202, "line 7")]
+    span = {"kind": "identifier", "start": 510, "end": 515}
+    found = find_personal_data(documents(spark, given + others), seeds=numbers[:4])
+    assert rows(found, "doc_id", "spans") == [(row, [span] * (row < 200)) for row in range(203)]
+
+
+def plain_bootstrap(texts: list[str], seeds: list[str]) -> list[list[tuple]]:
+    """The spans of each text, by scoring dictionaries of patterns and instances."""
+    beside, occurrences, anywhere, vouching, spans = defaultdict(Counter), Counter(), Counter(), set(), []
+    for text in texts:
+        words, known = re.findall("[A-Z0-9]+", text.upper()), plain_spans(text)
+        occurrences.update([*zip(words), *pairwise(words)])
+        spans.append(sorted([*known, *candidate_spans(text, known)], key=lambda span: span[1]))
+        for kind, start, end in spans[-1]:
+            value = text[start:end]
+            before, after = (re.findall("[A-Z0-9]+", side.upper()) for side in (text[:start], text[end:]))
+            for pattern in {("<", *before[-1:]), ("<", *before[-2:]), (">", *after[:1]), (">", *after[:2])}:
+                beside[pattern][value] += 1
+            anywhere[value] += kind == "identifier"
+            vouching |= {value} if kind != "identifier" or looks_generated(value) else set()
+
+    trusted = dict.fromkeys(seeds, 1)
+    while True:
+        trust, new = trusted | dict.fromkeys(vouching, 1), {}
+        for pattern, counts in beside.items():
+            known, unknown = counts.keys() & trust.keys(), counts.keys() - trust.keys()
+            excused = sum(counts[one] * (1 if shape_of(one) in map(shape_of, known) else 0.75) for one in unknown)
+            uses = max(occurrences[pattern[1:]], counts.total()) - excused
+            confidence = sum(trust[one] * counts[one] for one in known) / (uses + 1)
+            if pattern[1:] and len(known) >= 3 and round(confidence, 9) >= 0.7:
+                telling = (one for one in counts if 0 < anywhere[one] <= counts[one] * 2 ** (len(one) - 1))
+                new |= {one: max(confidence, new.get(one, 0)) for one in telling if one not in trusted}
+        if not new:
+            return [
+                [span for span in own if span[0] != "identifier" or text[span[1] : span[2]] in trusted]
+                for text, own in zip(texts, spans)
+            ]
+        trusted |= new
+
+
+def test_bootstrapping_equals_scoring_plain_dictionaries(spark):
+    rng = random.Random(14)
+    kinds = [
+        lambda: f"p{rng.randrange(99)}@mail.example",
+        lambda: f"{rng.getrandbits(128):032x}",
+        lambda: f"u_{rng.randrange(60)}",
+        lambda: f"K-{rng.randrange(100, 160)}",
+        lambda: str(rng.randrange(12)),
+        lambda: prose(rng, 1)[0],
+    ]
+    texts = []
+    for cue in ("".join(letters) for letters in product("qxy", repeat=4)):
+        shares = [rng.random() ** 5 for _ in kinds]
+        for kind in rng.choices(kinds, shares, k=rng.randint(2, 14)):
+            texts.append(" ".join([*prose(rng, rng.randrange(3)), cue, kind(), *prose(rng, rng.randrange(3))]))
+
+    seeds = [f"K-{number}" for number in range(100, 110)]
+    expected = plain_bootstrap(texts, seeds)
+    found = rows(find_personal_data(documents(spark, list(enumerate(texts))), seeds=seeds), "doc_id", "spans")
+    assert [[tuple(span.values()) for span in own] for _, own in found] == expected
+    discovered = sum(own[0][0] == "identifier" for own in expected if own)
+    assert 100 < discovered < sum(any(candidate_spans(text, known_spans(text))) for text in texts) - 50
