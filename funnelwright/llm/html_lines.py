@@ -4,11 +4,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 from zlib import crc32
 
 # What markup can declare a part of a page to be.
-PLAIN, MAIN, ARTICLE, FURNITURE = range(4)
+PLAIN, MAIN, ARTICLE = range(3)
 
 # Elements that hold no visible text; that break a line; that do so and have no end tag; that hold running text; and
 # that are page furniture by definition.
@@ -19,6 +20,7 @@ _PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd table thead tbody t
 _PROSE |= {"figure", "figcaption", "hgroup"}
 _FURNITURE = frozenset("nav menu header footer aside form dialog button select".split())
 _BLOCKS = _PROSE | _FURNITURE | set("body main article section div center address details summary fieldset".split())
+_ANCHORED = _PROSE | {"section", "article"}
 
 # Words in a class, id or role that name page furniture, and words that make such a name merely describe the page.
 _FURNITURE_WORDS = frozenset(
@@ -28,7 +30,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with".split())
 
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_WORD = re.compile("[a-z]+")
 _ARTICLE_MARK = re.compile(r"""(?:itemprop\s*=\s*["']?articleBody|role\s*=\s*["']?article)\b""", re.I)
 _MAIN_MARK = re.compile(r"""role\s*=\s*["']?main\b""", re.I)
@@ -48,13 +50,17 @@ class Line(NamedTuple):
 
     ``box`` is the stretch of tags that its nearest mere container spans, and ``path`` a hash of the names and classes
     of the containers around it. ``zone`` is what the markup declares it to be, and ``article`` numbers the marked
-    article that it is in. A bare line lies directly in its container, outside any paragraph, heading or list.
-    ``in_links`` says that most of its text is in links.
+    article that it is in. ``furniture`` is the stretch of the nearest element around it that is page furniture by its
+    tag or its whole name, and ``suspect`` that of the nearest form or element with such a word in a longer name; either
+    may be empty. A bare line lies directly in its container, outside any paragraph, heading or list. ``in_links`` says
+    that most of its text is in links.
     """
 
     text: str
     path: int
     box: range
+    furniture: range
+    suspect: range
     zone: int
     article: int
     is_title: bool
@@ -63,15 +69,18 @@ class Line(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open block element. Furniture that is ``sealed`` stays furniture whatever is declared inside it."""
+    """An open block element. Elements are known by the ``number`` of their start tag."""
 
     name: str = ""
+    number: int = 0
     path: int = 0
     box: int = 0
+    furniture: int | None = None
+    suspect: int | None = None
     zone: int = PLAIN
-    heading_zone: int = PLAIN
     article: int = 0
-    sealed: bool = False
+    is_hidden: bool = False
+    outside_header: "_Element | None" = None
 
 
 def text_lines(html: str | None) -> list[Line]:
@@ -79,7 +88,7 @@ def text_lines(html: str | None) -> list[Line]:
 
     Any text is accepted: stray end tags are ignored and open elements end with their parent.
     """
-    stack, open_names, ends = [_Element()], Counter(), {}
+    stack, open_names, spans = [_Element()], Counter(), {None: range(0)}
     found, parts, linked, in_link = [], [], 0, False
     for number, (text, closing, name, attributes) in enumerate(_tags(html or ""), start=1):
         if text:
@@ -89,8 +98,8 @@ def text_lines(html: str | None) -> list[Line]:
             in_link = not closing
         if name not in _BLOCKS and name not in _BREAKS:
             continue
-        if line := " ".join("".join(parts).split()):
-            found.append((line, stack[-1], stack[-1].name not in _PROSE, 2 * linked > len(line)))
+        if (line := " ".join("".join(parts).split())) and not (at := stack[-1]).is_hidden:
+            found.append((line, at, at.name == "h1", at.name not in _PROSE, 2 * linked > len(line)))
         parts, linked = [], 0
 
         if open_names[name] and (closing or name == stack[-1].name and name in _PROSE):
@@ -98,14 +107,14 @@ def text_lines(html: str | None) -> list[Line]:
             while open_names[name] > still_open:
                 ended = stack.pop()
                 open_names[ended.name] -= 1
-                ends[ended.box] = number
+                spans[ended.number] = range(ended.number, number)
         if name in _BLOCKS and not closing:
             stack.append(_opened(stack[-1], name, attributes, number))
             open_names[name] += 1
-    ends |= {element.box: number for element in stack}
+    spans |= {element.number: range(element.number, number) for element in stack}
     return [
-        Line(text, at.path, range(at.box, ends[at.box]), at.zone, at.article, at.name == "h1", bare, in_links)
-        for text, at, bare, in_links in found
+        Line(text, at.path, spans[at.box], spans[at.furniture], spans[at.suspect], at.zone, at.article, *traits)
+        for text, at, *traits in found
     ]
 
 
@@ -125,37 +134,41 @@ def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 def _opened(parent: _Element, name: str, attributes: str, number: int) -> _Element:
     """A block element within its parent. Outside an article, a table cell is a container like no other."""
-    names = " ".join(map("".join, _NAMES.findall(attributes))).lower()
-    element = _declared(parent, name, attributes, _furniture_words(name, names), number)._replace(name=name)
+    names = list(_names(name, attributes)) if attributes else []
+    element = _declared(parent, name, attributes, names, number)._replace(name=name, number=number)
     if name in _PROSE and (name != "td" or element.zone == ARTICLE):
         return element
-    kind = str(number) if name == "td" else " ".join([name, *_NAME_WORD.findall(names)])
+    kind = str(number) if name == "td" else " ".join([name, *chain(*names)])
     return element._replace(path=crc32(kind.encode(), parent.path), box=number)
 
 
-def _declared(parent: _Element, name: str, attributes: str, furniture: set[str], number: int) -> _Element:
+def _names(element: str, attributes: str) -> Iterator[list[str]]:
+    """The words of each class, role and id. An id that was probably made from a heading's text is no name."""
+    for attribute, *values in _NAMES.findall(attributes):
+        for words in map(_NAME_WORD.findall, "".join(values).lower().split()):
+            is_anchor = element in _HEADINGS or element in _ANCHORED and not _FURNITURE_WORDS.issuperset(words)
+            if words and not (attribute.lower() == "id" and is_anchor):
+                yield words
+
+
+def _declared(parent: _Element, name: str, attributes: str, names: list[list[str]], number: int) -> _Element:
     """The parent's standing, changed by what an element declares itself to be.
 
-    A header within the content holds its title, among bylines and the like. A mere name outside the content does not
-    seal an element, since a wrapper named after its sidebar may hold the article.
+    The body's names, and such as ``no-sidebar``, only describe the page. A header within the content holds its title,
+    among bylines and the like, so a heading there stands as if it were outside.
     """
-    in_content = parent.zone in (MAIN, ARTICLE)
-    if in_content and furniture == {"header"}:
-        return parent._replace(zone=FURNITURE)
-    if parent.sealed or name in _FURNITURE - {"form"} or _INVISIBLE.search(attributes):
-        return parent._replace(zone=FURNITURE, heading_zone=FURNITURE, sealed=True)
+    if parent.is_hidden or _INVISIBLE.search(attributes):
+        return parent._replace(is_hidden=True)
+    naming = [words for words in names if name != "body" and _DESCRIPTIVE_WORDS.isdisjoint(words)]
+    said = _FURNITURE_WORDS.intersection(chain(*naming)) | {name} & _FURNITURE
+    if parent.zone != PLAIN and said == {"header"}:
+        return parent._replace(furniture=number, outside_header=parent.outside_header or parent)
+    if name in _FURNITURE and name != "form" or any(map(_FURNITURE_WORDS.issuperset, naming)):
+        return parent._replace(furniture=number, outside_header=None)
+
+    element = parent._replace(suspect=number, outside_header=None) if said else parent
     if name == "main" or _MAIN_MARK.search(attributes):
-        return parent._replace(zone=MAIN, heading_zone=MAIN)
-    if furniture:
-        sealed = in_content or bool(furniture & {"comment", "comments", "related"})
-        return parent._replace(zone=FURNITURE, heading_zone=FURNITURE, sealed=sealed)
+        return element._replace(zone=MAIN, suspect=None)
     if name == "article" or parent.zone != ARTICLE and _ARTICLE_MARK.search(attributes):
-        return parent._replace(zone=ARTICLE, heading_zone=ARTICLE, article=number)
-    return parent._replace(zone=parent.heading_zone) if name in _HEADINGS else parent
-
-
-def _furniture_words(element: str, names: str) -> set[str]:
-    """The furniture that an element is or is named after. The body's names, and such as ``no-sidebar``, are none."""
-    spelled = [set(_NAME_WORD.findall(name)) for name in names.split() if element != "body"]
-    named = {word for words in spelled if not words & _DESCRIPTIVE_WORDS for word in words & _FURNITURE_WORDS}
-    return named | {element} & _FURNITURE
+        return element._replace(zone=ARTICLE, article=number)
+    return name in _HEADINGS and element.outside_header or element

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages by comparing each with the pages nearest to it on its site.
 
-Pages with similar paths on a host come from one template. Their lines are aligned by longest common subsequence, and
-the shared ones are deleted. Differencing cannot see what changes from page to page, such as comments and rotating
-adverts, nor anything on a host with one page, so lines that the markup itself sets apart from the content go as well.
+Pages with similar paths on a host come from one template. All their visible lines are aligned by longest common
+subsequence, and the shared ones are deleted. What is left shows where the page's body is. Markup then decides only
+about what differencing cannot see: things that change from page to page, such as comments and rotating adverts, and the
+template of a host with one page. It never removes an element that holds the body.
 
 Pages are sorted by host and path and cut into even stretches, so a large host spreads over many tasks, and a task
 holds only a few pages at a time. Each page is parsed once and shuffled once, compressed.
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.frames import task_count
-from funnelwright.llm.html_lines import ARTICLE, FURNITURE, PLAIN, Line, text_lines
+from funnelwright.llm.html_lines import ARTICLE, MAIN, PLAIN, Line, text_lines
 from funnelwright.llm.words import chunks
 
 # A page is compared with this many pages on either side of it.
@@ -32,8 +33,12 @@ REACH = 2
 # A neighbour that has this share of a page's text is another copy of it, not another use of its template.
 COPY_SHARE = 0.9
 
-# Text beside a page's own title counts this many times in the search for its body.
+# In the search for a page's body, text counts this many times beside the page's own title, in each zone, in an element
+# that is suspect, and in furniture. Furniture counts only if differencing has shown that the page's title is there.
 TITLE_WEIGHT = 5
+ZONE_WEIGHTS = {PLAIN: 1, MAIN: 1.5, ARTICLE: 2}
+SUSPECT_WEIGHT = 0.25
+FURNITURE_WEIGHT = 0.1
 
 _ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _ROWS_PER_BATCH = 256
@@ -47,6 +52,13 @@ class _Stretches(NamedTuple):
     highs: list[bytes]
 
 
+class Extract(NamedTuple):
+    """The lines that are ``kept`` of a page, and how many were deleted as ``shared``."""
+
+    kept: list[Line]
+    shared: int
+
+
 class _Page(NamedTuple):
     row: dict
     lines: list[Line]
@@ -57,6 +69,8 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per page with ``page_id``, ``url`` and ``text``: its own lines in page order, joined by spaces.
 
+    ``n_shared`` counts the lines that were deleted as template, and ``n_set_apart`` those that went for their markup.
+
     Null, empty and broken markup are accepted, and a page without content has the empty text. Long pages are read
     whole. Pages without a URL have no neighbours. Pages with the same URL are ordered by id, repeated rows each come
     back, and copies of an article do not delete each other. Other columns are ignored, and an empty table gives an
@@ -76,7 +90,8 @@ def extract_main_text(
         partial(_parse, stretches), f"{named}, host string, key binary, stretch long, is_own boolean, lines binary"
     )
     ordered = parsed.repartitionById(max(1, len(stretches.firsts)), F.col("stretch").cast("int"))
-    return ordered.sortWithinPartitions("key", "lines").mapInArrow(_extract, f"{named}, text string")
+    results = f"{named}, text string, n_shared long, n_set_apart long"
+    return ordered.sortWithinPartitions("key", "lines").mapInArrow(_extract, results)
 
 
 def common_lines(own: Sequence, other: Sequence) -> set[int]:
@@ -90,65 +105,94 @@ def common_lines(own: Sequence, other: Sequence) -> set[int]:
     return {rows[row] for row in _aligned([masks[own[place]] for place in rows], len(columns))}
 
 
-def own_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> list[Line]:
-    """The lines that are left of a page once its template is deleted.
+def own_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> Extract:
+    """Delete the lines that a page shares with its neighbours, and then what lies apart from its body.
+
+    Two articles may quote the same sentence, so among the body's own text a line is only template if every neighbour
+    has it. In a marked article that takes at least two neighbours.
+    """
+    templates = _templates(lines, neighbours)
+    votes = Counter(chain(*templates))
+    own = [line for place, line in enumerate(lines) if not votes[place]]
+    body = _body(lines, own, is_compared=bool(templates))
+    if body is None:
+        return Extract([], len(lines) - len(own))
+
+    boxes = {body.box, *(line.box for line in own if body.article and line.article == body.article)}
+    in_body = max(len(templates), 2 if body.article else 1)
+    left = {place: line for place, line in enumerate(lines) if votes[place] < (in_body if line.box in boxes else 1)}
+    content = {place: line for place, line in left.items() if line.zone == body.zone and not _is_furniture(line, body)}
+    return Extract(_around_body(content, body), len(lines) - len(left))
+
 
-    The body is the container with the most unshared text. Two articles may quote the same sentence, so there a line
-    is only template if every neighbour has it, and in a marked article only if its whole container is. On a page
-    without that mark, what is left falls into runs between deleted lines. A run that has nothing to do with body or
-    title, such as the comments under a shared heading, goes too, as does bare text outside a body of paragraphs.
+def _body(lines: Sequence[Line], own: Sequence[Line], is_compared: bool) -> Line | None:
+    """A line of the container with the most of the page's ``own`` text, as weighted by its markup."""
+    titled = {line.article or line.box for line in own if line.is_title and (is_compared or not line.furniture)}
+
+    def weight(line: Line) -> float:
+        has_title = (line.article or line.box) in titled
+        doubt = FURNITURE_WEIGHT * (has_title and line.furniture in frames) if line.furniture else 1
+        return doubt * (SUSPECT_WEIGHT if line.suspect else 1) * ZONE_WEIGHTS[line.zone] * TITLE_WEIGHT**has_title
+
+    frames, sizes = {line.furniture for line in own if line.is_title and is_compared}, Counter()
+    for line in own:
+        is_text = not line.furniture if line.is_title else not line.in_links
+        sizes[line.box] += is_text * len(line.text) * weight(line)
+    return max(filter(weight, lines), key=lambda line: (sizes[line.box], weight(line)), default=None)
+
+
+def _is_furniture(line: Line, body: Line) -> bool:
+    return any(marked and body.box.start not in marked for marked in (line.furniture, line.suspect))
+
+
+def _around_body(content: dict[int, Line], body: Line) -> list[Line]:
+    """The marked article that holds the body, or else the runs of consecutive lines that have to do with body or title.
+
+    Another run, such as the comments under a shared heading, goes, as do links and bare text outside a body of
+    paragraphs.
     """
-    zone = max((line.zone for line in lines if line.zone != FURNITURE), default=PLAIN)
-    content = {place: line for place, line in enumerate(lines) if line.zone == zone}
-    templates = _templates(lines, content, neighbours)
-    votes, unshared = Counter(chain(*templates)), Counter()
-    for place, line in content.items():
-        unshared[line.box] += len(line.text) * (not votes[place] and (line.is_title or not line.in_links))
-    title = next((line for place, line in content.items() if line.is_title and not votes[place]), None)
-
-    def weight(line: Line) -> int:
-        has_title = title and (line.article == title.article if zone == ARTICLE else line.box == title.box)
-        return unshared[line.box] * (TITLE_WEIGHT if has_title else 1)
-
-    body = max(content.values(), key=weight, default=None)
-    if zone == ARTICLE:
-        articles = (line for line in content.values() if line.article in (body.article, (title or body).article))
-        return [line for line in articles if weight(line) or line.box == body.box]
+    title = next((line for line in content.values() if line.is_title), None)
+    if body.article:
+        boxes = {body.box, *(line.box for line in content.values() if line.is_title or not line.in_links)}
+        articles = body.article, (title or body).article
+        return [line for line in content.values() if line.article in articles and line.box in boxes]
 
     has_paragraphs = any(line.box == body.box and not (line.is_bare or line.is_title) for line in content.values())
 
-    def is_left(place: int) -> bool:
-        line = content.get(place)
-        if line is None or line.in_links and line is not title:
-            return False
-        if has_paragraphs and line.is_bare and line.box.start not in body.box:
-            return False
-        return not votes[place] or line.box == body.box and votes[place] < len(templates)
+    def is_prose(line: Line) -> bool:
+        is_stray = has_paragraphs and line.is_bare and line.box.start not in body.box
+        return not is_stray and (line is title or not line.in_links)
 
     def belongs(line: Line) -> bool:
         return line is title or line.path == body.path or line.box.start in body.box or body.box.start in line.box
 
-    runs = ([lines[place] for place in run] for left, run in groupby(range(len(lines)), is_left) if left)
+    places = enumerate(place for place, line in content.items() if is_prose(line))
+    runs = ([content[place] for _, place in run] for _, run in groupby(places, lambda pair: pair[1] - pair[0]))
     return [line for run in runs if any(map(belongs, run)) for line in run]
 
 
-def _templates(lines: Sequence[Line], content: dict[int, Line], neighbours: Iterable[Sequence[Line]]) -> list[set[int]]:
-    """For each neighbour that is no copy of the page, the places of the content that the two share.
+def _templates(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> list[set[int]]:
+    """For each neighbour that is no copy of the page, the places of the lines that the two share.
 
-    A copy has the same title or nearly all the text. But if every neighbour has nearly all the text, the page may be
-    a short one in a large template, which shows in a container that is wholly its own.
+    A copy has the same title or nearly all the text outside furniture. A title that every neighbour has may be the
+    site's name, unless it is in a marked article. And if every neighbour has nearly all the text, the page may be a
+    short one in a large template, which shows in a container that is wholly its own.
     """
 
-    def weight(places: Iterable[int]) -> int:
-        return sum(len(content[place].text) for place in places)
+    def size(places: Iterable[int]) -> int:
+        return sum(len(lines[place].text) for place in content.intersection(places))
 
     def has_own_box(shared: set[int]) -> bool:
-        return bool({line.box for line in content.values()} - {content[place].box for place in shared})
-
-    texts, titles = [line.text for line in lines], {place for place, line in content.items() if line.is_title}
-    alignments = [common_lines(texts, [line.text for line in other]) & content.keys() for other in neighbours]
-    others = [shared for shared in alignments if not titles or titles - shared]
-    templates = [shared for shared in others or alignments if weight(shared) < COPY_SHARE * weight(content)]
+        return bool({lines[place].box for place in content} - {lines[place].box for place in content & shared})
+
+    texts, titles = [line.text for line in lines], {place for place, line in enumerate(lines) if line.is_title}
+    frames = {range(0), *(lines[place].furniture for place in titles)}
+    content = {place for place, line in enumerate(lines) if line.furniture in frames}
+    alignments = [common_lines(texts, [line.text for line in other]) for other in neighbours]
+    headlines = {place for place in titles if not lines[place].furniture}
+    others = [shared for shared in alignments if not headlines or titles - shared]
+    rivals = others if others or any(lines[place].article for place in headlines) else alignments
+    templates = [shared for shared in rivals if size(shared) < COPY_SHARE * size(content)]
     return templates or list(filter(has_own_box, others))
 
 
@@ -220,7 +264,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
-    schema = pa.schema([first.schema.field("page_id"), first.schema.field("url"), ("text", pa.string())])
+    results = {"text": pa.string(), "n_shared": pa.int64(), "n_set_apart": pa.int64()}
+    schema = pa.schema([first.schema.field("page_id"), first.schema.field("url"), *results.items()])
     decompress = zstandard.ZstdDecompressor().decompress
     pages = (
         _Page(row, list(map(Line._make, pickle.loads(decompress(row.pop("lines"))))))
@@ -240,4 +285,6 @@ def _with_main_text(pages: Iterator[_Page]) -> Iterator[dict]:
         if page and page.row["is_own"]:
             host = page.row["host"]
             neighbours = [other.lines for other in nearby if other and other is not page and other.row["host"] == host]
-            yield page.row | {"text": " ".join(line.text for line in own_lines(page.lines, neighbours if host else []))}
+            kept, shared = own_lines(page.lines, neighbours if host else [])
+            counts = {"n_shared": shared, "n_set_apart": len(page.lines) - len(kept) - shared}
+            yield page.row | counts | {"text": " ".join(line.text for line in kept)}

@@ -1,6 +1,7 @@
 """Reading markup, aligning lines and deleting templates. All pages and hosts are made up."""
 
 import random
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ PAGES = "page_id long, url string, html string"
 
 
 def main_text(html: str, *neighbours: str) -> str:
-    return " ".join(line.text for line in own_lines(text_lines(html), map(text_lines, neighbours)))
+    return " ".join(line.text for line in own_lines(text_lines(html), map(text_lines, neighbours)).kept)
 
 
 def unmarked(section: str, story: str) -> str:
@@ -124,6 +125,77 @@ def test_a_site_without_marked_articles_is_reduced_to_them(layout):
     assert main_text(*pages) == " ".join(articles[0])
 
 
+@pytest.mark.parametrize("title", ["", "<h1>{}</h1>"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{story}</div><article><p>{teaser}</p></article>",
+        "<form><div>{site}</div><div>{story}</div></form>",
+        "<div class=content-sidebar-wrap><div>{story}</div><div class=sidebar><p>{remark}</div></div>",
+        "<article class='post comments-open'>{story}<div class=comments><p>{remark}</div></article>",
+        "<article>{story}<p>{advert}</p><div class=share-links>{teaser}</div></article>",
+        "<article><section id=market-share>{story}</section></article><form><p>{teaser}</form>",
+    ],
+)
+def test_markup_never_removes_the_unshared_body_and_differencing_removes_a_shared_advert(layout, title):
+    rng = random.Random(6)
+
+    def text(length):
+        return " ".join(prose(rng, length))
+
+    site, body = {"site": text(3), "advert": text(20)}, title + "<p>{}</p><h2 id=market-share>{}</h2><p>{}</p>"
+    stories = [[text(size) for size in (5, 30, 3, 20)[not title :]] for _ in range(3)]
+    framed = f"<div>{{site}}</div>{layout}<div><p>{{site}}</div>"
+    pages = [framed.format(**site, story=body.format(*own), teaser=text(15), remark=text(200)) for own in stories]
+    assert main_text(*pages) == " ".join(stories[0])
+
+
+def test_a_titled_story_is_found_even_in_furniture_but_an_advert_is_no_story():
+    page = "<div>Site</div><nav><a href=/>Home</a><div><h1>{0}</h1><p>All about {0}.</div><div class=ad>Buy {0}</div>"
+    assert main_text(page.format("Ann"), page.format("Bo")) == "Ann All about Ann."
+    blank = "<header><h1>Site</h1></header><div class=ad>Buy {}</div><article></article>"
+    assert main_text(blank.format("this"), blank.format("that")) == main_text(blank) == ""
+
+
+def test_copies_of_an_article_among_changing_furniture_keep_it():
+    page = "<div><p>{}</p></div><article><h1>Title</h1><p>Short.</p></article>"
+    assert main_text(*(page.format(f"Offer number {number} of the day") for number in range(4))) == "Title Short."
+
+
+def test_pages_without_telling_markup_equal_pairing_aligning_and_deleting(spark):
+    def aligned(own, other):
+        @cache
+        def chain(row, column):
+            if row == len(own) or column == len(other):
+                return frozenset()
+            if own[row] == other[column]:
+                return chain(row + 1, column + 1) | {row}
+            return max(chain(row + 1, column), chain(row, column + 1), key=len)
+
+        return chain(0, 0)
+
+    rng, site = random.Random(8), {}
+    for host in range(5):
+        template = [" ".join(prose(rng, 8)) for _ in range(8)]
+        for _ in range(3**host // 2 + 1):
+            lines = [line for line in template if rng.random() < 0.9]
+            for _ in range(3):
+                lines.insert(rng.randint(0, len(lines)), " ".join(prose(rng, 20)))
+            site[f"site{host}.example", f"/{rng.random()}"] = lines
+
+    pages, expected, addresses = [], [], sorted(site)
+    for number, (host, path) in enumerate(addresses):
+        around = addresses[max(0, number - 2) : number] + addresses[number + 1 : number + 3]
+        nearest = [other for other in around if other[0] == host]
+        lines, alignments = site[host, path], [aligned(site[host, path], site[other]) for other in nearest]
+        shared = frozenset.intersection(*alignments) if alignments else ()
+        pages.append((number, host + path, "".join(f"<p>{line}" for line in lines)))
+        expected.append((number, " ".join(line for at, line in enumerate(lines) if at not in shared), len(shared), 0))
+    found = extract_main_text(frame(spark, PAGES, pages).repartition(3))
+    assert rows(found, "page_id", "text", "n_shared", "n_set_apart") == expected
+    assert sum(row[2] for row in expected) > 3 * len(pages)
+
+
 @pytest.mark.parametrize("partitions", [1, 23])
 def test_pages_meet_their_nearest_paths_across_partitions_and_never_across_hosts(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
@@ -141,4 +213,4 @@ def test_pages_meet_their_nearest_paths_across_partitions_and_never_across_hosts
     expected += [(None, "z.example", ""), (53, "y.example", long)]
 
     table = frame(spark, PAGES, pages).repartition(3).selectExpr("*", "'rubbish' AS text", "'rubbish' AS key")
-    assert rows(extract_main_text(table)) == in_order(expected)
+    assert rows(extract_main_text(table), "page_id", "url", "text") == in_order(expected)
