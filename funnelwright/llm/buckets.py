@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from funnelwright.llm.frames import task_count
@@ -25,6 +25,11 @@ def bucket_count(rows: DataFrame, items: int | None, per_bucket: int) -> int:
     return max(2 * task_count(rows), ceil((items or 0) / per_bucket))
 
 
+def in_buckets(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group rows by ``bucket``, about two to a task however large the corpus is."""
+    return rows.repartition(ceil(buckets / 2), "bucket").groupBy("bucket")
+
+
 def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that groups items by the bucket of their hash, the buckets that occur, and their bounds in it."""
     numbers = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
@@ -53,7 +58,7 @@ def sightings(shingles: np.ndarray) -> dict[str, np.ndarray]:
     return {"shingle": ordered[starts[counts > 1]].view(np.int64), "sightings": counts[counts > 1]}
 
 
-def hot_shingles(seen: DataFrame) -> pd.Series:
+def hot_shingles(seen: DataFrame, most: int | None = None) -> pd.Series:
     """The total ``sightings`` of the most frequent shingles, indexed by ``shingle``.
 
     A histogram of the totals shows from which one on they fit in the table, so nothing is sorted.
@@ -62,7 +67,7 @@ def hot_shingles(seen: DataFrame) -> pd.Series:
     frequent, level = materialize(totals.where(F.col("total") >= HOT_FROM_SIGHTINGS), "hot"), F.floor(F.log2("total"))
     histogram = sorted(frequent.groupBy(level).count().collect(), reverse=True)
     reached = accumulate(count for _, count in histogram)
-    fitting = [row[0] for row, size in zip(histogram, reached) if size <= HOT_SHINGLES]
+    fitting = [row[0] for row, size in zip(histogram, reached) if size <= (most or HOT_SHINGLES)]
     table = frequent.where(level.isin(fitting)).toArrow()
     return pd.Series(table["total"].to_numpy(), index=table["shingle"].to_numpy().view(np.uint64))
 

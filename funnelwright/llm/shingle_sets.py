@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from funnelwright.llm.buckets import bucket_count, bundled, hot_shingles, padded, sightings, unbundled
+from funnelwright.llm.buckets import bucket_count, bundled, hot_shingles, in_buckets, padded, sightings, unbundled
 from funnelwright.llm.frames import with_findings
 from funnelwright.llm.words import Words, chunked, hashed, run_starts, scrambled, window_hashes
 from funnelwright.operators.joins import lookup
@@ -81,13 +81,13 @@ class ShingleSets:
         postings = self.originals.mapInArrow(
             partial(_post, self.width, hot.index, buckets), "bucket long, shingles array<long>, docs array<long>"
         )
-        shared = postings.groupBy("bucket").applyInArrow(
+        shared = in_buckets(postings, buckets).applyInArrow(
             lambda bucket: _shared_tokens(hot, buckets, bucket), "bucket long, tokens array<long>, docs array<long>"
         )
         owners = originals.select((F.col("route") % buckets).alias("bucket"), "doc_id", "size", "copies")
         return (
-            shared.groupBy("bucket")
-            .cogroup(owners.groupBy("bucket"))
+            in_buckets(shared, buckets)
+            .cogroup(in_buckets(owners, buckets))
             .applyInArrow(lambda found, docs: describe(_gathered(found, docs)), schema)
         )
 

@@ -4,12 +4,16 @@ The minimiser of a window is its lowest-ranking run of a few words. Equal window
 name the bucket in which they meet. Consecutive windows mostly share theirs and travel as one string, a super-k-mer,
 which moves about three times the text instead of once per window that a word is in (Li and others, "Memory efficient
 minimum substring partitioning", 2013).
+
+Three things keep the buckets even. Frequent phrases rank last. A string with many copies travels twice per task. And a
+minimiser that still has too many different windows, as in tables of a few numbers, gives way to each window's own hash.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from funnelwright.llm.buckets import bucket_count, by_bucket, hot_shingles, padded, sightings
+from funnelwright.llm.buckets import bucket_count, by_bucket, hot_shingles, in_buckets, padded, sightings
 from funnelwright.llm.frames import row_key, unwrapped, with_findings, wrapped
 from funnelwright.llm.words import (
     Words,
@@ -34,7 +38,7 @@ from funnelwright.llm.words import (
     sliding,
     window_hashes,
 )
-from funnelwright.sources.workspace import materialize
+from funnelwright.sources.workspace import materialize, releasing
 
 # Strings compress better the more of them share a parcel. So a parcel is filled from several chunks of texts, and a
 # bucket is several times what a task sorts at once, in parts.
@@ -42,15 +46,40 @@ CHUNKS_PER_PARCEL = 8
 PARTS_PER_BUCKET = 8
 WINDOWS_PER_BUCKET = PARTS_PER_BUCKET * 300_000
 
+# A task remembers its first two copies of at most this many strings, the most copied ones. Others travel every time.
+COPIED_STRINGS = 1 << 17
+
 # The bit of a rank that puts frequent phrases last.
 _FREQUENT = np.uint64(1 << 63)
 
 _CENSUS = pa.schema({"words": pa.int64(), "shingle": pa.int64(), "sightings": pa.int64()})
+_LOADS = pa.schema(dict.fromkeys(("shingle", "sightings", "route", "windows"), pa.int64()))
 
 # A super-k-mer's text, by row key, its first word there, its number of windows and its part of the bucket.
 _ORIGIN = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("part", "u1")])
 
 
+class _Crowds(NamedTuple):
+    """The ``hot`` phrases, the fingerprints of much ``copied`` strings and the ``heavy`` minimisers.
+
+    Each table has a fixed greatest size, and only steers load.
+    """
+
+    hot: pd.Index
+    copied: pd.Index = pd.Index([], np.uint64)
+    heavy: pd.Index = pd.Index([], np.uint64)
+
+
+class _SuperKmers(NamedTuple):
+    """Each one's first word and number of windows, the hash that routes it, and a fingerprint of its words."""
+
+    firsts: np.ndarray
+    windows: np.ndarray
+    routes: np.ndarray
+    prints: np.ndarray
+
+
+@releasing
 def remove_repeated_passages(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 35, minimiser: int = 5
 ) -> DataFrame:
@@ -69,11 +98,8 @@ def remove_repeated_passages(
     key = row_key(id_col, text_col)
     rows = wrapped(docs, **key, text=F.col(text_col))
 
-    census = rows.select("text").mapInArrow(partial(_take_census, minimiser), from_arrow_schema(_CENSUS))
-    census = materialize(census, "census")
-    buckets = bucket_count(docs, census.agg(F.sum("words")).first()[0], WINDOWS_PER_BUCKET)
-
-    pack = partial(_pack, window, minimiser, hot_shingles(census).index, buckets)
+    crowds, buckets = _survey(rows.select("text"), window, minimiser)
+    pack = partial(_pack, window, minimiser, crowds, buckets)
     parcels = rows.select(*key, "text").mapInArrow(pack, "bucket long, strings binary, origins binary")
 
     def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +107,7 @@ def remove_repeated_passages(
         for part in np.unique(origins["part"]):
             yield _repeated_runs(window, strings[origins["part"] == part], origins[origins["part"] == part])
 
-    runs = parcels.groupBy("bucket").applyInArrow(count, "id_hash long, text_hash long, start long, stop long")
+    runs = in_buckets(parcels, buckets).applyInArrow(count, "id_hash long, text_hash long, start long, stop long")
 
     # Runs of windows do not overlap, so where one stops and the next starts the two are one.
     starts, stops = F.collect_set("start"), F.collect_set("stop")
@@ -97,6 +123,26 @@ def remove_repeated_passages(
     return unwrapped(result, **{name: F.col("cut")[name] for name in ("n_words", "n_removed", "kept_text")})
 
 
+def _survey(texts: DataFrame, window: int, minimiser: int) -> tuple[_Crowds, int]:
+    """Find what would crowd a bucket, and the number of buckets. Only a hot phrase can be a heavy minimiser."""
+
+    def weighed(crowds: _Crowds) -> DataFrame:
+        return texts.mapInArrow(partial(_weigh, window, minimiser, crowds), from_arrow_schema(_LOADS))
+
+    census = materialize(texts.mapInArrow(partial(_take_census, minimiser), from_arrow_schema(_CENSUS)), "census")
+    crowds, load = _Crowds(hot_shingles(census).index), census.agg(F.sum("words")).first()[0]
+    if not crowds.hot.empty:
+        strings = materialize(weighed(crowds), "loads")
+        drawn = strings.drop("sightings").distinct().groupBy("route").agg(F.sum("windows").alias("windows"))
+        if heavy := drawn.where(F.col("windows") > WINDOWS_PER_BUCKET / PARTS_PER_BUCKET).toArrow():
+            crowds = crowds._replace(heavy=pd.Index(heavy["route"].to_numpy().view(np.uint64)))
+            strings = weighed(crowds).where("sightings > 1")
+            # A window that travels alone carries all its words, not about three.
+            load += int(heavy["windows"].to_numpy().sum()) * window // 3
+        crowds = crowds._replace(copied=hot_shingles(strings, COPIED_STRINGS).index)
+    return crowds, bucket_count(texts, load, WINDOWS_PER_BUCKET)
+
+
 def _take_census(minimiser: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the words, and the possible minimisers that come up repeatedly."""
     for batch in chunked(batches):
@@ -105,26 +151,43 @@ def _take_census(minimiser: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield padded(_CENSUS, sightings(window_hashes(words.hashes(), minimiser)[words.window_starts(minimiser)]))
 
 
-def _super_kmers(words: Words, window: int, minimiser: int, hot: pd.Index) -> tuple[np.ndarray, ...]:
-    """The first word, the number of windows and the minimiser of each super-k-mer.
+def _weigh(window: int, minimiser: int, crowds: _Crowds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the copies of each super-k-mer whose minimiser is a hot phrase."""
+    for batch in chunked(batches):
+        found = _super_kmers(Words(batch["text"]), window, minimiser, crowds)
+        frequent = np.flatnonzero(found.routes >= _FREQUENT)
+        prints, firsts, copies = np.unique(found.prints[frequent], return_index=True, return_counts=True)
+        routes, windows = found.routes[frequent[firsts]].view(np.int64), found.windows[frequent[firsts]]
+        yield pa.record_batch([prints.view(np.int64), copies, routes, windows], schema=_LOADS)
+
+
+def _super_kmers(words: Words, window: int, minimiser: int, crowds: _Crowds) -> _SuperKmers:
+    """The runs of consecutive windows that have one route, which depends on nothing but a window's words.
 
-    Frequent phrases rank last. Otherwise one of them would draw every window around it into the same bucket.
+    Frequent phrases rank last. Otherwise one of them would draw every window around it into the same bucket. A long
+    run, such as one word over and over, is cut into pieces, which are copies of each other.
     """
-    phrases = window_hashes(words.hashes(), minimiser)
+    hashes, starts = words.hashes(), words.window_starts(window)
+    phrases, wholes = window_hashes(hashes, minimiser), window_hashes(hashes, window)[starts]
     ranks = phrases >> np.uint64(1)
-    ranks[hot.get_indexer(phrases) >= 0] |= _FREQUENT
-    starts = words.window_starts(window)
-    lowest = sliding(ranks, window - minimiser + 1, np.minimum)[starts]
-    firsts = run_starts(lowest, words.owners[starts])
-    return starts[firsts], np.diff(firsts, append=len(starts)), lowest[firsts]
+    ranks[crowds.hot.get_indexer(phrases) >= 0] |= _FREQUENT
+    routes = sliding(ranks, window - minimiser + 1, np.minimum)[starts]
+    frequent = np.flatnonzero(routes >= _FREQUENT)
+    alone = frequent[crowds.heavy.get_indexer(routes[frequent]) >= 0]
+    routes[alone] = wholes[alone] | _FREQUENT
+    runs = run_starts(routes, words.owners[starts])
+    pieces = -(-np.diff(runs, append=len(starts)) // window)
+    firsts = np.repeat(runs - window * offsets(pieces)[:-1], pieces) + window * np.arange(pieces.sum())
+    windows = np.diff(firsts, append=len(starts))
+    return _SuperKmers(starts[firsts], windows, routes[firsts], np.add.reduceat(wholes, firsts))
 
 
 def _pack(
-    window: int, minimiser: int, hot: pd.Index, buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, minimiser: int, crowds: _Crowds, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of super-k-mers for each bucket: the strings as lines, and their origins, both compressed."""
     compress, sent = zstandard.ZstdCompressor(level=1).compress, {}
-    addressed = (_addressed(batch, window, minimiser, hot, sent) for batch in chunked(batches))
+    addressed = (_addressed(batch, window, minimiser, crowds, sent) for batch in chunked(batches))
     while some := list(islice(addressed, CHUNKS_PER_PARCEL)):
         strings, origins, routes = map(np.concatenate, zip(*some))
         origins["part"] = (routes >> np.uint64(56)) % PARTS_PER_BUCKET
@@ -141,24 +204,24 @@ def _pack(
         del some, strings
 
 
-def _addressed(batch: pa.RecordBatch, window: int, minimiser: int, hot: pd.Index, sent: dict) -> tuple[np.ndarray, ...]:
+def _addressed(batch: pa.RecordBatch, window: int, minimiser: int, crowds: _Crowds, sent: dict) -> tuple:
     """A chunk's super-k-mers, their origins, and the hashes that choose their buckets.
 
     An empty string stands for one that is already known to repeat. Its bucket is chosen by its origin, so that a
     passage with a great many copies does not crowd one task.
     """
     words = Words(batch["text"])
-    firsts, windows, lowest = _super_kmers(words, window, minimiser, hot)
+    firsts, windows, routes, prints = _super_kmers(words, window, minimiser, crowds)
     owners, origins = words.owners[firsts], np.zeros(len(firsts), _ORIGIN)
     origins["id_hash"], origins["text_hash"] = (batch[name].to_numpy()[owners] for name in ("id_hash", "text_hash"))
     origins["start"], origins["windows"] = firsts - words.bounds[owners], windows
     strings = _spelled(words, firsts, firsts + windows + window - 1)
 
-    surplus, settled = _copies(strings, origins, np.flatnonzero(lowest >= _FREQUENT), sent)
+    surplus, settled = _copies(strings, origins, np.flatnonzero(crowds.copied.get_indexer(prints) >= 0), sent)
     return (
         np.append(np.delete(strings, surplus), np.full(len(settled), b"", object)),
         np.append(np.delete(origins, surplus), settled),
-        scrambled(np.append(np.delete(lowest, surplus), (settled["id_hash"] + settled["start"]).view(np.uint64))),
+        scrambled(np.append(np.delete(routes, surplus), (settled["id_hash"] + settled["start"]).view(np.uint64))),
     )
 
 

@@ -46,11 +46,12 @@ def test_the_removed_words_are_those_of_windows_that_occur_twice(spark, monkeypa
 
 def test_a_task_sends_two_copies_of_a_frequent_passage_and_settles_the_same_ones_in_any_order():
     text = " ".join(prose(random.Random(1), 35))
-    hot = pd.Index(window_hashes(Words(pa.array([text])).hashes(), 5))
+    hashes = Words(pa.array([text])).hashes()
+    crowds = substrings._Crowds(hot=pd.Index(window_hashes(hashes, 5)), copied=pd.Index(window_hashes(hashes, 35)))
 
     def sent(ids):
         batch = pa.record_batch({"id_hash": ids, "text_hash": ids, "text": [text] * len(ids)})
-        strings, origins = substrings._unpack(substrings._pack(35, 5, hot, 50, [batch[:1], batch[1:]]))
+        strings, origins = substrings._unpack(substrings._pack(35, 5, crowds, 50, [batch[:1], batch[1:]]))
         return np.count_nonzero(strings), sorted(origins[~strings.astype(bool)]["id_hash"])
 
     assert sent(list(range(100))) == sent(list(range(100))[::-1]) == (2, list(range(100)))
@@ -61,7 +62,30 @@ def test_windows_travel_together_and_a_frequent_phrase_attracts_none():
     phrases = [prose(rng, 25) for _ in range(8)]
     words = Words(pa.array([" ".join(prose(rng, 50) + phrase + prose(rng, 50)) for phrase in phrases * 100]))
     hot = pd.Index(window_hashes(Words(pa.array(map(" ".join, phrases))).hashes(), 5))
-    _, windows, minimisers = substrings._super_kmers(words, 35, 5, hot)
+    _, windows, minimisers, _ = substrings._super_kmers(words, 35, 5, substrings._Crowds(hot))
     assert windows.mean() > 10
     assert max(Counter(minimisers.tolist()).values()) < 10
-    assert max(Counter(substrings._super_kmers(words, 35, 5, hot[:0])[2].tolist()).values()) > 50
+    unranked = substrings._super_kmers(words, 35, 5, substrings._Crowds(hot[:0]))
+    assert max(Counter(unranked.routes.tolist()).values()) > 50
+
+
+def test_tables_of_two_numbers_are_exact_and_crowd_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "HOT_FROM_SIGHTINGS", 20)
+    monkeypatch.setattr(substrings, "WINDOWS_PER_BUCKET", 4000)
+    rng = random.Random(4)
+    tables = [rng.choices("01", weights, k=300) for weights in [(1, 1), (1, 1), (30, 1)] * 40]
+    tables += [prose(rng, 20) + table[40:140] for table in tables[:10]]
+    given = list(enumerate(map(" ".join, tables)))
+    docs = documents(spark, given)
+    found = remove_repeated_passages(docs)
+    assert rows(found, "doc_id", "n_words", "n_removed", "kept_text") == every_window(given, 35)
+
+    def fullest_bucket(crowds):
+        """The most windows that one bucket has to hold and sort."""
+        ids, texts = map(list, zip(*given))
+        [parcels] = substrings._pack(35, 5, crowds, count, [pa.record_batch([ids, ids, texts], names)])
+        held = (substrings._unpack([parcels[at : at + 1]]) for at in range(len(parcels)))
+        return max(origins["windows"][strings.astype(bool)].sum() for strings, origins in held)
+
+    (crowds, count), names = substrings._survey(docs.select("text"), 35, 5), ["id_hash", "text_hash", "text"]
+    assert fullest_bucket(crowds) < 2000 and fullest_bucket(substrings._Crowds(crowds.hot)) > 8000
