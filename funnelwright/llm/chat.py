@@ -1,6 +1,7 @@
 """Formatting conversations for training, by a state machine over roles and a declarative template."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,9 @@ from funnelwright.sources.workspace import materialize
 # A conversation is checked in stretches of this many turn numbers, so that a very long one spreads over many tasks.
 TURNS_PER_STRETCH = 1024
 
+_ROLE_AND_TEXT = re.compile(r"((?:[^\\\n]++|\\.)*+)\n?(.*)", re.S)
+_ESCAPED = re.compile(r"\\(.)", re.S)
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -71,10 +75,15 @@ class ChatTemplate:
         ]
         return F.array(*(F.struct(part.alias("text"), loss.alias("loss")) for part, loss in parts))
 
-    def parsed(self, turn: Column) -> tuple[Column, Column]:
-        """The role and the text of a written turn."""
-        pattern = rf"(?s)\A\Q{self.opening}\E((?:[^\\\n]++|\\.)*+)\n(.*?)\Q{self.closing}\E\n"
-        return self.unescaped(F.regexp_extract(turn, pattern, 1)), self.unescaped(F.regexp_extract(turn, pattern, 2))
+    def read(self, pieces: Iterable[str]) -> Iterator[tuple[str, str]]:
+        """The role and text of each turn that the markers show in a written conversation, however it is cut up."""
+        markers, unfinished, in_turn = re.compile(f"({re.escape(self.opening)}|{re.escape(self.closing)})"), "", False
+        for piece in pieces:
+            *finished, unfinished = markers.split(unfinished + piece)
+            for said, marker in zip(finished[::2], finished[1::2]):
+                if in_turn:
+                    yield tuple(_ESCAPED.sub(r"\1", part) for part in _ROLE_AND_TEXT.match(said).groups())
+                in_turn = marker == self.opening
 
     def allows(self, state: Column, role: Column) -> Column:
         """Whether the machine has a transition for the role."""
@@ -108,7 +117,11 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMP
 
 
 def accepted_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """The ``conv_id`` of each formatted conversation whose turns are all in order and that ends in a final state."""
+    """The ``conv_id`` of each formatted conversation whose turns are all in order and that ends in a final state.
+
+    Turns are ordered as ``format_turns`` orders them, and those without a ``conv_id`` are judged together. Texts and
+    other columns are not read, and an empty table gives an empty result.
+    """
     last_role = F.max(F.struct(F.col("turn").isNull(), "turn", "role"))["role"]
     accepted = F.min("in_order") & last_role.isin(*template.final)
     return turns.groupBy("conv_id").agg(accepted.alias("accepted")).where("accepted").select("conv_id")

@@ -1,5 +1,6 @@
 """Reading formatted conversations back, to show that the written text says what the turns said."""
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import groupby, islice
@@ -17,49 +18,46 @@ _ROWS_PER_BATCH = 1024
 
 
 def conversation_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """One row per conversation of ``format_turns``, made by parsing the written text.
+    """One row per conversation of ``format_turns``, made by splitting its whole written text on the markers.
 
-    ``turns_sha256`` digests each role and text, each followed by a line break. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the loss mask. ``formatted_chars`` is the length of the written text, and
-    ``in_order`` says that every turn is. A digest cannot be made in parts, so a conversation streams through one task,
-    a turn at a time.
+    ``n_turns`` counts the turns found that way, so a forged one would show. ``turns_sha256`` digests each role and
+    text, each followed by a line break. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss
+    mask. ``formatted_chars`` is the length of the written text. ``in_order`` says that every turn is, and ``accepted``
+    that the machine also ends in a final state.
+
+    A digest cannot be made in parts, so a conversation of any length streams through one task, a turn at a time. Nulls,
+    ties and repeated rows are as ``format_turns`` leaves them, and an empty table gives an empty result.
     """
-    written = F.array_join("segments.text", "")
-    role, text = template.parsed(written)
-    learned = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
-    read = turns.select(
-        "conv_id",
-        "turn",
-        "in_order",
-        role.alias("role"),
-        text.alias("text"),
-        template.unescaped(learned).alias("learned"),
-        F.length(written).alias("chars"),
-    )
     schema = StructType.fromDDL(
         f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns long, turns_sha256 string, "
-        "loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean"
+        "loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean, accepted boolean"
     )
     arrow_schema = to_arrow_schema(schema)
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        digests = ((conv_id, *_digest(own)) for conv_id, own in groupby(rows, itemgetter("conv_id")))
+        digests = ((conv_id, *_digest(template, own)) for conv_id, own in groupby(rows, itemgetter("conv_id")))
         while some := list(islice(digests, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
 
-    ordered = read.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return ordered.mapInArrow(digest_all, schema)
+    order = [F.asc_nulls_last("turn"), "role", template.unescaped(F.col("segments")[1]["text"])]
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+    learned = template.unescaped(F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], ""))
+    written = F.array_join("segments.text", "").alias("written")
+    return ordered.select("conv_id", "in_order", written, learned.alias("learned")).mapInArrow(digest_all, schema)
+
+
+def _digest(template: ChatTemplate, rows: Iterator[dict]) -> tuple:
+    said, learned, totals = sha256(), sha256(), Counter()
 
+    def written() -> Iterator[str]:
+        for row in rows:
+            learned.update(row["learned"].encode())
+            totals.update(learned=len(row["learned"]), written=len(row["written"]), refused=not row["in_order"])
+            yield row["written"]
 
-def _digest(turns: Iterator[dict]) -> tuple:
-    said, learned = sha256(), sha256()
-    count, learned_chars, written_chars, in_order = 0, 0, 0, True
-    for turn in turns:
-        said.update("{role}\n{text}\n".format_map(turn).encode())
-        learned.update(turn["learned"].encode())
-        count += 1
-        learned_chars += len(turn["learned"])
-        written_chars += turn["chars"]
-        in_order &= turn["in_order"]
-    return count, said.hexdigest(), learned_chars, learned.hexdigest(), written_chars, in_order
+    count, role = 0, None
+    for count, (role, text) in enumerate(template.read(written()), start=1):
+        said.update(f"{role}\n{text}\n".encode())
+    verdicts = not totals["refused"], not totals["refused"] and role in template.final
+    return count, said.hexdigest(), totals["learned"], learned.hexdigest(), totals["written"], *verdicts
