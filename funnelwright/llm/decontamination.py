@@ -70,7 +70,8 @@ def without_contamination(
 ) -> DataFrame:
     """The rows that ``find_contamination`` calls clean, with their own columns unchanged.
 
-    The text alone decides, so repeated rows share their fate, and null and blank texts stay.
+    The text alone decides, so repeated rows share their fate, and null and blank texts stay. Long texts are read whole.
+    An empty table stays empty, and an empty benchmark drops nothing.
     """
     key = row_key(id_col, text_col)
     rows = wrapped(docs, **key, text=F.col(text_col))

@@ -81,6 +81,7 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each class, with all its columns.
 
     Of rows that share an id one stays, the one whose text was compared. Rows without an id or without words stay.
+    Long texts are compared whole, no column name can clash, and an empty table stays empty.
     """
     rows = wrapped(docs, doc_id=F.col(id_col).cast("long"), text=F.col(text_col))
     classes = near_duplicate_classes(rows, width=width, threshold=threshold)

@@ -8,10 +8,13 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelwright.llm.chat import format_turns
+from funnelwright.llm.chat_audit import conversation_digests
 from funnelwright.llm.decontamination import find_contamination
+from funnelwright.llm.frames import unwrapped, wrapped
 from funnelwright.llm.jaccard import near_duplicate_classes
 from funnelwright.llm.language import identify_language, train_language_model
 from funnelwright.llm.mentions import KINDS
@@ -25,7 +28,7 @@ from funnelwright.llm.spelling import group_spellings, letter_runs
 from funnelwright.llm.substrings import remove_repeated_passages
 from funnelwright.llm.tokens import SPACED_WORD, match_count
 from funnelwright.llm.toxicity import score_toxicity, train_toxicity_model
-from funnelwright.sources.workspace import materialize
+from funnelwright.sources.workspace import materialize, releasing
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -60,8 +63,16 @@ def stored_bytes(text: Column) -> Column:
 
 
 def sharded(docs: DataFrame) -> DataFrame:
-    """Shard documents in the order of their texts' hashes, which mixes the sources and keeps equal texts adjacent."""
-    return assign_shards(docs, [F.xxhash64("text"), F.col("doc_id")], stored_bytes(F.col("text")), SHARDS)
+    """Shard documents in the order of a hash, which mixes the sources.
+
+    The hash is of the text and of the row's number among those with its id and text. So the copies of a document that
+    a mix has repeated are placed independently, and a trainer does not meet them one after the other.
+    """
+    rows = wrapped(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"), size=stored_bytes(F.col("text")))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("size"))
+    keyed = rows.withColumn("order", F.xxhash64("text_hash", copy))
+    placed = assign_shards(keyed, [F.col("order"), F.col("doc_id")], F.col("size"), SHARDS)
+    return unwrapped(placed, shard=F.col("shard"), slot=F.col("slot"))
 
 
 def prose_quality(text: Column) -> Column:
@@ -75,11 +86,13 @@ def mixed(docs: DataFrame, size: Column, quality: Column) -> DataFrame:
     return mix_sources(docs, weights, size, quality, budget=MIX_BUDGET, max_epochs=MAX_EPOCHS)
 
 
+@releasing
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of five-word shingles, and its class at a Jaccard similarity of 0.75 or more."""
     return near_duplicate_classes(corpus_table(spark, folder, "documents"))
 
 
+@releasing
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size, checksum, shard and slot among 40 shards of near equal bytes.
 
@@ -97,6 +110,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return placed.drop("order").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+@releasing
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its words within ten-word windows of benchmark items, and a digest of those items' ids."""
     found = find_contamination(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
@@ -110,6 +124,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@releasing
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter are ``held_out`` of training, to measure accuracy on."""
     held_out = is_held_out(F.col("doc_id"))
@@ -117,12 +132,15 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(docs, train_language_model(docs.where(~F.col("held_out")))).drop("text", "lang")
 
 
+@releasing
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of each page, and its length."""
+    """The main text of each page, its length, and how many lines went as shared and for their markup."""
     texts = extract_main_text(corpus_table(spark, folder, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", length, "n_shared", "n_set_apart")
 
 
+@releasing
 def mix_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The words ``taken`` from each document for a mix of one and a half times the corpus, in two epochs at most."""
     text = F.col("text")
@@ -133,12 +151,14 @@ def mix_plan(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+@releasing
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the words lost to passages of 35 words that occur twice, and a digest of what is left."""
     cleaned = remove_repeated_passages(corpus_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+@releasing
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, counts and a digest of the personal data of known forms, and all its spans as text."""
 
@@ -153,9 +173,11 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
+@releasing
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether the fixed rules and the trees fitted to ``labels`` keep it."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
@@ -165,11 +187,19 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_score")
 
 
+@releasing
+def chat_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as it reads back from its training text, and whether the order of its roles is ``accepted``."""
+    return conversation_digests(format_turns(corpus_table(spark, folder, "conversations")))
+
+
+@releasing
 def spelling_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each word of five letters that occurs three times, with the commoner word that it is likely a misspelling of."""
     return group_spellings(letter_runs(corpus_table(spark, folder, "documents")))
 
 
+@releasing
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity ``score``, and whether it is ``predicted`` toxic. A quarter are ``held_out``."""
     docs, held_out = corpus_table(spark, folder, "documents").select("doc_id", "text"), is_held_out(F.col("doc_id"))
@@ -178,6 +208,7 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+@releasing
 def shared_prefix_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct beginning of the conversations, with the words saved by encoding what follows from it once."""
     return with_end_digests(conversation_trie(corpus_table(spark, folder, "conversations")))

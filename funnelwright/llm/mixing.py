@@ -64,10 +64,14 @@ def mix_sources(
     )
 
 
-def repeated_copies(mixed: DataFrame) -> DataFrame:
-    """Each row of a mix as often as it is taken, with ``epoch``, counted from 0, in place of ``copies``."""
+def repeated_copies(mixed: DataFrame, epoch_col: str = "epoch") -> DataFrame:
+    """Each row of a mix as often as it is taken, with its epoch, counted from 0, in place of ``copies``.
+
+    A row with null or no copies goes, repeated rows are each repeated, and an empty table stays empty. A column named
+    like ``epoch_col`` is replaced, so choose another name to keep it.
+    """
     epochs = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    return mixed.where(F.col("copies") > 0).withColumn("epoch", epochs).drop("copies")
+    return mixed.where(F.col("copies") > 0).withColumn(epoch_col, epochs).drop("copies")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:

@@ -39,7 +39,8 @@ def with_statistics(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     the lines with a word, and ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words in
     any run of five that the text has twice or more. Short words have up to three characters.
 
-    All are 0 for a null or blank text. Every row comes back, and columns named like the results are replaced.
+    All are 0 for a null or blank text. Every row comes back, an empty table stays empty, and columns named like the
+    results are replaced.
     """
 
     @F.arrow_udf(", ".join(f"{name} long" for name in STATISTICS))
@@ -75,7 +76,7 @@ def judge_quality(measured: DataFrame, model: Forest, *, least_score: float = 0.
     """Add ``base_failed`` by the fixed rules, the model's ``quality_score``, and ``kept`` if the text passes both.
 
     A score of exactly ``least_score`` passes. Null and blank texts fail for having too few words. Every row comes
-    back, nothing is shuffled, and columns named like the results are replaced.
+    back, nothing is shuffled, an empty table stays empty, and columns named like the results are replaced.
     """
 
     @F.arrow_udf("double")

@@ -5,28 +5,35 @@ import random
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from zlib import crc32
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from funnelwright.llm import jobs
-from funnelwright.llm.chat import format_turns
-from funnelwright.llm.chat_audit import conversation_digests
+from funnelwright.llm import jobs, mentions
+from funnelwright.llm.mentions import looks_generated
+from funnelwright.llm.personal_data import find_personal_data
+from funnelwright.llm.quality import judge_quality, train_quality_model, with_statistics
+from funnelwright.sources import workspace
 from funnelwright.sources.workspace import materialize
 from tests.llm.corpus import edited, prose, spaced_words
 from tests.llm.test_personal_data import plain_spans
-from tests.support.results import in_order, rows
+from tests.support.results import in_order, rows, values
 from tests.support.tables import frame
 
 TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 STATED = [jobs.near_duplicate_report, jobs.contamination_report, jobs.repeated_passage_report]
 STATED += [jobs.spelling_report, jobs.shared_prefix_report]
 ALL = [corpus_pipeline.run, *STATED, jobs.shard_manifest, jobs.language_report, jobs.page_texts, jobs.mix_plan]
-ALL += [jobs.personal_data_report, jobs.quality_report, jobs.toxicity_report]
+ALL += [jobs.personal_data_report, jobs.quality_report, jobs.toxicity_report, jobs.chat_report]
+
+# How the sample documents quote their made-up secrets.
+SECRET = re.compile('token = "([0-9a-f]{40})"', re.I)
 
 
 @pytest.fixture(scope="module")
@@ -90,16 +97,13 @@ def test_rows_of_nulls_are_reported_on_and_leave_the_pipeline(result, blank, job
     assert len(result(job, blank)) == (0 if job in (corpus_pipeline.run, jobs.spelling_report) else 2)
 
 
-def test_no_conversations_give_no_digests(spark, empty):
-    assert conversation_digests(format_turns(jobs.corpus_table(spark, str(empty), "conversations"))).isEmpty()
-
-
 def test_the_manifest_describes_every_document_in_even_shards(result, docs):
     manifest, sizes = result(jobs.shard_manifest), Counter()
     assert sorted(row["doc_id"] for row in manifest) == sorted(docs)
     for row in manifest:
         text = docs[row["doc_id"]]["text"].encode()
         assert (row["size"], row["text_crc32"]) == (len(text) + 16, crc32(text))
+        assert (row["law"], row["grown_shard"]) == ("bytes", None)
         sizes[row["shard"]] += row["size"]
     largest = max(row["size"] for row in manifest)
     assert all(abs(sizes[shard] - sizes.total() / 40) <= largest for shard in range(40))
@@ -120,6 +124,15 @@ def test_pages_are_reduced_to_their_articles(result, tables):
     assert {row["page_id"]: row["text"] for row in result(jobs.page_texts)} == expected
 
 
+def test_only_the_neighbours_tell_an_unmarked_notice_from_the_article(spark, tmp_path):
+    page = "<article><h1>Story {0}</h1><p>All about number {0}.</p><p>Subscribe today.</p></article>"
+    hosts = ["alone.example", *["site.example"] * 3]
+    given = [(number, f"//{host}/{number}", page.format(number)) for number, host in enumerate(hosts)]
+    frame(spark, "page_id long, url string, html string", given).write.parquet(f"{tmp_path}/pages.parquet")
+    found = rows(jobs.page_texts(spark, str(tmp_path)), "page_id", F.col("text").contains("Subscribe"), "n_shared")
+    assert found == [(0, True, 0), (1, False, 1), (2, False, 1), (3, False, 1)]
+
+
 def test_every_source_comes_within_half_a_document_of_its_target(result, docs):
     plan, taken, targets, largest = result(jobs.mix_plan), Counter(), {}, Counter()
     for row in plan:
@@ -131,10 +144,23 @@ def test_every_source_comes_within_half_a_document_of_its_target(result, docs):
     assert all(abs(taken[source] - target) <= largest[source] / 2 for source, target in targets.items())
 
 
-def test_chance_contexts_add_nothing_to_the_known_forms(result, docs):
-    spans = {doc_id: plain_spans(doc["text"]) for doc_id, doc in docs.items()}
-    expected = {doc_id: ",".join(":".join(map(str, span)) for span in own) for doc_id, own in spans.items()}
+def test_a_learned_pattern_adds_the_secrets_and_chance_contexts_add_nothing(result, docs):
+    def spans(text):
+        secrets = [("identifier", *found.span(1)) for found in SECRET.finditer(text)]
+        return sorted(plain_spans(text) + secrets, key=lambda span: span[1])
+
+    expected = {key: ",".join(":".join(map(str, span)) for span in spans(doc["text"])) for key, doc in docs.items()}
     assert {row["doc_id"]: row["spans"] for row in result(jobs.personal_data_report)} == expected
+    assert {looks_generated(secret) for doc in docs.values() for secret in SECRET.findall(doc["text"])} == {True, False}
+
+
+def test_five_seeds_alone_lead_to_all_secrets(spark, samples, monkeypatch):
+    monkeypatch.setattr(mentions, "GENERATED_FROM_CHANGES", 1000)
+    corpus = jobs.corpus_table(spark, str(samples / "sf0.1"), "documents")
+    secrets = sorted({secret for text in values(corpus, "text") for secret in SECRET.findall(text)})
+    found = find_personal_data(corpus, seeds=secrets[:5]).selectExpr("text", "inline(spans)")
+    discovered = found.where("kind = 'identifier'").selectExpr("substr(text, start + 1, end - start) AS secret")
+    assert sorted(set(values(discovered, "secret"))) == secrets and len(secrets) > 100
 
 
 def test_the_quality_verdict_agrees_with_the_labels(result, tables):
@@ -143,6 +169,27 @@ def test_the_quality_verdict_agrees_with_the_labels(result, tables):
     assert sum(row["kept"] == labels[row["doc_id"]] for row in judged) >= 0.98 * len(judged)
 
 
+def test_the_quality_verdict_agrees_with_labels_that_it_has_not_seen(spark, samples):
+    folder, held_out = str(samples / "sf0.1"), jobs.is_held_out(F.col("doc_id"))
+    measured, labels = (jobs.corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    measured = materialize(with_statistics(measured).drop("text"), "statistics")
+    judged = judge_quality(measured, train_quality_model(measured, labels.where(~held_out))).where("NOT base_failed")
+    outcomes = Counter(rows(judged.join(labels.where(held_out), "doc_id"), "quality", "kept"))
+    assert outcomes[1, True] >= 50 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
+
+
+def test_a_rerun_agrees_parts_the_copies_and_keeps_only_its_result(spark, samples, result, tmp_path, monkeypatch):
+    own, usual = spark.newSession(), workspace.shared_folder
+    own.conf.set("spark.sql.shuffle.partitions", 5)
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: str(tmp_path) if session is own else usual(session))
+    shards = corpus_pipeline.run(own, str(samples / "sf0.01"))
+    assert [folder.name.partition("-")[0] for folder in tmp_path.glob("*/*")] == ["sharding"]
+    order = rows(shards, "shard", "slot", "doc_id")
+    assert order == in_order((row["shard"], row["slot"], row["doc_id"]) for row in result(corpus_pipeline.run))
+    repeated = len(order) - len({doc_id for *_, doc_id in order})
+    assert sum(first[2] == second[2] for first, second in pairwise(order)) < repeated / 50
+
+
 def test_held_out_toxic_documents_are_found_and_clean_ones_left_alone(spark, samples):
     folder = str(samples / "sf0.1")
     scored = jobs.toxicity_report(spark, folder).where("held_out")

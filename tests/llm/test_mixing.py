@@ -89,3 +89,10 @@ def test_odd_rows_and_weights_have_defined_shares(spark):
     mix = mix_sources(frame(spark, DOCS, given), weights, F.col("size"), F.col("quality"))
     shares = rows(mix, "doc_id", "target", "copies")
     assert shares == [(None, 40, 2), (1, 40, 2), (1, 40, 2), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
+def test_copies_are_numbered_under_a_name_of_the_callers_choice(spark):
+    mixed = frame(spark, "epoch string, copies long", [("modern", 2), ("ancient", 0), ("unknown", None)])
+    assert rows(repeated_copies(mixed)) == [(0,), (1,)]
+    assert rows(repeated_copies(mixed, "pass")) == [("modern", 0), ("modern", 1)]
+    assert repeated_copies(mixed.limit(0)).isEmpty()

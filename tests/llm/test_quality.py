@@ -41,6 +41,20 @@ def test_trees_learn_an_interaction():
     assert ((forest.probability(points[3000:]) > 0.5) == labels[3000:]).mean() > 0.97
 
 
+def test_the_flat_arrays_score_like_walking_each_tree():
+    points = np.random.default_rng(2).integers(0, 9, (500, 3)).astype(float)
+    forest = fit_forest(points, (points.prod(axis=1) > 40).astype(float), [1, 0, 0], trees=8, depth=3)
+
+    def walk(tree, node, point):
+        if node >= len(forest.features[tree]):
+            return forest.leaves[tree][node - len(forest.features[tree])]
+        goes_right = point[forest.features[tree][node]] > forest.thresholds[tree][node]
+        return walk(tree, 2 * node + (2 if goes_right else 1), point)
+
+    margins = np.array([forest.prior + sum(walk(tree, 0, point) for tree in range(8)) for point in points])
+    assert np.allclose(forest.probability(points), 1 / (1 + np.exp(-margins)))
+
+
 def test_constraints_hold_even_against_the_data():
     rng = np.random.default_rng(1)
     points = rng.random((3000, 3))

@@ -2,7 +2,9 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,20 @@ def test_shards_are_sorted_gapless_and_even_although_one_key_has_a_third_of_the_
         assert abs(so_far - share * (shard + 1)) <= max(tolerance * share, 50)
 
 
+def test_the_cuts_are_those_nearest_the_ideal_ones_in_a_plain_sort(spark):
+    rng, shards = random.Random(5), 11
+    given = sorted((rng.randrange(50), row, rng.choice([1, 2, 30, 400])) for row in range(2000))
+    below = [0, *accumulate(size for *_, size in given)]
+    ideals = (Fraction(below[-1] * shard, shards) for shard in range(1, shards))
+    cuts = [min(range(len(below)), key=lambda place: abs(below[place] - ideal)) for ideal in ideals]
+    expected, filled = [], Counter()
+    for place, row in enumerate(given):
+        shard = sum(cut <= place for cut in cuts)
+        expected.append((*row, shard, filled[shard]))
+        filled[shard] += 1
+    assert rows(placed(spark, given, shards, tolerance=0), "major", "minor", "size", "shard", "slot") == expected
+
+
 def test_nulls_extremes_repeats_and_an_outsize_row_all_get_a_place(spark):
     given = [(None, None, None), (0, 0, 5), (0, 0, 5), (1, 0, -3), (2**63 - 1, 2**63 - 1, 1000)]
     assert rows(placed(spark, given, 4), "shard", "slot", "major", "key") == [
