@@ -15,7 +15,7 @@ from funnelwright.llm.jobs import corpus_table, mixed, prose_quality, sharded
 from funnelwright.llm.language import identify_language, train_language_model
 from funnelwright.llm.mixing import repeated_copies
 from funnelwright.llm.tokens import SPACED_WORD, match_count
-from funnelwright.sources.workspace import materialize
+from funnelwright.sources.workspace import Scratch, materialize
 
 # Low enough to keep a text of a word or two that several languages share.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -59,7 +59,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``shard`` and ``slot``, and bring the rows into that order.
 
-    Equal texts are ordered by id, null first. Repeated rows take consecutive slots of one shard.
+    The rows that repeat a document are placed independently of each other. Equal texts under different ids, null and
+    empty ones too, are ordered by id, null first.
     """
     return sharded(docs)
 
@@ -74,8 +75,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next.
+
+    Once it is written, everything that this run wrote before it is released, so only the last one stays.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with Scratch() as scratch:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+            scratch.release(docs)
     return docs
