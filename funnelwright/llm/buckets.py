@@ -19,6 +19,9 @@ from funnelwright.sources.workspace import materialize
 HOT_SHINGLES = 1 << 20
 HOT_FROM_SIGHTINGS = 256
 
+# Spark's driver cannot keep track of a shuffle into many more tasks than this. Beyond it, tasks take more buckets each.
+MOST_TASKS = 200_000
+
 
 def bucket_count(rows: DataFrame, items: int | None, per_bucket: int) -> int:
     """Enough buckets for each to fit in memory and for every task to get several."""
@@ -26,8 +29,8 @@ def bucket_count(rows: DataFrame, items: int | None, per_bucket: int) -> int:
 
 
 def in_buckets(rows: DataFrame, buckets: int) -> GroupedData:
-    """Group rows by ``bucket``, about two to a task however large the corpus is."""
-    return rows.repartition(ceil(buckets / 2), "bucket").groupBy("bucket")
+    """Group rows by ``bucket``, about two to a task, which works through them one at a time."""
+    return rows.repartition(min(ceil(buckets / 2), MOST_TASKS), "bucket").groupBy("bucket")
 
 
 def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
