@@ -1,8 +1,8 @@
 """Reading CSV and JSON exports record by record, so that a damaged record costs no other.
 
 Spark's CSV reader takes line breaks in fields only by reading each file in one task, and then lets a stray quote
-swallow the records after it. Here files are read as lines, in any number of splits, and only the lines of a record
-that has several are shuffled to join them. Such a record is accepted only if its lines fit together.
+swallow the records after it. Here files are read as lines, in any number of splits, and the lines of a record that has
+several are joined afterwards, if they fit together. While such records are few, no other line is shuffled.
 """
 
 from collections.abc import Sequence
@@ -21,13 +21,13 @@ FORMATS = ("csv", "json")
 _QUOTED = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED}"|[^",]*+)'
 
-# A line that ends inside a quoted field, having started a record or inside a field; and one that ends such a record.
+# A line that starts a record and ends inside a quoted field, and one that starts there and ends the record.
 _OPENS = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
-_CONTINUES = rf'\A{_QUOTED}(?:",(?:{_FIELD},)*+"{_QUOTED})?\z'
 _CLOSES = rf'\A{_QUOTED}"(?:,{_FIELD})*+\r?\z'
 
 _SPLIT = ["source_file", "split"]
 _LINE = ["source_file", "line_number"]
+_SPAN = ["source_file", "first", "last"]
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,40 +99,43 @@ def _csv_entries(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _joined(lines: DataFrame, width: int) -> DataFrame:
-    """Join the lines of each record that has line breaks in its fields.
+    """Join the lines of each record that has line breaks in its fields."""
+    text, number = F.col("text"), F.col("line_number")
+    spanned = materialize(repeated_for(_quoted_spans(lines), line_number=F.sequence("first", "last")), "spans")
+    candidates = materialize(lookup(lines, spanned, _LINE), "spanned-lines")
+    parts = materialize(candidates.join(_record_spans(candidates, width), _SPAN, "left_semi"), "record-lines")
+    whole = F.array_join(F.array_sort(F.collect_list(F.struct(number, text)))["text"], "\n")
+    joined = parts.groupBy("source_file", F.col("first").alias("line_number"))
+    single = lookup(lines, parts.select(_LINE), _LINE, "left_anti").withColumn("line_count", F.lit(1).cast("long"))
+    return single.unionByName(joined.agg(whole.alias("text"), F.count("*").alias("line_count")))
 
-    Such a record runs from one line with an odd number of quotes to the next. The lines between must fit into its
-    fields, and if it is short of fields itself, none of them may be a whole record: it is then two damaged ones.
-    """
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """Consecutive lines among those with an odd number of quotes that could be a record's ``first`` and ``last``."""
     text, number = F.col("text"), F.col("line_number")
-    in_file = Window.partitionBy("source_file").orderBy(number)
     odd = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1)
-    ends = odd.select(*_LINE, text.rlike(_OPENS).alias("opens"), F.when(text.rlike(_CLOSES), number).alias("closes"))
-    pairs = ends.withColumn("last", F.lead("closes").over(in_file)).where(F.col("opens") & F.col("last").isNotNull())
+    roles = {"first": F.when(text.rlike(_OPENS), number), "last": F.when(text.rlike(_CLOSES), number)}
+    following = F.lead("last").over(Window.partitionBy("source_file").orderBy(number))
+    return odd.select(*_LINE, *named(roles)).select("source_file", "first", following.alias("last")).dropna()
 
-    # A line may look both like an end and like a start. In a chain of those, every other pair is a record.
-    ranked = pairs.withColumn("place", F.row_number().over(in_file))
-    chain_start = F.when(~is_true(F.lag("last").over(in_file) == number), F.col("place"))
-    chained = ranked.withColumn("start", chain_start).withColumn("start", F.max("start").over(in_file))
-    spans = chained.where("(place - start) % 2 = 0").select("source_file", number.alias("first"), "last")
-    members = materialize(repeated_for(spans, line_number=F.sequence("first", "last")), "spans")
 
-    is_inner = (number > F.col("first")) & (number < F.col("last"))
-    whole = F.array_join(F.array_sort(F.collect_list(F.struct(number, text)))["text"], "\n")
-    joined = lookup(lines, members, _LINE).groupBy("source_file", "first", "last")
-    joined = joined.agg(
-        whole.alias("text"),
-        F.bool_and(~is_inner | text.rlike(_CONTINUES)).alias("fits"),
-        F.bool_or(is_true(is_inner & (F.size(_cells(text)) >= width))).alias("hides_records"),
-    )
-    is_record = F.col("fits") & (~F.col("hides_records") | (F.size(_cells(text)) >= width))
-    joined = materialize(joined.where(is_record).drop("fits", "hides_records"), "joined")
+def _record_spans(candidates: DataFrame, width: int) -> DataFrame:
+    """The spans that are one record, judged line by line so that two stray quotes gather nothing between them.
 
-    taken = materialize(repeated_for(joined, line_number=F.sequence("first", "last")).select(_LINE), "taken")
-    single = lookup(lines, taken, _LINE, "left_anti").withColumn("line_count", F.lit(1).cast("long"))
-    return single.unionByName(
-        joined.selectExpr("source_file", "first AS line_number", "text", "last - first + 1 AS line_count")
-    )
+    Every line must fit into the fields. A span that is short of fields and has a whole record inside is two damaged
+    records instead. A line may look both like an end and like a start: in a chain of those, every other span counts.
+    """
+    text, number = F.col("text"), F.col("line_number")
+    starts_inside, ends_inside = number > F.col("first"), number < F.col("last")
+    cells = F.array_size(_cells(F.concat_ws("", F.when(starts_inside, '"'), text, F.when(ends_inside, '"'))))
+    hides_record = F.bool_or(is_true(starts_inside & ends_inside & (F.array_size(_cells(text)) >= width)))
+    is_record = (F.count(cells) == F.count("*")) & (~hides_record | (F.sum(cells - 1) + 1 >= width))
+    fitting = candidates.groupBy(_SPAN).agg(is_record.alias("is_record")).where("is_record")
+
+    in_file = Window.partitionBy("source_file").orderBy("first")
+    place, is_linked = F.row_number().over(in_file), is_true(F.lag("last").over(in_file) == F.col("first"))
+    chained = fitting.withColumns({"place": place, "start": F.when(~is_linked, place)})
+    return chained.withColumn("start", F.max("start").over(in_file)).where("(place - start) % 2 = 0")
 
 
 def _cells(record: Column) -> Column:
