@@ -1,6 +1,7 @@
 """Every job against its SQL statement, on sample, corrupted and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -46,3 +47,8 @@ def test_job_returns_what_its_statement_says(runs, datasets, name, dataset):
         stated_columns, stated = stated_result(job, datasets[dataset])
         assert columns == stated_columns
         assert_same_rows(result, stated)
+
+
+def test_no_statement_goes_unused():
+    written = {path.stem for path in Path(jobs.__file__).parent.rglob("*.sql")} & set(jobs.__all__)
+    assert written == {name for name in jobs.__all__ if sql_statement(getattr(jobs, name))}
