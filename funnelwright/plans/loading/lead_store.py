@@ -19,12 +19,13 @@ def lead_store(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/lead_store", "created_month")
 
 
-def maintain_store(spark: SparkSession, table: VersionedTable, keep_versions: int = KEPT_VERSIONS) -> list[str]:
+def maintain_store(spark: SparkSession, table: VersionedTable | str, keep_versions: int = KEPT_VERSIONS) -> list[str]:
     """Merge a stored table's small files and remove what only older versions need, while deliveries continue.
 
-    A run removes only what it wrote itself. What earlier runs have left is returned, and listed under
-    ``superseded`` in the table's folder for the storage's retention tool.
+    The ``table`` may be any versioned table or its path. A run removes only what it wrote itself. What earlier runs
+    have left is returned, and listed under ``superseded`` in the table's folder for the storage's retention tool.
     """
+    table = VersionedTable(spark, table) if isinstance(table, str) else table
     table.maintain(keep_versions)
     left = table.superseded(keep_versions)
     if left:
@@ -46,14 +47,22 @@ def month_inventory(stored: DataFrame, **row_counts: Column) -> DataFrame:
 
 
 def lead_store_compaction(
-    spark: SparkSession, data: Data, *, batch: str | None = None, keep_versions: int = KEPT_VERSIONS, out: Output = None
+    spark: SparkSession,
+    data: Data,
+    *,
+    append: bool = True,
+    batch: str | None = None,
+    keep_versions: int = KEPT_VERSIONS,
+    out: Output = None,
 ) -> DataFrame:
     """Append a delivery of leads to ``lead_store`` under ``out``, then merge small files and expire old versions.
 
     All rows are kept, repeats and junk too. Name the ``batch``, and a rerun appends nothing and only finishes the
-    maintenance. Months that are compact are not touched. Returns what the store holds for each month of creation.
+    maintenance, as does a run with ``append`` off. Months that are compact are not touched. Returns what the store
+    holds for each month of creation.
     """
     table = lead_store(spark, output_folder(spark, out))
-    table.append(read_table(spark, data, "leads"), batch)
+    if append:
+        table.append(read_table(spark, data, "leads"), batch)
     maintain_store(spark, table, keep_versions)
     return month_inventory(table.read())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelwright import SchemaError, jobs
-from funnelwright.plans.loading.lead_store import lead_store
+from funnelwright.plans.loading.lead_store import lead_store, maintain_store
 from funnelwright.sources.files import Folder, OwnFiles
 from funnelwright.sources.versioned_table import KEPT_VERSIONS, VersionedTable
 from funnelwright.sources.workspace import concurrently
@@ -113,6 +113,12 @@ def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path):
     assert earlier.exists() and listing.read_text().splitlines()[0] == str(earlier.parent)
 
 
+def test_a_table_is_maintained_by_its_path_alone(spark, tmp_path, table):
+    before = rows(table.read())
+    assert len(maintain_store(spark, str(tmp_path), keep_versions=1)) == 6 + 3
+    assert rows(table.read()) == before and len(table.read().inputFiles()) == 3
+
+
 def test_a_stream_keeps_a_bounded_number_of_folders_over_fifty_batches(spark, tmp_path):
     entries = []
 
