@@ -2,8 +2,8 @@
 
 A known name is cut into one more piece than there are edits to spend, so one piece survives in any name that is near
 it, and close to its own place (Li and others, "Pass-Join", 2011). Pieces are joined on equality, and only the names
-that share one are compared. Several columns are matched one after another: what the earlier ones matched becomes part
-of the key, and what they cost narrows the search.
+that share one are compared, first by their letters alone. Several columns are matched one after another: what the
+earlier ones matched becomes part of the key, and what they cost narrows the search.
 """
 
 from collections.abc import Sequence
@@ -53,15 +53,18 @@ def edit_distance_join(
 def _matches(reached: DataFrame, known: DataFrame, on: Sequence[str], limit: int) -> DataFrame:
     """Extend matches to the last of the columns. A match comes once for each piece that the two names share."""
     name, other, matched = F.col(on[-1]), F.col(near(on[-1])), [near(earlier) for earlier in on[:-1]]
-    entries = repeated_for(known.select(*on).toDF(*map(near, on)).distinct(), piece=range(limit + 1))
-    entries = entries.select(other, _key(matched, other, F.length(other), F.lit(0), limit + 1))
+    entries = known.select(*on).toDF(*map(near, on)).distinct().withColumn("near_letters", _letters(other))
+    entries = repeated_for(entries, piece=range(limit + 1))
+    entries = entries.select(other, "near_letters", _key(matched, other, F.length(other), F.lit(0), limit + 1))
 
-    placed = reached.select("*", F.inline(_placements(limit))).where(F.col("distance") + F.col("edits") <= limit)
+    reached, allowed = reached.withColumn("letters", _letters(name)), limit - F.col("distance")
+    placed = reached.select("*", F.inline(_placements(limit))).where(F.col("edits") <= allowed)
     size = F.length(name) - F.col("surplus")
     probes = placed.where(size >= 0).select(*reached.columns, _key(matched, name, size, F.col("shift"), limit + 1))
 
+    may_be_near = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2 * allowed
     edits = F.levenshtein(name, other, limit)
-    close = _tiled_join(probes, entries).where(edits.between(0, limit - F.col("distance")))
+    close = _tiled_join(probes, entries).where(may_be_near & edits.between(0, allowed))
     return close.select(*on, *map(near, on), (F.col("distance") + edits).alias("distance"))
 
 
@@ -86,6 +89,15 @@ def _key(matched: Sequence[str], name: Column, size: Column, shift: Column, piec
     return F.xxhash64(*matched, size, "piece", F.substr(name, start + shift + 1, end - start)).alias("key")
 
 
+def _letters(name: Column) -> Column:
+    """A bit for each kind of character that a name has an odd number of. An edit flips two at most."""
+
+    def flipped(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.length(character).cast("long"), F.ascii(character) % 64))
+
+    return F.aggregate(F.split(name, ""), F.lit(0).cast("long"), flipped)
+
+
 def _tiled_join(probes: DataFrame, entries: DataFrame) -> DataFrame:
     """Join on ``key``. A crowded key's names form a grid, in which each probe meets each entry in exactly one tile."""
     sides = stacked(probes.select("key", F.lit(1).alias("across")), entries.select("key", F.lit(1).alias("down")))
