@@ -32,7 +32,8 @@ class CohortClosings(StreamJob):
 
     Time is told by the deliveries: a horizon closes once a qualified lead arrives on its ``closes_on`` day or later.
     A timer then announces it, even if the cohort itself has had no news. The state store holds what is known of each
-    person, so that nobody counts twice, and a few counters and one timer per shard of a cohort.
+    person, so that nobody counts twice, and a few counters and one timer per shard of a cohort. That state is made
+    for one list of horizons, so another list needs another ``out``.
     """
 
     name = "cohort_closings"

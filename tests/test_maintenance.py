@@ -127,14 +127,14 @@ def test_a_stream_keeps_a_bounded_number_of_folders_over_fifty_batches(spark, tm
 
         def __init__(self):
             super().__init__(spark, tmp_path)
-            self.copies = self.maintained(BatchLog(spark, self.folder, "snapshot_date"))
+            self.copies = self.maintained(BatchLog(spark, f"{self.folder}/copies", "snapshot_date"))
 
         def transform(self, rows):
             return rows
 
         def store(self, batch, batch_id):
             self.copies.log(batch, batch_id, rebalance=False)
-            entries.append(len(list(Path(self.folder).glob("*/[!.]*"))))
+            entries.append(len(list(Path(self.copies.path).glob("*/[!.]*"))))
 
         def result(self):
             return self.copies.read()

@@ -66,6 +66,10 @@ def test_a_scorecard_scans_each_fact_table_once_without_copying_rows(spark, samp
         (jobs.market_span_totals, ["leads", "spend"]),
         (jobs.country_efficiency_report, ["leads", "spend"]),
         (jobs.lead_enrichment, ["leads"]),
+        (jobs.ad_name_near_matches, ["ad_stats", "spend"]),
+        (jobs.pooled_spend_allocation, ["leads", "spend"]),
+        (jobs.scorecard_change_intervals, ["leads"]),
+        (jobs.country_analysis_run, ["ad_stats", "leads", "spend"]),
     ],
 )
 def test_a_job_scans_its_fact_tables_once(all_plans, job, tables):
