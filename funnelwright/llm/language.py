@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 
+# Some thousand characters and the rest of the last word.
+_PASSAGE = r"(?s).{1,2048}+\S{0,64}+"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -58,12 +61,15 @@ def train_language_model(
     """Build the automaton of each language, one per task, from a bounded sample of whole labelled texts.
 
     The sample is at most ``sample_rows`` distinct texts with ``model_bytes`` together, which bounds the model that
-    every task gets. They are drawn by hash and never cut, and a label with few texts leaves its room to the others.
-    Rows without a language or without a letter teach nothing, nor does a text that is longer than its language's room.
-    Repeated texts count once. Without a text to learn from, as in an empty table, the model is of no language.
+    every task gets. They are drawn by hash, and a label with few texts leaves its room to the others. A text with more
+    than an eighth of ``model_bytes`` could hardly be drawn whole, so all its passages take part instead, and a corpus
+    of books can be learned too. Rows without a language or a letter teach nothing, and repeated texts count once.
+    Without a text to learn from, as in an empty table, the model is of no language.
     """
-    labelled = docs.select(F.col(lang_col).alias("label"), F.col(text_col).alias("text"))
-    readable = labelled.where(F.col("text").rlike(_LETTER))
+    text = F.col(text_col)
+    passages = F.when(F.octet_length(text) > model_bytes / 8, F.regexp_extract_all(text, F.lit(_PASSAGE), 0))
+    offered = F.explode_outer(F.coalesce(passages, F.array(text))).alias("text")
+    readable = docs.select(F.col(lang_col).alias("label"), offered).where(F.col("text").rlike(_LETTER))
     sample = sample_texts(readable, sample_rows, F.octet_length("text"), model_bytes)
 
     def build(language: pa.Table) -> pa.Table:

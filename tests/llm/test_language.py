@@ -5,7 +5,6 @@ from math import log2
 from unittest.mock import patch
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -86,11 +85,10 @@ def test_whole_texts_decide_and_unreadable_ones_score_nothing(spark):
     assert foreign[1] in model.languages and foreign[2] < 0.1
 
 
-def test_the_model_keeps_to_its_bound_and_a_tie_goes_to_the_first_language(spark):
-    text = " ".join(prose(random.Random(1), 500))
-    labelled = [(own, lang) for own in (text, text * 3) for lang in "ba"]
-    model = train_language_model(frame(spark, LABELLED, labelled), model_bytes=3 * len(text))
-    assert model.phrase_bits == pytest.approx((log2(len(text) + 3),) * 2)
+def test_books_are_learned_within_the_bound_and_a_tie_goes_to_the_first_language(spark):
+    text = " ".join(prose(random.Random(1), 50_000))
+    model = train_language_model(frame(spark, LABELLED, [(text, "b"), (text, "a")]), model_bytes=20_000)
+    assert model.phrase_bits[0] == model.phrase_bits[1] and 7_500 < 2 ** model.phrase_bits[0] < 10_020
     [verdict] = model.predict(pa.array([text])).to_pylist()
     assert verdict["lang_pred"] == "a" and 0 < verdict["score"] <= 0.5
 
