@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from funnelwright.llm.words import Words, run_starts
+from funnelwright.llm.words import Words, offsets, run_starts
 
 # Text without full stops is cut into sentences of this many words.
 LONGEST_SENTENCE = 32
@@ -49,6 +49,14 @@ class Sentences(NamedTuple):
         lengths = np.diff(np.flatnonzero(opens), append=len(words))
         return cls(vocabulary, members & (1 << 32) - 1, run_starts(members >> 32), tokens.owners[opens], lengths)
 
+    def take(self, chosen: np.ndarray) -> "Sentences":
+        """Some of the sentences, with a vocabulary of their own."""
+        sizes = np.diff(self.starts, append=len(self.words))[chosen]
+        starts = offsets(sizes)[:-1]
+        places = np.repeat(self.starts[chosen] - starts, sizes) + np.arange(sizes.sum())
+        used, words = np.unique(self.words[places], return_inverse=True)
+        return Sentences(self.vocabulary.take(used), words, starts, self.owners[chosen], self.lengths[chosen])
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """A value or row for each word of the vocabulary, added up per sentence."""
         sizes, sums = np.diff(self.starts, append=len(self.words)), values[self.words[self.starts]]

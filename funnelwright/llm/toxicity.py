@@ -6,13 +6,13 @@ speed up kernel machines", 2001). So a sentence's margin is a sum over its words
 
 Every sentence of a clean text is a clean example. In a toxic text, those that the machine finds worst are the toxic
 ones, and are chosen anew after each fit (Andrews and others, "Support vector machines for multiple-instance learning",
-2002). Each of them is learned a second time with a character put into every word.
+2002). Each of them is learned a second time with a character put into every word. Spark does the choosing, and of the
+clean sentences passes on only the worst that lie inside the margin, since no others move the machine.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,12 @@ from funnelwright.llm.margins import fit_logistic, fit_svm, logistic
 from funnelwright.llm.samples import sample_texts
 from funnelwright.llm.sentences import LONGEST_SENTENCE, Sentences
 from funnelwright.llm.string_kernel import Landmarks
-from funnelwright.llm.tokens import match_count
 from funnelwright.llm.words import chunked, chunks, run_starts
 from funnelwright.sources.workspace import materialize, releasing
 
 # A toxic text is taken to have a toxic sentence per this many words, and at least one. They are chosen this often.
 WORDS_PER_WITNESS = 150
-FITS = 3
+FITS = 4
 
 # This share of the landmarks are harmless words that look like the others, so that the machine can tell them apart.
 LOOKALIKE_SHARE = 0.25
@@ -55,15 +54,25 @@ class ToxicityModel:
     landmarks: Landmarks
     mix: np.ndarray
     bias: float
-    odds: np.ndarray
-    _known: dict[str, float] = field(default_factory=dict, repr=False)
+    odds: np.ndarray | None = None
+    _known: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
     def probability(self, texts: pa.Array) -> np.ndarray:
-        sentences = Sentences.of(texts)
-        margins = sentences.sums(self._word_scores(sentences.vocabulary.to_pylist())) + self.bias
-        evidence = _evidence(margins, sentences.owners, sentences.lengths, len(texts))
+        evidence = self.evidence(Sentences.of(texts), len(texts))
         return logistic((evidence * self.odds[:-1]).sum(axis=1) + self.odds[-1])
 
+    def margins(self, sentences: Sentences) -> np.ndarray:
+        return sentences.sums(self._word_scores(sentences.vocabulary.to_pylist())) + self.bias
+
+    def evidence(self, sentences: Sentences, texts: int) -> np.ndarray:
+        """For each text its worst sentence's margin, and how near it comes to a toxic sentence per hundred words."""
+        margins, owners = self.margins(sentences), sentences.owners
+        worst, firsts = np.full(texts, -1.0), run_starts(owners)
+        worst[owners[firsts]] = np.maximum.reduceat(margins, firsts)
+        words = np.bincount(owners, sentences.lengths, texts) + LONGEST_SENTENCE
+        density = 100 * np.bincount(owners, np.clip(margins, 0, 1), texts) / words
+        return np.column_stack([np.arcsinh(worst), np.sqrt(np.minimum(1, density))])
+
     def _word_scores(self, words: list[str]) -> np.ndarray:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
@@ -81,14 +90,14 @@ def train_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
     sample_rows: int = 4_000,
-    sample_sentences: int = 120_000,
+    sample_bytes: int = 16 << 20,
     landmarks: int = 256,
     cost: float = 2.0,
 ) -> ToxicityModel:
     """Learn from labelled texts, which may be single sentences or whole documents. A label above 0 means toxic.
 
-    The sample is at most ``sample_rows`` whole texts with ``sample_sentences`` sentences, half of them toxic, drawn by
-    hash. Spark chooses the ``landmarks`` and works out the kernels; ``cost`` is that of a sentence inside the margin.
+    The sample is at most ``sample_rows`` whole texts with ``sample_bytes`` together, half of them toxic, drawn by hash.
+    Spark chooses the ``landmarks`` and works out the kernels; ``cost`` is that of a sentence inside the margin.
 
     Null ids, texts and labels teach nothing, repeated texts count once, and of several labels for one id the highest
     counts. Landmarks that tie are taken in code point order. Unless there are words of both kinds, as there are not in
@@ -102,8 +111,7 @@ def train_toxicity_model(
     halves = [verdicts.where(kind).orderBy(F.xxhash64("id")).limit(sample_rows // 2) for kind in ("label", "NOT label")]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"\p{L}"))
     drawn = materialize(texts.join(F.broadcast(DataFrame.union(*halves)), "id"), "labelled")
-    most_sentences = match_count(F.col("text"), r"[.!?\n]") + F.ceil(F.octet_length("text") / (2 * LONGEST_SENTENCE))
-    sample = sample_texts(drawn, sample_rows, most_sentences, sample_sentences)
+    sample = sample_texts(drawn, sample_rows, F.octet_length("text"), sample_bytes)
     sample = sample.select(F.col("label").cast("boolean").alias("toxic"), "draw", "text")
     sample = materialize(sample.repartition(_SAMPLE_TASKS), "sample")
 
@@ -111,8 +119,8 @@ def train_toxicity_model(
     if len(sizes) < 2:
         return ToxicityModel(Landmarks.of([]), np.zeros(0), -1.0, np.array([0, 0, np.log(prior / (1 - prior))]))
     chosen, suspicion = _choose_landmarks(sample, sizes[True], sizes[False], landmarks)
-    schema = "toxic boolean, draw long, lengths array<long>, plain binary, disguised binary"
-    return _fit(sample.mapInArrow(partial(_kernels, chosen), schema), chosen, suspicion, cost, prior)
+    machine = _fit_machine(sample, ToxicityModel(chosen, suspicion, 0.0), cost)
+    return replace(machine, odds=_fit_odds(sample, machine, prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -166,64 +174,58 @@ def _words_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([sentences.vocabulary.cast(pa.string()), *counts], ["word", "in_toxic", "in_clean"])
 
 
-def _kernels(landmarks: Landmarks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text a matrix of its sentences' kernels with the landmarks, and for a toxic one the same in disguise."""
-    for batch in chunked(batches):
-        sentences = Sentences.of(batch["text"])
-        padded = [f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}" for word in sentences.vocabulary.to_pylist()]
-        plain, disguised = (sentences.sums(landmarks.kernel(own)) for own in (sentences.vocabulary, pa.array(padded)))
-        texts = [slice(*ends) for ends in pairwise(np.searchsorted(sentences.owners, np.arange(len(batch) + 1)))]
-        is_toxic = batch["toxic"].to_pylist()
-        yield pa.record_batch(
-            {
-                "toxic": is_toxic,
-                "draw": batch["draw"],
-                "lengths": [sentences.lengths[own] for own in texts],
-                "plain": [plain[own].tobytes() for own in texts],
-                "disguised": [disguised[own].tobytes() if toxic else b"" for own, toxic in zip(texts, is_toxic)],
-            }
-        )
-
-
-def _fit(kernels: DataFrame, landmarks: Landmarks, guess: np.ndarray, cost: float, prior: float) -> ToxicityModel:
-    """Fit the machine and its odds. The rows are the toxic texts' sentences, the clean ones', then the disguised."""
-    toxic, lengths, rows = _collected(kernels, len(landmarks.words))
-    owners, lengths = np.repeat(np.arange(len(toxic)), list(map(len, lengths))), np.concatenate(lengths)
-    margins, suspected = rows @ guess, toxic[owners].sum()
-    ranks = np.arange(suspected) - np.searchsorted(owners, owners[:suspected])
-    is_witness = ranks < np.maximum(1, np.bincount(owners, lengths) // WORDS_PER_WITNESS)[owners[:suspected]]
-
+def _fit_machine(sample: DataFrame, model: ToxicityModel, cost: float) -> ToxicityModel:
+    """Improve a first guess by turns. The toxic examples are replaced each time, and the clean ones add up."""
+    landmarks, clean = model.landmarks, {}
     spreads, axes = np.linalg.eigh(landmarks.kernel(pa.array(landmarks.words)).astype(float))
     whitening = (axes / np.sqrt(np.maximum(spreads, 0) + _JITTER)).astype(np.float32)
-    for some in np.array_split(rows, len(rows) // len(whitening) + 1):
-        some[:] = some @ whitening
     for _ in range(FITS):
-        chosen = np.zeros(suspected)
-        chosen[np.lexsort((-margins[:suspected], owners[:suspected]))[is_witness]] = 1
-        weights, bias = fit_svm(rows, np.concatenate([chosen, np.full(len(owners) - suspected, -1), chosen]), cost)
-        margins = rows @ weights.astype(np.float32) + bias
-
-    plain = _evidence(margins[: len(owners)], owners, lengths, len(toxic))
-    disguised = _evidence(margins[len(owners) :], owners[:suspected], lengths[:suspected], toxic.sum())
+        chosen = sample.mapInArrow(partial(_examples, model), "toxic boolean, sentence long, kernels binary")
+        examples = sorted(chosen.collect())
+        toxic = [row.kernels for row in examples if row.toxic]
+        clean |= {row.sentence: row.kernels for row in examples if not row.toxic}
+        rows = np.frombuffer(b"".join([*toxic, *clean.values()]), np.float32).reshape(-1, len(whitening)) @ whitening
+        weights, bias = fit_svm(rows, np.repeat([1.0, -1.0], [2 * len(toxic), len(clean)]), cost)
+        model = ToxicityModel(landmarks, (whitening @ weights).astype(np.float32), bias)
+    return model
+
+
+def _examples(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The kernels with the landmarks of each text's worst sentences, for a toxic one followed by those in disguise."""
+    for batch in chunked(batches):
+        sentences = Sentences.of(batch["text"])
+        margins, owners = model.margins(sentences), sentences.owners
+        places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+        witnesses = np.maximum(1, np.bincount(owners, sentences.lengths) // WORDS_PER_WITNESS)
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+        worst = np.lexsort((-margins, owners))[places < witnesses[owners]]
+        worst = worst[is_toxic[worst] | (margins[worst] > -1)]
+
+        chosen = sentences.take(worst)
+        plain, disguised = (own.sums(model.landmarks.kernel(own.vocabulary)) for own in (chosen, _disguised(chosen)))
+        both = zip(plain, np.hstack([plain, disguised]))
+        kernels = pa.array((rows[toxic].tobytes() for rows, toxic in zip(both, is_toxic[worst].tolist())), pa.binary())
+        names = batch["draw"].to_numpy()[owners[worst]] + places[worst]
+        yield pa.record_batch({"toxic": is_toxic[worst], "sentence": names, "kernels": kernels})
+
+
+def _disguised(sentences: Sentences) -> Sentences:
+    padded = (f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}" for word in sentences.vocabulary.to_pylist())
+    return sentences._replace(vocabulary=pa.array(padded, pa.large_string()))
+
+
+def _fit_odds(sample: DataFrame, model: ToxicityModel, prior: float) -> np.ndarray:
+    """Fit the odds as if the sample were toxic in the proportion of all labels, and some of that in disguise."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            sentences = Sentences.of(batch["text"])
+            both = np.hstack([model.evidence(own, len(batch)) for own in (sentences, _disguised(sentences))])
+            yield pa.record_batch({"toxic": batch["toxic"], "evidence": both.tolist()})
+
+    weighed = sorted(sample.mapInArrow(weigh, "toxic boolean, evidence array<double>").collect())
+    toxic, evidence = map(np.array, zip(*weighed))
+    plain, disguised = np.hsplit(evidence, 2)
     shares = np.where(toxic, prior / toxic.mean(), (1 - prior) / (1 - toxic.mean()))
     shares = np.append(shares, DISGUISED_SHARE * shares[toxic])
-    odds = fit_logistic(np.concatenate([plain, disguised]), np.append(toxic, toxic[toxic]), shares)
-    return ToxicityModel(landmarks, (whitening @ weights).astype(np.float32), bias, odds)
-
-
-def _collected(kernels: DataFrame, width: int) -> tuple[np.ndarray, list[list[int]], np.ndarray]:
-    """Each sampled text's label and sentence lengths, toxic texts first, and all their matrices as one."""
-    table = kernels.toArrow()
-    order = np.lexsort((table["draw"].to_numpy(), ~table["toxic"].to_numpy()))
-    parts = [np.frombuffer(table[name][at].as_buffer(), np.float32) for name in ("plain", "disguised") for at in order]
-    rows = np.concatenate(parts).reshape(-1, width)
-    return table["toxic"].to_numpy()[order], table["lengths"].take(order).to_pylist(), rows
-
-
-def _evidence(margins: np.ndarray, owners: np.ndarray, lengths: np.ndarray, texts: int) -> np.ndarray:
-    """For each text its worst sentence's margin, and how near it comes to a toxic sentence per hundred words."""
-    worst, firsts = np.full(texts, -1.0), run_starts(owners)
-    worst[owners[firsts]] = np.maximum.reduceat(margins, firsts)
-    words = np.bincount(owners, lengths, texts) + LONGEST_SENTENCE
-    density = 100 * np.bincount(owners, np.clip(margins, 0, 1), texts) / words
-    return np.column_stack([np.arcsinh(worst), np.sqrt(np.minimum(1, density))])
+    return fit_logistic(np.concatenate([plain, disguised[toxic]]), np.append(toxic, toxic[toxic]), shares)
