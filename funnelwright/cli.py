@@ -61,8 +61,6 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if get_origin(kind) is UnionType:
         kind = get_args(kind)[0]
     option = {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
-    if parameter.default is parameter.empty:
-        option = {"required": True}
     if get_origin(kind) is Mapping:
         return option | {"type": partial(_read_mapping, get_args(kind)[1]), "metavar": "NAME=VALUE;..."}
     if get_origin(kind) is Sequence:

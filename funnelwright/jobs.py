@@ -83,7 +83,7 @@ from funnelwright.plans.scorecards.monthly import (
     market_spend,
     scorecard_sheet,
 )
-from funnelwright.plans.scorecards.people_index import indexed_span_people
+from funnelwright.plans.scorecards.people_index import indexed_span_totals
 from funnelwright.plans.scorecards.reruns import funnel_reports
 from funnelwright.plans.scorecards.rollups import click_to_conversion_funnel, conversion_rate_mix_shift, owner_rollup
 from funnelwright.plans.scorecards.spans import market_span_totals
@@ -151,7 +151,7 @@ __all__ = [
     "identity_count_comparison",
     "impression_share_trend",
     "incremental_funnel_refresh",
-    "indexed_span_people",
+    "indexed_span_totals",
     "input_quality_audit",
     "junk_lead_scores",
     "landing_page_decliners",

@@ -109,5 +109,5 @@ def _tiled_join(probes: DataFrame, entries: DataFrame) -> DataFrame:
         placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
         return repeated_for(placed, **{other: F.sequence(F.lit(0), F.col(other) - 1)})
 
-    tiles = tiled(entries, "down", "across").hint("shuffle_hash")
+    tiles = tiled(entries, "down", "across").hint("merge")
     return tiled(probes, "across", "down").join(tiles, ["key", "across", "down"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.columns import any_of, is_true, named
 from funnelwright.functions.numbers import total
 from funnelwright.operators.reshape import side_by_side, stacked, zero_filled
-from funnelwright.sources.dataset import Data, typed
+from funnelwright.sources.dataset import Data, as_dataset, typed
 from funnelwright.sources.schemas import SCHEMAS
 from funnelwright.sources.text_records import FORMATS, export_files, numbered_lines, records
 from funnelwright.sources.versioned_table import VersionedTable
@@ -115,16 +115,17 @@ def _receipts(lines: DataFrame, entries: DataFrame, stored: dict[str, DataFrame]
     return receipts.select("source_file", "file_format", "records", *stored)
 
 
-def spend_export_intake(
-    spark: SparkSession, data: Data, *, exports: str, file_format: str = "csv", out: Output = None
-) -> DataFrame:
-    """Load a folder of CSV or JSON spend ``exports`` into ``spend_intake`` under ``out``, and quarantine the damage.
+def spend_export_intake(spark: SparkSession, data: Data, *, file_format: str = "csv", out: Output = None) -> DataFrame:
+    """Load the CSV or JSON spend exports in the folder ``data``, and quarantine their damaged records.
 
     A record is judged by its text alone. It is a ``broken_record`` if it is cut off or otherwise malformed, and has a
     ``bad_amount`` if its cost or credited leads are no number that fits; unreadable dates and nulls are no damage.
-    Sound records are stored by month with all their text as written. The others keep their reason, file, line and raw
-    text. Files that were loaded before are skipped. Returns a receipt for every file taken in so far.
+    Under ``spend_intake`` in ``out``, sound records are stored by month with all their text as written, and the others
+    with their reason, file, line and raw text. Files that were loaded before are skipped. Returns a receipt for every
+    file taken in so far.
     """
+    if (exports := as_dataset(data).folder) is None:
+        raise ValueError("name the folder that holds the exports")
     intake = SpendIntake(spark, out)
     intake.load(exports, file_format)
     receipts = intake.receipts.read()

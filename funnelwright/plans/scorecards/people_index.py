@@ -10,9 +10,9 @@ from funnelwright.functions.columns import named
 from funnelwright.functions.numbers import total
 from funnelwright.operators.bitmaps import PersonDictionary, bitmaps, count_members, united
 from funnelwright.operators.filters import valid_leads, with_values
-from funnelwright.operators.joins import with_market
-from funnelwright.operators.reshape import fan_out, on_market_spine, repeated_for
-from funnelwright.plans.scorecards.metrics import LEAD_METRICS, lead_tests
+from funnelwright.operators.joins import with_market, with_spend_market
+from funnelwright.operators.reshape import fan_out, grid, on_market_spine, repeated_for, side_by_side
+from funnelwright.plans.scorecards.metrics import LEAD_METRICS, METRICS, lead_tests, spend_metrics
 from funnelwright.plans.scorecards.spans import in_spans, standard_spans
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.arrivals import FileLedger, checksum_of
@@ -63,7 +63,7 @@ class PeopleIndex:
         months = {str(day.replace(day=1)) for days in spans.values() for day in days}
         keys = ["span_name", "market", "metric"]
         per_market = united(in_spans(self.sets.read(months), "created_month", spans), keys)
-        people = count_members(repeated_for(per_market, market=F.array("market", F.lit(ALL_MARKETS))), keys)
+        people = count_members(_also_in_total(per_market), keys)
         metrics = {metric: total("people", where=F.col("metric") == metric) for metric in LEAD_METRICS}
         return people.groupBy("span_name", "market").agg(*named(metrics))
 
@@ -80,7 +80,11 @@ class PeopleIndex:
         return bitmaps(placed.where("is_member"), _CELL)
 
 
-def indexed_span_people(
+def _also_in_total(rows: DataFrame) -> DataFrame:
+    return repeated_for(rows, market=F.array("market", F.lit(ALL_MARKETS)))
+
+
+def indexed_span_totals(
     spark: SparkSession,
     data: Data,
     *,
@@ -89,9 +93,9 @@ def indexed_span_people(
     out: Output = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The scorecard's five counts of people over any sets of months, exactly, from stored bitmaps instead of leads.
+    """The scorecard's seven metrics over any sets of months, with people counted exactly from stored bitmaps.
 
-    Each market has the figures of ``market_span_totals``, and ``All markets`` counts a person once however many markets
+    Each market has the row of ``market_span_totals``, and ``All markets`` counts a person once however many markets
     they appear in. ``people_index`` under ``out`` is first brought up to date from the new files of the leads. With
     ``refresh`` off, or without new files, no lead is read.
     """
@@ -101,6 +105,8 @@ def indexed_span_people(
     index = PeopleIndex(spark, out, rules)
     if refresh:
         index.refresh(data)
-    markets = read_table(spark, data, "markets").select("market").union(spark.range(1).select(F.lit(ALL_MARKETS)))
-    figures = on_market_spine(markets, index.counts(spans), span_name=list(spans))
-    return figures.select("span_name", "market", *LEAD_METRICS)
+    keys, markets = ["span_name", "market"], read_table(spark, data, "markets")
+    spend = _also_in_total(with_spend_market(read_table(spark, data, "spend"), markets))
+    figures = side_by_side(keys, index.counts(spans), spend_metrics(in_spans(spend, "spend_month", spans), keys, rules))
+    spine = markets.select("market").union(grid(spark, market=[ALL_MARKETS]))
+    return on_market_spine(spine, figures, span_name=list(spans)).select(*keys, *METRICS)

@@ -173,15 +173,15 @@ EXAMPLES = [
         leads=[lead("ann", MAR, 1, product="Beta"), lead("ann", MAR, product=None, first_theme=None)],
     ),
     example(
-        jobs.indexed_span_people,
-        "span_name string, market string, qualified_leads long, qualified_conversions long, valid_leads long, "
-        "valid_conversions long, sem_conversions long",
-        ("julys", "Italy", 2, 1, 3, 2, 0),
-        ("julys", "Rest Of Europe", 1, 1, 1, 1, 1),
-        ("julys", "Empty", 0, 0, 0, 0, 0),
-        ("julys", "All markets", 2, 2, 3, 2, 1),
+        jobs.indexed_span_totals,
+        f"span_name string, market string, {FIGURES}",
+        ("julys", "Italy", 2, 1, 3, 2, 1096, 3, 0),
+        ("julys", "Rest Of Europe", 1, 1, 1, 1, 1, 1, 1),
+        ("julys", "Empty", 0, 0, 0, 0, 0, 0, 0),
+        ("julys", "All markets", 2, 2, 3, 2, 1096, 4, 1),
         where="span_name = 'julys'",
         leads=[*JULY_LEADS, lead("bo", LAST_JULY), lead("ann", LAST_JULY, lag=1, country="Malta")],
+        spend=[*JULY_SPEND, spend("0.5", spend_key="Region - Europe")],
     ),
     example(
         jobs.scorecard_change_intervals,

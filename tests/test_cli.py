@@ -19,12 +19,6 @@ def test_every_job_has_a_command_with_help(capsys):
     assert "market_scorecard" in parser.format_help()
 
 
-def test_an_argument_without_a_default_must_be_given(capsys):
-    with pytest.raises(SystemExit):
-        build_parser().parse_args(["spend_export_intake"])
-    assert "required: --exports" in capsys.readouterr().err
-
-
 def test_options_follow_the_types_of_the_job():
     parse = build_parser().parse_args
     scorecard = parse(["market_scorecard", "--month", "2026-03", "--no-ytd", "--out", "reports"])

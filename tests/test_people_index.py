@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from funnelwright import Dataset, Rules, jobs
 from funnelwright.operators.bitmaps import PersonDictionary, bitmaps, count_members
-from funnelwright.plans.scorecards.metrics import LEAD_METRICS
 from funnelwright.plans.scorecards.people_index import ALL_MARKETS, PeopleIndex
 from funnelwright.sources.dataset import read_table
 from funnelwright.sources.versioned_table import VersionedTable
@@ -63,10 +62,10 @@ def test_an_index_built_in_parts_answers_without_leads_what_a_recount_gives(spar
     for part in range(2):
         data = deliver(part, leads[part::2] + leads[:50])
         PeopleIndex(spark, tmp_path).refresh(data)
-    without_leads = Dataset(tables={"markets": read_table(spark, data, "markets")})
-    answered = jobs.indexed_span_people(spark, without_leads, refresh=False, out=tmp_path)
+    without_leads = Dataset(tables={table: read_table(spark, data, table) for table in ("markets", "spend")})
+    answered = jobs.indexed_span_totals(spark, without_leads, refresh=False, out=tmp_path)
     recounted = jobs.market_span_totals(spark, data)
-    assert rows(answered.where(F.col("market") != ALL_MARKETS)) == rows(recounted, "span_name", "market", *LEAD_METRICS)
+    assert rows(answered.where(F.col("market") != ALL_MARKETS)) == rows(recounted)
 
 
 def test_a_refresh_rewrites_only_its_months_and_survives_a_stop(spark, tmp_path, deliver, monkeypatch):

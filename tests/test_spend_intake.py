@@ -73,7 +73,7 @@ def test_damaged_csv_records_cost_no_neighbour(spark, tmp_path, export):
     ]
     text = "".join(f"{record}\n{plain}\n\n" for record, _ in damaged) + f"{quoted}\n"
     exports = export("spend.csv", text.encode() + plain.replace("Italy", "Itàly").encode("latin-1"))
-    receipts = jobs.spend_export_intake(spark, "", exports=exports, out=tmp_path)
+    receipts = jobs.spend_export_intake(spark, exports, out=tmp_path)
     assert rows(receipts, "records", "loaded", "quarantined") == [(16, 8, 8)]
 
     intake = SpendIntake(spark, tmp_path)
