@@ -13,7 +13,7 @@ import pickle
 from bisect import bisect_left, bisect_right
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import chain, groupby, islice, repeat, starmap
 from operator import lshift
 from typing import NamedTuple
@@ -30,6 +30,10 @@ from funnelwright.llm.words import chunks
 # A page is compared with this many pages on either side of it.
 REACH = 2
 
+# Before a line is deleted from a marked article, this share of the pages this far on either side must have it too.
+SIGHT = 8
+TEMPLATE_SHARE = 0.8
+
 # A neighbour that has this share of a page's text is another copy of it, not another use of its template.
 COPY_SHARE = 0.9
 
@@ -105,11 +109,13 @@ def common_lines(own: Sequence, other: Sequence) -> set[int]:
     return {rows[row] for row in _aligned([masks[own[place]] for place in rows], len(columns))}
 
 
-def own_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> Extract:
+def own_lines(
+    lines: Sequence[Line], neighbours: Iterable[Sequence[Line]], in_sight: Sequence[Sequence[Line]] = ()
+) -> Extract:
     """Delete the lines that a page shares with its neighbours, and then what lies apart from its body.
 
     Two articles may quote the same sentence, so among the body's own text a line is only template if every neighbour
-    has it. In a marked article that takes at least two neighbours.
+    has it. In a marked article that takes at least two neighbours, and most of the host's pages ``in_sight``.
     """
     templates = _templates(lines, neighbours)
     votes = Counter(chain(*templates))
@@ -119,8 +125,16 @@ def own_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> Ex
         return Extract([], len(lines) - len(own))
 
     boxes = {body.box, *(line.box for line in own if body.article and line.article == body.article)}
-    in_body = max(len(templates), 2 if body.article else 1)
-    left = {place: line for place, line in enumerate(lines) if votes[place] < (in_body if line.box in boxes else 1)}
+    sightings = cache(lambda: Counter(text for page in in_sight for text in {line.text for line in page}))
+
+    def is_template(line: Line, shared_with: int) -> bool:
+        if line.box not in boxes:
+            return shared_with > 0
+        if shared_with < max(len(templates), 2 if body.article else 1):
+            return False
+        return not body.article or sightings()[line.text] >= TEMPLATE_SHARE * len(in_sight)
+
+    left = {place: line for place, line in enumerate(lines) if not is_template(line, votes[place])}
     content = {place: line for place, line in left.items() if line.zone == body.zone and not _is_furniture(line, body)}
     return Extract(_around_body(content, body), len(lines) - len(left))
 
@@ -229,17 +243,17 @@ def _cut_into_stretches(keys: DataFrame) -> _Stretches:
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordered = (key for batch in batches for key in batch["key"].to_pylist())
-        if head := list(islice(ordered, REACH)):
-            yield pa.record_batch({"ends": [head + list(deque(ordered, REACH))]})
+        if head := list(islice(ordered, SIGHT)):
+            yield pa.record_batch({"ends": [head + list(deque(ordered, SIGHT))]})
 
     parts = keys.repartitionByRange(task_count(keys), "key").sortWithinPartitions("key")
     found = sorted([bytes(key) for key in row.ends] for row in parts.mapInArrow(ends, "ends array<binary>").collect())
     near_ends, stretches, start = list(chain(*found)), _Stretches([], [], []), 0
     for own in found:
         stretches.firsts.append(own[0])
-        stretches.lows.append(near_ends[max(0, start - REACH)])
+        stretches.lows.append(near_ends[max(0, start - SIGHT)])
         start += len(own)
-        stretches.highs.append(near_ends[min(len(near_ends), start + REACH) - 1])
+        stretches.highs.append(near_ends[min(len(near_ends), start + SIGHT) - 1])
     return stretches
 
 
@@ -278,13 +292,14 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_main_text(pages: Iterator[_Page]) -> Iterator[dict]:
-    nearby = deque(repeat(None, 2 * REACH), 2 * REACH + 1)
-    for arriving in chain(pages, repeat(None, REACH)):
+    nearby = deque(repeat(None, 2 * SIGHT), 2 * SIGHT + 1)
+    for arriving in chain(pages, repeat(None, SIGHT)):
         nearby.append(arriving)
-        page = nearby[REACH]
+        page = nearby[SIGHT]
         if page and page.row["is_own"]:
-            host = page.row["host"]
-            neighbours = [other.lines for other in nearby if other and other is not page and other.row["host"] == host]
-            kept, shared = own_lines(page.lines, neighbours if host else [])
+            others = ((at, other) for at, other in enumerate(nearby, -SIGHT) if at and other and other.row["host"])
+            in_sight = {at: other.lines for at, other in others if other.row["host"] == page.row["host"]}
+            neighbours = [lines for at, lines in in_sight.items() if abs(at) <= REACH]
+            kept, shared = own_lines(page.lines, neighbours, list(in_sight.values()))
             counts = {"n_shared": shared, "n_set_apart": len(page.lines) - len(kept) - shared}
             yield page.row | counts | {"text": " ".join(line.text for line in kept)}

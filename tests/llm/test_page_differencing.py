@@ -162,6 +162,16 @@ def test_copies_of_an_article_among_changing_furniture_keep_it():
     assert main_text(*(page.format(f"Offer number {number} of the day") for number in range(4))) == "Title Short."
 
 
+def test_a_sentence_that_only_the_nearest_articles_quote_is_no_template(spark):
+    pages, expected = [], []
+    for number in range(30):
+        own = [f"Story {number} is told here at some length.", *["A well-known saying."] * (10 <= number < 17)]
+        paragraphs = "".join(f"<p>{line}" for line in [*own, "Subscribe today."])
+        pages.append((number, f"//site.example/{number:02}", f"<article>{paragraphs}</article>"))
+        expected.append((number, " ".join(own)))
+    assert rows(extract_main_text(frame(spark, PAGES, pages)), "page_id", "text") == expected
+
+
 def test_pages_without_telling_markup_equal_pairing_aligning_and_deleting(spark):
     def aligned(own, other):
         @cache
