@@ -88,7 +88,8 @@ def test_labelled_sentences_or_documents_teach_insults_in_disguises_never_seen(s
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (400, None)], clashing="label id draw toxic")
     model = train_toxicity_model(docs, frame(spark, LABELS, labels), landmarks=32)
 
-    disguised = ["NITWIT", "n.i.t.w.i.t", "n i t w i t", "block*head", "bloockhead", "numbxskull", "numskull", "dimmwit"]
+    disguised = ["NITWIT", "n.i.t.w.i.t", "n i t w i t", "block*head", "bloockhead", "numbxskull"]
+    disguised += ["numskull", "dimmwit"]
     toxic = [text_with(rng, 5, word) for word in disguised] + [text_with(rng, 5_000) + " you nitwit"]
     clean = [text_with(rng, 5, word) for word in ("", "closer", "block")] + [text_with(rng, 5_000), *ODD_TEXTS]
     judged = documents(spark, [(1, text) for text in toxic] + [(None, text) for text in clean * 2], "score row")
