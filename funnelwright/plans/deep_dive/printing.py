@@ -1,4 +1,4 @@
-"""A country's analysis as a Markdown document. Spark writes its lines, so no table passes through the driver."""
+"""A country's analysis as a Markdown document. Spark writes its lines, so no table is collected."""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple

@@ -17,7 +17,8 @@ class BrokenRules(ValueError):
     """Rows that were about to be published break rules. ``counts`` says how many break each."""
 
     def __init__(self, part: str, counts: Mapping[str, int]) -> None:
-        super().__init__(f"{part} is not published: " + "; ".join(f"{n} rows break '{rule}'" for rule, n in counts.items()))
+        breaches = "; ".join(f"{count} rows break '{rule}'" for rule, count in counts.items())
+        super().__init__(f"{part} is not published: {breaches}")
         self.counts = dict(counts)
 
 

@@ -97,8 +97,8 @@ def test_damaged_json_records(spark, tmp_path, export):
 
 def test_a_header_gives_the_order_of_its_own_file(spark, tmp_path, export):
     row = spend("12.50")
-    reordered = "\ufeff" + csv_record(["note", *map(str.upper, NAMES[::-1])]) + csv_record(["", *list(row.values())[::-1]])
-    export("reordered.csv.gz", gzip.compress(reordered.encode()))
+    reordered = csv_record(["note", *map(str.upper, NAMES[::-1])]) + csv_record(["", *list(row.values())[::-1]])
+    export("reordered.csv.gz", gzip.compress(reordered.encode("utf-8-sig")))
     export("lacking.csv", csv_record([*NAMES[:-1], "cost_eur"]) + csv_record(row.values()))
     intake = SpendIntake(spark, tmp_path)
     intake.load(export("bare.csv", csv_record(row.values())), "csv")
