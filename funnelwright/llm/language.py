@@ -90,10 +90,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     ``und`` with score 0, as is every text under a model of no language. Every row comes back, repeated ones too,
     nothing is shuffled, an empty table stays empty, and columns named like the results are replaced.
     """
+    # A worker keeps a broadcast from task to task, so it lays out the automata's tables only once.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.predict(texts[part]) for part in chunks(texts)])
+        return pa.concat_arrays([shared.value.predict(texts[part]) for part in chunks(texts)])
 
     judged = wrapped(docs, verdict=predict(text_col))
     return unwrapped(judged, lang_pred=F.col("verdict.lang_pred"), score=F.col("verdict.score"))
