@@ -167,12 +167,13 @@ def test_only_people_about_whom_a_batch_has_news_are_written(spark, tmp_path, jo
 
 
 @pytest.fixture
-def partitions_read(monkeypatch):
-    """The partitions that are read from each table, by the table's name."""
+def partitions_read(monkeypatch, tmp_path):
+    """The partitions that are read from each of this test's tables, by name. Other tests' streams may still run."""
     read, noted = VersionedTable.read, defaultdict(set)
 
     def noting(table, partitions=None):
-        noted[table.path.rpartition("/")[2]].update(table.folders() if partitions is None else partitions)
+        if table.path.startswith(f"{tmp_path}/"):
+            noted[table.path.rpartition("/")[2]].update(table.folders() if partitions is None else partitions)
         return read(table, partitions)
 
     monkeypatch.setattr(VersionedTable, "read", noting)
