@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
+# A sieve has at most this many 64-bit words, which with their numbers fill the broadcast limit.
+SIEVE_WORDS = BROADCAST_LIMIT_BYTES // 16
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the sizes of the files behind the rows show that they can be broadcast. Unknown is not small."""
@@ -24,6 +27,20 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return rows.join(dimension.hint("broadcast" if is_small(dimension) else "rebalance"), keys, how)
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that may have one of the keys and those that surely have none.
+
+    Any number of keys is hashed into a bitmap of bounded size. The fuller that is, the more other rows join the first
+    part: about 3 % for a million keys. Rows with equal keys stay together, and null is a key that matches only itself.
+    """
+    hashed = F.xxhash64(on)
+    word = F.when(F.col(on).isNull(), -1).otherwise(F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")).hint("broadcast")
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
 def with_market(leads: DataFrame, country_market: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``market`` listed for exactly the lead's country. By default other leads drop out."""
     return lookup(leads, country_market.select("country", "market"), "country", how)

@@ -19,15 +19,17 @@ def latest_rows(leads: DataFrame, columns: Sequence[str], where: Column | None =
     return records.where(F.col("_row").isNotNull()).select("lead_id", "_row.*")
 
 
-def current_records(deliveries: DataFrame) -> DataFrame:
+def current_records(deliveries: DataFrame, agreeing: Sequence[str] = ()) -> DataFrame:
     """Each record's last delivery with all its columns, and when the record was ``first_loaded_at``.
 
     The result can be fed back in together with further deliveries, in any order and any number of times.
+    ``agreeing`` names columns in which no record's deliveries differ. Deliveries that are partitioned by those and
+    ``lead_id`` are not shuffled again.
     """
     known = "first_loaded_at" in deliveries.columns
     first_seen = F.least("first_loaded_at", "loaded_at") if known else F.col("loaded_at")
     columns = [name for name in deliveries.columns if name not in ("lead_id", "first_loaded_at")]
-    records = deliveries.groupBy("lead_id").agg(
+    records = deliveries.groupBy(*agreeing, "lead_id").agg(
         F.max_by(F.struct(*columns), "loaded_at").alias("_row"), F.min(first_seen).alias("first_loaded_at")
     )
     return records.select("lead_id", "_row.*", "first_loaded_at")

@@ -9,13 +9,19 @@ from funnelwright.functions.numbers import wide_integer
 from funnelwright.months import shift
 from funnelwright.operators.filters import qualified_leads, with_values
 from funnelwright.operators.funnel import funnel
-from funnelwright.operators.joins import lookup, with_market
+from funnelwright.operators.joins import lookup, sift, with_market
 from funnelwright.operators.records import current_records
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.arrivals import Arrival, FileLedger, checksum_of
 from funnelwright.sources.dataset import Data, read_table
-from funnelwright.sources.versioned_table import VersionedTable
-from funnelwright.sources.workspace import Output, materialize, output_folder
+from funnelwright.sources.versioned_table import UNDATED, VersionedTable
+from funnelwright.sources.workspace import Output, materialize, output_folder, releasing
+
+# A record with more deliveries than this in one batch is reduced before it is shuffled.
+MANY_DELIVERIES = 1000
+
+# Stands for a missing date among day numbers, which have 32 bits.
+_NO_DAY = 1 << 32
 
 
 def _moment(value: date) -> Column:
@@ -27,23 +33,51 @@ def current_leads_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/current_leads", "created_date")
 
 
+def _irregular_ids(deliveries: DataFrame) -> DataFrame:
+    """The records whose deliveries disagree on the day of creation, or are too many to send to one task."""
+    day = F.coalesce(F.unix_date("created_date"), F.lit(_NO_DAY))
+    is_irregular = (F.min(day) != F.max(day)) | (F.count("*") > MANY_DELIVERIES)
+    return deliveries.groupBy("lead_id").agg(is_irregular.alias("irregular")).where("irregular").select("lead_id")
+
+
+def _records_by_day(deliveries: DataFrame) -> DataFrame:
+    """The current records of regular deliveries. One shuffle both unites a record's rows and arranges the months."""
+    return current_records(deliveries.repartitionByRange("created_date", "lead_id"), agreeing=["created_date"])
+
+
+def _touched(table: VersionedTable, batch: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The ids of a batch that are stored already, and the months that it changes."""
+    # A record without any arrival time has no last delivery to take its date from.
+    filed_in = F.when(F.col("loaded_at").isNotNull(), table.partition).otherwise(UNDATED)
+    lowest, highest, entered = batch.agg(F.min("lead_id"), F.max("lead_id"), F.collect_set(filed_in)).first()
+    in_range = table.read().where(F.col("lead_id").between(lowest, highest))
+    matches = lookup(in_range, batch.select("lead_id"), "lead_id", "left_semi")
+    known = materialize(matches.select("lead_id", table.partition.alias("month")), "known")
+    # A correction can move a record to another month, so the month it leaves is rewritten as well.
+    left = {month for (month,) in known.select("month").distinct().collect()}
+    return known.select("lead_id"), left.union(entered)
+
+
+@releasing
 def upsert_leads(table: VersionedTable, deliveries: DataFrame) -> None:
     """Merge deliveries into the table of current records. Order and repetition do not matter.
 
-    The deliveries are read once and meet only the stored records with their ids. The other records of the months
-    that change are copied without a shuffle.
+    The deliveries are read once, and ids and dates alone show which records are stored already or irregular. Those
+    are merged by id and then arranged by month. The other deliveries are shuffled once, and the other records of the
+    months that change are copied without a shuffle.
     """
+    batch = materialize(deliveries, "deliveries")
     if not table.exists():
-        table.replace(current_records(deliveries))
+        irregular, new = sift(batch, _irregular_ids(batch), "lead_id")
+        table.replace(current_records(irregular), carried=_records_by_day(new))
         return
-    batch = materialize(current_records(deliveries), "deliveries")
-    ids = batch.select("lead_id")
-    in_range = F.col("lead_id").between(*ids.agg(F.min("lead_id"), F.max("lead_id")).first())
-    replaced = materialize(lookup(table.read().where(in_range), ids, "lead_id", "left_semi"), "replaced")
-    # A correction can move a record to another month, so the month it leaves is rewritten as well.
-    versions = batch.unionByName(replaced)
-    months = table.partitions_in(versions)
-    table.replace(current_records(versions), months, carried=lookup(table.read(months), ids, "lead_id", "left_anti"))
+    known, months = _touched(table, batch)
+    revisions, new = sift(batch, known.unionByName(_irregular_ids(batch)), "lead_id")
+    revised, kept = sift(table.read(months), known, "lead_id")
+    if "first_loaded_at" not in revisions.columns:
+        revisions = revisions.withColumn("first_loaded_at", F.col("loaded_at"))
+    merged = current_records(revisions.unionByName(revised))
+    table.replace(merged, months, carried=_records_by_day(new).unionByName(kept))
 
 
 def lead_upsert(

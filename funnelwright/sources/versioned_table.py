@@ -101,7 +101,7 @@ class VersionedTable:
     ) -> None:
         """Make ``rows`` the whole content of their partitions, and empty any of ``partitions`` that they lack.
 
-        ``carried`` are stored rows that stay beside them. They are already arranged and are not shuffled.
+        ``carried`` go beside them, such as stored rows that stay. They are already arranged and are not shuffled.
         """
 
         def replaced(version: Version) -> Version:

@@ -82,6 +82,15 @@ def test_every_upsert_batch_scans_its_source_once(all_plans, tmp_path):
     assert [len(scans(all_plans(jobs.lead_upsert, out=tmp_path), "leads")) for _ in range(2)] == [1, 1]
 
 
+def test_an_upsert_too_large_to_broadcast_shuffles_no_whole_row_for_a_join(all_plans, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    data = write_tables(tmp_path / "data", leads=[lead("ann"), lead("bo")])
+    text = "".join(all_plans(jobs.lead_upsert, data, out=tmp_path) for _ in range(2))
+    shuffled = [step for step in text.split("== Physical Plan ==") if re.search("SortMergeJoin|ShuffledHashJoin", step)]
+    assert ["email" in step for step in shuffled] == [False]
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [(jobs.click_to_conversion_funnel, "ad_stats"), (jobs.top_keywords, "keyword_stats")]
 )
