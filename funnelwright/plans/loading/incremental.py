@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import named
 from funnelwright.functions.numbers import wide_integer
 from funnelwright.months import shift
 from funnelwright.operators.filters import qualified_leads, with_values
@@ -45,17 +46,20 @@ def _records_by_day(deliveries: DataFrame) -> DataFrame:
     return current_records(deliveries.repartitionByRange("created_date", "lead_id"), agreeing=["created_date"])
 
 
-def _touched(table: VersionedTable, batch: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The ids of a batch that are stored already, and the months that it changes."""
+def _staged(table: VersionedTable, deliveries: DataFrame) -> tuple[DataFrame, Column, set[str]]:
+    """The deliveries as a working table, a test for the range of their ids, and the months that they enter."""
     # A record without any arrival time has no last delivery to take its date from.
     filed_in = F.when(F.col("loaded_at").isNotNull(), table.partition).otherwise(UNDATED)
-    lowest, highest, entered = batch.agg(F.min("lead_id"), F.max("lead_id"), F.collect_set(filed_in)).first()
-    in_range = table.read().where(F.col("lead_id").between(lowest, highest))
-    matches = lookup(in_range, batch.select("lead_id"), "lead_id", "left_semi")
-    known = materialize(matches.select("lead_id", table.partition.alias("month")), "known")
-    # A correction can move a record to another month, so the month it leaves is rewritten as well.
-    left = {month for (month,) in known.select("month").distinct().collect()}
-    return known.select("lead_id"), left.union(entered)
+    figures = {"lowest": F.min("lead_id"), "highest": F.max("lead_id"), "months": F.collect_set(filed_in)}
+    batch = materialize(deliveries.observe(noted := Observation(), *named(figures)), "deliveries")
+    return batch, F.col("lead_id").between(noted.get["lowest"], noted.get["highest"]), set(noted.get["months"])
+
+
+def _touched(table: VersionedTable, batch: DataFrame, in_range: Column) -> tuple[DataFrame, set[str]]:
+    """The ids of a batch that are stored already, and the months in which they are."""
+    matches = lookup(table.read().where(in_range), batch.select("lead_id"), "lead_id", "left_semi")
+    matches = matches.observe(noted := Observation(), F.collect_set(table.partition).alias("months"))
+    return materialize(matches.select("lead_id"), "known"), set(noted.get["months"])
 
 
 @releasing
@@ -64,20 +68,23 @@ def upsert_leads(table: VersionedTable, deliveries: DataFrame) -> None:
 
     The deliveries are read once, and ids and dates alone show which records are stored already or irregular. Those
     are merged by id and then arranged by month. The other deliveries are shuffled once, and the other records of the
-    months that change are copied without a shuffle.
+    months that change are copied without a shuffle. Only months that hold a stored id are searched for its record.
     """
-    batch = materialize(deliveries, "deliveries")
     if not table.exists():
+        batch = materialize(deliveries, "deliveries")
         irregular, new = sift(batch, _irregular_ids(batch), "lead_id")
         table.replace(current_records(irregular), carried=_records_by_day(new))
         return
-    known, months = _touched(table, batch)
+    batch, in_range, entered = _staged(table, deliveries)
+    known, left = _touched(table, batch, in_range)
     revisions, new = sift(batch, known.unionByName(_irregular_ids(batch)), "lead_id")
-    revised, kept = sift(table.read(months), known, "lead_id")
+    revised, kept = sift(table.read(left), known, "lead_id")
     if "first_loaded_at" not in revisions.columns:
         revisions = revisions.withColumn("first_loaded_at", F.col("loaded_at"))
     merged = current_records(revisions.unionByName(revised))
-    table.replace(merged, months, carried=_records_by_day(new).unionByName(kept))
+    # A correction can move a record to another month, so the month it leaves is rewritten as well.
+    carried = _records_by_day(new).unionByName(kept).unionByName(table.read(entered - left))
+    table.replace(merged, entered | left, carried=carried)
 
 
 def lead_upsert(

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import any_of, is_true, named
+from funnelwright.functions.columns import any_of, is_true
 from funnelwright.functions.numbers import total
 from funnelwright.operators.reshape import side_by_side, stacked, zero_filled
 from funnelwright.sources.dataset import Data, as_dataset, typed
@@ -77,19 +77,22 @@ class SpendIntake:
             return
         in_batch = F.col("batch_id") == batch["id"]
         files = self._claims.read().where(in_batch)
-        lines = numbered_lines(self._spark, batch["exports"], files)
+        lines, line_counts = numbered_lines(self._spark, batch["exports"], files)
         entries = _judged(records(lines, batch["format"], _COLUMNS.names))
         entries = materialize(entries.withColumn("file_format", F.lit(batch["format"])), "records")
+        # Most entries are a sound record on one line. The quarantine and the receipts need only the others.
+        is_unusual = ~F.col("outcome").eqNullSafe(LOADED) | (F.col("line_count") > 1)
+        unusual = materialize(entries.where(is_unusual).drop(*_COLUMNS.names), "unusual-records")
 
         sound = entries.where(F.col("outcome") == LOADED).select(*_COLUMNS.names, *_ORIGIN)
-        damaged = entries.where(F.col("outcome") != LOADED).selectExpr(*_ORIGIN, "outcome AS reason", "raw_text")
+        damaged = unusual.where(F.col("outcome") != LOADED).selectExpr(*_ORIGIN, "outcome AS reason", "raw_text")
         concurrently(
             self._spark,
             lambda: self.loaded.log(typed(sound, "spend", keep=_ORIGIN), batch["id"]),
             lambda: self.quarantine.log(damaged, batch["id"]),
         )
         stored = {"loaded": self.loaded.read().where(in_batch), "quarantined": self.quarantine.read().where(in_batch)}
-        self.receipts.log(_receipts(lines, entries, stored), batch["id"])
+        self.receipts.log(_receipts(line_counts, unusual, stored, batch["format"]), batch["id"])
 
 
 def _judged(entries: DataFrame) -> DataFrame:
@@ -103,16 +106,21 @@ def _judged(entries: DataFrame) -> DataFrame:
     return judged.withColumn("raw_text", raw_text).drop("fields", "text")
 
 
-def _receipts(lines: DataFrame, entries: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """Per file what was read and what is stored. Raises unless every line is in an entry and every record stored."""
-    read = {"file_format": F.max("file_format"), "records": F.count_if("is_record"), "covered": total("line_count")}
-    counted = {"lines": lines, **stored}
-    counts = (rows.groupBy("source_file").agg(F.count("*").alias(name)) for name, rows in counted.items())
-    figures = side_by_side(["source_file"], entries.groupBy("source_file").agg(*named(read)), *counts)
-    receipts = materialize(zero_filled(figures, ["lines", "records", "covered", *stored]), "receipts")
-    if wrong := receipts.where("lines <> covered OR records <> loaded + quarantined").first():
+def _receipts(line_counts: DataFrame, unusual: DataFrame, stored: dict[str, DataFrame], file_format: str) -> DataFrame:
+    """Per file what was read and what is stored. Raises unless every line is in an entry and every record stored.
+
+    Each line starts a record, unless an ``unusual`` entry shows that it is blank, a header or a record's further line.
+    """
+    others = unusual.groupBy("source_file").agg((total("line_count") - F.count_if("is_record")).alias("other_lines"))
+    counts = (rows.groupBy("source_file").agg(F.count("*").alias(name)) for name, rows in stored.items())
+    figures = side_by_side(["source_file"], line_counts, others, *counts)
+    figures = zero_filled(figures, ["lines", "other_lines", *stored])
+    read = (F.col("lines") - F.col("other_lines")).alias("records")
+    receipts = figures.select("source_file", F.lit(file_format).alias("file_format"), read, *stored)
+    receipts = materialize(receipts, "receipts")
+    if wrong := receipts.where("records <> loaded + quarantined").first():
         raise UnaccountedRecords(f"the records of an export do not add up: {wrong.asDict()}")
-    return receipts.select("source_file", "file_format", "records", *stored)
+    return receipts
 
 
 def spend_export_intake(spark: SparkSession, data: Data, *, file_format: str = "csv", out: Output = None) -> DataFrame:

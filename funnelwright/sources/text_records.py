@@ -38,8 +38,11 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def numbered_lines(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """The ``text`` and ``line_number``, from 1, of each line of some of the ``export_files`` of a folder."""
+def numbered_lines(spark: SparkSession, folder: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``text`` and ``line_number``, from 1, of each line of some of the ``export_files`` of a folder.
+
+    The second table has each file's number of ``lines``, which the numbering has counted anyway.
+    """
     oldest = F.timestamp_micros(F.lit(files.agg(F.min("changed_at")).first()[0]).cast("long"))
     # A test of the time of change skips older files without opening them.
     recent = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(
@@ -51,8 +54,10 @@ def numbered_lines(spark: SparkSession, folder: str, files: DataFrame) -> DataFr
 
     splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     offset = F.sum("size").over(Window.partitionBy("source_file").orderBy("split")) - F.col("last")
-    placed = lookup(lines, materialize(splits.select(*_SPLIT, offset.alias("offset")), "splits"), _SPLIT)
-    return placed.select("source_file", (F.col("serial") + F.col("offset")).alias("line_number"), "text")
+    splits = materialize(splits.select(*_SPLIT, "size", offset.alias("offset")), "splits")
+    placed = lookup(lines, splits.drop("size"), _SPLIT)
+    numbered = placed.select("source_file", (F.col("serial") + F.col("offset")).alias("line_number"), "text")
+    return numbered, splits.groupBy("source_file").agg(F.sum("size").alias("lines"))
 
 
 def records(lines: DataFrame, file_format: str, names: Sequence[str]) -> DataFrame:
@@ -82,26 +87,47 @@ def _json_entries(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _csv_entries(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """A header gives a file's order of columns; without one it is that of ``names``. Only an unquoted blank is null."""
-    wanted, header, cells = F.lit(list(names)), F.col("header"), F.col("cells")
-    titles = F.transform(_cells(F.col("text")), lambda cell: F.lower(F.trim(_unquoted(cell))))
-    firsts = lines.where(F.col("line_number") == 1).select("source_file", titles.alias("header"))
-    headers = materialize(firsts.where(2 * F.size(F.array_intersect(header, wanted)) > len(names)), "headers")
-    headed = lookup(_joined(lines, len(names)), headers, "source_file", "left").withColumns(
-        {
-            "is_header": header.isNotNull() & (F.col("line_number") == 1),
-            "header": F.coalesce(header, wanted),
-            "cells": _cells(F.col("text")),
-        }
+    width, cells = F.col("width"), F.col("cells")
+    landmarks = materialize(_landmarks(lines), "landmarks")
+    headers = materialize(_headers(landmarks, names), "headers")
+    headed = lookup(_joined(lines, landmarks, len(names)), headers, "source_file", "left").withColumns(
+        {"is_header": width.isNotNull() & (F.col("line_number") == 1), "cells": _cells(F.col("text"))}
     )
-    is_sound = (F.size(cells) == F.size(header)) & (F.size(F.array_except(wanted, header)) == 0)
-    fields = {name: _unquoted(F.get(cells, (F.array_position(header, name) - 1).cast("int"))) for name in names}
+    is_sound = (F.size(cells) == F.coalesce(width, F.lit(len(names)))) & ~is_true(F.col("lacks_column"))
+    places = {name: F.coalesce(F.get("places", usual), F.lit(usual)) for usual, name in enumerate(names)}
+    fields = {name: _unquoted(F.get(cells, place)) for name, place in places.items()}
     return headed.withColumn("fields", F.when(is_sound, F.struct(*named(fields))))
 
 
-def _joined(lines: DataFrame, width: int) -> DataFrame:
+def _landmarks(lines: DataFrame) -> DataFrame:
+    """The lines that shape a file, found in one pass: its first, and those with an odd number of quotes.
+
+    The former has its cells as ``titles``. The latter could be the ``first`` or the ``last`` line of a record.
+    """
+    text, number = F.col("text"), F.col("line_number")
+    is_odd = F.regexp_count(text, F.lit('"')) % 2 == 1
+    titles = F.transform(_cells(text), lambda cell: F.lower(F.trim(_unquoted(cell))))
+    roles = {"first": F.when(text.rlike(_OPENS), number), "last": F.when(text.rlike(_CLOSES), number)}
+    marks = {"titles": F.when(number == 1, titles), "is_odd": is_odd, **roles}
+    return lines.where((number == 1) | is_odd).select(*_LINE, *named(marks))
+
+
+def _headers(landmarks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per file with a header its ``width``, the ``places`` of the named columns, and whether it ``lacks_column``."""
+    wanted, titles = F.lit(list(names)), F.col("titles")
+    layout = {
+        "width": F.size(titles),
+        "places": F.transform(wanted, lambda name: (F.array_position(titles, name) - 1).cast("int")),
+        "lacks_column": F.size(F.array_except(wanted, titles)) > 0,
+    }
+    headers = landmarks.where(2 * F.size(F.array_intersect(titles, wanted)) > len(names))
+    return headers.select("source_file", *named(layout))
+
+
+def _joined(lines: DataFrame, landmarks: DataFrame, width: int) -> DataFrame:
     """Join the lines of each record that has line breaks in its fields."""
     text, number = F.col("text"), F.col("line_number")
-    spanned = materialize(repeated_for(_quoted_spans(lines), line_number=F.sequence("first", "last")), "spans")
+    spanned = materialize(repeated_for(_quoted_spans(landmarks), line_number=F.sequence("first", "last")), "spans")
     candidates = materialize(lookup(lines, spanned, _LINE), "spanned-lines")
     parts = materialize(candidates.join(_record_spans(candidates, width), _SPAN, "left_semi"), "record-lines")
     whole = F.array_join(F.array_sort(F.collect_list(F.struct(number, text)))["text"], "\n")
@@ -110,13 +136,10 @@ def _joined(lines: DataFrame, width: int) -> DataFrame:
     return single.unionByName(joined.agg(whole.alias("text"), F.count("*").alias("line_count")))
 
 
-def _quoted_spans(lines: DataFrame) -> DataFrame:
+def _quoted_spans(landmarks: DataFrame) -> DataFrame:
     """Consecutive lines among those with an odd number of quotes that could be a record's ``first`` and ``last``."""
-    text, number = F.col("text"), F.col("line_number")
-    odd = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1)
-    roles = {"first": F.when(text.rlike(_OPENS), number), "last": F.when(text.rlike(_CLOSES), number)}
-    following = F.lead("last").over(Window.partitionBy("source_file").orderBy(number))
-    return odd.select(*_LINE, *named(roles)).select("source_file", "first", following.alias("last")).dropna()
+    following = F.lead("last").over(Window.partitionBy("source_file").orderBy("line_number"))
+    return landmarks.where("is_odd").select("source_file", "first", following.alias("last")).dropna()
 
 
 def _record_spans(candidates: DataFrame, width: int) -> DataFrame:

@@ -9,6 +9,7 @@ from funnelwright.functions.numbers import or_zero
 from funnelwright.functions.predicates import is_converted
 from funnelwright.operators.filters import qualified_leads, with_values
 from funnelwright.operators.joins import lookup
+from funnelwright.operators.reshape import stacked
 from funnelwright.operators.sessions import enquiry_sessions, extended_sessions
 from funnelwright.rules import DEFAULT_RULES, Rules
 from funnelwright.sources.dataset import Data
@@ -32,6 +33,9 @@ RECORD_BUCKETS = 1024
 
 _SESSION = ["clean_email", "first_date"]
 
+# The first and last date of a session's largest stored part, whose records have been counted.
+_COUNTED = ["counted_from", "counted_until"]
+
 
 class EnquirySessions(StreamJob):
     """Keeps one row per person and session, without the sessions that later rows have superseded.
@@ -86,7 +90,8 @@ class EnquirySessions(StreamJob):
             months = self._sessions.partitions_in(superseded.unionByName(merged, allowMissingColumns=True))
             untouched = lookup(self._sessions.read(months), superseded.select(_SESSION), _SESSION, "left_anti")
             with cached(_joining_records(merged, arrived, self._enquiries, batch_id)) as joining:
-                earlier = self._records.before(batch_id, self._records.partitions_in(joining))
+                extending = joining.where(F.col("counted_from").isNotNull())
+                earlier = self._records.before(batch_id, self._records.partitions_in(extending))
                 sessions = _with_records(merged, joining, earlier)
                 self._sessions.replace(sessions, months, progress=batch_id, carried=untouched)
 
@@ -97,33 +102,40 @@ def _months_between(rows: DataFrame, first_day: Column, last_day: Column) -> set
     return {month for (month,) in rows.select(months).distinct().select(F.col("month").cast("string")).collect()}
 
 
-def _within(enquiries: DataFrame, parts: DataFrame) -> DataFrame:
-    """The enquiries that fall in the ``part`` of each row."""
-    is_inside = F.col("created_date").between(F.col("part.first_date"), F.col("part.last_date"))
-    return lookup(enquiries, parts, "clean_email").where(is_inside)
+def _within(enquiries: DataFrame, spans: DataFrame, on: list[str], first: str, last: str) -> DataFrame:
+    """Each enquiry with the rows of ``spans`` that it matches and whose dates it falls between."""
+    return lookup(enquiries, spans, on).where(F.col("created_date").between(F.col(first), F.col(last)))
 
 
 def _joining_records(merged: DataFrame, arrived: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
-    """Each session's distinct records among the new enquiries and its smaller parts."""
-    new = lookup(arrived, merged.select(*_SESSION, "last_date"), "clean_email")
-    new = new.where(F.col("created_date").between(F.col("first_date"), F.col("last_date")))
-    smaller = merged.select(*_SESSION, F.explode(F.slice("parts", 2, F.size("parts"))).alias("part"))
-    record = [*_SESSION, "lead_id"]
-    logged = log.before(batch_id, _months_between(smaller, F.col("part.first_date"), F.col("part.last_date")))
-    return new.select(record).union(_within(logged, smaller).select(record)).distinct()
+    """Each session's distinct records among the new enquiries and its smaller parts, with its largest part's dates."""
+    smaller = merged.select(F.inline(F.slice("parts", 2, F.size("parts"))))
+    logged = log.before(batch_id, _months_between(smaller, F.col("first_date"), F.col("last_date")))
+    enquiries = stacked(arrived.withColumn("is_new", F.lit(True)), logged.withColumn("is_new", F.lit(False)))
+
+    largest = F.get("parts", 0)
+    sessions = merged.withColumns({"counted_from": largest["first_date"], "counted_until": largest["last_date"]})
+    sessions = sessions.select(*_SESSION, "last_date", *_COUNTED)
+    placed = _within(enquiries, sessions, ["clean_email"], "first_date", "last_date")
+    is_counted = ~F.col("is_new") & F.col("created_date").between(*map(F.col, _COUNTED))
+    return placed.where(~is_counted).select(*_SESSION, "lead_id", *_COUNTED).distinct()
 
 
 def _with_records(merged: DataFrame, joining: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The finished sessions. ``earlier`` holds the logged enquiries of at least the joining records."""
-    largest, record = F.get("parts", 0), [*_SESSION, "lead_id"]
-    repeats = lookup(earlier, joining.select("lead_id"), "lead_id", "left_semi")
-    counted = _within(repeats, merged.select(*_SESSION, largest.alias("part")))
-    added = joining.join(counted.select(record), record, "left_anti").groupBy(_SESSION).count()
-    return merged.join(added, _SESSION, "left").select(
-        *_SESSION,
-        "last_date",
-        (or_zero(largest["records"]) + or_zero("count")).alias("records"),
-        is_true(F.col("has_conversion")).alias("has_conversion"),
+    """The finished sessions. ``earlier`` holds the logged enquiries of at least the records that join a stored part.
+
+    A session has the records of its largest part, plus the joining ones, less those that are both.
+    """
+    repeats = _within(earlier, joining, ["clean_email", "lead_id"], *_COUNTED).select(*_SESSION, "lead_id").distinct()
+    tallies = stacked(
+        merged.select(*_SESSION, "last_date", F.get("parts", 0)["records"].alias("records"), "has_conversion"),
+        joining.select(*_SESSION, F.lit(1).alias("records")),
+        repeats.select(*_SESSION, F.lit(-1).alias("records")),
+    )
+    return tallies.groupBy(_SESSION).agg(
+        F.max("last_date").alias("last_date"),
+        or_zero(F.sum("records")).alias("records"),
+        is_true(F.bool_or("has_conversion")).alias("has_conversion"),
     )
 
 

@@ -5,11 +5,15 @@ import gzip
 import io
 import json
 import random
+import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from funnelwright import Dataset, jobs
+from funnelwright.plans.loading import spend_intake
 from funnelwright.plans.loading.spend_intake import SpendIntake, UnaccountedRecords
 from funnelwright.sources.schemas import SCHEMAS
 from funnelwright.streaming.batch_log import BatchLog
@@ -125,3 +129,37 @@ def test_a_lost_record_is_noticed(spark, tmp_path, export, monkeypatch):
     with pytest.raises(UnaccountedRecords, match="'records': 2.*'loaded': 1"):
         intake.load(export("spend.json", json_record(spend()) * 2), "json")
     assert not intake.receipts.exists()
+
+
+def test_a_line_that_is_in_no_entry_is_noticed(spark, tmp_path, export, monkeypatch):
+    records = spend_intake.records
+    monkeypatch.setattr(spend_intake, "records", lambda *given: records(*given).where("line_number <> 2"))
+    with pytest.raises(UnaccountedRecords):
+        SpendIntake(spark, tmp_path).load(export("spend.json", f"{json_record(spend())}\n"), "json")
+
+
+def test_receipts_count_repeats_and_nulls_but_no_header_blank_or_further_line(spark, tmp_path, export):
+    broken_over_lines, nulls = csv_record(spend("1", theme="a\n\nb").values()), "," * 10 + "\n"
+    export("headed.csv", csv_record(NAMES) + broken_over_lines * 2 + "\n" + nulls + "cut,off\n")
+    export("opening.csv", broken_over_lines)
+    export("empty.csv", "")
+    receipts = jobs.spend_export_intake(spark, export("blank.csv", "\n \n"), out=tmp_path)
+    found = [(path.rpartition("/")[2], *figures) for path, *figures, _ in rows(receipts)]
+    assert found == [("blank.csv", "csv", 0, 0, 0), ("headed.csv", "csv", 4, 3, 1), ("opening.csv", "csv", 1, 1, 0)]
+
+
+@pytest.mark.parametrize(("file_format", "line_scans"), [("csv", 4), ("json", 2)])
+def test_headers_and_receipts_take_no_pass_of_their_own(
+    spark, tmp_path, configure, export, monkeypatch, capsys, file_format, line_scans
+):
+    def noting(writer, *arguments):
+        writer._df.explain()
+        write(writer, *arguments)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    record = csv_record(spend().values()) if file_format == "csv" else json_record(spend())
+    SpendIntake(spark, tmp_path).load(export("spend.txt", record), file_format)
+    scans = Counter(re.findall(r"FileScan .*/funnelwright/(lines|records)-", capsys.readouterr().out))
+    assert scans == {"lines": line_scans, "records": 2}

@@ -206,6 +206,35 @@ def test_an_endless_session_and_an_old_conversion_read_two_buckets_of_history(sp
     assert rows(stream.result(), "records", "has_conversion") == [(1, True), (5, False), (21, False)]
 
 
+def test_a_batch_that_only_opens_sessions_reads_no_records(spark, tmp_path, partitions_read):
+    batches = [[lead("ann", "2025-01-05", lead_id=1)], [lead("ann", "2025-03-05", lead_id=1), lead("bo", lead_id=2)]]
+    for part, arrivals in enumerate(batches):
+        write_rows(tmp_path / f"feed/{part}.parquet", "leads", arrivals)
+        EnquirySessions(spark, tmp_path).start(str(tmp_path / "feed")).awaitTermination()
+    assert partitions_read["records"] == set()
+    assert rows(EnquirySessions(spark, tmp_path).result(), "records") == [(1,)] * 3
+
+
+def test_a_merge_joins_the_record_log_once_and_counts_odd_records_alike(spark, tmp_path, monkeypatch):
+    def noting(sessions, *months, **more):
+        plans.append(sessions._jdf.queryExecution().optimizedPlan().toString())
+        replace(sessions, *months, **more)
+
+    early = [lead("ann", "2025-01-10", lead_id=number) for number in (1, 2, 3)]
+    late = [lead("ann", "2025-03-10", lead_id=number) for number in (3, 4)]
+    bridging = [lead("ann", "2025-02-09", lead_id=number) for number in (1, 4, 5)]
+    # These deliveries are deliberately corrupted.
+    odd = [lead("ann", "2025-02-09") | {"lead_id": None}, lead(None, lead_id=6), lead("ann", created_raw="n/a")]
+    stream = EnquirySessions(spark, tmp_path)
+    plans, replace = [], stream._sessions.replace
+    monkeypatch.setattr(stream._sessions, "replace", noting)
+    for part, arrivals in enumerate([early + late, (early + bridging + odd) * 2]):
+        write_rows(tmp_path / f"feed/{part}.parquet", "leads", arrivals)
+        stream.start(str(tmp_path / "feed")).awaitTermination()
+    assert rows(stream.result()) == [("ann@mail.example", date(2025, 1, 10), date(2025, 3, 10), 6, False)]
+    assert plans[1].count("- Join ") == 1
+
+
 def test_sessions_that_grow_and_join_count_a_redated_record_once(spark, tmp_path):
     rng = random.Random(4)
     enquiries = [
