spend_export_intake: search only marked CSV lines for headers and breaks

Symptom: Every CSV line was read again to find headers and open quotes, and the steps that join multi-line records ran even when no line opened one.
Evidence: On 78,656 records per format, that search read all 78,656 CSV lines to return one; the job read 1,339,780 rows with 24 exchanges and 5 windows.
Fix: Mark possible headers and odd-quote lines on the first read, so that Parquet skips the pages without any, and leave out the joining steps when no line opens a quoted field.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1776 -> 1269 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 5.64 GB, longest task 72 -> 32 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 9068 -> 5621 s, shuffle 11.72 -> 11.72 GB, spill 0.00 -> 0.00 GB, read 38.65 -> 33.90 GB, longest task 264 -> 104 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 2056 -> 1286 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 5.58 GB, longest task 73 -> 35 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -77,7 +77,7 @@ class SpendIntake:
             return
         in_batch = F.col("batch_id") == batch["id"]
         files = self._claims.read().where(in_batch)
-        lines, line_counts = numbered_lines(self._spark, batch["exports"], files)
+        lines, line_counts = numbered_lines(self._spark, batch["exports"], files, batch["format"], _COLUMNS.names)
         entries = _judged(records(lines, batch["format"], _COLUMNS.names))
         entries = materialize(entries.withColumn("file_format", F.lit(batch["format"])), "records")
         # Most entries are a sound record on one line. The quarantine and the receipts need only the others.

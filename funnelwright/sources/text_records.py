@@ -38,9 +38,12 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def numbered_lines(spark: SparkSession, folder: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def numbered_lines(
+    spark: SparkSession, folder: str, files: DataFrame, file_format: str, names: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """The ``text`` and ``line_number``, from 1, of each line of some of the ``export_files`` of a folder.
 
+    A CSV line that ``may_be_landmark`` is stored with that mark, so a search for those skips the pages without any.
     The second table has each file's number of ``lines``, which the numbering has counted anyway.
     """
     oldest = F.timestamp_micros(F.lit(files.agg(F.min("changed_at")).first()[0]).cast("long"))
@@ -50,13 +53,15 @@ def numbered_lines(spark: SparkSession, folder: str, files: DataFrame) -> tuple[
     )
     place = ["_metadata.file_path AS source_file", "_metadata.file_block_start AS split"]
     serial = recent.selectExpr(*place, "monotonically_increasing_id() AS serial", "value AS text")
-    lines = materialize(lookup(serial, files.select("source_file"), "source_file", "left_semi"), "lines")
+    wanted = lookup(serial, files.select("source_file"), "source_file", "left_semi")
+    marks = {"may_be_landmark": _may_be_landmark(F.col("text"), names)} if file_format == "csv" else {}
+    lines = materialize(wanted.withColumns(marks), "lines")
 
     splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     offset = F.sum("size").over(Window.partitionBy("source_file").orderBy("split")) - F.col("last")
     splits = materialize(splits.select(*_SPLIT, "size", offset.alias("offset")), "splits")
     placed = lookup(lines, splits.drop("size"), _SPLIT)
-    numbered = placed.select("source_file", (F.col("serial") + F.col("offset")).alias("line_number"), "text")
+    numbered = placed.select("source_file", (F.col("serial") + F.col("offset")).alias("line_number"), "text", *marks)
     return numbered, splits.groupBy("source_file").agg(F.sum("size").alias("lines"))
 
 
@@ -88,9 +93,10 @@ def _json_entries(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def _csv_entries(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """A header gives a file's order of columns; without one it is that of ``names``. Only an unquoted blank is null."""
     width, cells = F.col("width"), F.col("cells")
-    landmarks = materialize(_landmarks(lines), "landmarks")
+    landmarks = materialize(_landmarks(lines.where("may_be_landmark")), "landmarks")
     headers = materialize(_headers(landmarks, names), "headers")
-    headed = lookup(_joined(lines, landmarks, len(names)), headers, "source_file", "left").withColumns(
+    joined = _joined(lines.drop("may_be_landmark"), landmarks, len(names))
+    headed = lookup(joined, headers, "source_file", "left").withColumns(
         {"is_header": width.isNotNull() & (F.col("line_number") == 1), "cells": _cells(F.col("text"))}
     )
     is_sound = (F.size(cells) == F.coalesce(width, F.lit(len(names)))) & ~is_true(F.col("lacks_column"))
@@ -99,13 +105,23 @@ def _csv_entries(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return headed.withColumn("fields", F.when(is_sound, F.struct(*named(fields))))
 
 
+def _has_odd_quotes(text: Column) -> Column:
+    return F.regexp_count(text, F.lit('"')) % 2 == 1
+
+
+def _may_be_landmark(text: Column, names: Sequence[str]) -> Column:
+    """Whether a line has an odd number of quotes or, as every header does, holds most of the column names."""
+    mentioned = sum(F.lower(text).contains(name).cast("int") for name in names)
+    return (2 * mentioned > len(names)) | _has_odd_quotes(text)
+
+
 def _landmarks(lines: DataFrame) -> DataFrame:
     """The lines that shape a file, found in one pass: its first, and those with an odd number of quotes.
 
     The former has its cells as ``titles``. The latter could be the ``first`` or the ``last`` line of a record.
     """
     text, number = F.col("text"), F.col("line_number")
-    is_odd = F.regexp_count(text, F.lit('"')) % 2 == 1
+    is_odd = _has_odd_quotes(text)
     titles = F.transform(_cells(text), lambda cell: F.lower(F.trim(_unquoted(cell))))
     roles = {"first": F.when(text.rlike(_OPENS), number), "last": F.when(text.rlike(_CLOSES), number)}
     marks = {"titles": F.when(number == 1, titles), "is_odd": is_odd, **roles}
@@ -127,12 +143,15 @@ def _headers(landmarks: DataFrame, names: Sequence[str]) -> DataFrame:
 def _joined(lines: DataFrame, landmarks: DataFrame, width: int) -> DataFrame:
     """Join the lines of each record that has line breaks in its fields."""
     text, number = F.col("text"), F.col("line_number")
+    unjoined = lines.withColumn("line_count", F.lit(1).cast("long"))
+    if landmarks.where(F.col("first").isNotNull()).isEmpty():
+        return unjoined
     spanned = materialize(repeated_for(_quoted_spans(landmarks), line_number=F.sequence("first", "last")), "spans")
     candidates = materialize(lookup(lines, spanned, _LINE), "spanned-lines")
     parts = materialize(candidates.join(_record_spans(candidates, width), _SPAN, "left_semi"), "record-lines")
     whole = F.array_join(F.array_sort(F.collect_list(F.struct(number, text)))["text"], "\n")
     joined = parts.groupBy("source_file", F.col("first").alias("line_number"))
-    single = lookup(lines, parts.select(_LINE), _LINE, "left_anti").withColumn("line_count", F.lit(1).cast("long"))
+    single = lookup(unjoined, parts.select(_LINE), _LINE, "left_anti")
     return single.unionByName(joined.agg(whole.alias("text"), F.count("*").alias("line_count")))
 
 

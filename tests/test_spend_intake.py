@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from funnelwright import Dataset, jobs
 from funnelwright.plans.loading import spend_intake
 from funnelwright.plans.loading.spend_intake import SpendIntake, UnaccountedRecords
+from funnelwright.sources import text_records
 from funnelwright.sources.schemas import SCHEMAS
 from funnelwright.streaming.batch_log import BatchLog
 from tests.support.results import in_order, rows
@@ -148,7 +149,7 @@ def test_receipts_count_repeats_and_nulls_but_no_header_blank_or_further_line(sp
     assert found == [("blank.csv", "csv", 0, 0, 0), ("headed.csv", "csv", 4, 3, 1), ("opening.csv", "csv", 1, 1, 0)]
 
 
-@pytest.mark.parametrize(("file_format", "line_scans"), [("csv", 4), ("json", 2)])
+@pytest.mark.parametrize(("file_format", "line_scans"), [("csv", 3), ("json", 2)])
 def test_headers_and_receipts_take_no_pass_of_their_own(
     spark, tmp_path, configure, export, monkeypatch, capsys, file_format, line_scans
 ):
@@ -163,3 +164,20 @@ def test_headers_and_receipts_take_no_pass_of_their_own(
     SpendIntake(spark, tmp_path).load(export("spend.txt", record), file_format)
     scans = Counter(re.findall(r"FileScan .*/funnelwright/(lines|records)-", capsys.readouterr().out))
     assert scans == {"lines": line_scans, "records": 2}
+
+
+def test_only_marked_lines_are_searched_for_headers_and_line_breaks(spark, tmp_path, configure, export, monkeypatch):
+    def noting(rows, purpose):
+        plans[purpose] = rows._jdf.queryExecution().executedPlan().toString()
+        return materialize(rows, purpose)
+
+    plans, materialize = {}, text_records.materialize
+    monkeypatch.setattr(text_records, "materialize", noting)
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    like_header, nulls = csv_record(spend("1", theme=" ".join(NAMES)).values()), "," * 10 + "\n"
+    export("bare.csv", like_header * 2 + nulls + 'stray",quote\n')
+    padded = csv_record(f" {name.title()} " for name in NAMES)
+    receipts = jobs.spend_export_intake(spark, export("headed.csv", padded + nulls + "\n" + padded), out=tmp_path)
+    assert rows(receipts, "records", "loaded", "quarantined") == [(2, 1, 1), (4, 3, 1)]
+    assert "EqualTo(may_be_landmark,true)" in plans["landmarks"]
+    assert "spans" not in plans
